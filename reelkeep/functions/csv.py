@@ -15,6 +15,7 @@ from reelkeep.functions.text import full_match
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?'
+_QUOTED_AND_REST = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?[^,]*+)"
 _FIELD_BEFORE_LINE_END = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD_BEFORE_LINE_END}(?:,{_FIELD_BEFORE_LINE_END})*+)(?:\r?\n|\z)"
@@ -58,10 +59,10 @@ def is_unclosed(field: Column) -> Column:
 
 
 def _value_of(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    inside, after = (F.regexp_extract(field, _QUOTED_AND_REST, part) for part in (1, 2))
     return (
         F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(field)
     )
 

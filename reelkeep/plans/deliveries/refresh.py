@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
+from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.deliveries.ingest import LANDED, land_newest_archives
 from reelkeep.plans.deliveries.transform import transform
 from reelkeep.schemas import SOURCED_WAREHOUSE_SCHEMA
@@ -19,31 +20,41 @@ LOADED = "loaded"
 _ROW_COUNTS = ("rows_read", "rows_clean", "rows_kept")
 
 
-def refresh(inbox: DataFrame, lake: Lake) -> DataFrame:
+def refresh(inbox: DataFrame, lake: Lake, keep_failed: bool = False) -> DataFrame:
     """Ingest, transform and load all sources, and return the stored report with a row for each.
 
     A source's status is ``loaded`` or names what stopped it: ``no_archive``, ``bad_archive``,
     ``no_csv`` or ``missing_columns``. A stopped source takes no part in later stages, even if the
-    raw zone still has an older file of it, and does not hold up the others. Every stage replaces
+    raw zone still has an older file of it, and does not hold up the others. It has no rows in the
+    table afterwards, unless ``keep_failed`` carries over those it had before. Every stage replaces
     its output, so running again adds nothing.
     """
     landings = land_newest_archives(inbox, lake.raw)
-    transformed = transform(lake, landings.where(F.col("status") == LANDED))
-    lake.warehouse(SOURCED_WAREHOUSE_SCHEMA).load(lake.processed.read())
-    return _publish_report(landings.join(transformed, "source_name", "left"), lake)
+    outcomes = _outcomes(landings, transform(lake, landings.where(F.col("status") == LANDED)))
+    table, titles = lake.warehouse(SOURCED_WAREHOUSE_SCHEMA), lake.processed.read()
+    if keep_failed and table.store.current():
+        failed = outcomes.where(F.col("status") != LOADED).select("source_name")
+        titles = titles.unionByName(lookup_join(table.store.read(), failed, ["source_name"], "semi"))
+    table.load(titles)
+    return _publish_report(outcomes, lake)
 
 
-def _publish_report(outcomes: DataFrame, lake: Lake) -> DataFrame:
+def _outcomes(landings: DataFrame, transformed: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("status") != LANDED, F.col("status"))
         .when(F.col("dedup_key").isNull(), "missing_columns")
         .otherwise(LOADED)
     )
     details = ("archive_name", "member_name", "dedup_key", "missing_columns", *_ROW_COUNTS)
+    joined = landings.join(transformed, "source_name", "left")
+    return joined.select("source_name", status.alias("status"), *details)
+
+
+def _publish_report(outcomes: DataFrame, lake: Lake) -> DataFrame:
     summary = Observation()
     reports = lake.store("reports/refresh")
     reports.publish(
-        outcomes.select("source_name", status.alias("status"), *details).observe(
+        outcomes.observe(
             summary,
             F.count_if(F.col("status") != LOADED).alias("failed_sources"),
             *(total(name).alias(name) for name in _ROW_COUNTS),

@@ -13,8 +13,8 @@ from reelkeep.storage.files import open_file
 
 # A layout row is a file name and a few integers, so this many take some tens of megabytes.
 MAX_BROADCAST_FILES = 100_000
+BYTES_PER_SLICE = 128 << 20
 
-_BYTES_PER_SLICE = 128 << 20
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -86,14 +86,14 @@ def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame
     slots = [f"field_{position}" for position in range(width)]
     return read_csv(spark, folder, ", ".join(f"{slot} string" for slot in slots)).select(
         F.col("_metadata.file_name").alias("_file"),
-        F.floor(F.col("_metadata.file_block_start") / _BYTES_PER_SLICE).alias("_slice"),
+        F.floor(F.col("_metadata.file_block_start") / BYTES_PER_SLICE).alias("_slice"),
         F.array(*slots).alias("_values"),
     )
 
 
 def _file_slices(spark: SparkSession, folder: str) -> DataFrame:
     """One row per slice of each file, so that a join need not gather a large file in one task."""
-    last_slice = F.floor(F.col("length") / _BYTES_PER_SLICE)
+    last_slice = F.floor(F.col("length") / BYTES_PER_SLICE)
     return (
         spark.read.format("binaryFile")
         .load(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from reelkeep.session import build_session
 from reelkeep.storage.lake import Lake
 from tests import odd_tables
+from tests.support import spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,11 +47,8 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with spark_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

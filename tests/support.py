@@ -4,7 +4,8 @@ import io
 import math
 import warnings
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkeep.sources.tables import literal_rows
+from reelkeep.storage.snapshots import SnapshotStore
 
 Record = dict[str, Any]
 
@@ -95,6 +97,23 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def data_files(store: SnapshotStore) -> list[Path]:
+    """All Parquet files on disk in a store, whether or not a version shows them."""
+    return sorted(local_path(store.path).rglob("*.parquet"))
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or some of its columns, in a fixed order."""
     return sorted(map(tuple, result.select(*(columns or "*")).collect()), key=_sort_key)
