@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from reelkeep.jobs import all_jobs
 from reelkeep.plans.curation.titles import curate_csv
+from reelkeep.plans.deliveries.load import load_folder
 from reelkeep.plans.deliveries.refresh import LOADED, refresh
+from reelkeep.schemas import WAREHOUSE_SCHEMA
 from reelkeep.session import build_session
 from reelkeep.sources.inbox import list_inbox
 from reelkeep.storage.lake import Lake
@@ -39,14 +41,27 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument(
         "--keep-failed", action="store_true", help="keep the earlier rows of sources that fail"
     )
+    _add_renames(refreshing)
     refreshing.set_defaults(command=_refresh)
 
     curating = commands.add_parser("curate", help="clean and deduplicate one CSV delivery")
     curating.add_argument("csv", help="a CSV file, or a folder of files with one header")
     curating.add_argument("processed", help="folder of the Parquet snapshots")
     curating.add_argument("--files", type=int, help="number of data files to write")
+    _add_renames(curating)
     curating.set_defaults(command=_curate)
 
+    loading = commands.add_parser("load", help="replace a table's rows by a Parquet folder's")
+    loading.add_argument("parquet", help="folder of *.parquet files with the warehouse columns")
+    loading.add_argument("lake", help="folder for the table's files")
+    loading.add_argument("--table", default="titles", help="name of the catalog table")
+    loading.set_defaults(command=_load)
+
+    expiring = commands.add_parser("expire", help="retire old versions and print their folders")
+    expiring.add_argument("store", help="folder of Parquet snapshots, such as <lake>/processed")
+    expiring.add_argument("--keep", type=int, default=7, help="number of versions to keep")
+    expiring.set_defaults(command=_expire)
+
     running = commands.add_parser("run", help="run a ready-made job on the standard tables")
     running.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     running.add_argument("data_dir", help="folder of <table>.parquet inputs")
@@ -57,13 +72,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_renames(command: argparse.ArgumentParser) -> None:
+    def old_and_new(text: str) -> tuple[str, str]:
+        old, new = text.split("=")
+        return old, new
+
+    command.add_argument(
+        "--rename",
+        type=old_and_new,
+        action="append",
+        default=[],
+        metavar="OLD=NEW",
+        help="treat a header name as one of the usual columns; may be repeated",
+    )
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("reelkeep")
 
 
 def _refresh(options: argparse.Namespace) -> int:
     lake = Lake(_session(), options.lake, options.table)
-    report = refresh(list_inbox(lake.spark, options.inbox), lake, options.keep_failed)
+    inbox = list_inbox(lake.spark, options.inbox)
+    report = refresh(inbox, lake, options.keep_failed, dict(options.rename))
     failed = report.where(F.col("status") != LOADED)
     if failed.isEmpty():
         return 0
@@ -73,11 +104,23 @@ def _refresh(options: argparse.Namespace) -> int:
 
 def _curate(options: argparse.Namespace) -> int:
     processed = SnapshotStore(_session(), options.processed)
-    curate_csv(options.csv, processed, n_files=options.files)
+    curate_csv(options.csv, processed, renames=dict(options.rename), n_files=options.files)
     print(*map(processed.locate, processed.current().folders))
     return 0
 
 
+def _load(options: argparse.Namespace) -> int:
+    lake = Lake(_session(), options.lake, options.table)
+    load_folder(lake.warehouse(WAREHOUSE_SCHEMA), options.parquet)
+    return 0
+
+
+def _expire(options: argparse.Namespace) -> int:
+    for folder in SnapshotStore(_session(), options.store).expire(options.keep):
+        print(folder)
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     result = all_jobs()[options.job](_session(), options.data_dir)
     if options.output:

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     LongType,
     NullType,
     ShortType,
+    StructField,
     StructType,
 )
 
@@ -44,11 +45,11 @@ def _fits(actual: DataType, declared: DataType) -> bool:
 def incompatible_columns(actual: StructType, declared: StructType) -> list[str]:
     """The declared columns that are stored under an unfit type, or are required and absent."""
     stored = {field.name: field.dataType for field in actual}
-    return [
-        field.name
-        for field in declared
-        if not (_fits(stored[field.name], field.dataType) if field.name in stored else field.nullable)
-    ]
+
+    def is_acceptable(field: StructField) -> bool:
+        return _fits(stored[field.name], field.dataType) if field.name in stored else field.nullable
+
+    return [field.name for field in declared if not is_acceptable(field)]
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:

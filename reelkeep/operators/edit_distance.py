@@ -1,95 +1,134 @@
 """An exact join on texts that are at most two edits apart, without comparing all pairs.
 
-Cut an indexed text into some pieces. Two edits spoil at most two of them, so a text within two
-edits still has all the others: those before the first edit at its start, those after the second
-at its end, and those in between moved by at most one place. Each way of leaving out two pieces
-gives a signature. Both sides are joined on signatures, and only the pairs that meet are measured.
-
-This extends the pigeonhole filter of Pass-Join (Li, Deng, Wang and Feng, 2011), which keeps one
-piece of three. Keeping most of the text instead means that a common opening, such as "the story
-of", does not bring unrelated texts together.
+Cut an indexed text into four pieces. Two edits spoil at most two of them, so a text within two
+edits still has the others: those before the first edit at its start, those after the second at its
+end, and those in between moved by at most one place. Each way of leaving out two pieces gives a
+signature. Both sides are joined on signatures, and only the pairs that meet are measured. This is
+the pigeonhole filter of Pass-Join (Li, Deng, Wang and Feng, 2011) with one more piece.
+
+Many texts can share a signature, for instance all that start with "the story of". They differ only
+in the pieces left out, so those pieces are cut up in the same way, again and again, until no
+signature is crowded.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.session import shuffle_partitions
+from reelkeep.storage.scratch import Scratch
 
 MAX_EDITS = 2
 
+_PIECES = 4
+_SIGHTINGS_OF_A_CROWD = 20
+
 
 class _Alignment(NamedTuple):
-    """Which two pieces are left out, and how much longer a text is than the indexed one."""
+    """Which two pieces are left out, and how much longer each is than in the indexed text."""
 
     first: int
     second: int
-    growth_in_first: int = 0
-    growth: int = 0
+    first_growth: int = 0
+    second_growth: int = 0
 
 
-def pieces_for(n_texts: int) -> int:
-    """How finely to cut an index of this size: more pieces mean more, but rarer, signatures."""
-    return max(MAX_EDITS + 1, math.ceil(math.log10(n_texts + 1)) - 1)
+_UNSHIFTED = [_Alignment(*left_out) for left_out in combinations(range(_PIECES), 2)]
 
 
 def near_text_join(
-    probes: DataFrame, index: DataFrame, probe_text: str, index_text: str, on: Sequence[str], pieces: int
+    probes: DataFrame,
+    index: DataFrame,
+    probe_text: str,
+    index_text: str,
+    on: Sequence[str] = (),
+    crowd: int = 200,
 ) -> DataFrame:
     """Join rows that agree in ``on`` and whose texts are within two edits; adds edit_distance.
 
-    The result is complete for any number of ``pieces`` from three up. A pair may appear more than
-    once. Make each side distinct first, as equal rows share all their signatures.
+    A signature is refined when about ``crowd`` rows of the index or more share it, which affects
+    only the speed. A pair may appear more than once. Make each side distinct first, as equal rows
+    share all their signatures.
     """
-    unshifted = [_Alignment(*left_out) for left_out in combinations(range(pieces), 2)]
-    shifted = [variant for alignment in unshifted for variant in _shifted(alignment)]
+    scratch = Scratch(index.sparkSession, "signatures")
+    shifted = [variant for alignment in _UNSHIFTED for variant in _shifted(alignment)]
+    block = F.xxhash64(F.lit(0), *on)
+    probes = probes.withColumns({"_signature": block, "_rest": F.col(probe_text)})
+    index = index.withColumns({"_signature": block, "_rest": F.col(index_text)})
+    candidates = []
+    while True:
+        crowded, measured = scratch.save_measured(_crowded(index, crowd), n=F.count("*"))
+        probes, index = _signed(probes, shifted), _signed(index, _UNSHIFTED)
+        asked, offered = (
+            side.join(crowded, "_signature", "anti").drop("_rest") for side in (probes, index)
+        )
+        candidates.append(asked.join(offered, ["_signature", *on]).drop("_signature"))
+        if not measured["n"]:
+            break
+        probes, index = (
+            scratch.save(side.join(crowded, "_signature", "semi")) for side in (probes, index)
+        )
     distance = F.levenshtein(probe_text, index_text, MAX_EDITS)
-    return (
-        _signed(probes, probe_text, shifted, pieces)
-        .join(_signed(index, index_text, unshifted, pieces), ["_signature", *on])
-        .drop("_signature")
-        .withColumn("edit_distance", distance)
-        .where(F.col("edit_distance") >= 0)
-    )
+    measured_pairs = reduce(DataFrame.unionByName, candidates).withColumn("edit_distance", distance)
+    return measured_pairs.where(F.col("edit_distance") >= 0)
 
 
 def _shifted(alignment: _Alignment) -> Iterator[_Alignment]:
     """Every way in which edits inside the two left-out pieces can move the rest."""
     first, second = alignment.first, alignment.second
     if second == first + 1:
-        for growth in range(-MAX_EDITS, MAX_EDITS + 1):
-            yield _Alignment(first, second, 0, growth)
+        # With nothing between the pieces, only their joint growth matters.
+        growths = [(-1, -1), (-1, 0), (0, 0), (0, 1), (1, 1)]
     else:
-        for in_first, in_second in product((-1, 0, 1), repeat=2):
-            yield _Alignment(first, second, in_first, in_first + in_second)
+        growths = product((-1, 0, 1), repeat=2)
+    return (_Alignment(first, second, *growth) for growth in growths)
 
 
-def _signed(rows: DataFrame, name: str, alignments: Sequence[_Alignment], pieces: int) -> DataFrame:
-    """Each row once per alignment, with the hash of the pieces which that alignment keeps."""
-    text = F.col(name)
-    first, second, growth_in_first, growth = (F.col("_alignment")[at] for at in range(4))
+def _signed(rows: DataFrame, alignments: Sequence[_Alignment]) -> DataFrame:
+    """Each row once per alignment: what it keeps of ``_rest`` moves into ``_signature``."""
+    text = F.col("_rest")
+    first, second, first_growth, second_growth = (F.col("_alignment")[at] for at in range(4))
+    growth = first_growth + second_growth
     indexed_length = F.col("_length") - growth
 
     def start_of(piece: Column) -> Column:
-        return (piece * indexed_length / pieces).cast("int")
-
-    middle_start, tail_start = start_of(first + 1), start_of(second + 1)
-    signature = F.xxhash64(
-        indexed_length,
-        first,
-        second,
-        F.left(text, start_of(first)),
-        F.substr(text, middle_start + growth_in_first + 1, start_of(second) - middle_start),
-        F.right(text, indexed_length - tail_start),
+        return (piece * indexed_length / _PIECES).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + growth,
+        F.col("_length"),
+    ]
+    head, first_gap, middle, second_gap, tail = (
+        F.substr(text, start + 1, end - start) for start, end in pairwise(cuts)
+    )
+    gaps = F.when(second == first + 1, F.substr(text, cuts[1] + 1, cuts[4] - cuts[1])).otherwise(
+        F.concat(first_gap, second_gap)
     )
+    signature = F.xxhash64("_signature", indexed_length, first, second, head, middle, tail)
     choices = F.expr(f"array({', '.join(f'array{tuple(each)}' for each in alignments)})")
     return (
         rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
         .withColumn("_length", F.length(text))
         .withColumn("_alignment", F.explode(choices))
-        .select(*rows.columns, signature.alias("_signature"))
+        .withColumns({"_signature": signature, "_rest": gaps})
+        .select(*rows.columns)
     )
+
+
+def _crowded(index: DataFrame, crowd: int) -> DataFrame:
+    """The signatures that too many rows will get, unless their texts must all be near each other.
+
+    Crowds are spotted on a sample. One that is overlooked is joined as it is and loses nothing.
+    """
+    sightings = min(crowd, _SIGHTINGS_OF_A_CROWD)
+    signed = _signed(index.sample(sightings / crowd, seed=0), _UNSHIFTED)
+    sizes = signed.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+    return sizes.where(F.col("count") >= sightings).select("_signature")

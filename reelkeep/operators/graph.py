@@ -1,9 +1,10 @@
 """Scores and distances on graphs, iterated as joins.
 
 A graph is a DataFrame of ``src``, ``dst`` and ``weight`` that lists every link in both directions.
-Nodes with very many links are salted, and iterations are cut by tables in the shared folder.
+Nodes with very many links are spread over tasks, and iterations are cut by saved tables.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.skew import HotKeys
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import Scratch, materialize
+
+LINKS_PER_BUNDLE = 10_000
 
 _STEPS_PER_SAVE = 8
 
@@ -23,6 +26,13 @@ def undirected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return links.select(both_ways).groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
+def at_both_ends(edges: DataFrame, values: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add src_value and dst_value from a two-column table of nodes and their values."""
+    for end in ("src", "dst"):
+        edges = hubs.renamed(end).join(edges, values.toDF(end, f"{end}_value"))
+    return edges
+
+
 def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``degree`` and its weighted PageRank ``score``; scores average 1.
 
@@ -30,28 +40,49 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     Because links are undirected, Chebyshev acceleration applies (Golub and Varga, 1961) and takes
     under a third of the steps of plain iteration.
     """
-    scratch = Scratch(graph.sparkSession, "page_rank")
-    edges = scratch.save(graph)
-    hubs = HotKeys.find(edges, ["src"])
-    nodes = edges.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    shares = hubs.join(edges, nodes).select("src", "dst", F.expr("weight / strength").alias("share"))
-    # An edge without a share carries a node's own scores, so a step reads the scores only once.
-    to_self = nodes.select("src", F.col("src").alias("dst"))
-    routes = scratch.save(shares.unionByName(to_self, allowMissingColumns=True))
-
-    scores = nodes.select("src", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
-    momenta = _chebyshev_weights(damping)
-    residual = float("inf")
-    while residual > tolerance:
-        start = scores
-        for momentum in islice(momenta, _STEPS_PER_SAVE):
-            scores = _rank_step(hubs.join(routes, scores), damping, momentum)
-        scores, measured = scratch.save_measured(scores, residual=F.max("residual"))
-        residual = measured["residual"] or 0.0
-        scratch.discard(start)
-    ranked = scratch.save(nodes.join(scores, "src").selectExpr("src AS node", "degree", "score"))
-    scratch.discard(edges, routes, scores)
-    return ranked
+    with Scratch(graph.sparkSession, "page_rank") as scratch:
+        edges = scratch.save(graph)
+        nodes, mean = scratch.save_measured(
+            edges.groupBy(F.col("src").alias("node"))
+            .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+            .withColumn("id", F.monotonically_increasing_id())
+            .withColumn("n_bundles", F.ceil(F.col("degree") / LINKS_PER_BUNDLE)),
+            strength=F.avg("strength"),
+        )
+        bundles = scratch.save(_bundle_links(edges, nodes))
+        guess = 1 - damping + damping * F.col("strength") / mean["strength"]
+        scores = nodes.select("id", "n_bundles", guess.alias("score"), guess.alias("before"))
+        momenta = _chebyshev_weights(damping)
+        residual = math.inf
+        while residual > tolerance:
+            start = scores
+            for momentum in islice(momenta, _STEPS_PER_SAVE):
+                scores = _rank_step(bundles, scores, damping, momentum)
+            scores, measured = scratch.save_measured(scores, residual=F.max("residual"))
+            residual = measured["residual"] or 0.0
+            scratch.discard(start)
+        return materialize(nodes.join(scores, "id").select("node", "degree", "score"), "ranks")
+
+
+def _bundle_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's links, with the share of its score that each gets, in arrays of bounded size.
+
+    A step then joins about one row per node instead of one per link, and the bundles of a hub go
+    to different tasks. One extra link without a share leads back to the node itself and carries
+    its own state, so that a step reads the scores only once and steps can be chained.
+    """
+    described = nodes.select("node", F.struct("id", "strength", "n_bundles"))
+    links = at_both_ends(edges, described, HotKeys.find(edges, ["src"])).selectExpr(
+        "src_value.id",
+        "pmod(xxhash64(dst), src_value.n_bundles) AS bundle",
+        "dst_value.id AS target",
+        "weight / src_value.strength AS share",
+    )
+    return (
+        links.unionByName(nodes.selectExpr("id", "0 AS bundle", "id AS target", "NULL AS share"))
+        .groupBy("id", "bundle")
+        .agg(F.collect_list(F.struct("target", "share")).alias("links"))
+    )
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
@@ -62,19 +93,25 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(sent: DataFrame, damping: float, momentum: float) -> DataFrame:
-    is_own = F.col("share").isNull()
-    received = sent.groupBy(F.col("dst").alias("src")).agg(
-        (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("implied"),
-        F.max(F.when(is_own, F.col("score"))).alias("current"),
-        F.max(F.when(is_own, F.col("before"))).alias("earlier"),
-    )
-    implied, current, earlier = F.col("implied"), F.col("current"), F.col("earlier")
-    return received.select(
-        "src",
-        (earlier + momentum * (implied - earlier)).alias("score"),
-        current.alias("before"),
-        (F.abs(implied - current) / F.greatest(current, F.lit(1 - damping))).alias("residual"),
+def _rank_step(bundles: DataFrame, scores: DataFrame, damping: float, momentum: float) -> DataFrame:
+    return (
+        scores.selectExpr("*", "explode(sequence(0, n_bundles - 1)) AS bundle")
+        .join(bundles, ["id", "bundle"])
+        .selectExpr("n_bundles", "score", "before", "inline(links)")
+        .groupBy("target")
+        .agg(
+            F.expr(f"1 - {damping}D + {damping}D * sum(share * score) AS implied"),
+            F.expr("max(score) FILTER (WHERE share IS NULL) AS current"),
+            F.expr("max(before) FILTER (WHERE share IS NULL) AS earlier"),
+            F.expr("max(n_bundles) FILTER (WHERE share IS NULL) AS n_bundles"),
+        )
+        .selectExpr(
+            "target AS id",
+            "n_bundles",
+            f"earlier + {momentum}D * (implied - earlier) AS score",
+            "current AS before",
+            f"abs(implied - current) / greatest(current, 1 - {damping}D) AS residual",
+        )
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
+from reelkeep.operators.graph import at_both_ends
 from reelkeep.operators.skew import HotKeys, lookup_join
 from reelkeep.storage.scratch import Scratch, materialize
 
@@ -78,17 +79,10 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return lookup_join(groups, summary, ["group"]).select("node", "name", "size")
 
 
-def _at_both_ends(edges: DataFrame, values: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Add src_value and dst_value from a two-column table of nodes and their values."""
-    for end in ("src", "dst"):
-        edges = hubs.renamed(end).join(edges, values.toDF(end, f"{end}_value"))
-    return edges
-
-
 def _contract(edges: DataFrame, parents: DataFrame, hubs: HotKeys) -> DataFrame:
     """The graph of the parents. Links between children of one parent become its loop."""
     return (
-        _at_both_ends(edges, parents, hubs)
+        at_both_ends(edges, parents, hubs)
         .groupBy(F.col("src_value").alias("src"), F.col("dst_value").alias("dst"))
         .agg(F.sum("weight").alias("weight"))
     )
@@ -119,7 +113,9 @@ def _weigh(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, float]:
     return nodes.drop("inner"), weight, modularity
 
 
-def _best_merges(edges: DataFrame, strengths: DataFrame, total_weight: int, hubs: HotKeys) -> DataFrame:
+def _best_merges(
+    edges: DataFrame, strengths: DataFrame, total_weight: int, hubs: HotKeys
+) -> DataFrame:
     """Each node's parent: the neighbour with which it gains most, if that one is heavier.
 
     Otherwise the node stays its own parent and lets others come to it. This keeps two nodes from
@@ -134,7 +130,7 @@ def _best_merges(edges: DataFrame, strengths: DataFrame, total_weight: int, hubs
     own = F.struct(F.col("src_value").alias("strength"), F.col("src").alias("node"))
     moves = (best["gain"] > 0) & (best["target"] > own)
     return (
-        _at_both_ends(edges, strengths, hubs)
+        at_both_ends(edges, strengths, hubs)
         .groupBy("src", "src_value")
         .agg(F.when(moves, best["target"]["node"]).otherwise(F.col("src")).alias("parent"))
         .select(F.col("src").alias("node"), "parent")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkeep.storage.scratch import materialize
+
 _BUCKET_HEX_DIGITS = 4
 
 
@@ -35,8 +37,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in:
     )
     in_bucket = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_digest"))
     weight = F.col("stratum_size") / F.col("_quota")
+    # Once stored, the buckets have a known size, and Spark can broadcast them if they are few.
     return (
-        hashed.join(needed_buckets, ["_stratum", "_bucket"])
+        hashed.join(materialize(needed_buckets, "buckets"), ["_stratum", "_bucket"])
         .withColumn("_place", F.col("_before") + in_bucket)
         .where(F.col("_place") <= F.col("_quota"))
         .select(*rows.columns, "stratum_size", weight.alias("weight"))

@@ -31,7 +31,7 @@ def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) ->
             members.groupBy("set_id").agg(F.first("items").alias("items"), F.count("*").alias("n"))
         )
         prefixes = scratch.save(_prefixes(sets, threshold))
-        different = _verified(_candidates(prefixes, threshold), sets, threshold)
+        different = _verified(scratch.save(_candidates(prefixes, threshold)), sets, threshold)
         equal = sets.where(F.col("n") > 1).select("set_id", "set_id", F.size("items"), F.lit(1.0))
         pairs = materialize(different.union(equal), "similar_sets")
     return _expanded(pairs, members)
@@ -78,12 +78,14 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    contents = sets.select("set_id", "items")
+    """The candidates that are similar enough, with their exact overlap."""
+    pairs = candidates
+    for side in ("a", "b"):
+        contents = sets.select("set_id", "items").toDF(f"set_{side}", f"items_{side}")
+        pairs = HotKeys.find(candidates, [f"set_{side}"]).join(pairs, contents)
     n_shared, size_a, size_b = F.col("n_shared"), F.size("items_a"), F.size("items_b")
     return (
-        candidates.join(contents.toDF("set_a", "items_a"), "set_a")
-        .join(contents.toDF("set_b", "items_b"), "set_b")
-        .withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")))
+        pairs.withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")))
         .where(_reaches(n_shared, size_a, size_b, threshold))
         .withColumn("similarity", n_shared / (size_a + size_b - n_shared))
         .select("set_a", "set_b", "n_shared", "similarity")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.functions.rows import column, null_names
+from reelkeep.functions.rows import null_names
 from reelkeep.operators.cleaning import drop_incomplete, is_complete
 from reelkeep.operators.curation import CurationSpec, normalize
 from reelkeep.operators.dedup import deduplicate
@@ -24,13 +24,14 @@ def curate_with_quarantine(
     spreads evenly where a join on the key would send a hot title to one task.
     """
     keys = [*spec.scope, *spec.key_for(raw.columns).expressions()]
-    altered = [n for n in raw.columns if n in {*spec.required_columns, *spec.dropped_columns}]
+    cleaned_columns = {*spec.required_columns, *spec.dropped_columns}
+    altered = [name for name in raw.columns if name in cleaned_columns]
     with Scratch(raw.sparkSession, "rejects") as scratch:
         numbered = scratch.save(
             drop_incomplete(raw).withColumn("_row", F.monotonically_increasing_id())
         )
         # Between rows that are equal once cleaned, the raw values decide, not the row numbers.
-        comparable = numbered.select(*map(column, raw.columns), F.struct(*altered, "_row").alias("_raw"))
+        comparable = numbered.withColumn("_raw", F.struct(*altered, "_row")).drop("_row")
         kept = scratch.save(deduplicate(normalize(comparable, spec), keys, spec.preference()))
         duplicates = numbered.join(kept.select("_raw._row"), "_row", "anti").drop("_row")
         rejected = raw.where(~is_complete(raw)).unionByName(duplicates)

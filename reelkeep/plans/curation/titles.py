@@ -1,6 +1,7 @@
 """The standard curation of the title catalogue, and the report of a run."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +11,14 @@ from pyspark.sql.types import StructType
 from reelkeep.functions.aggregates import total
 from reelkeep.functions.text import match_key
 from reelkeep.operators.cleaning import drop_incomplete, is_complete
-from reelkeep.operators.curation import CurationSpec, curate, normalize, stage_counts, survivors, tally
+from reelkeep.operators.curation import (
+    CurationSpec,
+    curate,
+    normalize,
+    stage_counts,
+    survivors,
+    tally,
+)
 from reelkeep.operators.dedup import DedupKey
 from reelkeep.sources.csv_files import read_csv
 from reelkeep.sources.tables import read_table
@@ -68,14 +76,18 @@ def publish_curated(
 
 
 def curate_csv(
-    path: str, processed: SnapshotStore, schema: StructType | None = None, n_files: int | None = None
+    path: str,
+    processed: SnapshotStore,
+    schema: StructType | None = None,
+    renames: Mapping[str, str] | None = None,
+    n_files: int | None = None,
 ) -> CurationReport:
     """Curate one CSV delivery of titles with whatever columns its header has.
 
     Columns beyond the usual ones are kept under their inferred types. Declaring a ``schema`` saves
-    the pass that infers them.
+    the pass that infers them. ``renames`` maps a source's own column names to the usual ones.
     """
-    delivery = read_csv(processed.spark, path, schema)
+    delivery = read_csv(processed.spark, path, schema).withColumnsRenamed(dict(renames or {}))
     return publish_curated(delivery, TITLE_CURATION, processed, n_files=n_files)
 
 

@@ -10,7 +10,7 @@ from reelkeep.operators.ordered import carry_forward
 from reelkeep.sources.archives import USABLE, inspect_archives
 from reelkeep.sources.inbox import file_size, is_top_level, recency
 from reelkeep.sources.tables import read_table
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import Scratch, materialize
 
 
 def summarize_inbox(inbox: DataFrame, suffixes: Sequence[str] = (".zip", ".csv")) -> DataFrame:
@@ -55,6 +55,32 @@ def compare_with_previous(inbox: DataFrame) -> DataFrame:
     )
 
 
+def freshness(inbox: DataFrame) -> DataFrame:
+    """Per source, its archives, how many are usable, and how old its newest usable one is.
+
+    days_behind counts calendar days back from the newest archive of any source. The status is
+    ``silent`` without any archive, ``failing`` if the newest one is unusable, and else ``healthy``.
+    """
+    archives = materialize(inspect_archives(inbox.where(is_top_level(".zip"))), "archives")
+    is_usable = F.col("status") == USABLE
+    newest_is_usable = F.max_by(is_usable, F.struct("modified_at", "archive_name"))
+    last_usable_at = F.max(F.when(is_usable, F.col("modified_at")))
+    today = archives.select(F.max("modified_at").cast("date")).scalar()
+    delivering = archives.groupBy("source_name").agg(
+        F.when(newest_is_usable, "healthy").otherwise("failing").alias("status"),
+        F.count("*").alias("n_archives"),
+        F.count_if(is_usable).alias("n_usable"),
+        last_usable_at.alias("last_usable_at"),
+    )
+    return (
+        inbox.select("source_name")
+        .distinct()
+        .join(delivering, "source_name", "left")
+        .fillna({"status": "silent", "n_archives": 0, "n_usable": 0})
+        .withColumn("days_behind", F.datediff(today, F.col("last_usable_at").cast("date")))
+    )
+
+
 def discover_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how many ZIP and CSV files wait in each download folder, and the newest of each."""
     return summarize_inbox(read_table(spark, data_dir, "inbox_files"))
@@ -63,3 +89,8 @@ def discover_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_unchanged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the downloads that repeat the source's previous CSV and so need no refresh."""
     return compare_with_previous(read_table(spark, data_dir, "inbox_files"))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sources have gone silent or send unusable archives, and how stale each is."""
+    return freshness(read_table(spark, data_dir, "inbox_files"))

@@ -1,6 +1,7 @@
 """The daily refresh: every source's newest archive, all the way into the warehouse table."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,12 @@ LOADED = "loaded"
 _ROW_COUNTS = ("rows_read", "rows_clean", "rows_kept")
 
 
-def refresh(inbox: DataFrame, lake: Lake, keep_failed: bool = False) -> DataFrame:
+def refresh(
+    inbox: DataFrame,
+    lake: Lake,
+    keep_failed: bool = False,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Ingest, transform and load all sources, and return the stored report with a row for each.
 
     A source's status is ``loaded`` or names what stopped it: ``no_archive``, ``bad_archive``,
@@ -30,11 +36,13 @@ def refresh(inbox: DataFrame, lake: Lake, keep_failed: bool = False) -> DataFram
     its output, so running again adds nothing.
     """
     landings = land_newest_archives(inbox, lake.raw)
-    outcomes = _outcomes(landings, transform(lake, landings.where(F.col("status") == LANDED)))
+    transformed = transform(lake, landings.where(F.col("status") == LANDED), renames)
+    outcomes = _outcomes(landings, transformed)
     table, titles = lake.warehouse(SOURCED_WAREHOUSE_SCHEMA), lake.processed.read()
     if keep_failed and table.store.current():
         failed = outcomes.where(F.col("status") != LOADED).select("source_name")
-        titles = titles.unionByName(lookup_join(table.store.read(), failed, ["source_name"], "semi"))
+        carried_over = lookup_join(table.store.read(), failed, ["source_name"], "semi")
+        titles = titles.unionByName(carried_over)
     table.load(titles)
     return _publish_report(outcomes, lake)
 

@@ -6,7 +6,7 @@ are ten sources or a million, and a very large file is shared by many tasks.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -40,15 +40,21 @@ class CuratedFiles:
 
 
 @contextmanager
-def curate_files(zone: RawZone, files: DataFrame, file_key: Sequence[str]) -> Iterator[CuratedFiles]:
+def curate_files(
+    zone: RawZone,
+    files: DataFrame,
+    file_key: Sequence[str],
+    renames: Mapping[str, str] | None = None,
+) -> Iterator[CuratedFiles]:
     """Curate each of ``files`` on its own. The outcome is readable inside the ``with`` block.
 
     ``files`` has one row per file of the zone, with its raw_path and the ``file_key`` columns.
+    ``renames`` maps the sources' own column names to the usual ones.
     """
     spec = replace(TITLE_CURATION, scope=tuple(file_key))
     with Scratch(zone.spark, "headers") as scratch:
         headed = scratch.save(
-            with_headers(files.select(*file_key, "raw_path")).withColumn(
+            with_headers(files.select(*file_key, "raw_path"), renames).withColumn(
                 "dedup_key", spec.key_name_for(F.col("header"))
             )
         )
@@ -80,14 +86,16 @@ def _report(counted_files: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
-def transform(lake: Lake, files: DataFrame | None = None) -> DataFrame:
+def transform(
+    lake: Lake, files: DataFrame | None = None, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the processed snapshot by the curated raw files, and store and return their report.
 
     ``files`` limits the run to some sources of the raw zone, given by source_name and raw_path.
     """
     chosen = lake.raw.list_files() if files is None else files
     reports = lake.store("reports/transform")
-    with curate_files(lake.raw, chosen, ["source_name"]) as curated:
+    with curate_files(lake.raw, chosen, ["source_name"], renames) as curated:
         lake.processed.publish(curated.rows)
         reports.publish(curated.report)
     log.info("keys, missing columns and row counts of each file are in %s", reports.path)

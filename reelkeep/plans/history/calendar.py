@@ -26,6 +26,7 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
         for previous, day, following in zip(days, days[1:], days[2:])
     ]
     schema = (
-        "snapshot_date date, n_rows bigint, previous_date date, previous_rows bigint, next_date date"
+        "snapshot_date date, n_rows bigint, "
+        "previous_date date, previous_rows bigint, next_date date"
     )
     return F.broadcast(literal_rows(snapshots.sparkSession, entries, schema))

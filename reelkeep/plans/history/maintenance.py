@@ -82,8 +82,9 @@ def compact_partitions(table: PartitionedStore, single_file: bool = True) -> Non
     if not fragmented:
         return
     rows = table.read_folders(fragmented, table.current().schema)
-    gathered = rows.repartition(len(fragmented), key) if single_file else rows.hint("rebalance", key)
-    table.replace_partitions(gathered)
+    table.replace_partitions(
+        rows.repartition(len(fragmented), key) if single_file else rows.hint("rebalance", key)
+    )
 
 
 def publish_daily_versions(table: PartitionedStore, snapshots: DataFrame) -> None:

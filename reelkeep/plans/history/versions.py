@@ -68,6 +68,27 @@ def churn(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def change_feed(snapshots: DataFrame) -> DataFrame:
+    """The upserts and deletes that turn each snapshot into the next, starting from nothing.
+
+    An upsert carries the whole new row, and a delete only the id.
+    """
+    timeline = Window.partitionBy("show_id").orderBy("snapshot_date")
+    is_gone_next = ~F.lead("snapshot_date").over(timeline).eqNullSafe(F.col("next_date"))
+    dated = _with_movement(snapshots).select(
+        "show_id",
+        "content",
+        F.when(F.col("movement") != "unchanged", F.col("snapshot_date")).alias("upsert"),
+        F.when(is_gone_next, F.col("next_date")).alias("delete"),
+    )
+    return (
+        dated.unpivot(["show_id", "content"], None, "change_kind", "snapshot_date")
+        .where(F.col("snapshot_date").isNotNull())
+        .withColumn("content", F.when(F.col("change_kind") == "upsert", F.col("content")))
+        .select("snapshot_date", "change_kind", "show_id", "content.*")
+    )
+
+
 def title_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the daily snapshots into a stored table with one validity period per title version."""
     history = Lake.fresh(spark, "versions").store("history")
@@ -78,3 +99,8 @@ def title_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_catalogue_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's new, returned, changed, unchanged and removed titles."""
     return churn(read_table(spark, data_dir, "title_snapshots"))
+
+
+def snapshots_to_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the daily snapshots to upserts and deletes, for consumers that load increments."""
+    return change_feed(read_table(spark, data_dir, "title_snapshots"))

@@ -20,7 +20,8 @@ def collaborations(published: DataFrame) -> DataFrame:
     director, actor = F.col("director"), F.col("actor")
     is_mutual = F.array_contains("directors", actor) & F.array_contains("actors", director)
     return (
-        published.withColumns({"directors": split_list(director), "actors": split_list("cast_list")})
+        published.withColumn("directors", split_list(director))
+        .withColumn("actors", split_list("cast_list"))
         .withColumn("director", F.explode("directors"))
         .withColumn("actor", F.explode("actors"))
         .where(director != actor)
@@ -43,8 +44,9 @@ def top_actors(published: DataFrame, places: int = 10) -> DataFrame:
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
+    country_sizes = _entries(published, "country").groupBy("country").count()
     share = F.col("n_titles") / F.col("count")
-    return leaders.join(_entries(published, "country").groupBy("country").count(), "country").select(
+    return leaders.join(country_sizes, "country").select(
         "country", "place", "actor", "n_titles", share.alias("country_share")
     )
 

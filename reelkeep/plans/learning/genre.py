@@ -22,7 +22,7 @@ WORD_BUCKETS = 1 << 14
 
 
 def learn_genres(published: DataFrame) -> Evaluated:
-    """Each title's first listed genre beside the one that naive Bayes reads from its description."""
+    """Each title's first genre beside the one that naive Bayes reads from its description."""
     titles = published.select(
         "show_id",
         F.get(split_list("listed_in"), 0).alias("genre"),

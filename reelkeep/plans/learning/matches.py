@@ -31,9 +31,8 @@ def _similarities(one: Column, other: Column) -> Column:
     """How alike two records are in each field, from 0 to 1, and a half where it is unknown."""
 
     def overlap(field: str) -> Column:
-        shared = F.size(F.array_intersect(one[field], other[field]))
-        known = one[field].isNotNull() & other[field].isNotNull()
-        return F.when(known, F.try_divide(shared, F.least(F.size(one[field]), F.size(other[field]))))
+        shared = F.array_size(F.array_intersect(one[field], other[field]))
+        return F.try_divide(shared, F.least(F.array_size(one[field]), F.array_size(other[field])))
 
     longer_title = F.greatest(F.length(one["title"]), F.length(other["title"]))
     year_gap = F.abs(one["year"] - other["year"])

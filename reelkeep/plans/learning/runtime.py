@@ -23,7 +23,7 @@ MAX_TRAITS = 1_000
 
 
 def film_traits(raw: DataFrame) -> DataFrame:
-    """One row per film id, with its known_minutes, if any copy has readable ones, and its traits."""
+    """One row per film id, with its traits and the least readable minutes of its copies."""
     traits = {
         "genre": F.lower(F.get(split_list("listed_in"), 0)),
         "country": F.lower(F.get(split_list("country"), 0)),

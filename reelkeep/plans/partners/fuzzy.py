@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.titles import NATURAL_KEY, has_natural_key, natural_key
-from reelkeep.operators.edit_distance import near_text_join, pieces_for
+from reelkeep.operators.edit_distance import near_text_join
 from reelkeep.operators.skew import lookup_join
 from reelkeep.sources.tables import read_table
 
@@ -34,9 +34,8 @@ def match_listings(listings: DataFrame, published: DataFrame) -> DataFrame:
             F.abs("offset").alias("year_gap"),
         )
     )
-    pieces = pieces_for(published.count())
     best = (
-        near_text_join(wanted, offered, "title_key", "published_key", ["show_type", "year"], pieces)
+        near_text_join(wanted, offered, "title_key", "published_key", on=["show_type", "year"])
         .groupBy(*NATURAL_KEY)
         .agg(F.min(F.struct("edit_distance", "year_gap", "show_id")).alias("best"))
     )

@@ -8,7 +8,7 @@ from reelkeep.sources.tables import read_table
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one percent of every type and decade, picking largely the same titles after each load."""
+    """Draw one percent of every type and decade, largely the same titles after each load."""
     titles = read_table(spark, data_dir, "titles_published").select(
         "show_id", "title", "show_type", decade("release_year").alias("decade")
     )

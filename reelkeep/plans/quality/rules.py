@@ -67,12 +67,16 @@ def validate(rows: DataFrame, rules: Sequence[Rule], quarantine: SnapshotStore)
     """Put the offending rows in quarantine and count, per rule, the rows checked and failed."""
     quarantine.publish(offending_rows(rows, rules))
     checked = rows.agg(*(F.count(rule.column).alias(rule.name) for rule in rules))
-    failed = quarantine.read().agg(
-        *(F.count_if(F.array_contains("broken_rules", rule.name)).alias(rule.name) for rule in rules)
+    failed = (
+        quarantine.read()
+        .select(F.explode("broken_rules").alias("rule_name"))
+        .groupBy("rule_name")
+        .agg(F.count("*").alias("n_failed"))
     )
     return (
         checked.unpivot([], None, "rule_name", "n_checked")
-        .join(failed.unpivot([], None, "rule_name", "n_failed"), "rule_name")
+        .join(failed, "rule_name", "left")
+        .fillna({"n_failed": 0})
         .withColumn("fail_share", F.try_divide("n_failed", "n_checked"))
     )
 

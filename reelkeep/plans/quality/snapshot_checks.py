@@ -29,7 +29,8 @@ class GateDecision(NamedTuple):
 
 
 _DECISION_SCHEMA = (
-    "snapshot_date date, n_rows bigint, baseline_rows bigint, is_accepted boolean, serving_date date"
+    "snapshot_date date, n_rows bigint, baseline_rows bigint, "
+    "is_accepted boolean, serving_date date"
 )
 
 

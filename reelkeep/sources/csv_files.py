@@ -1,9 +1,9 @@
 """CSV files in storage, read by Spark's own reader, which splits large files between tasks."""
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,8 +37,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def with_headers(files: DataFrame) -> DataFrame:
-    """Add ``header``, the column names of the file at raw_path, reading only the file's start."""
+def with_headers(files: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``header``, the column names of the file at raw_path, reading only the file's start.
+
+    Names that are keys of ``renames`` are replaced by their values.
+    """
+
+    def renamed(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in (renames or {}).items()), name)
 
     def first_line(file: FileRow) -> Iterator[FileRow]:
         with io.TextIOWrapper(open_file(file["raw_path"]), "utf-8-sig", errors="replace") as lines:
@@ -47,7 +53,7 @@ def with_headers(files: DataFrame) -> DataFrame:
 
     schema = files.withColumn("header", F.lit(None).cast("string")).schema
     lines = for_each_file(files, first_line, schema)
-    return lines.withColumn("header", csv.header_names(F.col("header")))
+    return lines.withColumn("header", F.transform(csv.header_names(F.col("header")), renamed))
 
 
 def read_aligned(folder: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -75,7 +75,9 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
 
 def open_content(file: FileRow) -> BinaryIO:
     """Open an inbox row's content inside a task."""
-    return io.BytesIO(file["file_bytes"]) if "file_bytes" in file else _StoredFile(file["file_path"])
+    if "file_bytes" in file:
+        return io.BytesIO(file["file_bytes"])
+    return _StoredFile(file["file_path"])
 
 
 def file_size(inbox: DataFrame) -> Column:

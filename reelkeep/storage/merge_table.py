@@ -4,18 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelkeep.storage.snapshots import SnapshotStore, Tags
+from reelkeep.storage.snapshots import SnapshotStore, Tags, Version
 
-_MAX_PENDING_BATCHES = 30
-_RETAINED_VERSIONS = 2 * _MAX_PENDING_BATCHES
+MAX_PENDING_FOLDERS = 30
+
+# Enough that a slow reader finishes before the version it reads is deleted.
+_RETAINED_VERSIONS = 100
 
 
 class MergeTable:
     """Batches are stored beside the table's base and combined with it when the table is read.
 
-    They are folded into the base once they outgrow it or become too many, so a batch costs about
-    its own size. ``combine`` must accept its own output, and give the same result however the rows
-    were batched; keeping the latest row per key, or summing counts, are examples.
+    The base is rewritten only once the pending batches outgrow it; until then they are merely
+    gathered into one folder from time to time. ``combine`` must accept its own output and give the
+    same result however the rows were batched, like keeping the latest row per key or summing.
     """
 
     def __init__(self, store: SnapshotStore, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -49,17 +51,11 @@ class MergeTable:
         current = self.store.current()
         if current is None:
             self._replace(self._combine(batch), tags)
-        elif self._is_due_for_folding(len(current.folders) - 1, current.tags):
+        elif current.tags["pending_rows"] > current.tags["base_rows"]:
             self._replace(self._combine(self.store.read().unionByName(batch)), tags)
-            self.store.expire(keep=_RETAINED_VERSIONS)
         else:
-            staged = self.store.stage(self._combine(batch))
-            sizes = {
-                "base_rows": current.tags["base_rows"],
-                "pending_rows": current.tags["pending_rows"] + staged.n_rows,
-            }
-            folders = [*current.folders, *staged.folders]
-            self.store.commit("append", folders, current.schema, tags | sizes)
+            self._append(current, batch, tags)
+        self.store.expire(keep=_RETAINED_VERSIONS)
 
     def read(self) -> DataFrame:
         """The table with all its batches applied."""
@@ -69,9 +65,19 @@ class MergeTable:
         """The part of the table with the given key values; the rest is never combined."""
         return self._combine(self.store.read().join(keys, keys.columns, "semi"))
 
-    @staticmethod
-    def _is_due_for_folding(pending_batches: int, sizes: Tags) -> bool:
-        return pending_batches >= _MAX_PENDING_BATCHES or sizes["pending_rows"] > sizes["base_rows"]
+    def _append(self, current: Version, batch: DataFrame, tags: Tags) -> None:
+        base, *pending = current.folders
+        pending_rows = current.tags["pending_rows"]
+        if len(pending) >= MAX_PENDING_FOLDERS:
+            batch = self.store.read_folders(pending, current.schema).unionByName(batch)
+            pending, pending_rows = [], 0
+        staged = self.store.stage(self._combine(batch))
+        sizes = {
+            "base_rows": current.tags["base_rows"],
+            "pending_rows": pending_rows + staged.n_rows,
+        }
+        folders = [base, *pending, *staged.folders]
+        self.store.commit("append", folders, current.schema, {**tags, **sizes})
 
     def _replace(self, rows: DataFrame, tags: Tags) -> None:
         staged = self.store.stage(rows)

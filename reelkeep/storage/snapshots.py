@@ -63,6 +63,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = files.qualify(spark, path)
+        self._retention_path = f"{self.path}/oldest_retained.json"
         self._own = files.OwnFolders()
         self._latest_seen = 0
 
@@ -91,7 +92,7 @@ class SnapshotStore:
             "schema": schema.jsonValue(),
             "tags": dict(tags or {}),
         }
-        self._write(self._entry_path(number), json.dumps(entry))
+        self._write(self._entry_path(number), entry)
         return self.version(number)
 
     def restore(self, number: int) -> Version:
@@ -111,7 +112,7 @@ class SnapshotStore:
         retired, kept = live[:-keep], live[-keep:]
         if not retired:
             return []
-        self._write(f"{self.path}/retained/{kept[0].number:010d}", "")
+        self._write(self._retention_path, kept[0].number)
         needed = {folder for version in kept for folder in version.folders}
         unneeded = {folder for version in retired for folder in version.folders} - needed
         left_over = []
@@ -154,8 +155,7 @@ class SnapshotStore:
 
     def version(self, number: int) -> Version:
         """One entry of the log."""
-        with files.open_file(self._entry_path(number)) as stream:
-            entry = json.loads(stream.read())
+        entry = self._read(self._entry_path(number))
         schema = StructType.fromJson(entry["schema"])
         return Version(number, entry["operation"], entry["folders"], schema, entry["tags"])
 
@@ -177,24 +177,26 @@ class SnapshotStore:
 
     def _latest_number(self) -> int:
         if not self._latest_seen:
-            self._latest_seen = max(self._numbers_in("log"), default=0)
+            names = (entry.base_name for entry in files.list_folder(f"{self.path}/log"))
+            stems = (name.removesuffix(".json") for name in names)
+            self._latest_seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         while files.exists(self._entry_path(self._latest_seen + 1)):
             self._latest_seen += 1
         return self._latest_seen
 
     def _oldest_retained(self) -> int:
-        return max(self._numbers_in("retained"), default=1)
-
-    def _numbers_in(self, folder: str) -> list[int]:
-        entries = files.list_folder(f"{self.path}/{folder}")
-        stems = (entry.base_name.removesuffix(".json") for entry in entries)
-        return [int(stem) for stem in stems if stem.isdigit()]
+        return self._read(self._retention_path) if files.exists(self._retention_path) else 1
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/log/{number:010d}.json"
 
-    def _write(self, path: str, text: str) -> None:
-        files.write_file(io.BytesIO(text.encode()), path, f"{self.path}/staging")
+    @staticmethod
+    def _read(path: str) -> Any:
+        with files.open_file(path) as stream:
+            return json.load(stream)
+
+    def _write(self, path: str, content: object) -> None:
+        files.write_file(io.BytesIO(json.dumps(content).encode()), path, f"{self.path}/staging")
 
 
 class PartitionedStore(SnapshotStore):

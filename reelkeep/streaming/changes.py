@@ -8,7 +8,7 @@ from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import CHANGE_SCHEMA
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
-from reelkeep.streaming.runner import StreamingJob, replay, to_folder, to_merge_table
+from reelkeep.streaming.runner import StreamingJob, read_folder, replay, to_folder, to_merge_table
 
 _CHANGE_HEAD = "change_id bigint, show_id string, change_kind string, changed_at timestamp_ntz"
 
@@ -34,14 +34,10 @@ def clean_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWri
 
 def change_verdicts(lake: Lake) -> DataFrame:
     """Every stored change with its verdict and, for an accepted upsert, its title and year."""
-    reader = lake.spark.read
-    cleaned = {name: F.when(feed.is_upsert(), F.col(name)) for name in ("title", "release_year")}
-    accepted = (
-        reader.schema(f"{_CHANGE_HEAD}, title string, release_year int")
-        .parquet(lake.path("clean_changes"))
-        .withColumns({"verdict": F.lit(feed.ACCEPTED), **cleaned})
-    )
-    rejected = reader.schema(f"{_CHANGE_HEAD}, verdict string").parquet(lake.path("rejected_changes"))
+    upserted = {name: F.when(feed.is_upsert(), F.col(name)) for name in ("title", "release_year")}
+    clean = read_folder(lake, "clean_changes", f"{_CHANGE_HEAD}, title string, release_year int")
+    accepted = clean.withColumns({"verdict": F.lit(feed.ACCEPTED), **upserted})
+    rejected = read_folder(lake, "rejected_changes", f"{_CHANGE_HEAD}, verdict string")
     return rejected.unionByName(accepted, allowMissingColumns=True)
 
 

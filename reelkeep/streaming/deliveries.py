@@ -13,7 +13,7 @@ from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable, append_only
 from reelkeep.storage.scratch import cached
-from reelkeep.streaming.runner import replay, to_batches, to_folder
+from reelkeep.streaming.runner import read_folder, replay, to_batches, to_folder
 
 
 def _newest_per_source(landings: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def land_arriving_archives(inbox: DataFrame, lake: Lake) -> list[DataStreamWrite
             arrived = inspected.where(is_usable).drop("status")
             arrived = arrived.withColumn("n_usable", F.lit(1).cast("bigint"))
             known = arrived.unionByName(landings.store.read()) if landings.exists() else arrived
-            newest = _newest_per_source(known).selectExpr("source_name", "archive_name AS file_name")
-            winners = archives.join(newest, newest.columns, "semi")
+            newest = _newest_per_source(known).withColumnRenamed("archive_name", "file_name")
+            winners = archives.join(newest, ["source_name", "file_name"], "semi")
             land_archives(winners, lake.raw).write.format("noop").mode("append").save()
             # Recorded last, so that a batch which stops before this point is landed again.
             landings.merge(arrived, batch_no)
@@ -74,16 +74,13 @@ def append_arriving_csv(files: DataFrame, lake: Lake) -> list[DataStreamWriter]:
 
 def arrivals_by_day(lake: Lake) -> DataFrame:
     """Per landing date, the files and records that `append_arriving_csv` has stored."""
-    reader = lake.spark.read
     files = (
-        reader.schema("landed_on date, is_empty boolean")
-        .parquet(lake.path("arrivals"))
+        read_folder(lake, "arrivals", "landed_on date, is_empty boolean")
         .groupBy("landed_on")
         .agg(F.count("*").alias("n_files"), F.count_if("is_empty").alias("n_empty_files"))
     )
     records = (
-        reader.schema("landed_on date, is_complete boolean")
-        .parquet(lake.path("records"))
+        read_folder(lake, "records", "landed_on date, is_complete boolean")
         .groupBy("landed_on")
         .agg(F.count("*").alias("n_records"), F.count_if("is_complete").alias("n_complete"))
     )

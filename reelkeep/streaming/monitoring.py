@@ -155,8 +155,8 @@ def track_returns(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
         nearby = seen.read_matching(batch.select("show_id").distinct())
         first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).collect()[0]
         if first is not None:
-            start, end = timestamp_literal(first), timestamp_literal(last)
-            nearby = nearby.where(F.col("changed_at").between(start - RETURN_PERIOD, end + RETURN_PERIOD))
+            nearby = nearby.where(F.col("changed_at") >= timestamp_literal(first) - RETURN_PERIOD)
+            nearby = nearby.where(F.col("changed_at") <= timestamp_literal(last) + RETURN_PERIOD)
         with Scratch(lake.spark, "returns") as scratch:
             returns.merge(pair_returns(nearby, scratch), batch_no)
 

@@ -22,6 +22,11 @@ def to_folder(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     return _checkpointed(stream, lake, name).format("parquet").option("path", lake.path(name))
 
 
+def read_folder(lake: Lake, name: str, columns: str) -> DataFrame:
+    """Some columns, given as DDL, of what `to_folder` has committed, even if that is nothing."""
+    return lake.spark.read.schema(columns).parquet(lake.path(name))
+
+
 def to_batches(
     stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -17,7 +17,7 @@ from tests.support import MONDAY, Record, inbox_file, zip_of
 HEADER = ",".join(schemas.RAW_COLUMNS)
 GOOD_LINE = 's1,Movie, Low Tide ,Ada,"Cy, Eve",Norland,"March 5, 2021",2019.0,12+,95 min,Drama,Late'
 
-_NAMES = ["Ada", "ada", "Bo", "Cy", "Dé", "Eve", "\tFay", "Gus", "\U0001d4d7al", "\uff3aed", "", " "]
+_NAMES = ["Ada", "ada", "Bo", "Cy", "Dé", "Ed", "\tFay", "Gus", "\U0001d4d7al", "\uff3aed", "", " "]
 _TEXTS = {
     "show_type": ["Movie", "Movie", "Movie", "TV Show", "movie", "Movie ", ""],
     "title": [
@@ -66,7 +66,16 @@ _TEXTS = {
         "",
     ],
     "rating": ["12+", "ALL", "74 min", "2 Seasons", "74 min\n"],
-    "duration": ["95 min", "120 min", " 7 min", "0 min", "1000000 min", "1 Season", "3 Seasons", "1h"],
+    "duration": [
+        "95 min",
+        "120 min",
+        " 7 min",
+        "0 min",
+        "1000000 min",
+        "1 Season",
+        "3 Seasons",
+        "1h",
+    ],
     "description": [
         "A heist, a detective; a CITY city.",
         "The haunted winter-house of 1999",
@@ -151,8 +160,9 @@ def _published(rng: random.Random, show_id: str) -> Record:
 
 def _snapshots(rng: random.Random, titles: list[Record]) -> pa.Table:
     sizes = {1: 10, 2: 9, 3: 8, 4: 8, 9: 10, 10: 3, 11: 9, 30: 10}
+    years = [None, None, 2019]
     rows = [
-        title | {"snapshot_date": date(2025, 9, day), "release_year": rng.choice([None, None, 2019])}
+        title | {"snapshot_date": date(2025, 9, day), "release_year": rng.choice(years)}
         for day, size in sizes.items()
         for title in rng.sample(titles, size)
     ]
@@ -201,14 +211,17 @@ def _csv_texts() -> dict[str, str]:
         GOOD_LINE.replace("s1", "s7").replace("Late", '"' + 'x""' * 20_000 + '"'),
         "," * 11,
     ]
+    keyless = ["show_type,title,release_year", "Movie, A,x", "Movie,a,y", "Movie,A,1", "Show,A,1"]
+    doubled = ['"title",show_id,title,release_year,note,note', "A,s1,B,2000,x,y", "A,s2,,2000,x,y"]
+    long = ["show_id,title,release_year", *(f"s{n % 900},T{n},{n}" for n in range(2_500))]
     return {
         "ragged": "\n".join(ragged),
         "windows": "\ufeff\r\n" + "\r\n".join(ragged) + "\r\n\r\n",
-        "../up and é*": "show_type,title,release_year\nMovie, A,x\nMovie,a,y\nMovie,A,1\nShow,A,1\n",
-        "_twice": '"title",show_id,title,release_year,notes,notes\nA,s1,B,2000,x,y\nA,s2,,2000,x,y\n',
+        "../up and é*": "\n".join(keyless) + "\n",
+        "_twice": "\n".join(doubled),
         "typed": "\n".join(typed),
         "no year": "show_id,title,released\ns1,A,2000\n",
-        "": "show_id,title,release_year\n" + "".join(f"s{n % 900},T{n},{n}\n" for n in range(2_500)),
+        "": "\n".join(long),
         "header only": HEADER,
         "blank": "\n\n",
         "void": "",
@@ -236,8 +249,9 @@ def _inbox() -> list[Record]:
         ("résumé.txt", ""),
     )
     clashing = zip_of(("a", "1"), ("a", "2"), ("b", "3"), ("b/c", "4"), ("x" * 300 + ".csv", good))
+    zipped = {source: zip_of(("t.csv", text)) for source, text in _csv_texts().items()}
     return [
-        *(inbox_file(name, "t.zip", zip_of(("t.csv", text))) for name, text in _csv_texts().items()),
+        *(inbox_file(source, "t.zip", content) for source, content in zipped.items()),
         inbox_file("tied", "a.zip", zip_of(("titles.csv", other)), day=2),
         inbox_file("tied", "b.zip", crowded, day=2),
         inbox_file("tied", "c.zip", archive, day=1),

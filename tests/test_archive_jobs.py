@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from reelkeep.plans.deliveries.backfill import backfill_archive_history
-from reelkeep.plans.deliveries.discover import detect_unchanged_deliveries
+from reelkeep.plans.deliveries.discover import detect_unchanged_deliveries, source_freshness
 from reelkeep.plans.deliveries.ingest import (
     extract_all_archives,
     ingest_newest_archive,
@@ -109,6 +109,20 @@ def test_unchanged_deliveries_are_told_by_their_csv_alone(spark, data_dir):
     assert_rows(detect_unchanged_deliveries(spark, data_dir), expected)
 
 
+def test_freshness_follows_each_sources_newest_usable_archive(spark, data_dir):
+    sources = sources_in(data_dir)
+    times = [file["modified_at"] for files in sources.values() for file in slow.archives_in(files)]
+    expected = []
+    for source, files in sources.items():
+        archives, usable = slow.archives_in(files), usable_archives(files)
+        statuses = {"landed": "healthy", "no_archive": "silent"}
+        status = statuses.get(newest_delivery(files)[0], "failing")
+        last = usable[-1][0]["modified_at"] if usable else None
+        days_behind = last and (max(times).date() - last.date()).days
+        expected.append((source, status, len(archives), len(usable), last, days_behind))
+    assert_rows(source_freshness(spark, data_dir), expected)
+
+
 def test_backfill_counts_every_usable_archive(spark, data_dir):
     expected = [
         (source, file["file_name"], file["modified_at"].date(), *slow.curate_text(text.decode())[1])

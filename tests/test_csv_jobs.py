@@ -18,7 +18,8 @@ from tests.support import assert_rows, table_records
 
 
 def texts_in(data_dir):
-    return [(row["source_name"], row["csv_text"]) for row in table_records(data_dir, "raw_csv_files")]
+    files = table_records(data_dir, "raw_csv_files")
+    return [(file["source_name"], file["csv_text"]) for file in files]
 
 
 def is_integer(value, bits):
@@ -38,7 +39,7 @@ TYPE_TESTS = {
     "double": lambda value: re.fullmatch(r"(?ai)\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*", value),
     "boolean": lambda value: value.lower() in ("true", "false"),
     "date": lambda value: is_moment(value, "%Y-%m-%d"),
-    "timestamp": lambda value: is_moment(value, "%Y-%m-%d") or is_moment(value, "%Y-%m-%d %H:%M:%S"),
+    "timestamp": lambda value: TYPE_TESTS["date"](value) or is_moment(value, "%Y-%m-%d %H:%M:%S"),
 }
 
 
@@ -64,8 +65,9 @@ def test_column_gets_the_first_type_that_fits_all_its_values(spark, data_dir):
         header, records = slow.parse_csv(text)
         for place, name in enumerate(header):
             values = [record[place] for record in records if record[place] is not None]
-            fitting = (kind for kind, fits in TYPE_TESTS.items() if values and all(map(fits, values)))
-            expected.append((source, place + 1, name, len(values), next(fitting, "string")))
+            fitting = [kind for kind, fits in TYPE_TESTS.items() if all(map(fits, values))]
+            kind = fitting[0] if values and fitting else "string"
+            expected.append((source, place + 1, name, len(values), kind))
     assert_rows(infer_csv_column_types(spark, data_dir), expected)
 
 

@@ -19,6 +19,9 @@ from reelkeep.schemas import RAW_SCHEMA, WAREHOUSE_COLUMNS
 from reelkeep.sources.tables import literal_rows, read_table
 from tests.support import assert_rows, data_files, frame, raw_title, rows_of
 
+NUMBERS = st.none() | st.integers(0, 2)
+TEXTS = st.none() | st.text("aZé", max_size=2)
+
 
 def curated(spark, *titles, without=()):
     return curate(frame(spark, titles, RAW_SCHEMA).drop(*without), TITLE_CURATION)
@@ -64,10 +67,7 @@ def test_nan_is_missing_and_numbers_are_cut_to_integers(spark):
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(
-    st.lists(st.tuples(*[st.none() | st.integers(0, 2)] * 2, st.none() | st.text("aZé", max_size=2))),
-    st.integers(1, 5),
-)
+@given(st.lists(st.tuples(NUMBERS, NUMBERS, TEXTS)), st.integers(1, 5))
 def test_the_survivor_is_the_least_whole_row_however_rows_are_partitioned(spark, rows, partitions):
     expected = []
     for key in {row[0] for row in rows}:
@@ -92,7 +92,8 @@ def test_a_run_reports_its_counts_and_stores_them_with_the_snapshot(spark, lake)
     assert report.duplicates_removed == 1
     assert lake.processed.current_tag("rows_read") == 5
 
-    report = publish_curated(frame(spark, [], RAW_SCHEMA), TITLE_CURATION, lake.processed, n_files=1)
+    nothing = frame(spark, [], RAW_SCHEMA)
+    report = publish_curated(nothing, TITLE_CURATION, lake.processed, n_files=1)
     assert report == CurationReport("show_id", 0, 0, 0)
     assert lake.processed.read().isEmpty()
 

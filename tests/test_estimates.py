@@ -34,14 +34,14 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
     raw = table_records(data_dir, "titles_raw")
     cells = ((name, row[name]) for row in raw for name in SKEW_PRONE_COLUMNS)
     counts = Counter(cell for cell in cells if cell[1] is not None)
-    found = {(name, value): n for name, value, n in approx_frequent_values(spark, data_dir).collect()}
+    found = {row[:2]: row.approx_rows for row in approx_frequent_values(spark, data_dir).collect()}
     assert {cell for cell, n in counts.items() if n >= len(raw) / 100} <= set(found)
     for cell, estimate in found.items():
         assert counts[cell] >= len(raw) / 200 >= abs(estimate - counts[cell])
 
 
 def test_sketches_hold_when_there_are_far_more_values_than_they_keep(spark):
-    value = F.expr("CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END")
+    value = F.expr("if(id % 100 = 0, '', if(id % 250 = 1, 'rare', string(id)))")
     rows = spark.range(500_000).select(value.alias("text"))
     assert rows_of(estimate_cardinality(rows)) == [("text", 500_000, about(493_002))]
     frequent = estimate_frequent_values(rows, ["text"], share=0.01)

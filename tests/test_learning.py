@@ -23,7 +23,7 @@ def with_held_out_as(rows, name, value):
 
 
 def held_out_accuracy(predictions):
-    hits = [label == guess for _, label, is_held, guess in predictions.collect() if is_held and label]
+    hits = [label == guess for _, label, held, guess in predictions.collect() if held and label]
     return sum(hits) / len(hits)
 
 
@@ -32,7 +32,10 @@ def least_per_id(rows, labels_of):
     for row in rows:
         if row["show_id"] is not None:
             labels.setdefault(row["show_id"], []).extend(labels_of(row))
-    return [(key, min(found, default=None), key.endswith(("0", "5"))) for key, found in labels.items()]
+    return [
+        (show_id, min(found, default=None), show_id.endswith(("0", "5")))
+        for show_id, found in labels.items()
+    ]
 
 
 def assert_predicts_training_labels(result, labelled):
@@ -43,7 +46,10 @@ def assert_predicts_training_labels(result, labelled):
 
 @pytest.mark.parametrize(
     ("learn", "table", "source", "margin"),
-    [(learn_genres, "titles_published", "listed_in", 0.35), (learn_countries, "titles_raw", "country", 0.5)],
+    [
+        (learn_genres, "titles_published", "listed_in", 0.35),
+        (learn_countries, "titles_raw", "country", 0.5),
+    ],
 )
 def test_classifier_beats_its_baseline_without_held_out_labels(
     spark, sample_dir, learn, table, source, margin
@@ -111,7 +117,8 @@ def test_every_review_of_a_known_pair_gets_the_pairs_probability(spark, data_dir
 
 
 @pytest.mark.parametrize(
-    ("learn", "only_label"), [(learn_genres, "Drama"), (learn_countries, "Norland"), (learn_runtimes, 95)]
+    ("learn", "only_label"),
+    [(learn_genres, "Drama"), (learn_countries, "Norland"), (learn_runtimes, 95)],
 )
 def test_one_training_title_is_enough_and_none_gives_no_answer(spark, learn, only_label):
     for ids, answer in ((["s1", "s5"], only_label), (["s5", "s10"], None)):
@@ -120,7 +127,7 @@ def test_one_training_title_is_enough_and_none_gives_no_answer(spark, learn, onl
 
 
 def test_descriptions_on_different_subjects_get_different_themes(spark):
-    texts = ["The orbit of a comet", "A comet in orbit", "A heist at the bank", "Bank heist", "It is"]
+    texts = ["The orbit of a comet", "A comet in orbit", "A heist at a bank", "Bank heist", "It is"]
     titles = [published_title(f"s{place}", description=text) for place, text in enumerate(texts)]
     themes = find_themes(frame(spark, titles, WAREHOUSE_SCHEMA), n_themes=2, n_words=2)
     assert rows_of(themes, "show_id", "theme_size", "theme_words") == [

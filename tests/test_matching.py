@@ -23,9 +23,9 @@ def mistyped(rng, text):
     return text
 
 
-@pytest.mark.parametrize("pieces", [3, 4, 7])
-def test_every_pair_within_two_edits_is_found(spark, pieces):
-    rng = random.Random(pieces)
+@pytest.mark.parametrize("crowd", [1, 3, 200])
+def test_every_pair_within_two_edits_is_found(spark, crowd):
+    rng = random.Random(crowd)
     index = sorted({"".join(rng.choices(LETTERS, k=length % 24)) for length in range(72)})
     probes = sorted({mistyped(rng, text) for text in index * 6})
     expected = [
@@ -38,12 +38,24 @@ def test_every_pair_within_two_edits_is_found(spark, pieces):
         literal_rows(spark, zip(index), "text string"),
         "probe",
         "text",
-        on=[],
-        pieces=pieces,
+        crowd=crowd,
     )
     assert_rows(found.distinct(), expected)
 
 
+def test_texts_with_a_long_common_opening_are_told_apart(spark):
+    rng = random.Random(5)
+    endings = sorted({"".join(rng.choices("abcdefgh", k=6)) for _ in range(300)})
+    opening = "the long and winding story of "
+    expected = [
+        (opening + one, opening + other, distance)
+        for one, other in product(endings, repeat=2)
+        if (distance := edit_distance(one, other)) <= 2
+    ]
+    texts = literal_rows(spark, [(opening + ending,) for ending in endings], "text string")
+    assert_rows(near_text_join(texts.toDF("probe"), texts, "probe", "text").distinct(), expected)
+
+
 def test_each_listing_gets_its_closest_title(spark, data_dir):
     def work(row):
         year = to_year(None if row["release_year"] is None else str(row["release_year"]))

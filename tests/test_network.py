@@ -44,7 +44,7 @@ def modularity(weights, community_of):
     for link, weight in weights.items():
         for node in link:
             strengths[community_of[node]] += weight
-    inner = sum(w for (one, other), w in weights.items() if community_of[one] == community_of[other])
+    inner = sum(weight for (a, b), weight in weights.items() if community_of[a] == community_of[b])
     return inner / total - sum((strength / (2 * total)) ** 2 for strength in strengths.values())
 
 
@@ -53,7 +53,8 @@ def test_influence_is_the_solution_of_the_page_rank_equations(spark, data_dir):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_page_rank_converges_on_a_star_with_a_tail(spark):
+def test_page_rank_converges_on_a_star_with_a_tail(spark, monkeypatch):
+    monkeypatch.setattr("reelkeep.operators.graph.LINKS_PER_BUNDLE", 50)
     links = [(0, leaf) for leaf in range(1, 300)] + list(pairwise(range(299, 330))) + [(0, 1)]
     assert_solves_page_rank(page_rank(graph_of(spark, links)), Counter(links))
 
@@ -77,8 +78,9 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     links = [link for clique in cliques for link in combinations(clique, 2)]
     links += [(clique[-1], (clique[-1] + 1) % 30) for clique in cliques]
     found = modularity_communities(graph_of(spark, links))
-    assert_rows(name_groups(found.groups), [(n, clique[0], 6) for clique in cliques for n in clique])
-    assert found.modularity == pytest.approx(modularity(Counter(links), dict(found.groups.collect())))
+    assert_rows(name_groups(found.groups), [(node, node - node % 6, 6) for node in range(30)])
+    recomputed = modularity(Counter(links), dict(found.groups.collect()))
+    assert found.modularity == pytest.approx(recomputed)
 
 
 def test_every_linked_person_is_in_one_community_named_by_its_least_member(spark, data_dir):
@@ -92,10 +94,13 @@ def test_every_linked_person_is_in_one_community_named_by_its_least_member(spark
 
 
 def test_communities_are_tight_and_the_same_on_every_run(spark, sample_dir, request):
-    first = dict(rows_of(collaboration_communities(spark, sample_dir), "person", "community"))
+    def run():
+        return dict(rows_of(collaboration_communities(spark, sample_dir), "person", "community"))
+
+    first = run()
     assert modularity(collaboration_weights(sample_dir), first) > 0.85
     request.getfixturevalue("without_broadcasts")
-    assert dict(rows_of(collaboration_communities(spark, sample_dir), "person", "community")) == first
+    assert run() == first
 
 
 def test_people_without_a_path_between_them_are_never_together(spark, odd_dir):

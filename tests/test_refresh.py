@@ -53,7 +53,8 @@ def test_a_second_refresh_replaces_the_first(spark, lake, keep_failed, kept):
     refresh(inbox_of(spark, *first), lake, keep_failed)
     later = [("north", "2.zip", delivery("D"), 1), ("south", "2.zip", CUT_ARCHIVE, 1)]
     report = refresh(inbox_of(spark, *first, *later), lake, keep_failed)
-    assert rows_of(report, "source_name", "status") == [("north", "loaded"), ("south", "bad_archive")]
+    statuses = dict(rows_of(report, "source_name", "status"))
+    assert statuses == {"north": "loaded", "south": "bad_archive"}
     assert rows_of(spark.table(lake.table_name), "source_name", "title") == [("north", "D"), *kept]
     landed = [path.name for path in files_under(lake.raw.path)]
     assert landed == ["titles.north.csv", "titles.south.csv"]
@@ -74,7 +75,8 @@ def test_the_command_line_refreshes_from_download_folders(spark, lake, tmp_path)
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_bytes(content)
         os.utime(inbox / name, (second, second))
-    assert main(["refresh", str(inbox), lake.root, "--table", lake.table_name]) == SOME_SOURCES_FAILED
+    exit_code = main(["refresh", str(inbox), lake.root, "--table", lake.table_name])
+    assert exit_code == SOME_SOURCES_FAILED
     assert rows_of(spark.table(lake.table_name), "title") == [("New",)]
     assert dict(rows_of(lake.store("reports/refresh").read(), "source_name", "status")) == {
         "north": "loaded",
@@ -86,6 +88,25 @@ def test_the_command_line_refreshes_from_download_folders(spark, lake, tmp_path)
     assert rows_of(waiting, "n_files") == [(0,), (1,), (2,), (2,)]
 
 
+def test_the_command_line_runs_the_stages_one_by_one(spark, lake, tmp_path, capsys):
+    csv = tmp_path / "titles.csv"
+    csv.write_text("type,title,cast,release_year\nMovie,A,Bo,2020\nMovie, a,Cy,2020\n")
+    renames = ["--rename", "type=show_type", "--rename", "cast=cast_list"]
+    for _ in range(2):
+        assert main(["curate", str(csv), lake.processed.path, *renames]) == 0
+    old_folder, new_folder = capsys.readouterr().out.split()
+    assert main(["load", new_folder, lake.root, "--table", lake.table_name]) == 0
+    assert rows_of(spark.table(lake.table_name), "show_type", "cast_list") == [("Movie", "Bo")]
+    assert main(["expire", lake.processed.path, "--keep", "1"]) == 0
+    assert capsys.readouterr().out.split() == [old_folder]
+
+
+def test_a_sources_own_column_names_can_be_mapped(spark, lake):
+    archive = zip_of(("titles.csv", "type,title,release_year\nMovie,A,2020\n"))
+    refresh(inbox_of(spark, ("north", "1.zip", archive)), lake, renames={"type": "show_type"})
+    assert rows_of(spark.table(lake.table_name), "show_type", "title") == [("Movie", "A")]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "curate_titles\n" in capsys.readouterr().out
@@ -115,10 +136,10 @@ def test_csv_written_by_the_library_is_read_back_exactly(spark, lake):
     assert rows_of(read_back) == rows_of(rows)
 
 
-def test_extraction_writes_each_member_and_nothing_else(spark, lake, odd_dir):
+def test_extraction_writes_each_member_and_nothing_else(spark, lake, odd_dir, tmp_path):
     members = extract_archives(read_table(spark, odd_dir, "inbox_files"), lake.path("out"))
     extracted = members.where(F.col("status") == "extracted").collect()
-    on_disk = [(path, path.stat().st_size) for path in files_under(local_path(lake.root).parent.as_posix())]
+    on_disk = [(path, path.stat().st_size) for path in files_under(str(tmp_path))]
     assert on_disk == sorted((local_path(row.member_path), row.n_bytes) for row in extracted)
     assert all(path.is_relative_to(local_path(lake.path("out"))) for path, _ in on_disk)
 
@@ -131,9 +152,9 @@ def test_landing_again_replaces_a_loose_file(spark, lake):
 
 
 def test_a_repeated_backfill_adds_nothing_and_names_what_it_skipped(spark, lake):
-    files = [("n", "1.zip", delivery("A")), ("n", "2.zip", delivery("B"), 1), ("n", "3.zip", CUT_ARCHIVE)]
+    usable = [("n", "1.zip", delivery("A")), ("n", "2.zip", delivery("B"), 1)]
     for _ in range(2):
-        backfill(inbox_of(spark, *files), lake)
+        backfill(inbox_of(spark, *usable, ("n", "3.zip", CUT_ARCHIVE)), lake)
     history = lake.partitioned_store("history", "delivered_on")
     assert set(history.partitions()) == {"2025-10-06", "2025-10-07"}
     assert rows_of(history.read(), "archive_name", "delivered_on", "title") == [

@@ -27,7 +27,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(0, 600, 3).select((F.col("id") % 300).alias("key"), F.col("id").alias("x"))
-    assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    salted = lookup_join(skewed, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_no_task_of_a_salted_join_gets_the_hot_key_whole(skewed):
@@ -57,8 +58,9 @@ def test_values_are_carried_across_any_number_of_ranges(skewed, one_in):
 def test_a_stratified_sample_takes_the_least_digests_of_each_stratum(spark):
     stratum = F.expr("CASE WHEN id < 3 THEN 'small' WHEN id < 100003 THEN 'large' END")
     rows = spark.range(100_014).select(F.col("id").cast("string"), stratum.alias("stratum"))
+    strata = {"small": range(3), "large": range(3, 100_003), None: range(100_003, 100_014)}
     expected = []
-    for name, ids in {"small": range(3), "large": range(3, 100_003), None: range(100_003, 100_014)}.items():
+    for name, ids in strata.items():
         quota = math.ceil(len(ids) / 10)
         ranked = sorted(map(str, ids), key=lambda key: hashlib.sha256(key.encode()).hexdigest())
         expected += [(key, name, len(ids), len(ids) / quota) for key in ranked[:quota]]

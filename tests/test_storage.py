@@ -116,7 +116,8 @@ def test_a_failed_or_unfit_load_leaves_the_table_as_it_was(spark, lake):
 def test_conforming_widens_fills_and_drops_but_never_narrows(spark):
     rows = literal_rows(spark, [("x", 1)], "extra string, n int")
     conformed = conform(rows, StructType.fromDDL("n bigint, absent date"))
-    assert (conformed.dtypes, rows_of(conformed)) == ([("n", "bigint"), ("absent", "date")], [(1, None)])
+    assert conformed.dtypes == [("n", "bigint"), ("absent", "date")]
+    assert rows_of(conformed) == [(1, None)]
     with pytest.raises(SchemaMismatchError) as refusal:
         conform(rows, StructType.fromDDL("n smallint, extra int, needed int NOT NULL"))
     assert refusal.value.columns == ["n", "extra", "needed"]
@@ -165,18 +166,32 @@ def test_compaction_leaves_one_file_per_partition_and_is_not_repeated(spark, lak
     assert rows_of(table.read()) == rows_of(rows)
 
 
-def test_a_merge_table_counts_each_batch_once_and_folds_small_ones_late(spark, lake):
-    def totals(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def totals(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    def ones(size):
-        return spark.range(size).withColumn("n", F.lit(1).cast("bigint"))
 
-    MergeTable(lake.store("totals"), totals).seed(ones(3))
+def ones(spark, size):
+    return spark.range(size).withColumn("n", F.lit(1).cast("bigint"))
+
+
+def test_a_merge_table_counts_each_batch_once_and_rewrites_its_base_late(spark, lake):
+    MergeTable(lake.store("totals"), totals).seed(ones(spark, 3))
     for position in (0, 1, 1, 2, 0, 3):
         table = MergeTable(lake.store("totals"), totals)
-        table.seed(ones(100))
-        table.merge(ones(2), position)
+        table.seed(ones(spark, 100))
+        table.merge(ones(spark, 2), position)
     assert_rows(table.read(), [(0, 5), (1, 5), (2, 1)])
     operations = [version.operation for version in table.store.history()]
     assert operations == ["load", "append", "append", "load", "append"]
+
+
+def test_many_small_batches_are_gathered_without_touching_the_base(spark, lake, monkeypatch):
+    monkeypatch.setattr("reelkeep.storage.merge_table.MAX_PENDING_FOLDERS", 2)
+    table = MergeTable(lake.store("totals"), totals)
+    table.seed(ones(spark, 50))
+    for position in range(6):
+        table.merge(ones(spark, 1), position)
+    assert_rows(table.read_matching(spark.range(2)), [(0, 7), (1, 1)])
+    versions = table.store.history()
+    assert len({version.folders[0] for version in versions}) == 1
+    assert max(len(version.folders) for version in versions) == 3

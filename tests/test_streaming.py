@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result for any batching, any order and a stop at the worst moment."""
+"""Streaming jobs give the same result for any batching and order, and after an untimely stop."""
 
 import random
 
@@ -62,7 +62,7 @@ def current_catalogue(lake):
         ),
     ],
 )
-def test_a_shuffled_feed_gives_the_result_of_the_whole(spark, lake, odd_dir, job, read_result, ready_made):
+def test_a_shuffled_feed_gives_the_same_result(spark, lake, odd_dir, job, read_result, ready_made):
     published = feed.states_from_published(read_table(spark, odd_dir, "titles_published"))
     feed.state_table(lake.store("catalogue")).seed(published)
     rows = table_records(odd_dir, "title_changes")
@@ -81,7 +81,8 @@ def test_a_late_change_joins_two_sessions(lake):
 
 def test_an_older_upsert_does_not_bring_a_deleted_title_back(spark, lake):
     unusable = change(3, "s1", "upsert", hour=9, director=None)
-    batches = [change(2, "s1", "delete", hour=2), unusable], [change(1, "s1", "upsert", 1), unusable]
+    upsert, delete = change(1, "s1", "upsert", hour=1), change(2, "s1", "delete", hour=2)
+    batches = [delete, unusable], [upsert, unusable]
     deliver(changes.apply_arriving_changes, lake, CHANGE_SCHEMA, *batches)
     assert current_catalogue(lake).isEmpty()
     quarantined = spark.read.parquet(lake.path("quarantine"))
@@ -97,15 +98,19 @@ def test_only_a_newer_usable_archive_replaces_the_landed_file(lake):
     batches = [archive(2)], [archive(3), broken], [archive(1)]
     deliver(deliveries.land_arriving_archives, lake, INBOX_SCHEMA, *batches)
     assert local_path(lake.path("raw/titles.north.csv")).read_text() == "day 3"
-    assert rows_of(deliveries.landing_table(lake).read(), "archive_name", "n_usable") == [("3.zip", 3)]
+    landings = deliveries.landing_table(lake).read()
+    assert rows_of(landings, "archive_name", "n_usable") == [("3.zip", 3)]
     refused = lake.store("unusable_archives").read()
     assert rows_of(refused, "archive_name", "status") == [("9.zip", "damaged")]
 
 
 def test_records_are_appended_once_and_aligned_by_name(spark, lake):
     texts = {"north": "title,show_id\nA,s1\nA,s1\n", "south": "show_id,x\ns2,\n"}
-    files = [[{"source_name": n, "landed_at": MONDAY, "csv_text": text}] for n, text in texts.items()]
-    deliver(deliveries.append_arriving_csv, lake, CSV_TEXT_SCHEMA, *files)
+    batches = [
+        [{"source_name": source, "landed_at": MONDAY, "csv_text": text}]
+        for source, text in texts.items()
+    ]
+    deliver(deliveries.append_arriving_csv, lake, CSV_TEXT_SCHEMA, *batches)
     records = spark.read.parquet(lake.path("records"))
     assert rows_of(records, "source_name", "show_id", "title", "is_complete") == [
         ("north", "s1", "A", True),

@@ -14,7 +14,15 @@ from reelkeep.schemas import CHANGE_SCHEMA, WAREHOUSE_SCHEMA
 from reelkeep.sources.tables import literal_rows
 from reelkeep.storage.merge_table import append_only
 from tests.brute_force import entries
-from tests.support import MONDAY, assert_rows, change, frame, published_title, rows_of, table_records
+from tests.support import (
+    MONDAY,
+    assert_rows,
+    change,
+    frame,
+    published_title,
+    rows_of,
+    table_records,
+)
 
 WEEK = 168
 
@@ -34,7 +42,10 @@ def test_incremental_loads_resume_mid_week_and_never_repeat(spark, lake):
     ]
     this_week, next_week = MONDAY.date(), MONDAY.date() + timedelta(days=7)
     assert load(early) == [(this_week, 1, 1, 0, 0, 1, 0)]
-    assert sorted(load(early + later * 2)) == [(this_week, 1, 0, 0, 1, 0, 1), (next_week, 1, 1, 1, 0, 0, 1)]
+    assert sorted(load(early + later * 2)) == [
+        (this_week, 1, 0, 0, 1, 0, 1),
+        (next_week, 1, 1, 1, 0, 0, 1),
+    ]
     versions = lake.store("catalogue").history()
     assert load(early + later) == []
     assert lake.store("catalogue").history() == versions
