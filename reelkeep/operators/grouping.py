@@ -8,7 +8,7 @@ multiple of the first. Graphs have the form that `reelkeep.operators.graph` desc
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
@@ -121,14 +121,17 @@ def _best_merges(
     Otherwise the node stays its own parent and lets others come to it. This keeps two nodes from
     trading places, and keeps a hub from swallowing nodes that have better company elsewhere.
     """
-    expected = F.col("src_value") / total_weight * F.col("dst_value")
-    offer = F.struct(
-        (F.col("weight") - expected).alias("gain"),
-        F.struct(F.col("dst_value").alias("strength"), F.col("dst").alias("node")).alias("target"),
-    )
+
+    def heft(end: str) -> Column:
+        # Ties go by hash. By name, a sorted chain would shift one place instead of merging.
+        return F.struct(
+            F.col(f"{end}_value").alias("strength"), F.xxhash64(end), F.col(end).alias("node")
+        )
+
+    gain = F.col("weight") - F.col("src_value") / total_weight * F.col("dst_value")
+    offer = F.struct(gain.alias("gain"), heft("dst").alias("target"))
     best = F.max(F.when(F.col("src") != F.col("dst"), offer))
-    own = F.struct(F.col("src_value").alias("strength"), F.col("src").alias("node"))
-    moves = (best["gain"] > 0) & (best["target"] > own)
+    moves = (best["gain"] > 0) & (best["target"] > heft("src"))
     return (
         at_both_ends(edges, strengths, hubs)
         .groupBy("src", "src_value")

@@ -27,7 +27,7 @@ def land_newest_archives(inbox: DataFrame, zone: RawZone) -> DataFrame:
         .otherwise(F.col("status"))
     )
     details = ("archive_name", "member_name", "n_bytes", "sha256", "raw_path")
-    return materialize(outcomes.select("source_name", status.alias("status"), *details), "landed")
+    return zone.record(outcomes.select("source_name", status.alias("status"), *details))
 
 
 def land_loose_files(inbox: DataFrame, zone: RawZone, requested: str, default: str) -> DataFrame:

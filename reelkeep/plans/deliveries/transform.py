@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.operators.curation import stage_counts, survivors, tally
@@ -95,10 +95,13 @@ def transform(
     """
     chosen = lake.raw.list_files() if files is None else files
     reports = lake.store("reports/transform")
+    unusable = Observation()
     with curate_files(lake.raw, chosen, ["source_name"], renames) as curated:
         lake.processed.publish(curated.rows)
-        reports.publish(curated.report)
-    log.info("keys, missing columns and row counts of each file are in %s", reports.path)
+        n_without_key = F.count_if(F.isnull("dedup_key")).alias("n_files")
+        reports.publish(curated.report.observe(unusable, n_without_key))
+    if n_files := unusable.get["n_files"]:
+        log.warning("%d files lack a required column; see %s", n_files, reports.path)
     return reports.read()
 
 
@@ -111,6 +114,5 @@ def land_texts(texts: DataFrame, zone: RawZone) -> DataFrame:
 def transform_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate each raw-zone CSV by the key its header allows and publish the processed snapshot."""
     lake = Lake.fresh(spark, "transform")
-    land_texts(read_table(spark, data_dir, "raw_csv_files"), lake.raw)
-    transform(lake)
+    transform(lake, land_texts(read_table(spark, data_dir, "raw_csv_files"), lake.raw))
     return lake.processed.read()

@@ -14,6 +14,7 @@ CHUNK_BYTES = 1 << 20
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MAX_NAME_LENGTH = 220
 
 
 class Fingerprint(TypedDict):
@@ -48,15 +49,20 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def safe_name(name: Column | str) -> Column:
-    """Spell any text as one path segment of letters, digits, ``_``, ``-`` and ``~XX`` escapes."""
+    """Spell any text as one path segment of letters, digits, ``_``, ``-`` and ``~XX`` escapes.
+
+    A spelling too long for a file name is cut short and kept unique by a digest.
+    """
     escaped = F.url_encode(name)
     for special, escape in (("+", "%20"), ("*", "%2A"), (".", "%2E"), ("%", "~")):
         escaped = F.replace(escaped, F.lit(special), F.lit(escape))
-    return escaped
+    opening = F.regexp_extract(escaped, "(?:[^~]|~..){0,40}", 0)
+    shortened = F.concat(opening, F.lit("-"), F.sha2(name, 256))
+    return F.when(F.length(escaped) > _MAX_NAME_LENGTH, shortened).otherwise(escaped)
 
 
 def original_name(segment: Column) -> Column:
-    """The inverse of `safe_name`."""
+    """The inverse of `safe_name`, except that a shortened name stays short."""
     return F.url_decode(F.replace(segment, F.lit("~"), F.lit("%")))
 
 

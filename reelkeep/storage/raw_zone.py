@@ -10,9 +10,12 @@ from reelkeep.operators.per_file import FileRow, for_each_file
 from reelkeep.sources.inbox import open_content
 from reelkeep.sources.tables import literal_rows
 from reelkeep.storage import files
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.snapshots import SnapshotStore
 
 _FILE_NAME = r"titles\.((?:[\w-]|~[0-9A-F]{2})*+)\.csv"
+_LANDING_SCHEMA = (
+    "source_name string, file_name string, n_bytes bigint, sha256 string, raw_path string"
+)
 
 
 class RawZone:
@@ -21,8 +24,9 @@ class RawZone:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = files.qualify(spark, path)
-        # The underscore hides unfinished files from Spark's readers.
+        # The underscores hide these folders from a scan of the zone.
         self.staging = f"{self.path}/_staging"
+        self.manifests = SnapshotStore(spark, f"{self.path}/_manifests")
 
     def path_of(self, source: Column | str) -> Column:
         """Where a source's file belongs. No source name can lead outside the zone."""
@@ -43,18 +47,22 @@ class RawZone:
     def land(self, chosen: DataFrame) -> DataFrame:
         """Copy one inbox file per source into the zone, replacing the source's earlier file.
 
-        Returns source_name, file_name, n_bytes and sha256 for each row. Nothing is landed for a
-        row without a file_name.
+        Returns source_name, file_name, n_bytes, sha256 and raw_path for each row. Nothing is landed
+        for a row without a file_name.
         """
         staging = self.staging
 
         def copy(file: FileRow) -> Iterator[FileRow]:
             if file["file_name"] is None:
-                yield {}
+                yield {"raw_path": None}
                 return
             with open_content(file) as content:
                 yield dict(files.write_file(content, file["raw_path"], staging))
 
         addressed = chosen.withColumn("raw_path", self.path_of("source_name"))
-        schema = "source_name string, file_name string, n_bytes bigint, sha256 string"
-        return materialize(for_each_file(addressed, copy, schema), "landed")
+        return self.record(for_each_file(addressed, copy, _LANDING_SCHEMA))
+
+    def record(self, landings: DataFrame) -> DataFrame:
+        """Carry out a plan that lands files, once, and keep its rows as the latest manifest."""
+        self.manifests.publish(landings)
+        return self.manifests.read()

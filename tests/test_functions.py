@@ -69,6 +69,12 @@ def test_safe_names_are_single_segments_and_can_be_reversed(spark):
     check(spark, original_name, {segment: name for name, segment in spelled.items()})
 
 
+def test_very_long_names_stay_distinct_and_fit_a_file_name(spark):
+    spelled = set(apply(spark, safe_name, ["é" * 100 + ending for ending in "ab"]).values())
+    assert len(spelled) == 2 and max(map(len, spelled)) < 230
+    assert all(name.startswith("éé") for name in apply(spark, original_name, spelled).values())
+
+
 def test_content_digest_sees_repeats_and_nulls_but_not_order(spark):
     groups = {
         "plain": [("a", None), ("b", "c")],

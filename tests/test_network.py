@@ -83,6 +83,10 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     assert found.modularity == pytest.approx(recomputed)
 
 
+def test_a_plain_chain_is_cut_into_stretches(spark):
+    assert modularity_communities(graph_of(spark, pairwise(range(200)))).modularity > 0.7
+
+
 def test_every_linked_person_is_in_one_community_named_by_its_least_member(spark, data_dir):
     result = collaboration_communities(spark, data_dir)
     members = defaultdict(list)

@@ -56,8 +56,8 @@ def test_a_second_refresh_replaces_the_first(spark, lake, keep_failed, kept):
     statuses = dict(rows_of(report, "source_name", "status"))
     assert statuses == {"north": "loaded", "south": "bad_archive"}
     assert rows_of(spark.table(lake.table_name), "source_name", "title") == [("north", "D"), *kept]
-    landed = [path.name for path in files_under(lake.raw.path)]
-    assert landed == ["titles.north.csv", "titles.south.csv"]
+    assert rows_of(lake.raw.list_files(), "source_name") == [("north",), ("south",)]
+    assert files_under(lake.raw.staging) == []
 
 
 def test_the_command_line_refreshes_from_download_folders(spark, lake, tmp_path):
@@ -148,7 +148,9 @@ def test_landing_again_replaces_a_loose_file(spark, lake):
     for name, content in (("default.csv", b"a long first file"), ("wanted.csv", b"")):
         inbox = inbox_of(spark, ("north", name, content), ("south", "other.csv", b"x"))
         land_loose_files(inbox, lake.raw, "wanted.csv", "default.csv")
-        assert [path.read_bytes() for path in files_under(lake.raw.path)] == [content]
+        landed = local_path(lake.raw.path).glob("[!_]*")
+        assert [path.read_bytes() for path in landed] == [content]
+        assert files_under(lake.raw.staging) == []
 
 
 def test_a_repeated_backfill_adds_nothing_and_names_what_it_skipped(spark, lake):
