@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
@@ -59,17 +59,14 @@ def _outcomes(landings: DataFrame, transformed: DataFrame) -> DataFrame:
 
 
 def _publish_report(outcomes: DataFrame, lake: Lake) -> DataFrame:
-    summary = Observation()
     reports = lake.store("reports/refresh")
-    reports.publish(
-        outcomes.observe(
-            summary,
-            F.count_if(F.col("status") != LOADED).alias("failed_sources"),
-            *(total(name).alias(name) for name in _ROW_COUNTS),
-        )
-    )
-    level = logging.WARNING if summary.get["failed_sources"] else logging.INFO
-    log.log(level, "refreshed %s: %s; see %s", lake.table_name, summary.get, reports.path)
+    summary = reports.publish_measured(
+        outcomes,
+        failed_sources=F.count_if(F.col("status") != LOADED),
+        **{name: total(name) for name in _ROW_COUNTS},
+    ).tags
+    level = logging.WARNING if summary["failed_sources"] else logging.INFO
+    log.log(level, "refreshed %s: %s; see %s", lake.table_name, summary, reports.path)
     return reports.read()
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.operators.curation import stage_counts, survivors, tally
@@ -95,12 +95,10 @@ def transform(
     """
     chosen = lake.raw.list_files() if files is None else files
     reports = lake.store("reports/transform")
-    unusable = Observation()
     with curate_files(lake.raw, chosen, ["source_name"], renames) as curated:
         lake.processed.publish(curated.rows)
-        n_without_key = F.count_if(F.isnull("dedup_key")).alias("n_files")
-        reports.publish(curated.report.observe(unusable, n_without_key))
-    if n_files := unusable.get["n_files"]:
+        reports.publish_measured(curated.report, unusable_files=F.count_if(F.isnull("dedup_key")))
+    if n_files := reports.current_tag("unusable_files"):
         log.warning("%d files lack a required column; see %s", n_files, reports.path)
     return reports.read()
 

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkeep.functions.text import words
+from reelkeep.operators.measure import observed
 from reelkeep.sources.tables import literal_rows, read_table
 from reelkeep.storage.scratch import materialize
 
@@ -55,20 +56,15 @@ def _count_terms(published: DataFrame, terms: Sequence[str]) -> tuple[DataFrame,
     """The titles that have any term, with word count and term frequencies; and corpus totals."""
     frequencies = [F.size("words") - F.size(F.array_remove("words", term)) for term in terms]
     has_term = [F.count_if(F.col("frequencies")[position] > 0) for position in range(len(terms))]
-    corpus = Observation()
-    counted = (
-        published.withColumn("words", words(F.concat_ws(" ", "title", "description")))
-        .select(
+    counted, corpus = observed(
+        published.withColumn("words", words(F.concat_ws(" ", "title", "description"))).select(
             "show_id",
             F.size("words").alias("n_words"),
             F.array(*frequencies).cast("array<int>").alias("frequencies"),
-        )
-        .observe(
-            corpus,
-            F.count("*").alias("n_titles"),
-            F.avg("n_words").alias("mean_words"),
-            F.array(*has_term).alias("n_with_term"),
-        )
+        ),
+        n_titles=F.count("*"),
+        mean_words=F.avg("n_words"),
+        n_with_term=F.array(*has_term),
     )
     hits = materialize(counted.where(F.array_max("frequencies") > 0), "search_hits")
     return hits, corpus.get

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +42,11 @@ def held_out_mean(value: Column) -> Column:
 
 
 def evaluate(model_name: str, predictions: DataFrame, **metrics: Column) -> Evaluated:
-    """Compute the predictions once, measuring and logging ``metrics`` in the same pass."""
-    scratch = Scratch(predictions.sparkSession, model_name)
-    evaluated = Evaluated(*scratch.save_measured(predictions, **metrics))
-    log.info("%s on held-out rows: %s", model_name, evaluated.metrics)
-    return evaluated
+    """Store the predictions together with ``metrics``, measured in the same pass, and log those."""
+    store = Lake.fresh(predictions.sparkSession, model_name).store("predictions")
+    measured = store.publish_measured(predictions, **metrics).tags
+    log.info("%s on held-out rows: %s", model_name, measured)
+    return Evaluated(store.read(), measured)
 
 
 def evaluate_classifier(

@@ -10,6 +10,7 @@ from reelkeep.operators.graph import hops_through_groups, page_rank, undirected
 from reelkeep.operators.grouping import modularity_communities, name_groups
 from reelkeep.plans.insights.talent import collaborations
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.lake import Lake
 from reelkeep.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -55,4 +56,7 @@ def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = collaboration_graph(read_table(spark, data_dir, "titles_published"))
     found = modularity_communities(graph)
     log.info("the communities reach a modularity of %.3f", found.modularity)
-    return name_groups(found.groups).toDF("person", "community", "community_size")
+    store = Lake.fresh(spark, "communities").store("members")
+    members = name_groups(found.groups).toDF("person", "community", "community_size")
+    store.publish(members, tags={"modularity": found.modularity})
+    return store.read()

@@ -61,10 +61,6 @@ class MergeTable:
         """The table with all its batches applied."""
         return self._combine(self.store.read())
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The part of the table with the given key values; the rest is never combined."""
-        return self._combine(self.store.read().join(keys, keys.columns, "semi"))
-
     def _append(self, current: Version, batch: DataFrame, tags: Tags) -> None:
         base, *pending = current.folders
         pending_rows = current.tags["pending_rows"]

@@ -9,8 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelkeep.operators.measure import observed
 from reelkeep.storage.files import OwnFolders, qualify
 
 
@@ -56,9 +57,8 @@ class Scratch:
 
     def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `save`, and evaluate aggregates over the rows in the same pass."""
-        observation = Observation()
-        named = (metric.alias(name) for name, metric in metrics.items())
-        return self.save(rows.observe(observation, *named)), observation.get
+        watched, observation = observed(rows, **metrics)
+        return self.save(watched), observation.get
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete saved tables that nothing will read again; other DataFrames are ignored."""

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkeep.functions.rows import column
+from reelkeep.operators.measure import observed
 from reelkeep.sources.tables import literal_rows
 from reelkeep.storage import files
 
@@ -72,11 +73,15 @@ class SnapshotStore:
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
         return self.commit("load", staged.folders, staged.schema, tags)
 
+    def publish_measured(self, rows: DataFrame, **metrics: Column) -> Version:
+        """Replace all rows, tagging the version with aggregates evaluated during the write."""
+        watched, observation = observed(rows, **metrics)
+        return self.publish(self.stage(watched), observation.get)
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a fresh folder, to be shown by a later `publish` or `commit`."""
         path = self._own.new(self.locate("write="))
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted, written = observed(rows, n_rows=F.count("*"))
         counted.write.parquet(path, partitionBy=self.partition_by)
         folder = path.rpartition("/")[2]
         return Staged(self._data_folders(folder), rows.schema, written.get["n_rows"])

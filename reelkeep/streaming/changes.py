@@ -1,5 +1,9 @@
 """Clean the change feed and apply it to the catalogue as it arrives."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +23,21 @@ def replay_changes(job: StreamingJob, lake: Lake, data_dir: str) -> None:
     replay(job, lake, changes, CHANGE_SCHEMA, arrived_at="received_at")
 
 
+def drop_redeliveries(changes: DataFrame) -> DataFrame:
+    """Keep the first row of each change_id of a stream, however far apart its repeats arrive.
+
+    Spark does not reduce a stream's rows before it shuffles them to its state, so repeats are
+    first thinned out where they are read. A flood of one change then cannot swamp a task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["change_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return changes.mapInArrow(thin_out, changes.schema).dropDuplicates(["change_id"])
+
+
 def clean_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
     """Append each change once: cleaned to ``clean_changes``, or raw to ``rejected_changes``."""
     destinations = {
@@ -26,10 +45,7 @@ def clean_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWri
         "rejected_changes": feed.rejected_changes(changes),
     }
     # All deliveries of a change get the same verdict, so each side can drop its own repeats.
-    return [
-        to_folder(rows.dropDuplicates(["change_id"]), lake, name)
-        for name, rows in destinations.items()
-    ]
+    return [to_folder(drop_redeliveries(rows), lake, name) for name, rows in destinations.items()]
 
 
 def change_verdicts(lake: Lake) -> DataFrame:
@@ -48,7 +64,7 @@ def apply_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWri
     however often and in whatever order it comes.
     """
     catalogue = feed.state_table(lake.store("catalogue"))
-    rejected = feed.rejected_changes(changes).dropDuplicates(["change_id"])
+    rejected = drop_redeliveries(feed.rejected_changes(changes))
     return [
         to_merge_table(feed.states_from_changes(changes), lake, "catalogue", catalogue),
         to_folder(rejected, lake, "quarantine"),

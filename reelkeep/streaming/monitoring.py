@@ -10,11 +10,12 @@ from reelkeep.functions.rows import none_null
 from reelkeep.functions.times import newest_first, timestamp_literal
 from reelkeep.operators.dedup import deduplicate
 from reelkeep.operators.ordered import carry_forward
+from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.history.changes import is_delete, is_upsert
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
 from reelkeep.storage.scratch import Scratch
-from reelkeep.streaming.changes import replay_changes
+from reelkeep.streaming.changes import drop_redeliveries, replay_changes
 from reelkeep.streaming.runner import to_batches, to_merge_table
 
 WINDOW_LENGTH = "24 hours"
@@ -38,7 +39,7 @@ def count_feed_quality(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]
         is_delete().alias("is_delete"),
         (is_upsert() & ~none_null(changes.columns)).alias("is_incomplete"),
         (F.col("received_at") - F.col("changed_at") > LATE_AFTER).alias("is_late"),
-    ).dropDuplicates(["change_id"])
+    ).transform(drop_redeliveries)
     counts = (
         first_deliveries.unionByName(changes.select("changed_at"), allowMissingColumns=True)
         .groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"))
@@ -102,7 +103,7 @@ def track_edit_sessions(changes: DataFrame, lake: Lake) -> list[DataStreamWriter
             F.lit(1).cast("bigint").alias("n_changes"),
             is_delete().cast("bigint").alias("n_deletes"),
         )
-        .dropDuplicates(["change_id"])
+        .transform(drop_redeliveries)
         .drop("change_id")
     )
     return [to_merge_table(spans, lake, "edit_sessions", session_table(lake))]
@@ -143,6 +144,16 @@ def return_table(lake: Lake) -> MergeTable:
     )
 
 
+def _events_near(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct stored events of a batch's titles that are within a period of its time span."""
+    first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).collect()[0]
+    if first is None:
+        return batch
+    reach = timestamp_literal(first) - RETURN_PERIOD, timestamp_literal(last) + RETURN_PERIOD
+    in_reach = stored.where(F.col("changed_at").between(*reach))
+    return lookup_join(in_reach, batch.select("show_id").distinct(), ["show_id"], "semi").distinct()
+
+
 def track_returns(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
     """Keep the `return_table` current, whether a delete or its return arrives first.
 
@@ -152,13 +163,8 @@ def track_returns(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
 
     def pair_batch(batch: DataFrame, batch_no: int) -> None:
         seen.merge(batch, batch_no)
-        nearby = seen.read_matching(batch.select("show_id").distinct())
-        first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).collect()[0]
-        if first is not None:
-            nearby = nearby.where(F.col("changed_at") >= timestamp_literal(first) - RETURN_PERIOD)
-            nearby = nearby.where(F.col("changed_at") <= timestamp_literal(last) + RETURN_PERIOD)
         with Scratch(lake.spark, "returns") as scratch:
-            returns.merge(pair_returns(nearby, scratch), batch_no)
+            returns.merge(pair_returns(_events_near(batch, seen.store.read()), scratch), batch_no)
 
     events = changes.where(F.col("show_id").isNotNull() & (is_upsert() | is_delete())).select(
         "show_id", "changed_at", "change_id", is_upsert().alias("is_upsert")

@@ -191,7 +191,7 @@ def test_many_small_batches_are_gathered_without_touching_the_base(spark, lake,
     table.seed(ones(spark, 50))
     for position in range(6):
         table.merge(ones(spark, 1), position)
-    assert_rows(table.read_matching(spark.range(2)), [(0, 7), (1, 1)])
+    assert_rows(table.read(), [(0, 7), *((key, 1) for key in range(1, 50))])
     versions = table.store.history()
     assert len({version.folders[0] for version in versions}) == 1
     assert max(len(version.folders) for version in versions) == 3
