@@ -5,13 +5,14 @@ field protects commas and line breaks up to the closing quote, and is doubled to
 Backslashes and all other quotes are plain text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelkeep.functions.text import full_match
 
+# The dialect as options of Spark's own reader and writer.
+QUOTING = {"quote": '"', "escape": '"'}
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?'
@@ -19,6 +20,7 @@ _QUOTED_AND_REST = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?[^,]*+)"
 _FIELD_BEFORE_LINE_END = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD_BEFORE_LINE_END}(?:,{_FIELD_BEFORE_LINE_END})*+)(?:\r?\n|\z)"
+_ORDINARY_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _VISIBLE = r"[^\x00-\x20]"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -48,6 +50,11 @@ def first_line(text: Column) -> Column:
     return F.regexp_extract(_without_bom(text), pattern, 1)
 
 
+def is_ordinary(record: Column, max_fields: int) -> Column:
+    """Whether a record is one line of at most so many fields, each bare or wholly quoted."""
+    return full_match(record, f"{_ORDINARY_FIELD}(?:,{_ORDINARY_FIELD}){{0,{max_fields - 1}}}+")
+
+
 def written_fields(record: Column | str) -> Column:
     """A record's fields as they are written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
@@ -76,18 +83,3 @@ def header_names(line: Column) -> Column:
     """The names in a header line; there are none if the line is null or empty."""
     names = F.transform(field_values(line), lambda name: F.coalesce(name, F.lit("")))
     return F.when(line != "", names).otherwise(F.array())
-
-
-def column_positions(header: Column | str, names: Sequence[str]) -> Column:
-    """Where each name first stands in the header, counted from 0, or -1."""
-    return F.array(*((F.array_position(header, name) - 1).cast("int") for name in names))
-
-
-def aligned_columns(values: str, positions: str, names: Sequence[str]) -> list[Column]:
-    """One column per name, picked from a record's values by `column_positions`."""
-    return [F.get(values, F.col(positions)[index]).alias(name) for index, name in enumerate(names)]
-
-
-def fills_header(values: str, width: str) -> Column:
-    """Whether a record has a value under each of the header's ``width`` columns."""
-    return F.size(F.array_compact(F.slice(values, 1, F.col(width)))) == F.col(width)

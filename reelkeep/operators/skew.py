@@ -49,6 +49,8 @@ class HotKeys:
         """Join with the rows of each hot key scattered and its lookup rows repeated per slice."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would return repeated lookup rows")
+        if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in self.on):
+            raise TypeError("the key columns need the same types on both sides to hash alike")
         if not self.slices:
             return rows.join(lookup, list(self.on), how)
         n_slices = self._slices_of_row()

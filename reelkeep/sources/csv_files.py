@@ -9,14 +9,13 @@ from pyspark.sql.types import StructType
 
 from reelkeep.functions import csv
 from reelkeep.operators.per_file import FileRow, for_each_file
+from reelkeep.sources.csv_records import align, layout_of
 from reelkeep.storage.files import open_file
 
 # A layout row is a file name and a few integers, so this many take some tens of megabytes.
 MAX_BROADCAST_FILES = 100_000
 BYTES_PER_SLICE = 128 << 20
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
-
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
@@ -27,13 +26,13 @@ def read_csv(
     and surplus ones are ignored. A record ends with its line unless ``multiline`` is set, which
     also means that a file can no longer be split between tasks.
     """
-    reader = spark.read.options(**_DIALECT)
+    reader = spark.read.options(header=True, **csv.QUOTING)
     return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multiline)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files for `read_csv`, keeping the padding Spark would strip."""
-    writer = rows.write.options(**_DIALECT)
+    writer = rows.write.options(header=True, **csv.QUOTING)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -47,9 +46,11 @@ def with_headers(files: DataFrame, renames: Mapping[str, str] | None = None) ->
         return F.coalesce(*(F.when(name == old, new) for old, new in (renames or {}).items()), name)
 
     def first_line(file: FileRow) -> Iterator[FileRow]:
-        with io.TextIOWrapper(open_file(file["raw_path"]), "utf-8-sig", errors="replace") as lines:
+        content = open_file(file["raw_path"])
+        with io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="\n") as lines:
+            # As for Spark, a line is blank unless it has a character above the space.
             line = next((line for line in lines if max(line) > " "), "")
-        yield {"header": line.removesuffix("\n")}
+        yield {"header": line.removesuffix("\n").removesuffix("\r")}
 
     schema = files.withColumn("header", F.lit(None).cast("string")).schema
     lines = for_each_file(files, first_line, schema)
@@ -59,41 +60,40 @@ def with_headers(files: DataFrame, renames: Mapping[str, str] | None = None) ->
 def read_aligned(folder: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read files with differing headers in one scan, matching ``columns`` by name.
 
-    ``files`` comes from `with_headers` and says which files of ``folder`` to read. Each record gets
-    its file's other columns, ``columns`` as text (null where the header lacks one), and
-    ``is_complete``: whether it has a value under every column of its own header.
+    ``files`` comes from `with_headers` and says which files of ``folder`` to read. Each line after
+    a file's header is a record, and gets its file's other columns and those that `align` gives.
     """
-    spark = files.sparkSession
-    n_files, width = files.agg(F.count("*"), F.max(F.size("header"))).collect()[0]
+    spark, n_files = files.sparkSession, files.count()
     carried = [name for name in files.columns if name not in ("raw_path", "header")]
     layouts = files.select(
         *carried,
         F.substring_index("raw_path", "/", -1).alias("_file"),
-        F.size("header").alias("_width"),
-        csv.column_positions("header", columns).alias("_positions"),
+        layout_of("header", columns).alias("layout"),
     )
-    if not width:
-        # No file has a header, so there are no records, and there may not even be a folder.
-        records = layouts.limit(0).withColumn("_values", F.array().cast("array<string>"))
+    if not n_files:
+        # There may not even be a folder to scan.
+        records = layouts.withColumn("record", F.lit(""))
     elif n_files <= MAX_BROADCAST_FILES:
-        records = _read_by_position(spark, folder, width).join(F.broadcast(layouts), "_file")
+        records = _read_unparsed(spark, folder).join(F.broadcast(layouts), "_file")
     else:
         sliced = layouts.join(_file_slices(spark, folder), "_file")
-        records = _read_by_position(spark, folder, width).join(sliced, ["_file", "_slice"])
-    return records.select(
-        *carried,
-        *csv.aligned_columns("_values", "_positions", columns),
-        csv.fills_header("_values", "_width").alias("is_complete"),
-    )
+        records = _read_unparsed(spark, folder).join(sliced, ["_file", "_slice"])
+    return align(records.select(*carried, "record", "layout"), columns)
 
 
-def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """Each record's first ``width`` values, with the file and the slice of it that it is from."""
-    slots = [f"field_{position}" for position in range(width)]
-    return read_csv(spark, folder, ", ".join(f"{slot} string" for slot in slots)).select(
+def _read_unparsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record as text, with the file and the slice of it that it is from.
+
+    Unlike the text reader, the CSV reader skips blank lines and each file's header. With the line
+    break as its only special character, it leaves the other lines whole.
+    """
+    whole_lines = dict.fromkeys(("lineSep", "sep", "quote", "escape"), "\n")
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return spark.read.csv(folder, "line string", header=True, **whole_lines).select(
         F.col("_metadata.file_name").alias("_file"),
         F.floor(F.col("_metadata.file_block_start") / BYTES_PER_SLICE).alias("_slice"),
-        F.array(*slots).alias("_values"),
+        record.alias("record"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions import csv
 from reelkeep.session import shuffle_partitions
+from reelkeep.sources.csv_records import align, layout_of
 
 RECORDS_PER_BLOCK = 1_000
 
@@ -61,14 +62,5 @@ def parse_texts(files: DataFrame, columns: Sequence[str], multiline: bool = Fals
     has a value under every column of its own header.
     """
     carried = [*(name for name in files.columns if name != "csv_text"), "record_no"]
-    parsed = split_texts(files, multiline).select(
-        *carried,
-        csv.field_values("record").alias("_values"),
-        csv.column_positions("header", columns).alias("_positions"),
-        F.size("header").alias("_width"),
-    )
-    return parsed.select(
-        *carried,
-        *csv.aligned_columns("_values", "_positions", columns),
-        csv.fills_header("_values", "_width").alias("is_complete"),
-    )
+    layout = layout_of("header", columns).alias("layout")
+    return align(split_texts(files, multiline).select(*carried, "record", layout), columns)

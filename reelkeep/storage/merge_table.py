@@ -55,7 +55,8 @@ class MergeTable:
             self._replace(self._combine(self.store.read().unionByName(batch)), tags)
         else:
             self._append(current, batch, tags)
-        self.store.expire(keep=_RETAINED_VERSIONS)
+        if current and current.number % _RETAINED_VERSIONS == 0:
+            self.store.expire(keep=_RETAINED_VERSIONS)
 
     def read(self) -> DataFrame:
         """The table with all its batches applied."""

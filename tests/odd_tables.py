@@ -213,6 +213,8 @@ def _csv_texts() -> dict[str, str]:
     ]
     keyless = ["show_type,title,release_year", "Movie, A,x", "Movie,a,y", "Movie,A,1", "Show,A,1"]
     doubled = ['"title",show_id,title,release_year,note,note', "A,s1,B,2000,x,y", "A,s2,,2000,x,y"]
+    stray = ["show_id,release_year,title", 's1,1,"A" b""', 's2,1,"A" ', 's3,1, "A,b"', "\0,1,A"]
+    stray += ["s4,1,A" + "," * 30_000, 's5,1,""""', 's6,1,"']
     long = ["show_id,title,release_year", *(f"s{n % 900},T{n},{n}" for n in range(2_500))]
     return {
         "ragged": "\n".join(ragged),
@@ -222,6 +224,8 @@ def _csv_texts() -> dict[str, str]:
         "typed": "\n".join(typed),
         "no year": "show_id,title,released\ns1,A,2000\n",
         "": "\n".join(long),
+        "stray quotes": "\n".join(stray),
+        "not csv": '{"a": 1},' * 30_000 + "\n" + "x," * 30_000,
         "header only": HEADER,
         "blank": "\n\n",
         "void": "",

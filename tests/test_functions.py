@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from reelkeep.functions import csv as csv_text
 from reelkeep.functions.aggregates import content_digest
 from reelkeep.functions.text import lenient_int, match_key, split_list, words
 from reelkeep.functions.titles import parse_date
+from reelkeep.sources.csv_records import align, layout_of
 from reelkeep.sources.tables import literal_rows
 from reelkeep.storage.files import original_name, safe_name
 
@@ -89,12 +91,18 @@ def test_content_digest_sees_repeats_and_nulls_but_not_order(spark):
     assert len(set(digests.values())) == 3
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text('a ,"\\', min_size=1, max_size=10), min_size=30, max_size=60))
-def test_any_line_is_split_as_pythons_csv_module_splits_it(spark, lines):
+def test_every_short_line_is_split_as_pythons_csv_module_splits_it(spark):
+    lines = ["".join(line) for size in range(1, 7) for line in product('a ,"\\', repeat=size)]
     expected = {line: [value or None for value in next(csv.reader([line]))] for line in lines}
     check(spark, csv_text.field_values, expected)
 
+    names = ["first", "second"]
+    records = literal_rows(spark, zip(lines, lines), "line string, record string")
+    aligned = align(records.withColumn("layout", layout_of(F.lit(names), names)), names)
+    for line, *values, is_complete in aligned.collect():
+        assert values == [*expected[line], None][:2], line
+        assert is_complete == (None not in values), line
+
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a ,"\r\n', min_size=1), min_size=2, max_size=4), max_size=8))

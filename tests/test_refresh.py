@@ -128,6 +128,11 @@ def test_too_many_files_to_broadcast_give_the_same_rows(spark, lake, odd_dir, mo
         assert (rows_of(transform(lake)), rows_of(lake.processed.read())) == expected
 
 
+def test_a_lone_carriage_return_does_not_end_a_record(spark, lake):
+    refresh(inbox_of(spark, ("north", "1.zip", delivery("A\rB", '"C\rD"'))), lake)
+    assert rows_of(spark.table(lake.table_name), "title") == [("A\rB",), ("C\rD",)]
+
+
 def test_csv_written_by_the_library_is_read_back_exactly(spark, lake):
     values = [" padded ", " ", "\t", 'a, "b"', '"', "back\\", '\\"', "#1", "two\nlines", None]
     rows = literal_rows(spark, zip(values, reversed(values)), "a string, b string")

@@ -47,6 +47,11 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
         lookup_join(skewed, skewed, ["key"], "full")
 
 
+def test_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(TypeError):
+        lookup_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 @pytest.mark.parametrize("one_in", [1, 7, 2_500])
 def test_values_are_carried_across_any_number_of_ranges(skewed, one_in):
     rows = skewed.withColumn("value", F.when(F.col("id") % one_in == 0, F.col("id")))
