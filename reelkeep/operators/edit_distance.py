@@ -13,7 +13,7 @@ signature is crowded.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations, pairwise, product
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,15 +56,14 @@ def near_text_join(
     """
     scratch = Scratch(index.sparkSession, "signatures")
     shifted = [variant for alignment in _UNSHIFTED for variant in _shifted(alignment)]
-    block = F.xxhash64(F.lit(0), *on)
-    probes = probes.withColumns({"_signature": block, "_rest": F.col(probe_text)})
-    index = index.withColumns({"_signature": block, "_rest": F.col(index_text)})
+    probes, index = _unsigned(probes, probe_text, on), _unsigned(index, index_text, on)
     candidates = []
     while True:
         crowded, measured = scratch.save_measured(_crowded(index, crowd), n=F.count("*"))
         probes, index = _signed(probes, shifted), _signed(index, _UNSHIFTED)
         asked, offered = (
-            side.join(crowded, "_signature", "anti").drop("_rest") for side in (probes, index)
+            side.drop("_rest", "_growth").join(crowded, "_signature", "anti")
+            for side in (probes, index)
         )
         candidates.append(asked.join(offered, ["_signature", *on]).drop("_signature"))
         if not measured["n"]:
@@ -72,9 +71,11 @@ def near_text_join(
         probes, index = (
             scratch.save(side.join(crowded, "_signature", "semi")) for side in (probes, index)
         )
-    distance = F.levenshtein(probe_text, index_text, MAX_EDITS)
-    measured_pairs = reduce(DataFrame.unionByName, candidates).withColumn("edit_distance", distance)
-    return measured_pairs.where(F.col("edit_distance") >= 0)
+    return (
+        reduce(DataFrame.unionByName, candidates)
+        .withColumn("edit_distance", F.levenshtein(probe_text, index_text, MAX_EDITS))
+        .where(F.col("edit_distance") >= 0)
+    )
 
 
 def _shifted(alignment: _Alignment) -> Iterator[_Alignment]:
@@ -88,37 +89,45 @@ def _shifted(alignment: _Alignment) -> Iterator[_Alignment]:
     return (_Alignment(first, second, *growth) for growth in growths)
 
 
+def _unsigned(rows: DataFrame, text: str, on: Sequence[str]) -> DataFrame:
+    """Add the working columns: a signature of ``on`` alone, and all of the text still to match."""
+    return rows.withColumns(
+        {
+            "_signature": F.xxhash64(F.lit(0), *on),
+            "_rest": F.col(text),
+            "_growth": F.lit(None).cast("int"),
+        }
+    )
+
+
 def _signed(rows: DataFrame, alignments: Sequence[_Alignment]) -> DataFrame:
-    """Each row once per alignment: what it keeps of ``_rest`` moves into ``_signature``."""
-    text = F.col("_rest")
+    """Each row once per alignment: what that keeps of ``_rest`` moves into ``_signature``.
+
+    A row's first alignment fixes ``_growth``, the difference in length, for all its later ones.
+    """
     first, second, first_growth, second_growth = (F.col("_alignment")[at] for at in range(4))
-    growth = first_growth + second_growth
-    indexed_length = F.col("_length") - growth
+    growth, length = first_growth + second_growth, F.col("_length")
 
     def start_of(piece: Column) -> Column:
-        return (piece * indexed_length / _PIECES).cast("int")
-
-    cuts = [
-        F.lit(0),
-        start_of(first),
-        start_of(first + 1) + first_growth,
-        start_of(second) + first_growth,
-        start_of(second + 1) + growth,
-        F.col("_length"),
-    ]
-    head, first_gap, middle, second_gap, tail = (
-        F.substr(text, start + 1, end - start) for start, end in pairwise(cuts)
-    )
-    gaps = F.when(second == first + 1, F.substr(text, cuts[1] + 1, cuts[4] - cuts[1])).otherwise(
-        F.concat(first_gap, second_gap)
+        return (piece * (length - growth) / _PIECES).cast("int")
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substr("_rest", start + 1, end - start)
+
+    head_end, tail_start = start_of(first), start_of(second + 1) + growth
+    middle_start, middle_end = start_of(first + 1) + first_growth, start_of(second) + first_growth
+    kept = part(F.lit(0), head_end), part(middle_start, middle_end), part(tail_start, length)
+    left_out = F.when(second == first + 1, part(head_end, tail_start)).otherwise(
+        F.concat(part(head_end, middle_start), part(middle_end, tail_start))
     )
-    signature = F.xxhash64("_signature", indexed_length, first, second, head, middle, tail)
+    signature = F.xxhash64("_signature", length - growth, first, second, *kept)
     choices = F.expr(f"array({', '.join(f'array{tuple(each)}' for each in alignments)})")
     return (
         rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-        .withColumn("_length", F.length(text))
+        .withColumn("_length", F.length("_rest"))
         .withColumn("_alignment", F.explode(choices))
-        .withColumns({"_signature": signature, "_rest": gaps})
+        .where(F.coalesce("_growth", growth) == growth)
+        .withColumns({"_signature": signature, "_rest": left_out, "_growth": growth})
         .select(*rows.columns)
     )
 

@@ -49,18 +49,17 @@ def changes_per_run(changes: DataFrame, zone: str, run_time: time) -> DataFrame:
 def delay_quantiles(changes: DataFrame) -> DataFrame:
     """Estimated quantiles of the seconds from edit to receipt, per day and (null day) overall."""
     estimates = F.percentile_approx("delay", list(_QUANTILES.values()), round(1 / _RANK_ERROR))
-    return (
-        changes.select(
-            F.col("changed_at").cast("date").alias("changed_on"),
-            seconds_between(F.col("changed_at"), F.col("received_at")).alias("delay"),
-        )
-        .rollup("changed_on")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
-            F.max("delay").alias("max_delay"),
-        )
+    summary = [
+        F.count("*").alias("n_rows"),
+        *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
+        F.max("delay").alias("max_delay"),
+    ]
+    delays = changes.select(
+        F.col("changed_at").cast("date").alias("changed_on"),
+        seconds_between(F.col("changed_at"), F.col("received_at")).alias("delay"),
     )
+    per_day = delays.groupBy("changed_on").agg(*summary)
+    return per_day.unionByName(delays.agg(*summary), allowMissingColumns=True)
 
 
 def daily_title_sketches(changes: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Load the change feed into the stored catalogue one week of arrivals at a time."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
@@ -49,20 +50,21 @@ def load_new_changes(changes: DataFrame, table: MergeTable, quarantine: MergeTab
         if weeks:
             rejected = feed.rejected_changes(_arrived_since(pending, quarantine)).drop("week")
             quarantine.merge(rejected, _position(weeks[-1].last_receipt))
-        hot_titles = HotKeys.find(pending, ["show_id"])
-        n_titles = _count_titles(table)
-        loads = []
-        for week, last_receipt, n_valid, n_invalid in weeks:
-            states = feed.states_from_changes(pending.where(F.col("week") == week))
-            n_stale, n_inserted, n_deleted = _effect_of(states, table, hot_titles).collect()[0]
-            n_titles += n_inserted - n_deleted
-            table.merge(states, _position(last_receipt), tags={"n_titles": n_titles})
-            loads.append(
-                WeeklyLoad(week, n_valid, n_invalid, n_stale, n_inserted, n_deleted, n_titles)
-            )
+        loads = list(_load_weeks(feed.states_from_changes(pending, "week"), weeks, table))
     return literal_rows(changes.sparkSession, loads, _LOAD_SCHEMA)
 
 
+def _load_weeks(states: DataFrame, weeks: Sequence[Row], table: MergeTable) -> Iterator[WeeklyLoad]:
+    hot_titles = HotKeys.find(states, ["show_id"])
+    n_titles = _count_titles(table)
+    for week, last_receipt, n_valid, n_invalid in weeks:
+        batch = states.where(F.col("week") == week).drop("week")
+        n_stale, n_inserted, n_deleted = _effect_of(batch, table, hot_titles).collect()[0]
+        n_titles += n_inserted - n_deleted
+        table.merge(batch, _position(last_receipt), tags={"n_titles": n_titles})
+        yield WeeklyLoad(week, n_valid, n_invalid, n_stale, n_inserted, n_deleted, n_titles)
+
+
 def _position(received_at: datetime) -> str:
     return received_at.isoformat(timespec="microseconds")
 

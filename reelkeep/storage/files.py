@@ -16,6 +16,8 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _MAX_NAME_LENGTH = 220
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 class Fingerprint(TypedDict):
     """The length and digest of a file's content."""
@@ -43,8 +45,10 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
         raise ValueError(f"{uri!r} has no scheme")
     if parts["scheme"] == "file":
         return fs.LocalFileSystem(), parts["path"]
-    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{parts['host'] or ''}")
+    address = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['host'] or ''}"
+    if address not in _connections:
+        _connections[address] = fs.FileSystem.from_uri(address)
+    system, root = _connections[address]
     return system, root.rstrip("/") + parts["path"]
 
 

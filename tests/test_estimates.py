@@ -49,7 +49,7 @@ def test_sketches_hold_when_there_are_far_more_values_than_they_keep(spark):
 
 
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_dir):
-    delays = defaultdict(list)
+    delays = defaultdict(list, {None: []})
     for row in table_records(data_dir, "title_changes"):
         for day in (row["changed_at"].date(), None):
             delays[day].append((row["received_at"] - row["changed_at"]).total_seconds())
@@ -57,7 +57,9 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_di
     assert Counter(row.changed_on for row in result) == Counter(list(delays))
     for row in result:
         ranked = sorted(delays[row.changed_on])
-        assert (row.n_rows, row.max_delay) == (len(ranked), ranked[-1])
+        assert (row.n_rows, row.max_delay) == (len(ranked), max(ranked, default=None))
+        if not ranked:
+            continue
         slack = 0.005 * len(ranked) + 1
         for quantile, delay in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first, last = bisect_left(ranked, delay) + 1, bisect_right(ranked, delay)

@@ -126,6 +126,12 @@ def test_one_training_title_is_enough_and_none_gives_no_answer(spark, learn, onl
         assert [row[-1] for row in predictions.collect()] == [answer, answer]
 
 
+def test_films_with_equal_traits_get_their_mean_runtime(spark):
+    films = [raw_title("s1", duration="80 min"), raw_title("s2", duration="100 min")]
+    predictions = learn_runtimes(frame(spark, films, RAW_SCHEMA)).predictions
+    assert rows_of(predictions, "predicted_minutes") == [(pytest.approx(90, abs=0.01),)] * 2
+
+
 def test_descriptions_on_different_subjects_get_different_themes(spark):
     texts = ["The orbit of a comet", "A comet in orbit", "A heist at a bank", "Bank heist", "It is"]
     titles = [published_title(f"s{place}", description=text) for place, text in enumerate(texts)]
@@ -139,6 +145,11 @@ def test_descriptions_on_different_subjects_get_different_themes(spark):
     ]
 
 
+def test_equal_descriptions_form_a_single_theme(spark):
+    titles = frame(spark, map(published_title, ["s1", "s2"]), WAREHOUSE_SCHEMA)
+    assert rows_of(find_themes(titles), "theme_size") == [(2,), (2,)]
+
+
 def test_every_title_appears_once_with_the_size_of_its_theme(spark, data_dir):
     themes = cluster_title_themes(spark, data_dir).collect()
     titles = table_records(data_dir, "titles_published")

@@ -1,4 +1,4 @@
-"""The similarity joins miss nothing that comparing all pairs finds."""
+"""Keyword search, and the similarity joins against comparing all pairs."""
 
 import random
 from fractions import Fraction
@@ -8,10 +8,12 @@ import pytest
 
 from reelkeep.operators.edit_distance import near_text_join
 from reelkeep.operators.set_similarity import similar_pairs
+from reelkeep.plans.insights.search import search
 from reelkeep.plans.partners.fuzzy import fuzzy_match_listings
+from reelkeep.schemas import WAREHOUSE_SCHEMA
 from reelkeep.sources.tables import literal_rows
 from tests.brute_force import edit_distance, to_year
-from tests.support import assert_rows, table_records
+from tests.support import assert_rows, frame, published_title, rows_of, table_records
 
 LETTERS = "ab é\U0001f3ac"
 
@@ -90,3 +92,11 @@ def test_every_pair_of_similar_sets_is_found(spark, threshold):
     ]
     rows = literal_rows(spark, enumerate(map(list, sets)), "id int, items array<bigint>")
     assert_rows(similar_pairs(rows, "id", "items", threshold), expected)
+
+
+def test_a_search_ignores_case_and_repeats_and_may_find_nothing(spark):
+    titles = frame(spark, [published_title(), published_title("s2", title="Ebb")], WAREHOUSE_SCHEMA)
+    found = search(titles, ["tide", "TIDE, tide!", "volcano"])
+    assert rows_of(found, "search_text", "show_id") == [("TIDE, tide!", "s1"), ("tide", "s1")]
+    assert len(set(rows_of(found, "score"))) == 1
+    assert search(titles, ["?"]).isEmpty()
