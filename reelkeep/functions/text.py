@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional padding; group 1 is its integer part.
 _NUMBER = r"\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*"
+# What stands between two commas, from its first to its last character other than a space.
+_LIST_ENTRY = r"[^, ](?:[^,]*[^, ])?"
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
@@ -19,8 +21,8 @@ def full_match(text: Column | str, pattern: str) -> Column:
 
 
 def full_match_group(text: Column | str, pattern: str, group: int = 1) -> Column:
-    """A group of ``pattern`` if the whole text matches it, otherwise the empty string."""
-    return F.regexp_extract(text, _anchored(pattern), group)
+    """A group of ``pattern`` if the whole text matches it, otherwise null."""
+    return F.get(F.regexp_extract_all(text, F.lit(_anchored(pattern)), group), 0)
 
 
 def is_numeric(text: Column | str) -> Column:
@@ -44,8 +46,7 @@ def match_key(text: Column | str) -> Column:
 
 def split_list(text: Column | str) -> Column:
     """The distinct, trimmed, non-empty entries of a comma-separated list, in their order."""
-    entries = F.transform(F.split(text, ","), lambda entry: F.trim(entry))
-    return F.array_distinct(F.array_remove(entries, ""))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_LIST_ENTRY), 0))
 
 
 def words(text: Column | str) -> Column:

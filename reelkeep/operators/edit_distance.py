@@ -65,7 +65,8 @@ def near_text_join(
             side.drop("_rest", "_growth").join(crowded, "_signature", "anti")
             for side in (probes, index)
         )
-        candidates.append(asked.join(offered, ["_signature", *on]).drop("_signature"))
+        # Spark's size estimates ignore the many signatures per row and would invite a broadcast.
+        candidates.append(asked.join(offered.hint("merge"), ["_signature", *on]).drop("_signature"))
         if not measured["n"]:
             break
         probes, index = (

@@ -26,21 +26,11 @@ class Communities:
 
 
 def connected_components(graph: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``group`` that it shares with exactly the nodes it can reach.
-
-    The parent is the node of least hash among a node and its neighbours. A new hash for each level
-    makes even a long chain collapse in a logarithmic number of levels (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
-    """
+    """Each linked ``node`` with a ``group`` that it shares with exactly the nodes it can reach."""
     with Scratch(graph.sparkSession, "components") as scratch:
         edges, levels = scratch.save(graph), []
         while True:
-            own, neighbour = (
-                F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("node"))
-                for end in ("src", "dst")
-            )
-            parent = F.min(F.least(own, neighbour))["node"].alias("parent")
-            levels.append(scratch.save(edges.groupBy(F.col("src").alias("node")).agg(parent)))
+            levels.append(scratch.save(_random_merges(edges, level=len(levels))))
             contracted = _contract(edges, levels[-1], HotKeys.find(edges, ["src"]))
             edges, measured = scratch.save_measured(contracted.where("src != dst"), n=F.count("*"))
             if not measured["n"]:
@@ -97,6 +87,22 @@ def _top_ancestors(levels: Sequence[DataFrame]) -> DataFrame:
     return groups
 
 
+def _random_merges(edges: DataFrame, level: int) -> DataFrame:
+    """Each node's parent: the one of least hash among itself and its neighbours.
+
+    A new hash for each level makes even a long chain collapse in a logarithmic number of levels
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). On every other
+    level, leaves go to their neighbour regardless, which collapses a star of any size at once.
+    """
+    own, neighbour = (
+        F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("node")) for end in ("src", "dst")
+    )
+    parent = F.min(F.least(own, neighbour))["node"]
+    if level % 2:
+        parent = F.when(F.count("*") == 1, F.min("dst")).otherwise(parent)
+    return edges.groupBy(F.col("src").alias("node")).agg(parent.alias("parent"))
+
+
 def _weigh(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, float]:
     """Each node's total weight, the graph's, and the modularity with each node a community."""
     nodes, sums = scratch.save_measured(

@@ -66,9 +66,11 @@ def publish_curated(
     number of data files at the price of a second shuffle; by default Spark sizes them.
     """
     key = spec.key_for(rows.columns)
+    tallied = tally(rows, spec, key.expressions())
+    if n_files is not None:
+        tallied = tallied.repartition(n_files)
     observation = Observation()
-    curated = survivors(tally(rows, spec, key.expressions()).observe(observation, *stage_counts()))
-    staged = processed.stage(curated if n_files is None else curated.repartition(n_files))
+    staged = processed.stage(survivors(tallied.observe(observation, *stage_counts())))
     report = CurationReport(key.name, **observation.get)
     processed.publish(staged, {**vars(report), **(tags or {})})
     log.info("%s, %d duplicates removed", report, report.duplicates_removed)

@@ -30,3 +30,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling of the session that differs from it only in its number of shuffle partitions."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelkeep.functions.times import timestamp_literal
 from reelkeep.operators.conform import conform
+from reelkeep.session import shuffle_partitions, with_shuffle_partitions
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
 from reelkeep.storage.scratch import Scratch
@@ -51,9 +52,8 @@ def _checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
 
 
-def catch_up(job: StreamingJob, lake: Lake, folder: str, schema: StructType) -> None:
-    """Start or resume a job on a folder of Parquet files, process what is new, and stop."""
-    stream = lake.spark.readStream.schema(schema).parquet(folder)
+def catch_up(job: StreamingJob, lake: Lake, stream: DataFrame) -> None:
+    """Start or resume a job, process what is new in the stream, and stop."""
     queries = []
     try:
         for writer in job(stream, lake):
@@ -78,11 +78,19 @@ def replay(
     The rows go in instalments of about equal size. The job stops after each one and resumes from
     its checkpoint for the next.
     """
+    session = with_shuffle_partitions(lake.spark, _state_partitions(history))
     with Scratch(lake.spark, "replay") as scratch:
         feed = scratch.folder()
         for rows in _in_instalments(conform(history, schema), arrived_at, instalments):
             rows.write.mode("append").parquet(feed)
-            catch_up(job, lake, feed, schema)
+            catch_up(job, lake, session.readStream.schema(schema).parquet(feed))
+
+
+def _state_partitions(history: DataFrame) -> int:
+    """No more than the cores or the data call for: Spark never merges a state's partitions."""
+    spark = history.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions())
+    return min(needed, shuffle_partitions(spark))
 
 
 def _in_instalments(history: DataFrame, arrived_at: str, instalments: int) -> Iterator[DataFrame]:

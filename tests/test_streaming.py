@@ -27,13 +27,14 @@ def deliver(job, lake, schema, *batches):
     """Run the job on each batch. After the second, it dies between storing and checkpointing."""
     for number, batch in enumerate(batches):
         frame(lake.spark, batch, schema).write.mode("append").parquet(lake.path("feed"))
-        catch_up(job, lake, lake.path("feed"), schema)
+        stream = lake.spark.readStream.schema(schema).parquet(lake.path("feed"))
+        catch_up(job, lake, stream)
         if number == 1:
             commits = list(local_path(lake.path("checkpoints")).glob("*/commits/*1*"))
             assert commits
             for commit in commits:
                 commit.unlink()
-            catch_up(job, lake, lake.path("feed"), schema)
+            catch_up(job, lake, stream)
 
 
 def current_catalogue(lake):
