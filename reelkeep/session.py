@@ -1,9 +1,10 @@
 """A Spark session with the settings the jobs are tuned for.
 
-Library functions work on any session and never reconfigure the one they are given.
+Library functions work on any session and leave its settings as they found them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +33,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A sibling of the session that differs from it only in its number of shuffle partitions."""
-    sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
-    return sibling
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

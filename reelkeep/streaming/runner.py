@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelkeep.functions.times import timestamp_literal
 from reelkeep.operators.conform import conform
-from reelkeep.session import shuffle_partitions, with_shuffle_partitions
+from reelkeep.session import shuffle_partitions, temporary_settings
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
 from reelkeep.storage.scratch import Scratch
@@ -52,12 +52,20 @@ def _checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
 
 
-def catch_up(job: StreamingJob, lake: Lake, stream: DataFrame) -> None:
-    """Start or resume a job, process what is new in the stream, and stop."""
+def catch_up(
+    job: StreamingJob, lake: Lake, stream: DataFrame, state_partitions: int | None = None
+) -> None:
+    """Start or resume a job, process what is new in the stream, and stop.
+
+    ``state_partitions`` stands in for the session's shuffle partitions in the job's queries.
+    """
+    partitions = str(state_partitions or shuffle_partitions(lake.spark))
     queries = []
     try:
-        for writer in job(stream, lake):
-            queries.append(writer.trigger(availableNow=True).start())
+        # A query copies the session's settings when it starts.
+        with temporary_settings(lake.spark, {"spark.sql.shuffle.partitions": partitions}):
+            for writer in job(stream, lake):
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -78,12 +86,12 @@ def replay(
     The rows go in instalments of about equal size. The job stops after each one and resumes from
     its checkpoint for the next.
     """
-    session = with_shuffle_partitions(lake.spark, _state_partitions(history))
+    partitions = _state_partitions(history)
     with Scratch(lake.spark, "replay") as scratch:
         feed = scratch.folder()
         for rows in _in_instalments(conform(history, schema), arrived_at, instalments):
             rows.write.mode("append").parquet(feed)
-            catch_up(job, lake, session.readStream.schema(schema).parquet(feed))
+            catch_up(job, lake, lake.spark.readStream.schema(schema).parquet(feed), partitions)
 
 
 def _state_partitions(history: DataFrame) -> int:

@@ -8,10 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkeep.session import build_session
+from reelkeep.session import build_session, temporary_settings
 from reelkeep.storage.lake import Lake
 from tests import odd_tables
-from tests.support import spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +46,7 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with spark_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 

@@ -15,6 +15,7 @@ from reelkeep.plans.deliveries.refresh import refresh
 from reelkeep.plans.deliveries.resume import STAGES, ResumableRefresh
 from reelkeep.plans.deliveries.transform import land_texts, transform
 from reelkeep.schemas import INBOX_SCHEMA, RAW_SCHEMA, WAREHOUSE_SCHEMA
+from reelkeep.session import temporary_settings
 from reelkeep.sources import csv_files
 from reelkeep.sources.inbox import list_inbox
 from reelkeep.sources.tables import literal_rows, read_table
@@ -26,7 +27,6 @@ from tests.support import (
     published_title,
     raw_title,
     rows_of,
-    spark_settings,
     zip_of,
 )
 
@@ -124,7 +124,7 @@ def test_too_many_files_to_broadcast_give_the_same_rows(spark, lake, odd_dir, mo
     expected = rows_of(transform(lake)), rows_of(lake.processed.read())
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", 0)
     monkeypatch.setattr(csv_files, "BYTES_PER_SLICE", 10_000)
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         assert (rows_of(transform(lake)), rows_of(lake.processed.read())) == expected
 
 

@@ -7,9 +7,10 @@ import pytest
 from reelkeep.jobs import result_sql
 from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import CHANGE_SCHEMA, CSV_TEXT_SCHEMA, INBOX_SCHEMA
+from reelkeep.session import shuffle_partitions, temporary_settings
 from reelkeep.sources.tables import read_table
 from reelkeep.streaming import changes, deliveries, monitoring
-from reelkeep.streaming.runner import catch_up
+from reelkeep.streaming.runner import catch_up, replay
 from tests.support import (
     MONDAY,
     assert_matches_sql,
@@ -72,6 +73,17 @@ def test_a_shuffled_feed_gives_the_same_result(spark, lake, odd_dir, job, read_r
     assert_matches_sql(read_result(lake), result_sql(ready_made), odd_dir)
 
 
+def test_a_replay_takes_several_batches_and_sizes_its_state_by_the_data(spark, lake, odd_dir):
+    history = read_table(spark, odd_dir, "title_changes")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        replay(changes.clean_arriving_changes, lake, history, CHANGE_SCHEMA, "received_at")
+        assert shuffle_partitions(spark) == 1000
+    checkpoint = local_path(lake.path("checkpoints/clean_changes"))
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.streams.active == []
+
+
 def test_a_late_change_joins_two_sessions(lake):
     first, bridge, last = (change(number, "s1", "upsert", hour=number / 2) for number in range(3))
     deliver(monitoring.track_edit_sessions, lake, CHANGE_SCHEMA, [first, last])
