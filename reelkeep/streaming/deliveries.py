@@ -50,7 +50,7 @@ def land_arriving_archives(inbox: DataFrame, lake: Lake) -> list[DataStreamWrite
             arrived = arrived.withColumn("n_usable", F.lit(1).cast("bigint"))
             known = arrived.unionByName(landings.store.read()) if landings.exists() else arrived
             newest = _newest_per_source(known).withColumnRenamed("archive_name", "file_name")
-            winners = archives.join(newest, ["source_name", "file_name"], "semi")
+            winners = archives.join(newest, ["source_name", "file_name", "modified_at"], "semi")
             land_archives(winners, lake.raw).write.format("noop").mode("append").save()
             # Recorded last, so that a batch which stops before this point is landed again.
             landings.merge(arrived, batch_no)

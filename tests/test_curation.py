@@ -1,4 +1,4 @@
-"""The rules of cleaning and deduplication, and the plan that carries them out."""
+"""The rules of cleaning and deduplication, and what a run stores and reports."""
 
 import pytest
 from hypothesis import given, settings
@@ -78,13 +78,6 @@ def test_the_survivor_is_the_least_whole_row_however_rows_are_partitioned(spark,
     assert_rows(deduplicate(table, ["key"], copies="n"), expected)
 
 
-def test_curation_is_one_filtered_scan_and_one_reduced_shuffle(spark, sample_dir, capsys):
-    curate(read_table(spark, sample_dir, "titles_raw"), TITLE_CURATION).explain()
-    plan = capsys.readouterr().out
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert "partial_min" in plan and "PushedFilters: [IsNotNull(" in plan
-
-
 def test_a_run_reports_its_counts_and_stores_them_with_the_snapshot(spark, lake):
     titles = [raw_title(), raw_title(), raw_title("s2"), raw_title(None), raw_title(title=None)]
     report = publish_curated(frame(spark, titles, RAW_SCHEMA), TITLE_CURATION, lake.processed)

@@ -117,6 +117,12 @@ def test_only_a_newer_usable_archive_replaces_the_landed_file(lake):
     assert rows_of(refused, "archive_name", "status") == [("9.zip", "damaged")]
 
 
+def test_an_older_download_under_the_same_name_does_not_replace_a_newer_one(lake):
+    batches = ([inbox_file("north", "t.zip", zip_of(("t.csv", str(day))), day)] for day in (2, 1))
+    deliver(deliveries.land_arriving_archives, lake, INBOX_SCHEMA, *batches)
+    assert local_path(lake.path("raw/titles.north.csv")).read_text() == "2"
+
+
 def test_records_are_appended_once_and_aligned_by_name(spark, lake):
     texts = {"north": "title,show_id\nA,s1\nA,s1\n", "south": "show_id,x\ns2,\n"}
     batches = [
