@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.session import shuffle_partitions
+from reelkeep.operators.skew import spread
 from reelkeep.storage.scratch import Scratch
 
 MAX_EDITS = 2
@@ -124,7 +124,7 @@ def _signed(rows: DataFrame, alignments: Sequence[_Alignment]) -> DataFrame:
     signature = F.xxhash64("_signature", length - growth, first, second, *kept)
     choices = F.expr(f"array({', '.join(f'array{tuple(each)}' for each in alignments)})")
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        spread(rows)
         .withColumn("_length", F.length("_rest"))
         .withColumn("_alignment", F.explode(choices))
         .where(F.coalesce("_growth", growth) == growth)

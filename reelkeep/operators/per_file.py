@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelkeep.operators.skew import spread
+
 FileRow = dict[str, Any]
 
 _ROWS_PER_BATCH = 1_000
@@ -21,6 +23,9 @@ def for_each_file(
 
     An output column that the action leaves out is taken from the input row, or else is null. The
     action may run more than once for a file, so what it writes must be safe to write again.
+
+    Rows that hold their content as file_bytes stay in the task that read them. Rows that only point
+    to storage are spread over the cluster first.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
@@ -38,4 +43,5 @@ def for_each_file(
         while rows := list(islice(pending, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.mapInArrow(run, declared)
+    placed = files if "file_bytes" in files.columns else spread(files)
+    return placed.mapInArrow(run, declared)

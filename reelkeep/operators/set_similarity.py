@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkeep.operators.skew import HotKeys, lookup_join
+from reelkeep.operators.skew import HotKeys, lookup_join, spread
 from reelkeep.storage.scratch import Scratch, materialize
 
 
@@ -99,7 +99,7 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
     one_side = much_copied.renamed("set_a").join(holders.toDF("set_a", "first"), pairs)
     return (
         much_copied.renamed("set_b")
-        .join(one_side, holders.toDF("set_b", "second"))
+        .join(spread(one_side), holders.toDF("set_b", "second"))
         .where((F.col("set_a") != F.col("set_b")) | (F.col("first") < F.col("second")))
         .select(
             F.least("first", "second").alias("key_a"),

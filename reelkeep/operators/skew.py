@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Keep tasks balanced, above all in joins where a few keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 is not so in the commonest case here: rows joined with an aggregate over the same key.
@@ -74,3 +74,12 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` that may have hot keys, null included."""
     return HotKeys.find(rows, on).join(rows, lookup, how)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions by some columns, or else by all of them.
+
+    This is for small rows that each stand for much work. Spark sizes tasks by their bytes and would
+    give all such rows to one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(by or rows.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions import csv
-from reelkeep.session import shuffle_partitions
+from reelkeep.operators.skew import spread
 from reelkeep.sources.csv_records import align, layout_of
 
 RECORDS_PER_BLOCK = 1_000
@@ -42,7 +42,7 @@ def split_texts(files: DataFrame, multiline: bool = False) -> DataFrame:
     return (
         lines.select(*carried, F.inline(blocks))
         .withColumn("header", csv.header_names(F.col("header_line")))
-        .repartition(shuffle_partitions(files.sparkSession), *carried, "_first_record")
+        .transform(spread, *carried, "_first_record")
         .select("*", F.posexplode("_block").alias("_offset", "_line"))
         .select(
             *carried,

@@ -13,10 +13,10 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.dedup import keep_greatest
 from reelkeep.operators.per_file import FileRow, for_each_file
 from reelkeep.sources.tables import literal_rows
 from reelkeep.storage import files
+from reelkeep.storage.scratch import materialize
 
 _LISTING_SCHEMA = (
     "source_name string, file_name string, modified_at timestamp_ntz, "
@@ -47,7 +47,7 @@ class _StoredFile(io.BufferedIOBase):
 
 
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """List the files directly inside each source folder under ``root``, in parallel.
+    """List the files directly inside each source folder under ``root``, once and in parallel.
 
     A folder without files gives one row with only its source_name, so that it can be reported.
     """
@@ -70,7 +70,7 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     if not sources:
         raise FileNotFoundError(f"{root} holds no source folders")
     folders = literal_rows(spark, sources, "source_name string")
-    return for_each_file(folders, list_source, _LISTING_SCHEMA)
+    return materialize(for_each_file(folders, list_source, _LISTING_SCHEMA), "inbox")
 
 
 def open_content(file: FileRow) -> BinaryIO:
@@ -94,15 +94,14 @@ def is_top_level(suffix: str) -> Column:
 def pick_per_source(inbox: DataFrame, rank: Column) -> DataFrame:
     """One row per source: its file with the greatest non-null ``rank``, or nulls without one.
 
-    Each task forwards only its best file per source, so the others' bytes are never shuffled.
+    The choice is made on names and stored. Spark then knows whether it can broadcast the chosen
+    names, in which case no file's bytes move; otherwise they spread evenly, as names are unique.
     """
-    described = [name for name in inbox.columns if name != "source_name"]
-    candidates = inbox.select(
-        "source_name",
-        rank.alias("_rank"),
-        *(F.when(rank.isNotNull(), F.col(name)).alias(name) for name in described),
+    best = inbox.groupBy("source_name").agg(F.max_by("file_name", rank).alias("file_name"))
+    chosen = materialize(best, "chosen_files")
+    return inbox.join(chosen, chosen.columns, "semi").unionByName(
+        chosen.where(F.col("file_name").isNull()), allowMissingColumns=True
     )
-    return keep_greatest(candidates, ["source_name"], ["_rank"]).drop("_rank")
 
 
 def recency(suffix: str) -> Column:

@@ -4,10 +4,12 @@ import hashlib
 import math
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelkeep.operators.ordered import carry_forward
+from reelkeep.operators.per_file import for_each_file
 from reelkeep.operators.sampling import stratified_sample
 from reelkeep.operators.skew import HotKeys, lookup_join
 from tests.support import assert_rows, rows_of
@@ -37,6 +39,14 @@ def test_no_task_of_a_salted_join_gets_the_hot_key_whole(skewed):
     assert max(row.n for row in per_task.collect()) < N_ROWS / 3
 
 
+def test_a_short_list_of_paths_is_worked_on_by_many_tasks(spark):
+    def task_of(_):
+        yield {"task": TaskContext.get().partitionId()}
+
+    paths = spark.range(100, numPartitions=1).select(F.col("id").cast("string").alias("file_path"))
+    assert len(set(rows_of(for_each_file(paths, task_of, "task int")))) == 8
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     assert not HotKeys.find(spark.range(N_ROWS), ["id"]).slices
     assert not HotKeys.find(spark.range(0), ["id"]).slices
