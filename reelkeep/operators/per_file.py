@@ -23,9 +23,6 @@ def for_each_file(
 
     An output column that the action leaves out is taken from the input row, or else is null. The
     action may run more than once for a file, so what it writes must be safe to write again.
-
-    Rows that hold their content as file_bytes stay in the task that read them. Rows that only point
-    to storage are spread over the cluster first.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
@@ -43,5 +40,12 @@ def for_each_file(
         while rows := list(islice(pending, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    placed = files if "file_bytes" in files.columns else spread(files)
-    return placed.mapInArrow(run, declared)
+    return _placed(files).mapInArrow(run, declared)
+
+
+def _placed(files: DataFrame) -> DataFrame:
+    """Spread the rows over the cluster, unless they carry their bytes and their scan does that."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if "file_bytes" in files.columns and len(files.inputFiles()) >= cores:
+        return files
+    return spread(files, *files.drop("file_bytes").columns)
