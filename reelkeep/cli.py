@@ -1,78 +1,102 @@
 """The command line: ``python -m reelkeep``, or ``spark-submit`` with ``reelkeep/__main__.py``."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.jobs import all_jobs
 from reelkeep.plans.curation.titles import curate_csv
+from reelkeep.plans.deliveries.backfill import backfill
 from reelkeep.plans.deliveries.load import load_folder
 from reelkeep.plans.deliveries.refresh import LOADED, refresh
-from reelkeep.schemas import WAREHOUSE_SCHEMA
+from reelkeep.schemas import CHANGE_SCHEMA, CSV_TEXT_SCHEMA, INBOX_SCHEMA, WAREHOUSE_SCHEMA
 from reelkeep.session import build_session
 from reelkeep.sources.inbox import list_inbox
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.snapshots import SnapshotStore
+from reelkeep.streaming import changes, deliveries, monitoring
+from reelkeep.streaming.runner import catch_up
 
 # The exit code that tells a scheduler that the table was loaded without some of its sources.
 SOME_SOURCES_FAILED = 3
 
+# The streaming jobs, each with the schema of the files it follows.
+_STREAMS = {
+    "archives": (deliveries.land_arriving_archives, INBOX_SCHEMA),
+    "csv": (deliveries.append_arriving_csv, CSV_TEXT_SCHEMA),
+    "clean": (changes.clean_arriving_changes, CHANGE_SCHEMA),
+    "catalogue": (changes.apply_arriving_changes, CHANGE_SCHEMA),
+    "quality": (monitoring.count_feed_quality, CHANGE_SCHEMA),
+    "sessions": (monitoring.track_edit_sessions, CHANGE_SCHEMA),
+    "returns": (monitoring.track_returns, CHANGE_SCHEMA),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelkeep").setLevel(logging.INFO)
-    return options.command(options)
+    return options.run(options) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelkeep")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reelkeep")
     commands = parser.add_subparsers(required=True)
 
-    refreshing = commands.add_parser("refresh", help="load every source's newest archive")
-    refreshing.add_argument("inbox", help="folder with one download folder per source")
-    refreshing.add_argument("lake", help="folder for the zones, reports and table files")
-    refreshing.add_argument("--table", default="titles", help="name of the catalog table")
-    refreshing.add_argument(
-        "--keep-failed", action="store_true", help="keep the earlier rows of sources that fail"
-    )
-    _add_renames(refreshing)
-    refreshing.set_defaults(command=_refresh)
-
-    curating = commands.add_parser("curate", help="clean and deduplicate one CSV delivery")
-    curating.add_argument("csv", help="a CSV file, or a folder of files with one header")
-    curating.add_argument("processed", help="folder of the Parquet snapshots")
-    curating.add_argument("--files", type=int, help="number of data files to write")
-    _add_renames(curating)
-    curating.set_defaults(command=_curate)
-
-    loading = commands.add_parser("load", help="replace a table's rows by a Parquet folder's")
-    loading.add_argument("parquet", help="folder of *.parquet files with the warehouse columns")
-    loading.add_argument("lake", help="folder for the table's files")
-    loading.add_argument("--table", default="titles", help="name of the catalog table")
-    loading.set_defaults(command=_load)
-
-    expiring = commands.add_parser("expire", help="retire old versions and print their folders")
-    expiring.add_argument("store", help="folder of Parquet snapshots, such as <lake>/processed")
-    expiring.add_argument("--keep", type=int, default=7, help="number of versions to keep")
-    expiring.set_defaults(command=_expire)
-
-    running = commands.add_parser("run", help="run a ready-made job on the standard tables")
-    running.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    running.add_argument("data_dir", help="folder of <table>.parquet inputs")
-    running.add_argument("--output", help="new folder for the result; by default it is previewed")
-    running.set_defaults(command=_run)
-
-    commands.add_parser("list", help="name the ready-made jobs").set_defaults(command=_list)
+    def add_command(name: str, run: Callable[[Namespace], int | None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    command = add_command("refresh", _refresh)
+    command.add_argument("inbox", help="folder with one download folder per source")
+    command.add_argument("--keep-failed", action="store_true", help="keep failed sources' old rows")
+    _add_lake(command)
+    _add_renames(command)
+
+    command = add_command("backfill", _backfill)
+    command.add_argument("inbox", help="folder with one download folder per source")
+    _add_lake(command)
+
+    command = add_command("curate", _curate)
+    command.add_argument("csv", help="a CSV file, or a folder of files with one header")
+    command.add_argument("processed", help="folder of the Parquet snapshots")
+    command.add_argument("--files", type=int, help="number of data files to write")
+    _add_renames(command)
+
+    command = add_command("load", _load)
+    command.add_argument("parquet", help="folder of *.parquet files with the warehouse columns")
+    _add_lake(command)
+
+    command = add_command("follow", _follow)
+    command.add_argument("stream", choices=_STREAMS)
+    command.add_argument("feed", help="folder in which Parquet files arrive")
+    _add_lake(command)
+
+    command = add_command("expire", _expire)
+    command.add_argument("store", help="folder of Parquet snapshots, such as <lake>/processed")
+    command.add_argument("--keep", type=int, default=7, help="number of versions to keep")
+
+    command = add_command("run", _run)
+    command.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    command.add_argument("data_dir", help="folder of <table>.parquet inputs")
+    command.add_argument("--output", help="new folder for the result; by default it is previewed")
+
+    add_command("list", _list)
     return parser
 
 
-def _add_renames(command: argparse.ArgumentParser) -> None:
+def _add_lake(command: ArgumentParser) -> None:
+    command.add_argument("lake", help="folder for the zones, reports and table files")
+    command.add_argument("--table", default="titles", help="name of the lake's catalog table")
+
+
+def _add_renames(command: ArgumentParser) -> None:
     def old_and_new(text: str) -> tuple[str, str]:
         old, new = text.split("=")
         return old, new
@@ -91,10 +115,14 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("reelkeep")
 
 
-def _refresh(options: argparse.Namespace) -> int:
-    lake = Lake(_session(), options.lake, options.table)
-    inbox = list_inbox(lake.spark, options.inbox)
-    report = refresh(inbox, lake, options.keep_failed, dict(options.rename))
+def _lake(options: Namespace) -> Lake:
+    return Lake(_session(), options.lake, options.table)
+
+
+def _refresh(options: Namespace) -> int:
+    """Load every source's newest archive into the warehouse table."""
+    inbox = list_inbox(_session(), options.inbox)
+    report = refresh(inbox, _lake(options), options.keep_failed, dict(options.rename))
     failed = report.where(F.col("status") != LOADED)
     if failed.isEmpty():
         return 0
@@ -102,35 +130,45 @@ def _refresh(options: argparse.Namespace) -> int:
     return SOME_SOURCES_FAILED
 
 
-def _curate(options: argparse.Namespace) -> int:
+def _backfill(options: Namespace) -> None:
+    """Curate every archive that is still kept into the lake's history."""
+    backfill(list_inbox(_session(), options.inbox), _lake(options))
+
+
+def _curate(options: Namespace) -> None:
+    """Clean and deduplicate one CSV delivery, and print the folder of the new snapshot."""
     processed = SnapshotStore(_session(), options.processed)
     curate_csv(options.csv, processed, renames=dict(options.rename), n_files=options.files)
     print(*map(processed.locate, processed.current().folders))
-    return 0
 
 
-def _load(options: argparse.Namespace) -> int:
-    lake = Lake(_session(), options.lake, options.table)
-    load_folder(lake.warehouse(WAREHOUSE_SCHEMA), options.parquet)
-    return 0
+def _load(options: Namespace) -> None:
+    """Replace the warehouse table's rows by those of a Parquet folder."""
+    load_folder(_lake(options).warehouse(WAREHOUSE_SCHEMA), options.parquet)
+
+
+def _follow(options: Namespace) -> None:
+    """Run a streaming job on the files that have arrived since its last run."""
+    job, schema = _STREAMS[options.stream]
+    catch_up(job, _lake(options), _session().readStream.schema(schema).parquet(options.feed))
 
 
-def _expire(options: argparse.Namespace) -> int:
+def _expire(options: Namespace) -> None:
+    """Retire old versions of a store, and print the folders that are no longer needed."""
     for folder in SnapshotStore(_session(), options.store).expire(options.keep):
         print(folder)
-    return 0
 
 
-def _run(options: argparse.Namespace) -> int:
+def _run(options: Namespace) -> None:
+    """Run a ready-made job on the standard tables."""
     result = all_jobs()[options.job](_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
-    return 0
 
 
-def _list(_: argparse.Namespace) -> int:
+def _list(_: Namespace) -> None:
+    """Name the ready-made jobs and say what each does."""
     for name, job in sorted(all_jobs().items()):
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
-    return 0

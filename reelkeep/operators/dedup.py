@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions.rows import column
 from reelkeep.functions.text import match_key
+from reelkeep.storage.scratch import materialize
 
 
 class MissingColumnError(ValueError):
@@ -73,3 +74,12 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     rest = [name for name in rows.columns if name not in {*keys, *order_by}]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *rest)).alias("_greatest"))
     return greatest.select(*keys, "_greatest.*").select(*rows.columns)
+
+
+def repeated_values(rows: DataFrame, name: str) -> DataFrame:
+    """The non-null values that a column holds more than once.
+
+    They are stored, so that Spark knows their size and can broadcast them if they are few.
+    """
+    counts = rows.where(F.col(name).isNotNull()).groupBy(name).count()
+    return materialize(counts.where(F.col("count") > 1).select(name), "repeated")

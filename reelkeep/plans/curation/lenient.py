@@ -9,9 +9,10 @@ from reelkeep.functions.aggregates import top_value, total
 from reelkeep.functions.rows import count_true
 from reelkeep.functions.text import full_match
 from reelkeep.functions.titles import DURATION_PATTERN
-from reelkeep.operators.cleaning import drop_incomplete, trim_columns
+from reelkeep.operators.cleaning import drop_incomplete
 from reelkeep.operators.curation import normalize
-from reelkeep.operators.dedup import deduplicate
+from reelkeep.operators.dedup import deduplicate, repeated_values
+from reelkeep.operators.skew import HotKeys
 from reelkeep.plans.curation.titles import TITLE_CURATION
 from reelkeep.schemas import RAW_FIELDS
 from reelkeep.sources.tables import read_table
@@ -38,16 +39,26 @@ def curate_leniently(raw: DataFrame) -> DataFrame:
 def merge_by_majority(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Build one row per key from the commonest trimmed, non-empty value of each text field.
 
-    ``n_rows`` counts the rows that voted and ``n_disputed`` the fields on which they disagreed.
-    Votes are counted per value before they meet per key, so a hot key is spread over its values.
+    Ties go to the least value. ``n_rows`` counts the rows that voted and ``n_disputed`` the fields
+    on which they disagreed. Most keys have a single row, which needs no vote.
     """
+    values = {name: F.nullif(F.trim(name), F.lit("")) for name in fields}
+    ballots = rows.where(F.col(key).isNotNull()).select(key, *fields).withColumns(values)
+    repeated, hot_keys = repeated_values(ballots, key), HotKeys.find(ballots, [key])
+    unopposed = hot_keys.join(ballots, repeated, "anti").withColumns(
+        {"n_rows": F.lit(1), "n_disputed": F.lit(0)}
+    )
+    return _vote(hot_keys.join(ballots, repeated, "semi"), key, fields).unionByName(unopposed)
+
+
+def _vote(ballots: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Votes are counted per value before they meet per key, so a hot key is spread out."""
     votes = (
-        trim_columns(rows.where(F.col(key).isNotNull()), fields)
-        .unpivot(key, list(fields), "_field", "_value")
+        ballots.unpivot(key, list(fields), "_field", "_value")
         .groupBy(key, "_field", "_value")
         .count()
     )
-    is_vote_on = {name: (F.col("_field") == name) & (F.col("_value") != "") for name in fields}
+    is_vote_on = {name: (F.col("_field") == name) & F.isnotnull("_value") for name in fields}
     return votes.groupBy(key).agg(
         *(top_value("_value", "count", is_vote_on[name]).alias(name) for name in fields),
         total("count", where=F.col("_field") == fields[0]).alias("n_rows"),

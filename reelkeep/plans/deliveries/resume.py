@@ -42,4 +42,7 @@ class ResumableRefresh:
             publish_curated(self.raw.read(), TITLE_CURATION, self.processed, tags)
         if "load" in pending:
             self.table.load(self.processed.read(), tags)
+        else:
+            # The last attempt may have stopped between logging its load and switching the table.
+            self.table.serve(self.table.store.current())
         return pending

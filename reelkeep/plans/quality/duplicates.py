@@ -7,10 +7,12 @@ from reelkeep.functions.aggregates import total
 from reelkeep.functions.rows import names_where
 from reelkeep.functions.titles import NATURAL_KEY, natural_key
 from reelkeep.operators.cleaning import drop_incomplete, is_complete
+from reelkeep.operators.dedup import repeated_values
+from reelkeep.operators.skew import lookup_join
 from reelkeep.sources.tables import read_table
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+def compare_copies(rows: DataFrame, key: str) -> DataFrame:
     """Per key with several rows, whether its copies are identical, complementary or conflicting.
 
     Complementary copies differ only in what they lack. A column conflicts when its least and
@@ -22,7 +24,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
         .when(F.col("conflicting_columns") != "", "conflicting")
         .otherwise("complementary")
     )
-    versions = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).count()
+    copies = lookup_join(rows, repeated_values(rows, key), [key], "semi")
+    versions = copies.groupBy(*rows.columns).count()
     return (
         versions.groupBy(key)
         .agg(
@@ -31,7 +34,6 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
             total("count", where=is_complete(rows)).alias("n_complete"),
             names_where(conflicts).alias("conflicting_columns"),
         )
-        .where(F.col("n_rows") > 1)
         .withColumn("verdict", verdict)
     )
 
@@ -55,7 +57,7 @@ def shared_natural_keys(raw: DataFrame) -> DataFrame:
 
 def duplicate_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated ids and tell harmless repeats from copies that disagree."""
-    return repeated_keys(read_table(spark, data_dir, "titles_raw"), "show_id")
+    return compare_copies(read_table(spark, data_dir, "titles_raw"), "show_id")
 
 
 def natural_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

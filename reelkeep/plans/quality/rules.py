@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions.text import full_match
 from reelkeep.functions.titles import DURATION_PATTERN
+from reelkeep.operators.dedup import repeated_values
 from reelkeep.operators.skew import lookup_join
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
@@ -36,8 +37,8 @@ class UniqueRule:
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add a column with the rule's name that is true where the rule is broken."""
-        repeated = rows.groupBy(self.column).agg((F.count("*") > 1).alias(self.name))
-        return lookup_join(rows, repeated.where(self.name), [self.column], "left")
+        repeated = repeated_values(rows, self.column).withColumn(self.name, F.lit(True))
+        return lookup_join(rows, repeated, [self.column], "left")
 
 
 Rule = ValueRule | UniqueRule

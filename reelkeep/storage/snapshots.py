@@ -13,7 +13,7 @@ one writer at a time and any number of readers.
 
 import io
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +29,7 @@ from reelkeep.storage import files
 
 Tags = Mapping[str, Any]
 
+_WRITE_PREFIX = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -80,7 +81,7 @@ class SnapshotStore:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a fresh folder, to be shown by a later `publish` or `commit`."""
-        path = self._own.new(self.locate("write="))
+        path = self._own.new(self.locate(_WRITE_PREFIX))
         counted, written = observed(rows, n_rows=F.count("*"))
         counted.write.parquet(path, partitionBy=self.partition_by)
         folder = path.rpartition("/")[2]
@@ -106,22 +107,18 @@ class SnapshotStore:
         return self.commit("rollback", earlier.folders, earlier.schema, earlier.tags)
 
     def expire(self, keep: int) -> list[str]:
-        """Retire all but the ``keep`` newest versions and delete the data only they needed.
+        """Retire all but the ``keep`` newest versions and delete the data that those do not need.
 
-        Only data written through this object is deleted. Unneeded folders from earlier runs are
-        returned, for whoever manages the storage to remove.
+        That includes what failed or unpublished writes left behind. Only data written through this
+        object is deleted; the other unneeded folders are returned, for their owner to remove.
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
-        live = self.history(since=self._oldest_retained())
-        retired, kept = live[:-keep], live[-keep:]
-        if not retired:
-            return []
-        self._write(self._retention_path, kept[0].number)
-        needed = {folder for version in kept for folder in version.folders}
-        unneeded = {folder for version in retired for folder in version.folders} - needed
+        oldest = max(self._oldest_retained(), self._latest_number() - keep + 1)
+        self._write(self._retention_path, oldest)
+        needed = {folder for version in self.history(since=oldest) for folder in version.folders}
         left_over = []
-        for path in map(self.locate, sorted(unneeded)):
+        for path in map(self.locate, sorted(self._folders_other_than(needed))):
             if self._own.owns(path):
                 self._own.delete(path)
             else:
@@ -175,6 +172,12 @@ class SnapshotStore:
     def _data_folders(self, written: str) -> list[str]:
         return [written]
 
+    def _folders_other_than(self, needed: set[str]) -> Iterator[str]:
+        names = (entry.base_name for entry in files.list_folder(f"{self.path}/data"))
+        for written in (name for name in names if name.startswith(_WRITE_PREFIX)):
+            parts = set(self._data_folders(written))
+            yield from parts - needed if parts & needed else [written]
+
     def _retained(self, number: int) -> Version:
         if not self.is_retained(number):
             raise MissingVersionError(f"{self.path} has no readable version {number}")

@@ -35,15 +35,23 @@ class WarehouseTable:
     def load(self, rows: DataFrame, tags: Tags | None = None) -> Version:
         """Replace all rows, creating the table if this is its first load."""
         self._check_catalog_schema()
-        staged = self.store.stage(conform(rows, self.schema))
-        self._point_at(self.store.locate(staged.folders[0]))
-        # Logged last, so that a load counts as finished only once readers have it.
-        return self.store.publish(staged, tags)
+        # Logged first, so that the table never points at files which the store would expire.
+        return self.serve(self.store.publish(conform(rows, self.schema), tags))
 
     def roll_back(self, number: int) -> Version:
         """Serve the rows of an earlier, retained load again."""
-        version = self.store.restore(number)
-        self._point_at(self.store.locate(version.folders[0]))
+        return self.serve(self.store.restore(number))
+
+    def serve(self, version: Version) -> Version:
+        """Point the table at a version of its store. Doing so again changes nothing."""
+        location = self.store.locate(version.folders[0])
+        if self.exists():
+            escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{escaped}'"
+            self.spark.sql(statement, args={"name": self.name})
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.catalog.createTable(self.name, location, "parquet", self.schema)
         return version
 
     def _check_catalog_schema(self) -> None:
@@ -53,12 +61,3 @@ class WarehouseTable:
         declared = {(field.name, field.dataType) for field in self.schema}
         if actual != declared:
             raise SchemaMismatchError(sorted({name for name, _ in actual ^ declared}))
-
-    def _point_at(self, location: str) -> None:
-        if not self.exists():
-            self.spark.catalog.createTable(self.name, location, "parquet", self.schema)
-            return
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{escaped}'"
-        self.spark.sql(statement, args={"name": self.name})
-        self.spark.catalog.refreshTable(self.name)

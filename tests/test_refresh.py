@@ -1,7 +1,9 @@
 """The refresh on real folders, run repeatedly and interrupted."""
 
 import os
+import zipfile
 from datetime import date
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from reelkeep.plans.deliveries.transform import land_texts, transform
 from reelkeep.schemas import INBOX_SCHEMA, RAW_SCHEMA, WAREHOUSE_SCHEMA
 from reelkeep.session import temporary_settings
 from reelkeep.sources import csv_files
-from reelkeep.sources.inbox import list_inbox
+from reelkeep.sources.inbox import StorageError, list_inbox, open_content
 from reelkeep.sources.tables import literal_rows, read_table
+from reelkeep.storage.files import open_file
 from tests.support import (
     assert_rows,
     frame,
@@ -84,6 +87,9 @@ def test_the_command_line_refreshes_from_download_folders(spark, lake, tmp_path)
         "south": "bad_archive",
         "west": "bad_archive",
     }
+    assert main(["backfill", str(inbox), lake.root]) == 0
+    history = lake.partitioned_store("history", "delivered_on").read()
+    assert rows_of(history, "title") == [("New",), ("Old",), ("Stale",)]
     waiting = summarize_inbox(list_inbox(spark, str(inbox)), [".zip"])
     assert rows_of(waiting, "n_files") == [(0,), (1,), (2,), (2,)]
 
@@ -119,6 +125,13 @@ def test_an_inbox_without_sources_is_an_error(spark, tmp_path):
         list_inbox(spark, str(tmp_path))
 
 
+def test_a_storage_failure_is_not_mistaken_for_a_damaged_archive(tmp_path):
+    (tmp_path / "t.zip").write_bytes(delivery("A"))
+    flaky = Mock(wraps=open_file(f"file:{tmp_path}/t.zip"), **{"read.side_effect": OSError})
+    with patch("reelkeep.storage.files.open_file", return_value=flaky), pytest.raises(StorageError):
+        zipfile.ZipFile(open_content({"file_path": "anywhere"}))
+
+
 def test_too_many_files_to_broadcast_give_the_same_rows(spark, lake, odd_dir, monkeypatch):
     land_texts(read_table(spark, odd_dir, "raw_csv_files"), lake.raw)
     expected = rows_of(transform(lake)), rows_of(lake.processed.read())
@@ -181,6 +194,17 @@ def test_a_load_takes_only_the_parquet_files_of_a_folder(spark, lake):
         assert rows_of(table.read()) == rows_of(titles)
 
 
+def test_a_load_that_was_logged_but_not_switched_to_is_completed(spark, lake):
+    table, titles = lake.warehouse(WAREHOUSE_SCHEMA), frame(spark, [raw_title()], RAW_SCHEMA)
+    job = ResumableRefresh(lake.store("landed"), lake.processed, table)
+    stopped = patch.object(table, "serve", side_effect=InterruptedError)
+    with stopped, pytest.raises(InterruptedError):
+        job.run(titles, "monday")
+    assert not table.exists()
+    assert job.run(titles, "monday") == ()
+    assert table.read().count() == 1
+
+
 @pytest.mark.parametrize("stopped_in", range(len(STAGES)), ids=STAGES)
 def test_a_stopped_refresh_resumes_at_the_stage_that_did_not_finish(spark, lake, stopped_in):
     def start():

@@ -1,6 +1,7 @@
 """Snapshots, warehouse tables and their upkeep: what readers see, and what gets deleted."""
 
 import io
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -60,6 +61,15 @@ def test_expiry_reports_but_does_not_delete_what_an_earlier_run_wrote(spark, lak
     store.publish(spark.range(2))
     (left_over,) = store.expire(keep=1)
     assert local_path(left_over).exists()
+    assert store.expire(keep=5) == [left_over] and not store.is_retained(1)
+
+
+def test_expiry_clears_writes_that_were_never_published(spark, lake):
+    lake.processed.publish(spark.range(1))
+    published = data_files(lake.processed)
+    lake.processed.stage(spark.range(2))
+    assert lake.processed.expire(keep=1) == []
+    assert data_files(lake.processed) == published
 
 
 def test_only_folders_of_this_run_can_be_deleted(tmp_path):
@@ -77,6 +87,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not first_file.parent.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(cluster, "test")
+
+
 def test_an_interrupted_file_write_keeps_the_old_file_and_leaves_nothing_behind(tmp_path):
     class Broken(io.BytesIO):
         def read(self, size):
@@ -153,15 +170,16 @@ def test_syncing_touches_only_the_partitions_that_differ(spark, lake):
     assert len(table.history()) == 2
 
 
-def test_compaction_leaves_one_file_per_partition_and_is_not_repeated(spark, lake):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_compaction_leaves_one_file_per_partition_and_is_not_repeated(spark, lake, single_file):
     table = lake.partitioned_store("titles", "year")
     rows = by_year(spark, *((number % 2, str(number)) for number in range(20)))
     table.publish(rows.repartition(4, "name"))
     assert min(count_data_files(table).values()) > 1
-    compact_partitions(table)
+    compact_partitions(table, single_file)
     table.expire(keep=1)
     compacted = data_files(table)
-    compact_partitions(table)
+    compact_partitions(table, single_file)
     assert len(compacted) == 2 and data_files(table) == compacted
     assert rows_of(table.read()) == rows_of(rows)
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from reelkeep.cli import main
 from reelkeep.jobs import result_sql
 from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import CHANGE_SCHEMA, CSV_TEXT_SCHEMA, INBOX_SCHEMA
@@ -92,6 +93,14 @@ def test_a_late_change_joins_two_sessions(lake):
     assert rows_of(monitoring.session_table(lake).read(), "first_at", "n_changes") == [(MONDAY, 3)]
 
 
+def test_the_command_line_takes_up_a_feed_where_it_left_off(spark, lake):
+    for hour in (0, 5):
+        arrived = frame(spark, [change(hour, "s1", "upsert", hour)], CHANGE_SCHEMA)
+        arrived.write.mode("append").parquet(lake.path("feed"))
+        assert main(["follow", "sessions", lake.path("feed"), lake.root]) == 0
+    assert rows_of(monitoring.session_table(lake).read(), "n_changes") == [(1,), (1,)]
+
+
 def test_an_older_upsert_does_not_bring_a_deleted_title_back(spark, lake):
     unusable = change(3, "s1", "upsert", hour=9, director=None)
     upsert, delete = change(1, "s1", "upsert", hour=1), change(2, "s1", "delete", hour=2)
