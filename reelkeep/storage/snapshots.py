@@ -114,6 +114,8 @@ class SnapshotStore:
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
+        if self.current() is None:
+            return []
         oldest = max(self._oldest_retained(), self._latest_number() - keep + 1)
         self._write(self._retention_path, oldest)
         needed = {folder for version in self.history(since=oldest) for folder in version.folders}
