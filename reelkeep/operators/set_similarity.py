@@ -32,8 +32,10 @@ def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) ->
         )
         prefixes = scratch.save(_prefixes(sets, threshold))
         different = _verified(scratch.save(_candidates(prefixes, threshold)), sets, threshold)
-        equal = sets.where(F.col("n") > 1).select("set_id", "set_id", F.size("items"), F.lit(1.0))
-        pairs = materialize(different.union(equal), "similar_sets")
+        equal = sets.where(F.col("n") > 1).selectExpr(
+            "set_id AS set_a", "set_id AS set_b", "size(items) AS n_shared", "1D AS similarity"
+        )
+        pairs = materialize(different.unionByName(equal), "similar_sets")
     return _expanded(pairs, members)
 
 
