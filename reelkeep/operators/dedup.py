@@ -59,7 +59,8 @@ def deduplicate(
     sortable = []
     for position, term in enumerate(terms):
         sortable += [term.isNull().alias(f"null_{position}"), term.alias(f"value_{position}")]
-    groups = rows.groupBy(*keys).agg(
+    # Spark sorts by the first bytes of the first key, and a hash tells most rows apart in those.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.min(F.struct(*sortable)).alias("_survivor"), F.count("*").alias("_group_size")
     )
     survivor = [
