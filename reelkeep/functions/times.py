@@ -1,4 +1,4 @@
-"""Arithmetic on zone-less timestamps that never consults the session's time zone."""
+"""Arithmetic on timestamps whose results do not depend on the session's time zone."""
 
 from datetime import datetime
 
@@ -17,5 +17,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def newest_first(moment: Column) -> Column:
-    """A value whose ascending order is the descending order of ``moment``."""
-    return timestamp_literal(datetime(1970, 1, 1)) - moment
+    """A number whose ascending order is the descending order of a date or timestamp."""
+    wall_clock = moment.cast("timestamp_ntz") - timestamp_literal(datetime(1970, 1, 1))
+    # Wall-clock time would misorder zoned timestamps in the hour that daylight saving repeats.
+    instant = F.when(F.typeof(moment) == "timestamp", F.unix_micros(moment.cast("timestamp")))
+    return -instant.otherwise((wall_clock.cast("decimal(20, 6)") * 1_000_000).cast("bigint"))

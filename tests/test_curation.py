@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelkeep.operators.cleaning import cast_integers, drop_incomplete
-from reelkeep.operators.curation import curate
-from reelkeep.operators.dedup import MissingColumnError, deduplicate
+from reelkeep.operators.curation import CurationSpec, curate
+from reelkeep.operators.dedup import DedupKey, MissingColumnError, deduplicate
 from reelkeep.plans.curation.rejects import curate_with_quarantine
 from reelkeep.plans.curation.titles import (
     TITLE_CURATION,
@@ -61,6 +61,20 @@ def test_a_delivery_without_the_needed_columns_is_refused(spark, without):
         curated(spark, raw_title(), without=without)
 
 
+@pytest.mark.parametrize(
+    ("earlier", "later"),
+    [
+        ("DATE '1969-12-31'", "DATE '2024-01-01'"),
+        ("TIMESTAMP_NTZ '2024-03-10 02:30'", "TIMESTAMP_NTZ '2024-03-10 02:30:00.000001'"),
+        ("TIMESTAMP '2024-11-03 08:45:00Z'", "TIMESTAMP '2024-11-03 09:15:00Z'"),
+    ],
+)
+def test_the_newest_row_wins_for_every_kind_of_time(spark, earlier, later):
+    rows = spark.sql(f"VALUES (1, {earlier}, 'a'), (1, {later}, 'b')").toDF("id", "at", "text")
+    spec = CurationSpec(keys=(DedupKey("id", ("id",)),), newest_by="at")
+    assert rows_of(curate(rows, spec), "text") == [("b",)]
+
+
 def test_nan_is_missing_and_numbers_are_cut_to_integers(spark):
     numbers = literal_rows(spark, zip([1e7, -3.9, 1e12, float("nan"), None]), "x double")
     assert_rows(cast_integers(drop_incomplete(numbers), ["x"]), zip([10**7, -3, None]))
