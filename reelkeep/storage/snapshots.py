@@ -3,7 +3,7 @@
 Overwriting a folder destroys the old rows before the new ones are safe. Here Spark writes every
 result to a fresh folder, and one small JSON file then names the folders that readers should see::
 
-    <path>/data/write=<id>/part-*.parquet
+    <path>/data/reelkeep_write=<id>/part-*.parquet
     <path>/log/0000000007.json
 
 A write that fails is never logged, so the previous version stays current. Each entry can carry
@@ -29,7 +29,8 @@ from reelkeep.storage import files
 
 Tags = Mapping[str, Any]
 
-_WRITE_PREFIX = "write="
+# Spark reads such folders as a partition column, so the name must not be one that data would use.
+_WRITE_PREFIX = "reelkeep_write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

@@ -36,6 +36,13 @@ def test_a_failed_write_leaves_the_previous_snapshot_current(spark, lake):
     assert lake.store("processed").read().count() == 3
 
 
+def test_columns_come_back_unchanged_whatever_they_are_called(spark, lake):
+    rows = literal_rows(spark, [("a", "b", "c")], "write string, data string, `x.y z` string")
+    lake.processed.publish(rows)
+    assert lake.processed.read().columns == rows.columns
+    assert rows_of(lake.processed.read()) == [("a", "b", "c")]
+
+
 def test_nothing_can_be_read_before_the_first_version(spark, lake):
     lake.processed.stage(spark.range(3))
     assert lake.processed.current() is None
