@@ -31,6 +31,7 @@ class Scratch:
     """The intermediate tables of one job. As a context manager it deletes them on the way out."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
+        self._label = label
         self._prefix = f"{shared_folder(spark)}/{label}-"
         self._own = OwnFolders()
         self._contents: dict[str, DataFrame | None] = {}
@@ -60,6 +61,10 @@ class Scratch:
         watched, observation = observed(rows, **metrics)
         return self.save(watched), observation.get
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `save`, for a result that is still needed after this block."""
+        return materialize(rows, f"{self._label}_result")
+
     def discard(self, *tables: DataFrame) -> None:
         """Delete saved tables that nothing will read again; other DataFrames are ignored."""
         for path, saved in list(self._contents.items()):
