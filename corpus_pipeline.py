@@ -14,7 +14,7 @@ from reelkeep.llm.pii.redaction import redact_personal_data
 from reelkeep.llm.quality_ranker import drop_low_quality
 from reelkeep.llm.simhash import drop_near_duplicates
 from reelkeep.sources.tables import read_table
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             earlier, docs = docs, scratch.save(stage(spark, docs, sf_dir))
             scratch.discard(earlier)
-        return materialize(last(spark, docs, sf_dir), "corpus")
+        return scratch.keep(last(spark, docs, sf_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.llm.expressions import let, text_or_empty
 from reelkeep.llm.robust_covariance import by_group, chi_square_quantile, robust_distances
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -93,7 +93,7 @@ def apply_quality_rules(
         kept = F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept")
         judged = robust_distances(vectors, measured["n_groups"], least_spreads, scratch)
         verdicts = judged.select("doc_id", *COUNTS, "base_failed", kept, "distance")
-        return materialize(verdicts, "quality-verdicts")
+        return scratch.keep(verdicts)
 
 
 def _statistics() -> list[tuple[Column, float]]:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from reelkeep.llm.expressions import text_or_empty
 from reelkeep.session import shuffle_partitions
 from reelkeep.sources.tables import literal_rows
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 ROW_OVERHEAD_BYTES = 8
 _PARTS_PER_STRETCH = 512
@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
             return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
         placed = rows.withColumn("place", place("row"))
-        return materialize(placed.select("doc_id", "size", "text_crc32", "place.*"), "shards")
+        return scratch.keep(placed.select("doc_id", "size", "text_crc32", "place.*"))
 
 
 def _lay_out(sized: DataFrame, scratch: Scratch) -> DataFrame:

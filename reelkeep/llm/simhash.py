@@ -12,11 +12,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.rows import column
 from reelkeep.llm.expressions import text_or_empty
 from reelkeep.llm.pivots import near_links
+from reelkeep.operators.graph import undirected
 from reelkeep.operators.grouping import connected_components
 from reelkeep.operators.skew import lookup_join
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -50,10 +52,10 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession, "simhash") as scratch:
         fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
         rows = scratch.save(docs.select("doc_id", fingerprint))
-        names = _least_in_component(rows, "doc_id", max_distance, scratch)
+        names = _least_in_component(rows, max_distance, scratch)
         named = lookup_join(rows, names, ["fingerprint"])
         result = named.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
-        return materialize(result, "near-duplicates")
+        return scratch.keep(result)
 
 
 def drop_near_duplicates(
@@ -64,34 +66,28 @@ def drop_near_duplicates(
     Rows with a null ``doc_id`` are dropped. Of several rows with a kept ``doc_id`` one stays, that
     with the least text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.groupBy("doc_id").agg(
-        F.count("*").alias("n_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("stays")
-    )
-    kept = materialize(kept.where("stays"), "representatives")
-    single = docs.join(kept.where("n_rows = 1"), "doc_id", "semi").select(*_names(docs))
+    with Scratch(docs.sparkSession, "representatives") as scratch:
+        kept = scratch.keep(
+            near_duplicate_groups(docs, shingle_words, max_distance)
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
+            .where("doc_id = component_id")
+            .drop("component_id")
+        )
+    whole_row = list(map(column, docs.columns))
+    single = docs.join(kept.where("n_rows = 1"), "doc_id", "semi").select(whole_row)
     repeated_ids = kept.where("n_rows > 1")
     if repeated_ids.isEmpty():
         return single
-    least = F.min_by(F.struct(*_names(docs)), F.struct("text")).alias("row")
+    least = F.min_by(F.struct(whole_row), F.struct("text")).alias("row")
     repeated = docs.join(repeated_ids, "doc_id", "semi").groupBy("doc_id").agg(least)
     return single.union(repeated.select("row.*"))
 
 
-def _names(rows: DataFrame) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
-
-
-def _least_in_component(
-    rows: DataFrame, value: str, max_distance: int, scratch: Scratch
-) -> DataFrame:
-    """Each distinct ``fingerprint`` with the ``least`` value among the rows of its component."""
-    distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min(value).alias("own")))
-    links = near_links(distinct, max_distance, scratch)
-    both_ways = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    graph = links.select(F.inline(both_ways)).distinct().withColumn("weight", F.lit(1))
+def _least_in_component(rows: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``least`` id among the rows of its component."""
+    distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("own")))
+    graph = undirected(near_links(distinct, max_distance, scratch), "src", "dst")
     members = scratch.save(
         connected_components(graph).toDF("fingerprint", "group").join(distinct, "fingerprint")
     )

@@ -22,7 +22,7 @@ from reelkeep.llm.expressions import text_or_empty
 from reelkeep.llm.member_files import MemberWriter, Record, map_records, read_members
 from reelkeep.operators.skew import lookup_join, spread
 from reelkeep.storage.files import qualify
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 # Fixed values of the WARC 1.1 format.
 _VERSION = "WARC/1.1"
@@ -78,7 +78,7 @@ def write_archives(
         )
         records = rows.join(revisits, ["page_id", "digest"], "left")
         schema = "page_id long, url string, file string, offset long, length long"
-        return materialize(map_records(records, write, schema), "captures")
+        return scratch.keep(map_records(records, write, schema))
 
 
 def read_records(captures: DataFrame) -> DataFrame:
