@@ -19,8 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.operators.measure import observed
 from reelkeep.operators.skew import spread
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -54,12 +55,12 @@ def near_text_join(
     only the speed. A pair may appear more than once. Make each side distinct first, as equal rows
     share all their signatures.
     """
-    scratch = Scratch(index.sparkSession, "signatures")
     shifted = [variant for alignment in _UNSHIFTED for variant in _shifted(alignment)]
     probes, index = _unsigned(probes, probe_text, on), _unsigned(index, index_text, on)
     candidates = []
     while True:
-        crowded, measured = scratch.save_measured(_crowded(index, crowd), n=F.count("*"))
+        counted, measured = observed(_crowded(index, crowd), n=F.count("*"))
+        crowded = materialize(counted, "signatures")
         probes, index = _signed(probes, shifted), _signed(index, _UNSHIFTED)
         asked, offered = (
             side.drop("_rest", "_growth").join(crowded, "_signature", "anti")
@@ -67,10 +68,11 @@ def near_text_join(
         )
         # Spark's size estimates ignore the many signatures per row and would invite a broadcast.
         candidates.append(asked.join(offered.hint("merge"), ["_signature", *on]).drop("_signature"))
-        if not measured["n"]:
+        if not measured.get["n"]:
             break
         probes, index = (
-            scratch.save(side.join(crowded, "_signature", "semi")) for side in (probes, index)
+            materialize(side.join(crowded, "_signature", "semi"), "signatures")
+            for side in (probes, index)
         )
     return (
         reduce(DataFrame.unionByName, candidates)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.skew import HotKeys
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch, cached
 
 LINKS_PER_BUNDLE = 10_000
 
@@ -61,7 +61,7 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             scores, measured = scratch.save_measured(scores, residual=F.max("residual"))
             residual = measured["residual"] or 0.0
             scratch.discard(start)
-        return materialize(nodes.join(scores, "id").select("node", "degree", "score"), "ranks")
+        return scratch.keep(nodes.join(scores, "id").select("node", "degree", "score"))
 
 
 def _bundle_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -120,20 +120,31 @@ def hops_through_groups(memberships: DataFrame, origins: DataFrame) -> DataFrame
 
     ``memberships`` pairs a ``member`` with a ``group``, and members of one group are neighbours.
     The search steps from members to groups and back, so the pairs within a group are never formed.
-    It scans ``memberships`` at every step, which should therefore be a stored table.
+    ``memberships`` should be a stored table. It is shuffled once by member and once by group, and
+    each step then moves only its own ring.
     """
-    scratch = Scratch(memberships.sparkSession, "hops")
-    busy_members, large_groups = (HotKeys.find(memberships, [key]) for key in ("member", "group"))
-    rings = [scratch.save(origins.select("member", F.lit(0).alias("hops")))]
-    while True:
-        groups = busy_members.join(memberships, rings[-1], "semi").select("group").distinct()
-        reached = large_groups.join(memberships, groups, "semi").select("member").distinct()
-        # A ring's neighbours lie in it, in the ring before it or in the next one.
-        known = reduce(DataFrame.union, rings[-2:])
-        ring, measured = scratch.save_measured(
-            reached.join(known, "member", "anti").withColumn("hops", F.lit(len(rings))),
-            size=F.count("*"),
-        )
-        if not measured["size"]:
-            return reduce(DataFrame.union, rings)
-        rings.append(ring)
+    by_member, by_group = (HotKeys.find(memberships, [key]) for key in ("member", "group"))
+    with (
+        Scratch(memberships.sparkSession, "hops") as scratch,
+        cached(by_member.arrange(memberships)) as of_members,
+        cached(by_group.arrange(memberships)) as of_groups,
+    ):
+        # Spark relies on the partitioning of a cached table only once that has been filled.
+        of_members.count()
+        of_groups.count()
+        rings = [scratch.save(origins.select("member", F.lit(0).alias("hops")))]
+        while True:
+            groups = by_member.join(of_members, rings[-1], "semi").select("group").distinct()
+            reached = by_group.join(of_groups, groups, "semi").select("member")
+            # A ring's neighbours lie in it, in the ring before it or in the next one.
+            known = reduce(DataFrame.union, rings[-2:])
+            ring, measured = scratch.save_measured(
+                known.union(reached.withColumn("hops", F.lit(len(rings))))
+                .groupBy("member")
+                .agg(F.min("hops").alias("hops"))
+                .where(F.col("hops") == len(rings)),
+                size=F.count("*"),
+            )
+            if not measured["size"]:
+                return scratch.keep(reduce(DataFrame.union, rings))
+            rings.append(ring)

@@ -5,16 +5,24 @@ the next, smaller graph. The graphs shrink geometrically, so all levels together
 multiple of the first. Graphs have the form that `reelkeep.operators.graph` describes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
 from reelkeep.operators.graph import at_both_ends
 from reelkeep.operators.skew import HotKeys, lookup_join
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
+
+# With Arrow batches of the usual size, a task holds half a million links at a time.
+_BATCHES_AT_ONCE = 50
+_MANY_LINKS = 8
 
 
 @dataclass(frozen=True)
@@ -25,16 +33,30 @@ class Communities:
     modularity: float
 
 
+class _Level(NamedTuple):
+    """Each ``node`` of one graph with its ``parent``, and the nodes that have very many links."""
+
+    parents: DataFrame
+    hubs: HotKeys
+
+
 def connected_components(graph: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``group`` that it shares with exactly the nodes it can reach."""
-    with Scratch(graph.sparkSession, "components") as scratch:
-        edges, levels = scratch.save(graph), []
-        while True:
-            levels.append(scratch.save(_random_merges(edges, level=len(levels))))
-            contracted = _contract(edges, levels[-1], HotKeys.find(edges, ["src"]))
-            edges, measured = scratch.save_measured(contracted.where("src != dst"), n=F.count("*"))
-            if not measured["n"]:
-                return materialize(_top_ancestors(levels), "components")
+    spark = graph.sparkSession
+    with Scratch(spark, "components") as scratch:
+        edges, n_edges = _save_counted(graph, scratch)
+        levels: list[_Level] = []
+        while n_edges or not levels:
+            merges, measured = scratch.save_measured(
+                _random_merges(edges, level=len(levels)),
+                hubs=HotKeys.among(spark, "node", "degree", n_edges),
+            )
+            hubs = HotKeys.from_counts(spark, ["src"], measured["hubs"], n_edges)
+            levels.append(_Level(merges.drop("degree"), hubs))
+            finer, coarser = edges, _contract(edges, *levels[-1]).where("src != dst")
+            edges, n_edges = _save_counted(coarser, scratch)
+            scratch.discard(finer)
+        return scratch.keep(_top_ancestors(levels))
 
 
 def modularity_communities(graph: DataFrame, min_gain: float = 0.02) -> Communities:
@@ -44,23 +66,21 @@ def modularity_communities(graph: DataFrame, min_gain: float = 0.02) -> Communit
     only along links, and no choice is random or depends on row order.
     """
     with Scratch(graph.sparkSession, "communities") as scratch:
-        edges = scratch.save(graph)
-        strengths, total_weight, modularity = _weigh(edges, scratch)
+        edges, n_edges = _save_counted(graph, scratch)
+        strengths, hubs, total_weight, modularity = _weigh(edges, n_edges, scratch)
         levels = []
-        unmerged = strengths.select(F.col("src").alias("node"), F.col("src").alias("parent"))
+        unmerged = _Level(strengths.selectExpr("src AS node", "src AS parent"), hubs)
         gain = min_gain
         while total_weight and gain >= min_gain:
-            hubs = HotKeys.find(edges, ["src"])
-            parents = scratch.save(_best_merges(edges, strengths, total_weight, hubs))
-            edges = scratch.save(_contract(edges, parents, hubs))
-            strengths, _, reached = _weigh(edges, scratch)
+            level = _Level(scratch.save(_best_merges(edges, strengths, total_weight, hubs)), hubs)
+            edges, n_edges = _save_counted(_contract(edges, *level), scratch)
+            strengths, hubs, _, reached = _weigh(edges, n_edges, scratch)
             gain = reached - modularity
             if gain <= 0:
                 break
-            levels.append(parents)
+            levels.append(level)
             modularity = reached
-        groups = materialize(_top_ancestors(levels or [unmerged]), "communities")
-        return Communities(groups, modularity)
+        return Communities(scratch.keep(_top_ancestors(levels or [unmerged])), modularity)
 
 
 def name_groups(groups: DataFrame) -> DataFrame:
@@ -69,6 +89,11 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return lookup_join(groups, summary, ["group"]).select("node", "name", "size")
 
 
+def _save_counted(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    saved, measured = scratch.save_measured(edges, n=F.count("*"))
+    return saved, measured["n"]
+
+
 def _contract(edges: DataFrame, parents: DataFrame, hubs: HotKeys) -> DataFrame:
     """The graph of the parents. Links between children of one parent become its loop."""
     return (
@@ -78,45 +103,85 @@ def _contract(edges: DataFrame, parents: DataFrame, hubs: HotKeys) -> DataFrame:
     )
 
 
-def _top_ancestors(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow each original node's parents to the top, starting from the smallest level."""
-    groups = levels[-1].toDF("node", "group")
-    for level in reversed(levels[:-1]):
-        known = lookup_join(level, groups.toDF("parent", "group"), ["parent"], "left")
+def _top_ancestors(levels: Sequence[_Level]) -> DataFrame:
+    """Follow each original node's parents to the top, starting from the smallest level.
+
+    Children share a task with a link of their parent, so only a hub has them in very many.
+    """
+    groups = levels[-1].parents.toDF("node", "group")
+    for parents, hubs in reversed(levels[:-1]):
+        known = hubs.renamed("parent").join(parents, groups.toDF("parent", "group"), "left")
         groups = known.select("node", F.coalesce("group", "parent").alias("group"))
     return groups
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each position's least connected position, after adding links to the forest ``roots``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
 def _random_merges(edges: DataFrame, level: int) -> DataFrame:
-    """Each node's parent: the one of least hash among itself and its neighbours.
+    """Each node's degree and parent: the node of least hash that any task finds it connected to.
 
-    A new hash for each level makes even a long chain collapse in a logarithmic number of levels
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). On every other
-    level, leaves go to their neighbour regardless, which collapses a star of any size at once.
+    A task sees at least single links, and with a new hash for each level that alone collapses even
+    a long chain in a logarithmic number of levels (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The more of a shrinking graph a task sees, the further it
+    reaches, which saves the long tail of small levels. Nodes with many links rank first, so that a
+    star of any size collapses at once.
     """
-    own, neighbour = (
-        F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("node")) for end in ("src", "dst")
+    node = edges.schema["src"].dataType.simpleString()
+    hashes = (F.xxhash64(F.lit(level), end) for end in ("src", "dst"))
+    return (
+        edges.select("src", "dst", *hashes)
+        .mapInArrow(_propose_parents, f"node {node}, rank long, parent {node}, degree long")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "parent")).alias("best"), F.sum("degree").alias("degree"))
+        .select("node", "best.parent", "degree")
     )
-    parent = F.min(F.least(own, neighbour))["node"]
-    if level % 2:
-        parent = F.when(F.count("*") == 1, F.min("dst")).otherwise(parent)
-    return edges.groupBy(F.col("src").alias("node")).agg(parent.alias("parent"))
 
 
-def _weigh(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, float]:
-    """Each node's total weight, the graph's, and the modularity with each node a community."""
+def _propose_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        src, dst, *hashes = pa.Table.from_batches(held).columns
+        ends = pa.concat_arrays([*src.chunks, *dst.chunks]).dictionary_encode()
+        nodes, positions = ends.dictionary, ends.indices.to_numpy()
+        degrees = np.bincount(positions[: len(src)], minlength=len(nodes))
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[positions] = np.concatenate([column.to_numpy() for column in hashes]) >> 2
+        ranks[degrees > _MANY_LINKS] -= 1 << 62
+        order = np.argsort(ranks)
+        places = np.argsort(order)
+        roots = order[unite(np.arange(len(nodes)), *np.split(places[positions], 2))[places]]
+        yield pa.record_batch(
+            {"node": nodes, "rank": ranks[roots], "parent": nodes.take(roots), "degree": degrees}
+        )
+
+
+def _weigh(
+    edges: DataFrame, n_edges: int, scratch: Scratch
+) -> tuple[DataFrame, HotKeys, int, float]:
+    """Each node's weight, the hubs, the graph's weight, and the modularity of lone nodes."""
+    spark = edges.sparkSession
     nodes, sums = scratch.save_measured(
         edges.groupBy("src").agg(
             total("weight").alias("strength"),
             total("weight", where=F.col("src") == F.col("dst")).alias("inner"),
+            F.count("*").alias("degree"),
         ),
+        hubs=HotKeys.among(spark, "src", "degree", n_edges),
         weight=total("strength"),
         inner=total("inner"),
         squares=F.sum(F.col("strength").cast("decimal(18, 0)") * F.col("strength")),
     )
     weight = sums["weight"]
     modularity = sums["inner"] / weight - int(sums["squares"]) / weight**2 if weight else 0.0
-    return nodes.drop("inner"), weight, modularity
+    hubs = HotKeys.from_counts(spark, ["src"], sums["hubs"], n_edges)
+    return nodes.select("src", "strength"), hubs, weight, modularity
 
 
 def _best_merges(

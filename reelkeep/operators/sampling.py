@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.scratch import materialize, self_contained
 
 _BUCKET_HEX_DIGITS = 4
 
 
+@self_contained
 def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in: int) -> DataFrame:
     """From each stratum, one row in ``one_in`` (rounded up): those whose ``key`` hashes lowest.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.operators.skew import HotKeys, lookup_join, spread
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import Scratch
 
 
 def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) -> DataFrame:
@@ -22,11 +22,10 @@ def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) ->
     similar to nothing.
     """
     set_id = F.unhex(F.sha2(F.to_json(F.array_sort(items)), 256))
-    members = materialize(
-        rows.where(F.size(items) > 0).select(key, items, set_id).toDF("key", "items", "set_id"),
-        "sets",
-    )
     with Scratch(rows.sparkSession, "set_search") as scratch:
+        members = scratch.save(
+            rows.where(F.size(items) > 0).select(key, items, set_id).toDF("key", "items", "set_id")
+        )
         sets = scratch.save(
             members.groupBy("set_id").agg(F.first("items").alias("items"), F.count("*").alias("n"))
         )
@@ -35,8 +34,7 @@ def similar_pairs(rows: DataFrame, key: str, items: str, threshold: Fraction) ->
         equal = sets.where(F.col("n") > 1).selectExpr(
             "set_id AS set_a", "set_id AS set_b", "size(items) AS n_shared", "1D AS similarity"
         )
-        pairs = materialize(different.unionByName(equal), "similar_sets")
-    return _expanded(pairs, members)
+        return scratch.keep(_expanded(scratch.save(different.unionByName(equal)), members))
 
 
 def _reaches(n_shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:

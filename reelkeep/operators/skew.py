@@ -5,14 +5,15 @@ is not so in the commonest case here: rows joined with an aggregate over the sam
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.session import shuffle_partitions
+from reelkeep.sources.tables import literal_rows
 
 _SALT = "_salt"
 _SLICES_PER_PARTITION = 4
@@ -24,8 +25,9 @@ _COUNTERS_PER_SLICE = 10
 class HotKeys:
     """The keys of a table that are too frequent for one task, and how many slices each needs.
 
-    Keys are held as 64-bit hashes, at most `_MAX_SLICES` of them. They only steer the spread of
-    rows, so an estimate that is off or a hash that collides never changes a join's result.
+    Keys are held as 64-bit hashes, at most `_MAX_SLICES` of them, and are broadcast as a table.
+    They only steer the spread of rows, so an estimate that is off or a hash that collides never
+    changes a join's result.
     """
 
     on: tuple[str, ...]
@@ -33,12 +35,39 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
-        """Sketch the key columns in one pass, without shuffling them."""
-        n_slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+        """Sketch the key columns in one pass. The tasks' sketches are merged in two levels."""
+        n_slices = _n_slices(rows.sparkSession)
         counters = n_slices * _COUNTERS_PER_SLICE
-        sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(n_slices), F.lit(counters))
-        n_rows, frequent = rows.agg(F.count("*"), sketch).collect()[0]
-        needed = {key: min(count, math.ceil(count / n_rows * n_slices)) for key, count in frequent}
+        merger = F.spark_partition_id() % math.isqrt(n_slices)
+        summary = (
+            rows.select(F.xxhash64(*on).alias("key"), merger.alias("merger"))
+            .groupBy("merger")
+            .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key, {counters}) top"))
+            # Unlike a global aggregate, this gives no row where there is no sketch to merge.
+            .groupBy(F.col("n") > 0)
+            .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(top, {counters}) top"))
+            .selectExpr("n", f"approx_top_k_estimate(top, {n_slices})")
+            .collect()
+        )
+        n_rows, frequent = summary[0] if summary else (0, [])
+        return cls.from_counts(rows.sparkSession, on, frequent, n_rows)
+
+    @staticmethod
+    def among(spark: SparkSession, key: str, count: str, n_rows: int) -> Column:
+        """For a table that already counts ``n_rows`` by key: the aggregate `from_counts` takes.
+
+        It lists only keys above an even slice, so it is bounded and can be observed in a write.
+        """
+        is_hot = F.col(count) > max(1, n_rows / _n_slices(spark))
+        return F.collect_list(F.when(is_hot, F.struct(F.xxhash64(key), count)))
+
+    @classmethod
+    def from_counts(
+        cls, spark: SparkSession, on: Sequence[str], counts: Iterable[Sequence[int]], n_rows: int
+    ) -> Self:
+        """From the hashes and row counts of the most frequent keys of ``n_rows``."""
+        n_slices = _n_slices(spark)
+        needed = {key: min(count, math.ceil(count / n_rows * n_slices)) for key, count in counts}
         return cls(tuple(on), {key: slices for key, slices in needed.items() if slices > 1})
 
     def renamed(self, *on: str) -> Self:
@@ -53,20 +82,31 @@ class HotKeys:
             raise TypeError("the key columns need the same types on both sides to hash alike")
         if not self.slices:
             return rows.join(lookup, list(self.on), how)
-        n_slices = self._slices_of_row()
-        # The partition id spreads exact copies too and, unlike a random salt, survives a retry.
-        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        scattered = rows.withColumn(_SALT, n_slices).withColumn(
-            _SALT, F.when(F.col(_SALT) > 1, F.pmod(scatter, _SALT).cast("int")).otherwise(0)
-        )
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+        repeated = self._with_slices(lookup).withColumn(_SALT, every_slice)
+        scattered = rows if _SALT in rows.columns else self._scatter(rows)
         return scattered.join(repeated, [*self.on, _SALT], how).drop(_SALT)
 
-    def _slices_of_row(self) -> Column:
-        key = F.xxhash64(*self.on)
-        hashes, slices = list(self.slices), list(self.slices.values())
-        table = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(slices))
-        return F.when(key.isin(hashes), table[key]).otherwise(1)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Partition and sort rows as `join` needs them. Once cached, they serve many joins."""
+        keys = [*self.on, _SALT] if self.slices else self.on
+        scattered = self._scatter(rows) if self.slices else rows
+        return spread(scattered, *keys).sortWithinPartitions(*keys)
+
+    def _scatter(self, rows: DataFrame) -> DataFrame:
+        # The partition id spreads exact copies too and, unlike a random salt, survives a retry.
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salt = F.when(F.col(_SALT) > 1, F.pmod(draw, _SALT).cast("int")).otherwise(0)
+        return self._with_slices(rows).withColumn(_SALT, salt)
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        table = literal_rows(rows.sparkSession, self.slices.items(), f"_hot long, {_SALT} int")
+        joined = rows.join(F.broadcast(table), F.xxhash64(*self.on) == F.col("_hot"), "left")
+        return joined.drop("_hot").withColumn(_SALT, F.coalesce(_SALT, F.lit(1)))
+
+
+def _n_slices(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
 
 
 def lookup_join(

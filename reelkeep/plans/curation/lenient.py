@@ -16,6 +16,7 @@ from reelkeep.operators.skew import HotKeys
 from reelkeep.plans.curation.titles import TITLE_CURATION
 from reelkeep.schemas import RAW_FIELDS
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.scratch import self_contained
 
 ESSENTIAL_COLUMNS = ("show_id", "show_type", "title")
 
@@ -36,6 +37,7 @@ def curate_leniently(raw: DataFrame) -> DataFrame:
     return fullest.withColumn("n_missing", n_missing)
 
 
+@self_contained
 def merge_by_majority(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Build one row per key from the commonest trimmed, non-empty value of each text field.
 

@@ -10,6 +10,7 @@ from reelkeep.operators.ordered import carry_forward
 from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import RAW_FIELDS, WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.scratch import self_contained
 
 AUDITED_MOMENT = datetime(2025, 10, 26, 11)
 
@@ -38,6 +39,7 @@ def rebuild_catalogue(published: DataFrame, changes: DataFrame, moment: datetime
     return feed.present_titles(deciding).select("basis", *WAREHOUSE_COLUMNS, "change_id")
 
 
+@self_contained
 def field_edits(changes: DataFrame) -> DataFrame:
     """One row per raw field in which an upsert differs from the upsert right before it.
 

@@ -12,7 +12,7 @@ from reelkeep.functions.text import split_list
 from reelkeep.functions.titles import decade, duration_minutes, parse_date
 from reelkeep.session import shuffle_partitions
 from reelkeep.sources.tables import read_table
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.scratch import materialize, self_contained
 
 NO_ENTRY = "(none)"
 MIN_GENRE_SUPPORT = Fraction(1, 500)
@@ -107,6 +107,7 @@ def film_runtime_spread(published: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def genre_sets(published: DataFrame, min_support: Fraction = MIN_GENRE_SUPPORT) -> DataFrame:
     """The sets of two or more genres that at least two titles, and ``min_support`` of all, list.
 

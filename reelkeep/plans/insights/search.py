@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelkeep.functions.text import words
 from reelkeep.operators.measure import observed
 from reelkeep.sources.tables import literal_rows, read_table
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.scratch import materialize, self_contained
 
 SAVED_SEARCHES = ("heist detective city", "haunted winter house", "lost colony signal")
 
@@ -18,6 +18,7 @@ _K1 = 1.2
 _B = 0.75
 
 
+@self_contained
 def search(published: DataFrame, searches: Sequence[str], places: int = 20) -> DataFrame:
     """The best titles for each search text, from one pass over the catalogue's text.
 

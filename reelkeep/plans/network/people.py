@@ -11,7 +11,7 @@ from reelkeep.operators.grouping import modularity_communities, name_groups
 from reelkeep.plans.insights.talent import collaborations
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.scratch import Scratch, materialize, self_contained
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ def collaboration_graph(published: DataFrame) -> DataFrame:
     return undirected(collaborations(published).where(once_per_title), "director", "actor")
 
 
+@self_contained
 def degrees_of_separation(published: DataFrame) -> DataFrame:
     """Each person's titles and fewest shared-title steps from the most credited person.
 
@@ -54,9 +55,10 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the circles of people who mostly work with each other, named by their first member."""
     graph = collaboration_graph(read_table(spark, data_dir, "titles_published"))
-    found = modularity_communities(graph)
-    log.info("the communities reach a modularity of %.3f", found.modularity)
     store = Lake.fresh(spark, "communities").store("members")
-    members = name_groups(found.groups).toDF("person", "community", "community_size")
-    store.publish(members, tags={"modularity": found.modularity})
+    with Scratch(spark, "members"):
+        found = modularity_communities(graph)
+        members = name_groups(found.groups).toDF("person", "community", "community_size")
+        store.publish(members, tags={"modularity": found.modularity})
+    log.info("the communities reach a modularity of %.3f", found.modularity)
     return store.read()

@@ -11,11 +11,12 @@ from reelkeep.operators.grouping import connected_components, name_groups
 from reelkeep.operators.set_similarity import similar_pairs
 from reelkeep.operators.skew import lookup_join
 from reelkeep.sources.tables import read_table
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import materialize, self_contained
 
 MIN_PEOPLE_SIMILARITY = Fraction(2, 5)
 
 
+@self_contained
 def id_clusters(raw: DataFrame) -> DataFrame:
     """Each show_id with the least id and the size of its cluster.
 
@@ -24,17 +25,16 @@ def id_clusters(raw: DataFrame) -> DataFrame:
     as all pairs would.
     """
     identified = raw.where(F.col("show_id") != "")
-    with Scratch(raw.sparkSession, "id_keys") as scratch:
-        keyed = scratch.save(
-            identified.select("show_id", *natural_key()).where(has_natural_key()).distinct()
-        )
-        shared = (
-            keyed.groupBy(*NATURAL_KEY)
-            .agg(F.min("show_id").alias("least_id"), F.count("*").alias("n_ids"))
-            .where(F.col("n_ids") > 1)
-        )
-        links = lookup_join(keyed, shared, NATURAL_KEY).where("show_id != least_id")
-        clusters = name_groups(connected_components(undirected(links, "show_id", "least_id")))
+    keyed = materialize(
+        identified.select("show_id", *natural_key()).where(has_natural_key()).distinct(), "id_keys"
+    )
+    shared = (
+        keyed.groupBy(*NATURAL_KEY)
+        .agg(F.min("show_id").alias("least_id"), F.count("*").alias("n_ids"))
+        .where(F.col("n_ids") > 1)
+    )
+    links = lookup_join(keyed, shared, NATURAL_KEY).where("show_id != least_id")
+    clusters = name_groups(connected_components(undirected(links, "show_id", "least_id")))
     return (
         identified.select("show_id")
         .distinct()

@@ -1,5 +1,6 @@
 """Join partner listings to the catalogue, and to each other, on title, year and type."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from reelkeep.functions.aggregates import total
 from reelkeep.functions.rows import count_true, none_null
 from reelkeep.functions.titles import NATURAL_KEY, has_natural_key, natural_key
-from reelkeep.operators.skew import lookup_join
+from reelkeep.operators.skew import lookup_join, spread
+from reelkeep.session import shuffle_partitions
 from reelkeep.sources.tables import read_table
 
 FILLABLE_FIELDS = ("director", "cast_list", "country")
@@ -86,21 +88,40 @@ def catalogue_overlap(listings: DataFrame) -> DataFrame:
         .groupBy("partner")
         .agg(total("count").alias("n"))
     )
-    roster = sizes.agg(F.array_sort(F.collect_list(F.struct("partner", "n"))).alias("members"))
-    cells = _pairs_of_members(roster).select("a.partner", "b.partner", "a.n", "b.n")
     return (
-        cells.toDF("partner_a", "partner_b", "n_a", "n_b")
+        pairs_of_partners(sizes)
         .join(shared.toDF("partner_a", "partner_b", "n_shared"), ["partner_a", "partner_b"], "left")
         .fillna({"n_shared": 0})
         .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
     )
 
 
+def pairs_of_partners(sizes: DataFrame) -> DataFrame:
+    """Every two partners. They are hashed into blocks, and each two blocks meet on their own."""
+    n_blocks = math.isqrt(shuffle_partitions(sizes.sparkSession)) + 1
+
+    def side(own: str, other: str) -> DataFrame:
+        placed = sizes.select(
+            F.col("partner").alias(f"partner_{own}"),
+            F.col("n").alias(f"n_{own}"),
+            F.pmod(F.hash("partner"), F.lit(n_blocks)).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(f"block_{other}"),
+        )
+        return spread(placed, "block_a", "block_b")
+
+    return (
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), ["block_a", "block_b"])
+        .where("partner_a < partner_b")
+        .select("partner_a", "partner_b", "n_a", "n_b")
+    )
+
+
 def _pairs_of_members(rows: DataFrame) -> DataFrame:
     """A row for each element ``a`` of the array ``members`` and each element ``b`` after it."""
     later = F.slice("members", F.col("position") + 2, F.size("members"))
     firsts = rows.select("*", F.posexplode("members").alias("position", "a"))
-    return firsts.withColumn("b", F.explode(later))
+    return spread(firsts, "members", "a").withColumn("b", F.explode(later))
 
 
 def fill_gaps_from_partners(spark: SparkSession, data_dir: str) -> DataFrame:

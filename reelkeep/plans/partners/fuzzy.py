@@ -7,10 +7,12 @@ from reelkeep.functions.titles import NATURAL_KEY, has_natural_key, natural_key
 from reelkeep.operators.edit_distance import near_text_join
 from reelkeep.operators.skew import lookup_join
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.scratch import self_contained
 
 MAX_YEAR_GAP = 1
 
 
+@self_contained
 def match_listings(listings: DataFrame, published: DataFrame) -> DataFrame:
     """Per listing, the closest published title of its type within two edits and one year, if any.
 

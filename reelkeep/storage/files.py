@@ -4,7 +4,7 @@ import hashlib
 import os
 import re
 import uuid
-from typing import BinaryIO, TypedDict
+from typing import BinaryIO, Self, TypedDict
 
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
@@ -26,12 +26,23 @@ class Fingerprint(TypedDict):
     sha256: str
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Give a path the scheme Spark assumes for it, so that every machine means the same place."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def qualify(spark: SparkSession, path: str, known_shared: bool = False) -> str:
+    """Give a path the scheme Spark assumes for it, so that every machine means the same place.
+
+    On a cluster, a bare path that would mean each machine's own disk is refused, unless it is
+    ``known_shared``. Writing ``file:`` before it declares it a shared mount.
+    """
     if _URI.fullmatch(path):
         return path.rstrip("/")
     default = spark.sql("SET fs.defaultFS").collect()[0].value
     if default.startswith("file:"):
+        if not known_shared and not is_local(spark):
+            raise ValueError(f"{path!r} would be local to each machine; give a URI")
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
         raise ValueError(f"{path!r} must be an absolute path or a URI")
@@ -99,25 +110,44 @@ def fingerprint(content: BinaryIO, copy_to: BinaryIO | None = None) -> Fingerpri
     return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
-def write_file(content: BinaryIO, uri: str, staging: str) -> Fingerprint:
-    """Write a stream under a private name in ``staging``, then move it to ``uri``.
+class StagedFiles:
+    """Files written under private names in ``staging`` and moved into place when a block succeeds.
 
-    Readers see the earlier file or the whole new one, and a retried task simply writes it again.
+    Readers see an earlier file or the whole new one, a failure leaves nothing behind, and a retried
+    task simply writes again.
     """
-    system, target = resolve(uri)
-    _, staging_folder = resolve(staging)
-    partial = f"{staging_folder}/{uuid.uuid4().hex}.partial"
-    system.create_dir(staging_folder)
-    system.create_dir(target.rpartition("/")[0])
-    sink = system.open_output_stream(partial, compression=None)
-    try:
-        with sink:
-            written = fingerprint(content, copy_to=sink)
-        system.move(partial, target)
-    except Exception:
-        system.delete_file(partial)
-        raise
-    return written
+
+    def __init__(self, staging: str) -> None:
+        self._system, self._folder = resolve(staging)
+        self._moves: list[tuple[str, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        n_moved = 0
+        try:
+            for partial, target in () if failure else self._moves:
+                self._system.create_dir(target.rpartition("/")[0])
+                self._system.move(partial, target)
+                n_moved += 1
+        finally:
+            for partial, _ in self._moves[n_moved:]:
+                self._system.delete_file(partial)
+
+    def write(self, content: BinaryIO, uri: str) -> Fingerprint:
+        """Stage a stream that is to appear at ``uri``. Files appear in the order of staging."""
+        partial = f"{self._folder}/{uuid.uuid4().hex}.partial"
+        self._system.create_dir(self._folder)
+        with self._system.open_output_stream(partial, compression=None) as sink:
+            self._moves.append((partial, resolve(uri)[1]))
+            return fingerprint(content, copy_to=sink)
+
+
+def write_file(content: BinaryIO, uri: str, staging: str) -> Fingerprint:
+    """Write one file by way of `StagedFiles`."""
+    with StagedFiles(staging) as staged:
+        return staged.write(content, uri)
 
 
 class OwnFolders:

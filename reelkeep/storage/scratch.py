@@ -2,29 +2,31 @@
 
 Lineage is cut by writing Parquet there. Such a result outlives any executor, can be read column
 by column, and tells the optimiser its true size.
+
+Every table belongs to a `Scratch` block and is deleted when that ends. Blocks nest: the result
+that an inner block keeps belongs to the block around it, so a job leaves only its own result.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelkeep.operators.measure import observed
-from reelkeep.storage.files import OwnFolders, qualify
+from reelkeep.storage.files import OwnFolders, is_local, qualify
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return qualify(spark, configured)
-    if not context.master.startswith("local"):
+    """The session's checkpoint folder. A local session without one uses its warehouse folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured := configured or spark.sparkContext.getCheckpointDir():
+        return qualify(spark, configured, known_shared=True)
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkeep-"))
-    return qualify(spark, context.getCheckpointDir())
+    return f"{qualify(spark, spark.conf.get('spark.sql.warehouse.dir'))}/reelkeep_scratch"
 
 
 class Scratch:
@@ -35,11 +37,14 @@ class Scratch:
         self._prefix = f"{shared_folder(spark)}/{label}-"
         self._own = OwnFolders()
         self._contents: dict[str, DataFrame | None] = {}
+        self._outer = _innermost.get()
 
     def __enter__(self) -> Self:
+        _innermost.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
+        _innermost.set(self._outer)
         while self._contents:
             self._own.delete(self._contents.popitem()[0])
 
@@ -63,7 +68,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like `save`, for a result that is still needed after this block."""
-        return materialize(rows, f"{self._label}_result")
+        return (self._outer or Scratch(rows.sparkSession, f"{self._label}_result")).save(rows)
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete saved tables that nothing will read again; other DataFrames are ignored."""
@@ -73,9 +78,26 @@ class Scratch:
                 del self._contents[path]
 
 
+_innermost: ContextVar[Scratch | None] = ContextVar("innermost_scratch", default=None)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, so that side effects and generated ids are not repeated by readers."""
-    return Scratch(rows.sparkSession, label).save(rows)
+    """Compute ``rows`` once, so that side effects and generated ids are not repeated by readers.
+
+    The table belongs to the innermost open `Scratch` block. Outside any, it stays under ``label``.
+    """
+    return (_innermost.get() or Scratch(rows.sparkSession, label)).save(rows)
+
+
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a DataFrame in its own `Scratch` block, keeping only its result."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with Scratch(rows.sparkSession, job.__name__) as scratch:
+            return scratch.keep(job(rows, *arguments, **options))
+
+    return run
 
 
 @contextmanager

@@ -52,7 +52,9 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

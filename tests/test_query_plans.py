@@ -1,10 +1,12 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelkeep.operators.curation import curate
-from reelkeep.plans.curation.titles import TITLE_CURATION
+from reelkeep.plans.curation.titles import TITLE_CURATION, publish_curated
 from reelkeep.plans.deliveries.csv_audit import malformed_lines, read_multiline_csv
 from reelkeep.plans.deliveries.load import lookup_titles_by_id
 from reelkeep.plans.history.audit import catalogue_as_of
@@ -15,6 +17,7 @@ from reelkeep.plans.network.titles import similar_titles
 from reelkeep.plans.partners.combine import partner_overlap_matrix
 from reelkeep.plans.partners.fuzzy import fuzzy_match_listings
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.scratch import Scratch
 
 
 @pytest.fixture
@@ -27,12 +30,33 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of_job(spark, odd_dir, plan_of):
+    """The plans of a job's result and of every table that it saves on the way."""
+
+    def explain(job):
+        with patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as save:
+            result = job(spark, odd_dir)
+        return "".join(map(plan_of, [result, *(call.args[1] for call in save.call_args_list)]))
+
+    return explain
+
+
 def test_curation_is_one_filtered_scan_and_one_reduced_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(curate(read_table(spark, odd_dir, "titles_raw"), TITLE_CURATION))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
     assert "partial_min" in plan and "PushedFilters: [IsNotNull(" in plan
 
 
+def test_publishing_with_counts_is_still_one_scan_and_one_shuffle(spark, lake, odd_dir, plan_of):
+    with patch.object(lake.processed, "stage", wraps=lake.processed.stage) as stage:
+        publish_curated(read_table(spark, odd_dir, "titles_raw"), TITLE_CURATION, lake.processed)
+    (written,) = stage.call_args_list
+    plan = plan_of(*written.args)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "partial_min" in plan and "Python" not in plan
+
+
 def test_histories_take_one_shuffle(spark, odd_dir, plan_of):
     versions = version_history(read_table(spark, odd_dir, "title_snapshots"))
     for rows in (versions, catalogue_as_of(spark, odd_dir)):
@@ -44,14 +68,14 @@ def test_looked_up_ids_reach_both_scans(spark, odd_dir, plan_of):
 
 
 @pytest.mark.parametrize("job", [top_actors_by_country, search_titles])
-def test_rankings_are_cut_before_the_shuffle(spark, odd_dir, plan_of, job):
-    steps = plan_of(job(spark, odd_dir)).splitlines()
+def test_rankings_are_cut_before_the_shuffle(plans_of_job, job):
+    steps = plans_of_job(job).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
 
 
 @pytest.mark.parametrize("job", [fuzzy_match_listings, similar_titles, partner_overlap_matrix])
-def test_pairs_come_from_joins_on_keys(spark, odd_dir, plan_of, job):
-    plan = plan_of(job(spark, odd_dir))
+def test_pairs_come_from_joins_on_keys(plans_of_job, job):
+    plan = plans_of_job(job)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 

@@ -12,6 +12,8 @@ from reelkeep.operators.ordered import carry_forward
 from reelkeep.operators.per_file import for_each_file
 from reelkeep.operators.sampling import stratified_sample
 from reelkeep.operators.skew import HotKeys, lookup_join
+from reelkeep.plans.partners.combine import catalogue_overlap, pairs_of_partners
+from reelkeep.storage.scratch import cached
 from tests.support import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -80,3 +82,29 @@ def test_a_stratified_sample_takes_the_least_digests_of_each_stratum(spark):
         ranked = sorted(map(str, ids), key=lambda key: hashlib.sha256(key.encode()).hexdigest())
         expected += [(key, name, len(ids), len(ids) / quota) for key in ranked[:quota]]
     assert_rows(stratified_sample(rows, ["stratum"], "id", one_in=10), expected)
+
+
+def test_thousands_of_hot_keys_do_not_swell_the_plan(spark, skewed, capsys):
+    many = HotKeys(("key",), dict.fromkeys(range(10_000), 2))
+    many.join(skewed, skewed.groupBy("key").count()).explain()
+    assert len(capsys.readouterr().out) < 6_000
+
+
+def test_arranged_rows_are_joined_without_another_shuffle(spark, skewed, capsys):
+    hot, wanted = HotKeys.find(skewed, ["key"]), spark.range(9).toDF("key")
+    with cached(hot.arrange(skewed)) as arranged:
+        arranged.count()
+        joined = hot.join(arranged, wanted, "semi")
+        joined.explain()
+        assert "Exchange" not in capsys.readouterr().out.partition("InMemoryTableScan")[0]
+        assert rows_of(joined) == rows_of(skewed.join(wanted, "key", "semi"))
+
+
+def test_partner_pairs_come_from_many_tasks(spark):
+    listings = spark.range(40).selectExpr(
+        "string(id) AS partner", "string(id) AS title", "'2020' AS release_year", "'' AS show_type"
+    )
+    sizes = listings.groupBy("partner").agg(F.count("*").alias("n"))
+    per_task = pairs_of_partners(sizes).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == catalogue_overlap(listings).count() == 780
+    assert max(n for _, n in per_task) < 390
