@@ -9,7 +9,7 @@ from reelkeep.functions.titles import people
 from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.learning.evaluation import (
     Evaluated,
-    commonest_labels,
+    commonest_label,
     evaluate_classifier,
     is_held_out_title,
     training_rows,
@@ -52,7 +52,7 @@ def learn_countries(raw: DataFrame) -> Evaluated:
             identified.select("show_id", F.explode(people()).alias("person")).distinct()
         )
         training = training_rows(titles, "known_country")
-        commonest = next(iter(commonest_labels(training, "known_country", 1)), None)
+        commonest = commonest_label(training, "known_country")
         homes = home_countries(lookup_join(credits, training, ["show_id"]))
         winners = (
             lookup_join(credits, homes, ["person"])

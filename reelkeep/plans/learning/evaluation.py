@@ -30,10 +30,10 @@ def training_rows(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isNotNull() & ~F.col("is_holdout"))
 
 
-def commonest_labels(training: DataFrame, label: str, most: int) -> list[str]:
-    """Up to ``most`` labels, commonest first."""
-    counts = training.groupBy(label).count().orderBy(F.desc("count"), label)
-    return [row[label] for row in counts.take(most)]
+def commonest_label(training: DataFrame, label: str) -> str | None:
+    """The most frequent label, the least of them on a tie; None without rows."""
+    top = training.groupBy(label).count().orderBy(F.desc("count"), label).first()
+    return top and top[label]
 
 
 def held_out_mean(value: Column) -> Column:

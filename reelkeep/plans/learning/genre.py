@@ -1,54 +1,90 @@
 """Predict a title's main genre from the words of its description."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.functions.aggregates import top_value, total
 from reelkeep.functions.text import split_list, words
+from reelkeep.operators.skew import HotKeys, lookup_join, spread
 from reelkeep.plans.learning.evaluation import (
     Evaluated,
-    commonest_labels,
+    commonest_label,
     evaluate_classifier,
     is_held_out_title,
     training_rows,
 )
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.scratch import Scratch
 
-# The model has one weight per genre and word bucket, so these bound its size for any catalogue.
-MAX_GENRES = 200
-WORD_BUCKETS = 1 << 14
 
+def learn_genres(published: DataFrame, smoothing: float = 1.0) -> Evaluated:
+    """Each title's first genre beside the one that complement naive Bayes reads from its words.
+
+    The model is a table of counts by word and genre and is applied by a join, so it holds every
+    word and genre. A title is scored for the genres that share a word with it, and gets the
+    commonest genre if there is none.
+    """
+    with Scratch(published.sparkSession, "genres") as scratch:
+        titles = scratch.save(
+            published.select(
+                "show_id",
+                F.get(split_list("listed_in"), 0).alias("genre"),
+                is_held_out_title().alias("is_holdout"),
+                F.array_distinct(words("description")).alias("words"),
+            ).transform(spread, "show_id")
+        )
+        training = training_rows(titles, "genre")
+        commonest = commonest_label(training, "genre")
+        winners = _likeliest_genres(titles, training, smoothing, scratch)
+        predicted = F.coalesce("winner", F.lit(commonest)).alias("predicted_genre")
+        predictions = titles.join(winners, "show_id", "left").select(
+            "show_id", "genre", "is_holdout", predicted
+        )
+        return evaluate_classifier(predictions, "genre", "predicted_genre", commonest)
+
+
+def _exact_log(value: Column) -> Column:
+    """A logarithm in millionths. These add up exactly, so row order cannot decide a tie."""
+    return (F.log(value) * 1e6).cast("bigint")
 
-def learn_genres(published: DataFrame) -> Evaluated:
-    """Each title's first genre beside the one that naive Bayes reads from its description."""
-    titles = published.select(
-        "show_id",
-        F.get(split_list("listed_in"), 0).alias("genre"),
-        is_held_out_title().alias("is_holdout"),
-        words("description").alias("words"),
-    )
-    training = training_rows(titles, "genre")
-    genres = commonest_labels(training, "genre", MAX_GENRES)
-    names = F.lit(genres).cast("array<string>")
-    if len(genres) > 1:
-        labelled = training.withColumn("label", F.array_position(names, F.col("genre")) - 1)
-        scored = _classifier().fit(labelled.where(F.col("label") >= 0)).transform(titles)
-    else:
-        scored = titles.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
-    return evaluate_classifier(
-        scored.select("show_id", "genre", "is_holdout", predicted),
-        label="genre",
-        predicted="predicted_genre",
-        baseline=next(iter(genres), None),
-    )
 
+def _likeliest_genres(
+    titles: DataFrame, training: DataFrame, smoothing: float, scratch: Scratch
+) -> DataFrame:
+    """Each title's ``winner``: the genre whose complement explains its words worst.
 
-def _classifier() -> Pipeline:
-    features = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    return Pipeline(stages=[features, NaiveBayes(modelType="complement")])
+    That suits genres of very unequal size (Rennie et al., 2003). Every known word counts for a
+    genre as if the genre had never had it, and a word that it has had earns the difference. Only
+    the pairs that occur are therefore stored and joined.
+    """
+    counts = scratch.save(
+        training.select("genre", F.explode("words").alias("word")).groupBy("word", "genre").count()
+    )
+    vocabulary, measured = scratch.save_measured(
+        counts.groupBy("word").agg(total("count").alias("n_uses")),
+        n_uses=F.sum(F.col("n_uses") + smoothing),
+    )
+    uses_elsewhere = F.lit(measured["n_uses"]) - total("count")
+    genres = counts.groupBy("genre").agg(_exact_log(uses_elsewhere).alias("base"))
+    smoothed = F.col("n_uses") + smoothing
+    earned = _exact_log(smoothed / (smoothed - F.col("count"))).alias("earned")
+    model = scratch.save(
+        lookup_join(counts, genres, ["genre"])
+        .join(vocabulary, "word")
+        .select("word", "genre", "base", earned)
+    )
+    uses = titles.select("show_id", F.explode("words").alias("word"))
+    common_words = HotKeys.find(uses, ["word"])
+    n_known = common_words.join(uses, vocabulary, "semi").groupBy("show_id").count()
+    return (
+        common_words.join(uses, model)
+        .groupBy("show_id", "genre", "base")
+        .agg(F.sum("earned").alias("earned"))
+        .join(n_known, "show_id")
+        .withColumn("score", F.expr("count * base + earned"))
+        .groupBy("show_id")
+        .agg(top_value("genre", "score").alias("winner"))
+    )
 
 
 def predict_primary_genre(spark: SparkSession, data_dir: str) -> DataFrame:

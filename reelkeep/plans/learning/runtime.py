@@ -1,13 +1,13 @@
 """Predict a film's running time from its main genre, main country and decade."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkeep.functions.text import full_match_group, lenient_int, split_list
 from reelkeep.functions.titles import decade
+from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.learning.evaluation import (
     Evaluated,
     evaluate,
@@ -18,40 +18,47 @@ from reelkeep.plans.learning.evaluation import (
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.scratch import Scratch
 
-# Few enough for the regression to be solved exactly after a single pass over the films.
-MAX_TRAITS = 1_000
+TRAITS = ("genre", "country", "decade")
 
 
 def film_traits(raw: DataFrame) -> DataFrame:
-    """One row per film id, with its traits and the least readable minutes of its copies."""
-    traits = {
-        "genre": F.lower(F.get(split_list("listed_in"), 0)),
-        "country": F.lower(F.get(split_list("country"), 0)),
-        "decade": decade("year"),
-    }
+    """One row per film id, with its `TRAITS` and the least readable minutes of its copies."""
+    values = (
+        F.lower(F.get(split_list("listed_in"), 0)),
+        F.lower(F.get(split_list("country"), 0)),
+        decade("year"),
+    )
     minutes = full_match_group(F.trim("duration"), "([1-9][0-9]{0,2}) min").try_cast("int")
-    named = (F.concat_ws("=", F.lit(name), F.min(value)) for name, value in traits.items())
+    traits = (F.concat_ws("", F.min(value)).alias(name) for name, value in zip(TRAITS, values))
     return (
         raw.where(F.col("show_id").isNotNull() & (F.col("show_type") == "Movie"))
         .withColumn("year", lenient_int("release_year"))
         .groupBy("show_id")
-        .agg(F.min(minutes).alias("known_minutes"), F.array(*named).alias("traits"))
+        .agg(F.min(minutes).alias("known_minutes"), *traits)
         .withColumn("is_holdout", is_held_out_title())
     )
 
 
-def learn_runtimes(raw: DataFrame) -> Evaluated:
-    """Each film's known minutes beside those a ridge regression on its traits predicts."""
+def learn_runtimes(raw: DataFrame, shrinkage: float = 2.0, tolerance: float = 0.1) -> Evaluated:
+    """Each film's known minutes beside those a ridge regression on its traits predicts.
+
+    The effects stay in a table, so every trait has one, however rare. Each is drawn towards zero as
+    if by ``shrinkage`` average films. The fit ends when its mean squared error improves by less
+    than ``tolerance``.
+    """
     known = F.col("known_minutes")
     with Scratch(raw.sparkSession, "runtimes") as scratch:
         films = scratch.save(film_traits(raw))
         training = training_rows(films, "known_minutes")
         # The exact median keeps a count per distinct value, of which there are at most 999.
-        median, varies = training.agg(F.median(known), F.min(known) < F.max(known)).collect()[0]
-        if varies:
-            scored = _regression().fit(training).transform(films)
-        else:
-            scored = films.withColumn("predicted_minutes", F.lit(median).cast("double"))
+        median, mean = training.agg(F.median(known), F.avg(known)).collect()[0]
+        taught = F.when(~F.col("is_holdout"), known)
+        kinds = films.groupBy(*TRAITS).agg(
+            F.count(taught).alias("n"),
+            F.coalesce(F.avg(taught), F.lit(0.0)).alias("minutes"),
+            F.lit(mean).cast("double").alias("predicted_minutes"),
+        )
+        scored = lookup_join(films, _backfit(kinds, shrinkage, tolerance, scratch), TRAITS)
         return evaluate(
             "predicted_minutes",
             scored.select("show_id", known, "is_holdout", "predicted_minutes"),
@@ -60,16 +67,26 @@ def learn_runtimes(raw: DataFrame) -> Evaluated:
         )
 
 
-def _regression() -> Pipeline:
-    features = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-    model = LinearRegression(
-        labelCol="known_minutes",
-        predictionCol="predicted_minutes",
-        solver="normal",
-        regParam=0.02,
-        standardization=False,
-    )
-    return Pipeline(stages=[features, model])
+def _backfit(kinds: DataFrame, shrinkage: float, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Refit one trait's effects at a time, on one row per distinct combination of traits."""
+    predicted, n = F.col("predicted_minutes"), F.col("n")
+    residual = F.col("minutes") - predicted
+    kinds = kinds.withColumns({f"{trait}_effect": F.lit(0.0) for trait in TRAITS})
+    error, gain = math.inf, math.inf
+    while gain > tolerance:
+        for trait in TRAITS:
+            alike, effect = Window.partitionBy(trait), F.col(f"{trait}_effect")
+            unexplained = F.sum(n * (residual + effect)).over(alike)
+            refitted = unexplained / (F.sum(n).over(alike) + shrinkage)
+            kinds = kinds.withColumns(
+                {"predicted_minutes": predicted - effect + refitted, f"{trait}_effect": refitted}
+            )
+        kinds, measured = scratch.save_measured(
+            kinds, error=F.try_divide(F.sum(n * residual * residual), F.sum(n))
+        )
+        reached = measured["error"] or 0.0
+        error, gain = reached, error - reached
+    return kinds
 
 
 def impute_film_runtime(spark: SparkSession, data_dir: str) -> DataFrame:

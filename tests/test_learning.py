@@ -1,6 +1,7 @@
 """The models beat their baselines, learn nothing from held-out rows and always give an answer."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -166,3 +167,42 @@ def test_themes_recover_genres_they_were_never_shown(spark, sample_dir):
         genres_by_theme.setdefault(row.theme_id, Counter())[genre_of[row.show_id]] += 1
     n_in_main_genre = sum(max(genres.values()) for genres in genres_by_theme.values())
     assert n_in_main_genre > 1.7 * max(Counter(genre_of.values()).values())
+
+
+def test_themes_use_every_word_of_a_large_vocabulary(spark):
+    chance = random.Random(0)
+    titles = [
+        published_title(
+            f"s{number}",
+            description=" ".join(f"t{number % 15}w{word}" for word in chance.sample(range(60), 12)),
+        )
+        for number in range(600)
+    ]
+    titles.append(published_title("s600", description="Unrepeated"))
+    found = find_themes(frame(spark, titles, WAREHOUSE_SCHEMA))
+    themes = dict(rows_of(found, "show_id", "theme_id"))
+    assert None not in themes.values()
+    subjects = {}
+    for number in range(600):
+        subjects.setdefault(themes[f"s{number}"], Counter())[number % 15] += 1
+    assert sum(max(counts.values()) for counts in subjects.values()) >= 0.9 * 600
+
+
+def test_hundreds_of_genres_can_all_be_predicted(spark):
+    titles = [
+        published_title(f"s{genre}x{copy}", listed_in=f"Genre {genre}", description=f"a w{genre}")
+        for genre in range(300)
+        for copy in range(3)
+    ]
+    assert learn_genres(frame(spark, titles, WAREHOUSE_SCHEMA)).metrics["accuracy"] == 1
+
+
+def test_each_of_over_a_thousand_traits_has_its_own_effect(spark):
+    films = [
+        raw_title(f"s{genre}x{copy}", listed_in=f"G{genre}", duration=f"{60 + genre % 2 * 80} min")
+        for genre in range(1_200)
+        for copy in range(3)
+    ]
+    predictions = learn_runtimes(frame(spark, films, RAW_SCHEMA)).predictions
+    pairs = predictions.select("known_minutes", F.round("predicted_minutes")).distinct()
+    assert rows_of(pairs) == [(140, 120), (60, 80)]
