@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from reelkeep.functions.rows import column
 from reelkeep.functions.text import match_key
@@ -53,23 +54,36 @@ def deduplicate(
 
     The survivor is the least row by ``order_by`` and then by all columns from left to right,
     ascending with nulls last. Being an aggregate, it is reduced inside each task before the
-    shuffle, so a key with any number of copies sends one row per task.
+    shuffle, so a key with any number of copies sends one row per task. Columns that Spark cannot
+    order, such as maps, are compared as JSON.
     """
-    terms = [*order_by, *map(column, rows.columns)]
+    unordered = [field.name for field in rows.schema if not _is_orderable(field.dataType)]
+    compared = (F.to_json(column(n)) if n in unordered else column(n) for n in rows.columns)
+    terms = [*order_by, *compared]
     sortable = []
     for position, term in enumerate(terms):
         sortable += [term.isNull().alias(f"null_{position}"), term.alias(f"value_{position}")]
+    fields = {name: f"value_{at}" for at, name in enumerate(rows.columns, start=len(order_by))}
+    least = F.min(F.struct(*sortable))
+    if unordered:
+        whole_row = F.struct(*(column(name).alias(field) for name, field in fields.items()))
+        least = F.min_by(whole_row, F.struct(*sortable))
     # Spark sorts by the first bytes of the first key, and a hash tells most rows apart in those.
     groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(
-        F.min(F.struct(*sortable)).alias("_survivor"), F.count("*").alias("_group_size")
+        least.alias("_survivor"), F.count("*").alias("_group_size")
     )
-    survivor = [
-        F.col("_survivor")[f"value_{position}"].alias(name)
-        for position, name in enumerate(rows.columns, start=len(order_by))
-    ]
+    survivor = [F.col("_survivor")[field].alias(name) for name, field in fields.items()]
     return groups.select(*survivor, *([F.col("_group_size").alias(copies)] if copies else []))
 
 
+def _is_orderable(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _is_orderable(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_is_orderable(field.dataType) for field in kind)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep per key the row with the greatest ``order_by`` columns; null is less than any value."""
     rest = [name for name in rows.columns if name not in {*keys, *order_by}]

@@ -134,3 +134,12 @@ def test_each_offending_row_is_quarantined_once_with_all_rules_it_breaks(spark,
         (" ", ["id_format", "id_unique", "title_present"]),
         ("Low Tide", ["id_format", "id_unique"]),
     ]
+
+
+def test_rows_with_maps_are_deduplicated_whole(spark):
+    rows = spark.sql("""
+        VALUES (1, map('b', 1), array(map(1, 'x'))), (1, map('a', 2), array(map(2, 'y'))),
+               (1, NULL, NULL), (2, NULL, NULL) AS titles(id, tags, nested)
+    """)
+    expected = [(1, {"a": 2}, [{2: "y"}], 3), (2, None, None, 1)]
+    assert rows_of(deduplicate(rows, ["id"], copies="n")) == expected
