@@ -4,12 +4,11 @@ from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkeep.functions.aggregates import total
 from reelkeep.functions.times import timestamp_literal
-from reelkeep.operators.skew import HotKeys
+from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.history import changes as feed
 from reelkeep.sources.tables import literal_rows, read_table
 from reelkeep.storage.lake import Lake
@@ -55,11 +54,11 @@ def load_new_changes(changes: DataFrame, table: MergeTable, quarantine: MergeTab
 
 
 def _load_weeks(states: DataFrame, weeks: Sequence[Row], table: MergeTable) -> Iterator[WeeklyLoad]:
-    hot_titles = HotKeys.find(states, ["show_id"])
+    effects = {week: counts for week, *counts in _weekly_effects(states, table).collect()}
     n_titles = _count_titles(table)
     for week, last_receipt, n_valid, n_invalid in weeks:
         batch = states.where(F.col("week") == week).drop("week")
-        n_stale, n_inserted, n_deleted = _effect_of(batch, table, hot_titles).collect()[0]
+        n_stale, n_inserted, n_deleted = effects.get(week, (0, 0, 0))
         n_titles += n_inserted - n_deleted
         table.merge(batch, _position(last_receipt), tags={"n_titles": n_titles})
         yield WeeklyLoad(week, n_valid, n_invalid, n_stale, n_inserted, n_deleted, n_titles)
@@ -88,28 +87,33 @@ def _count_titles(table: MergeTable) -> int:
     return feed.present_titles(table.read()).count() if recorded is None else recorded
 
 
-def _effect_of(states: DataFrame, table: MergeTable, hot_titles: HotKeys) -> DataFrame:
-    """One row: how many of ``states`` are stale, and how many titles they insert and delete."""
-    outline = F.struct(*feed.CHANGE_ORDER, "is_deleted")
-    stored = (
-        table.store.read()
-        .join(states.select("show_id").distinct(), "show_id", "semi")
-        .groupBy("show_id")
-        .agg(F.max(outline).alias("before"))
+def _weekly_effects(states: DataFrame, table: MergeTable) -> DataFrame:
+    """Per week, how many of its ``states`` are stale and how many titles they insert and delete.
+
+    The table is read once, for the touched ids. A window over one row per id and week then gives
+    the state that each load finds.
+    """
+    outline = F.struct(*feed.CHANGE_ORDER, "is_deleted").alias("change")
+    changes = states.select("show_id", "week", outline)
+    stored = table.store.read().join(changes.select("show_id").distinct(), "show_id", "semi")
+    so_far = Window.partitionBy("show_id").orderBy(F.asc_nulls_first("week"))
+    timeline = (
+        changes.unionByName(stored.select("show_id", outline), allowMissingColumns=True)
+        .groupBy("show_id", "week")
+        .agg(F.max("change").alias("latest"))
+        .withColumn("after", F.max("latest").over(so_far))
+        .withColumn("before", F.lag("after").over(so_far))
     )
+    decides = F.col("change") == F.col("after")
     was_present = F.coalesce(~F.col("before.is_deleted"), F.lit(False))
     is_present = ~F.col("after.is_deleted")
     return (
-        hot_titles.join(states.select("show_id", outline.alias("change")), stored, "left")
-        .groupBy("show_id", "before")
-        .agg(
-            F.count_if(F.col("change") < F.col("before")).alias("n_stale"),
-            F.max(F.greatest("change", "before")).alias("after"),
-        )
+        lookup_join(changes, timeline, ["show_id", "week"])
+        .groupBy("week")
         .agg(
-            total("n_stale"),
-            F.count_if(is_present & ~was_present),
-            F.count_if(was_present & ~is_present),
+            F.count_if(F.col("change") < F.col("before")),
+            F.count_if(decides & is_present & ~was_present),
+            F.count_if(decides & was_present & ~is_present),
         )
     )
 

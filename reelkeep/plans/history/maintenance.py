@@ -1,5 +1,7 @@
 """Upkeep of stored tables: partial rewrites, compaction, rollback and expiry."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +65,13 @@ def _compare_partitions(stored: DataFrame, wanted: DataFrame, key: str) -> DataF
 
 def count_data_files(table: PartitionedStore) -> dict[str | None, int]:
     """The number of Parquet files in each partition's folder."""
-    return {
-        value: sum(entry.extension == "parquet" for entry in list_folder(table.locate(folder)))
-        for value, folder in table.partitions().items()
-    }
+
+    def count(folder: str) -> int:
+        return sum(entry.extension == "parquet" for entry in list_folder(table.locate(folder)))
+
+    folders = table.partitions()
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(folders, pool.map(count, folders.values()), strict=True))
 
 
 def compact_partitions(table: PartitionedStore, single_file: bool = True) -> None:
@@ -78,15 +83,23 @@ def compact_partitions(table: PartitionedStore, single_file: bool = True) -> Non
     """
     key = table.partition_by
     folders = table.partitions()
-    fragmented = [folders[value] for value, n in count_data_files(table).items() if n > 1]
+    fragmented = [value for value, n_files in count_data_files(table).items() if n_files > 1]
     if not fragmented:
         return
-    rows = table.read_folders(fragmented, table.current().schema)
+    rows = table.read_folders([folders[value] for value in fragmented], table.current().schema)
     table.replace_partitions(
-        rows.repartition(len(fragmented), key) if single_file else rows.hint("rebalance", key)
+        _task_per_value(rows, key, fragmented) if single_file else rows.hint("rebalance", key)
     )
 
 
+def _task_per_value(rows: DataFrame, key: str, values: Sequence[str | None]) -> DataFrame:
+    """Number the tasks by value, since hashing would give some two values and others none."""
+    tasks = literal_rows(rows.sparkSession, enumerate(values), "_task int, _value string")
+    is_own = F.col(key).cast("string").eqNullSafe(F.col("_value"))
+    numbered = rows.join(tasks, is_own)
+    return numbered.repartitionById(len(values), F.col("_task")).drop("_task", "_value")
+
+
 def publish_daily_versions(table: PartitionedStore, snapshots: DataFrame) -> None:
     """Publish each snapshot, oldest first, as a version of a table partitioned by snapshot_date.
 
