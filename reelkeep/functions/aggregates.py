@@ -35,11 +35,13 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
 
 
-def content_digest(names: Sequence[str]) -> Column:
+def content_digest(names: Sequence[str], copies: Column | int = 1) -> Column:
     """A digest of a group's rows that ignores their order but not their repeats.
 
     It adds up 120 bits of each row's SHA-256, so two groups can be compared without moving rows.
+    A row may stand for several ``copies``.
     """
     digest = F.sha2(F.to_json(F.struct(*names), _EXACT_TIMES), 256)
     halves = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16))
-    return F.concat_ws(":", *(F.sum(half.cast("decimal(38, 0)")) for half in halves))
+    sums = (F.coalesce(F.sum(half.cast("decimal(38, 0)") * copies), F.lit(0)) for half in halves)
+    return F.sha2(F.concat_ws(":", *sums), 256)
