@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,23 @@ from reelkeep.jobs import all_jobs
 from reelkeep.plans.curation.titles import curate_csv
 from reelkeep.plans.deliveries.backfill import backfill
 from reelkeep.plans.deliveries.load import load_folder
-from reelkeep.plans.deliveries.refresh import LOADED, refresh
-from reelkeep.schemas import CHANGE_SCHEMA, CSV_TEXT_SCHEMA, INBOX_SCHEMA, WAREHOUSE_SCHEMA
+from reelkeep.plans.deliveries.refresh import STAGES, refresh
+from reelkeep.schemas import (
+    CHANGE_SCHEMA,
+    COMMON_ALIASES,
+    CSV_TEXT_SCHEMA,
+    INBOX_SCHEMA,
+    WAREHOUSE_SCHEMA,
+)
 from reelkeep.session import build_session
 from reelkeep.sources.inbox import list_inbox
 from reelkeep.storage.lake import Lake
+from reelkeep.storage.scratch import Scratch
 from reelkeep.storage.snapshots import SnapshotStore
 from reelkeep.streaming import changes, deliveries, monitoring
 from reelkeep.streaming.runner import catch_up
 
-# The exit code that tells a scheduler that the table was loaded without some of its sources.
+# The exit code that tells a scheduler that some sources failed and kept their earlier rows.
 SOME_SOURCES_FAILED = 3
 
 # The streaming jobs, each with the schema of the files it follows.
@@ -55,13 +63,18 @@ def _parser() -> ArgumentParser:
 
     command = add_command("refresh", _refresh)
     command.add_argument("inbox", help="folder with one download folder per source")
-    command.add_argument("--keep-failed", action="store_true", help="keep failed sources' old rows")
+    beginning = command.add_mutually_exclusive_group()
+    beginning.add_argument("--from", dest="start", choices=STAGES, default=STAGES[0])
+    beginning.add_argument("--resume", action="store_true", help="finish a run that was stopped")
+    command.add_argument("--through", choices=STAGES, default=STAGES[-1])
+    command.add_argument("--fallback", metavar="NAME", help="loose CSV to land if none is unpacked")
     _add_lake(command)
     _add_renames(command)
 
     command = add_command("backfill", _backfill)
     command.add_argument("inbox", help="folder with one download folder per source")
     _add_lake(command)
+    _add_renames(command)
 
     command = add_command("curate", _curate)
     command.add_argument("csv", help="a CSV file, or a folder of files with one header")
@@ -72,11 +85,13 @@ def _parser() -> ArgumentParser:
     command = add_command("load", _load)
     command.add_argument("parquet", help="folder of *.parquet files with the warehouse columns")
     _add_lake(command)
+    _add_renames(command)
 
     command = add_command("follow", _follow)
     command.add_argument("stream", choices=_STREAMS)
     command.add_argument("feed", help="folder in which Parquet files arrive")
     _add_lake(command)
+    _add_renames(command)
 
     command = add_command("expire", _expire)
     command.add_argument("store", help="folder of Parquet snapshots, such as <lake>/processed")
@@ -105,9 +120,9 @@ def _add_renames(command: ArgumentParser) -> None:
         "--rename",
         type=old_and_new,
         action="append",
-        default=[],
+        default=list(COMMON_ALIASES.items()),
         metavar="OLD=NEW",
-        help="treat a header name as one of the usual columns; may be repeated",
+        help=f"treat a name as a usual column, as is done for {', '.join(COMMON_ALIASES)}",
     )
 
 
@@ -121,18 +136,24 @@ def _lake(options: Namespace) -> Lake:
 
 def _refresh(options: Namespace) -> int:
     """Load every source's newest archive into the warehouse table."""
-    inbox = list_inbox(_session(), options.inbox)
-    report = refresh(inbox, _lake(options), options.keep_failed, dict(options.rename))
-    failed = report.where(F.col("status") != LOADED)
+    start = None if options.resume else options.start
+    needs_inbox = start == STAGES[0] or options.fallback
+    with Scratch(_session(), "inbox"):
+        inbox = list_inbox(_session(), options.inbox) if needs_inbox else None
+        report = refresh(
+            inbox, _lake(options), start, options.through, dict(options.rename), options.fallback
+        )
+    failed = report.where(F.col("failed_stage").isNotNull())
     if failed.isEmpty():
         return 0
-    failed.select("source_name", "status", "archive_name", "missing_columns").show(truncate=False)
+    failed.select("source_name", "failed_stage", "status", "missing_columns").show(truncate=False)
     return SOME_SOURCES_FAILED
 
 
 def _backfill(options: Namespace) -> None:
     """Curate every archive that is still kept into the lake's history."""
-    backfill(list_inbox(_session(), options.inbox), _lake(options))
+    with Scratch(_session(), "inbox"):
+        backfill(list_inbox(_session(), options.inbox), _lake(options), dict(options.rename))
 
 
 def _curate(options: Namespace) -> None:
@@ -144,12 +165,14 @@ def _curate(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Replace the warehouse table's rows by those of a Parquet folder."""
-    load_folder(_lake(options).warehouse(WAREHOUSE_SCHEMA), options.parquet)
+    load_folder(_lake(options).warehouse(WAREHOUSE_SCHEMA), options.parquet, dict(options.rename))
 
 
 def _follow(options: Namespace) -> None:
     """Run a streaming job on the files that have arrived since its last run."""
     job, schema = _STREAMS[options.stream]
+    if job is deliveries.append_arriving_csv:
+        job = partial(job, renames=dict(options.rename))
     catch_up(job, _lake(options), _session().readStream.schema(schema).parquet(options.feed))
 
 

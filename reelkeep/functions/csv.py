@@ -5,6 +5,8 @@ field protects commas and line breaks up to the closing quote, and is doubled to
 Backslashes and all other quotes are plain text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +85,12 @@ def header_names(line: Column) -> Column:
     """The names in a header line; there are none if the line is null or empty."""
     names = F.transform(field_values(line), lambda name: F.coalesce(name, F.lit("")))
     return F.when(line != "", names).otherwise(F.array())
+
+
+def resolved_names(header: Column, renames: Mapping[str, str] | None) -> Column:
+    """A header's names, with those that are keys of ``renames`` replaced by their values."""
+
+    def resolved(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in renames.items()), name)
+
+    return F.transform(header, resolved) if renames else header

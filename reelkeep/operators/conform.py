@@ -1,6 +1,6 @@
 """Fit a DataFrame to a declared schema without changing any value."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,15 @@ def incompatible_columns(actual: StructType, declared: StructType) -> list[str]:
     return [field.name for field in declared if not is_acceptable(field)]
 
 
+def with_usual_names(rows: DataFrame, renames: Mapping[str, str] | None) -> DataFrame:
+    """Rename columns as ``renames`` says, except where the new name is already taken."""
+    names = list(rows.columns)
+    for position, name in enumerate(names):
+        if (usual := (renames or {}).get(name, name)) not in names:
+            names[position] = usual
+    return rows.toDF(*names)
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Match columns by name, drop extra ones, fill missing ones with null and widen numbers.
 

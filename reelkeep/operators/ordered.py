@@ -6,29 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.functions.rows import all_of
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import materialize
 
 
 def carry_forward(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    value: str,
-    into: str,
-    scratch: Scratch | None = None,
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, into: str
 ) -> DataFrame:
     """Add ``into``: the last non-null ``value`` among the earlier rows of the same key.
 
     This is ``lag`` if the value is never null, and an as-of join if it is null on the rows that
     ask. ``order_by`` is ascending and must be unique within a key. The result reads a table that
-    is saved in ``scratch``, if given.
+    belongs to the caller's `Scratch` block.
 
     A plain window would sort a hot key in one task. Here the table is cut into ranges of even
     size, wherever that falls within a key, and each range is windowed on its own. Only a range's
     first key can have begun earlier, so it is enough to pass on one value per range.
     """
     ranges = rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = (scratch or Scratch(rows.sparkSession, "ranges")).save(ranges)
+    ranged = materialize(ranges, "ranges")
     earlier = (
         Window.partitionBy("_range", *keys)
         .orderBy(*order_by)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkeep.functions.aggregates import total
+from reelkeep.functions.csv import QUOTING
 from reelkeep.functions.text import match_key
 from reelkeep.operators.cleaning import drop_incomplete, is_complete
+from reelkeep.operators.conform import with_usual_names
 from reelkeep.operators.curation import (
     CurationSpec,
     curate,
@@ -20,6 +22,7 @@ from reelkeep.operators.curation import (
     tally,
 )
 from reelkeep.operators.dedup import DedupKey
+from reelkeep.schemas import RAW_COLUMNS
 from reelkeep.sources.csv_files import read_csv
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
@@ -86,10 +89,18 @@ def curate_csv(
 ) -> CurationReport:
     """Curate one CSV delivery of titles with whatever columns its header has.
 
-    Columns beyond the usual ones are kept under their inferred types. Declaring a ``schema`` saves
-    the pass that infers them. ``renames`` maps a source's own column names to the usual ones.
+    The usual columns are read as text, so that the ids ``007`` and ``7`` stay apart. Any others are
+    kept under their inferred types, which takes an extra pass unless a ``schema`` is declared.
+    ``renames`` maps a source's own column names to the usual ones.
     """
-    delivery = read_csv(processed.spark, path, schema).withColumnsRenamed(dict(renames or {}))
+    spark = processed.spark
+    if schema is None:
+        as_text = spark.read.csv(path, header=True, **QUOTING)
+        is_usual = [name in RAW_COLUMNS for name in with_usual_names(as_text, renames).columns]
+        inferred = as_text if all(is_usual) else read_csv(spark, path)
+        fields = zip(is_usual, as_text.schema, inferred.schema, strict=True)
+        schema = StructType([text if usual else typed for usual, text, typed in fields])
+    delivery = with_usual_names(read_csv(spark, path, schema), renames)
     return publish_curated(delivery, TITLE_CURATION, processed, n_files=n_files)
 
 

@@ -1,6 +1,7 @@
 """Rebuild the history of processed snapshots from all archives that are still kept."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +19,24 @@ log = logging.getLogger(__name__)
 _DELIVERY = ("source_name", "archive_name", "delivered_on")
 
 
-def backfill(inbox: DataFrame, lake: Lake) -> DataFrame:
+def backfill(inbox: DataFrame, lake: Lake, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Curate every usable archive into the lake's ``history``; one row of counts per archive.
 
     The history is split by delivery date and is replaced whole, so running again adds nothing.
     Archives that cannot be used are listed with the reason in ``reports/skipped_archives``.
+    ``renames`` maps the sources' own column names to the usual ones.
     """
-    unique_name = F.sha2(F.concat_ws("/", "source_name", "file_name"), 256)
-    archives = inbox.where(is_top_level(".zip")).withColumn("_name", unique_name)
+    archives = inbox.where(is_top_level(".zip"))
     skipped, reports = lake.store("reports/skipped_archives"), lake.store("reports/backfill")
     is_usable = F.col("status") == USABLE
     with Scratch(lake.spark, "backfill") as scratch:
         unpacked = RawZone(lake.spark, scratch.folder())
-        outcomes = scratch.save(land_archives(archives, unpacked, name_by="_name"))
+        outcomes = scratch.save(land_archives(archives, unpacked, one_per_source=False))
         skipped.publish(outcomes.where(~is_usable).select("source_name", "archive_name", "status"))
         files = outcomes.where(is_usable).withColumn(
             "delivered_on", F.col("modified_at").cast("date")
         )
-        with curate_files(unpacked, files, _DELIVERY) as curated:
+        with curate_files(unpacked, files, _DELIVERY, renames) as curated:
             history = lake.partitioned_store("history", "delivered_on")
             history.publish(curated.rows.hint("rebalance", "delivered_on"))
             reports.publish(curated.report)

@@ -1,16 +1,18 @@
 """What waits in the inbox, and which of it is news."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.aggregates import total
+from reelkeep.functions.times import timestamp_literal
 from reelkeep.operators.ordered import carry_forward
 from reelkeep.sources.archives import USABLE, inspect_archives
 from reelkeep.sources.inbox import file_size, is_top_level, recency
 from reelkeep.sources.tables import read_table
-from reelkeep.storage.scratch import Scratch, materialize
+from reelkeep.storage.scratch import materialize, self_contained
 
 
 def summarize_inbox(inbox: DataFrame, suffixes: Sequence[str] = (".zip", ".csv")) -> DataFrame:
@@ -33,19 +35,16 @@ def summarize_inbox(inbox: DataFrame, suffixes: Sequence[str] = (".zip", ".csv")
     )
 
 
+@self_contained
 def compare_with_previous(inbox: DataFrame) -> DataFrame:
     """Per usable archive, whether its CSV has the same bytes as the source's previous usable one.
 
     The unpacked CSV is compared, since the archive changes whenever it is packed again.
     """
-    with Scratch(inbox.sparkSession, "digests") as scratch:
-        inspected = inspect_archives(inbox.where(is_top_level(".zip")))
-        deliveries = scratch.save(
-            inspected.where(F.col("status") == USABLE).select(
-                "source_name", "modified_at", F.struct("archive_name", "sha256").alias("this")
-            )
-        )
-        paired = carry_forward(deliveries, ["source_name"], ["modified_at", "this"], "this", "last")
+    usable = inspect_archives(inbox.where(is_top_level(".zip"))).where(F.col("status") == USABLE)
+    this = F.struct("archive_name", "sha256").alias("this")
+    deliveries = materialize(usable.select("source_name", "modified_at", this), "digests")
+    paired = carry_forward(deliveries, ["source_name"], ["modified_at", "this"], "this", "last")
     return paired.select(
         "source_name",
         "this.archive_name",
@@ -55,29 +54,40 @@ def compare_with_previous(inbox: DataFrame) -> DataFrame:
     )
 
 
-def freshness(inbox: DataFrame) -> DataFrame:
+def freshness(
+    inbox: DataFrame, as_of: datetime | None = None, silent_after_days: int = 2
+) -> DataFrame:
     """Per source, its archives, how many are usable, and how old its newest usable one is.
 
-    days_behind counts calendar days back from the newest archive of any source. The status is
-    ``silent`` without any archive, ``failing`` if the newest one is unusable, and else ``healthy``.
+    Ages are calendar days before ``as_of``, a UTC time that is now by default. The status is
+    ``silent`` without any archive in the last ``silent_after_days``, ``failing`` if the newest one
+    is unusable, and else ``healthy``. Archives dated after ``as_of`` only count in n_future, so a
+    wrong clock cannot hide a silence.
     """
-    archives = materialize(inspect_archives(inbox.where(is_top_level(".zip"))), "archives")
-    is_usable = F.col("status") == USABLE
-    newest_is_usable = F.max_by(is_usable, F.struct("modified_at", "archive_name"))
+    now = timestamp_literal(as_of or datetime.now(UTC).replace(tzinfo=None))
+    has_come = F.col("modified_at") <= now
+    is_usable = has_come & (F.col("status") == USABLE)
+    arrival = F.struct("modified_at", "archive_name", is_usable.alias("is_usable"))
+    newest = F.max(F.when(has_come, arrival))
     last_usable_at = F.max(F.when(is_usable, F.col("modified_at")))
-    today = archives.select(F.max("modified_at").cast("date")).scalar()
-    delivering = archives.groupBy("source_name").agg(
-        F.when(newest_is_usable, "healthy").otherwise("failing").alias("status"),
-        F.count("*").alias("n_archives"),
-        F.count_if(is_usable).alias("n_usable"),
-        last_usable_at.alias("last_usable_at"),
-    )
+
+    def days_since(moment: Column) -> Column:
+        return F.datediff(now.cast("date"), moment.cast("date"))
+
+    delivers = days_since(newest["modified_at"]) <= silent_after_days
+    status = F.when(delivers & newest["is_usable"], "healthy").when(delivers, "failing")
     return (
-        inbox.select("source_name")
-        .distinct()
-        .join(delivering, "source_name", "left")
-        .fillna({"status": "silent", "n_archives": 0, "n_usable": 0})
-        .withColumn("days_behind", F.datediff(today, F.col("last_usable_at").cast("date")))
+        inspect_archives(inbox.where(is_top_level(".zip")))
+        .unionByName(inbox.select("source_name"), allowMissingColumns=True)
+        .groupBy("source_name")
+        .agg(
+            status.otherwise("silent").alias("status"),
+            F.count_if(has_come).alias("n_archives"),
+            F.count_if(is_usable).alias("n_usable"),
+            last_usable_at.alias("last_usable_at"),
+            days_since(last_usable_at).alias("days_behind"),
+            F.count_if(~has_come).alias("n_future"),
+        )
     )
 
 

@@ -9,13 +9,19 @@ from reelkeep.sources.tables import read_table
 from reelkeep.storage.files import qualify, safe_name
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.raw_zone import RawZone
-from reelkeep.storage.scratch import materialize
+from reelkeep.storage.scratch import Scratch, materialize
 
 LANDED = "landed"
 
 
 def land_newest_archives(inbox: DataFrame, zone: RawZone) -> DataFrame:
-    """Land the newest CSV of each source's newest archive; one row per source on how it went.
+    """Carry out `unpack_newest_archives` and keep its rows as the zone's manifest."""
+    with Scratch(zone.spark, "landing"):
+        return zone.record(unpack_newest_archives(inbox, zone))
+
+
+def unpack_newest_archives(inbox: DataFrame, zone: RawZone) -> DataFrame:
+    """A plan that lands the newest CSV of each source's newest archive; one row per source.
 
     The status is ``landed``, ``no_archive``, ``bad_archive`` or ``no_csv``. An older archive never
     stands in for a bad one, because stale data would then pass for a fresh delivery.
@@ -27,7 +33,7 @@ def land_newest_archives(inbox: DataFrame, zone: RawZone) -> DataFrame:
         .otherwise(F.col("status"))
     )
     details = ("archive_name", "member_name", "n_bytes", "sha256", "raw_path")
-    return zone.record(outcomes.select("source_name", status.alias("status"), *details))
+    return outcomes.select("source_name", status.alias("status"), *details)
 
 
 def land_loose_files(inbox: DataFrame, zone: RawZone, requested: str, default: str) -> DataFrame:
@@ -35,7 +41,9 @@ def land_loose_files(inbox: DataFrame, zone: RawZone, requested: str, default: s
     name = F.col("file_name")
     rank = F.when(name == requested, 2).when(name == default, 1)
     status = F.when(name == requested, "requested").when(name == default, "fallback")
-    return zone.land(pick_per_source(inbox, rank)).select(
+    with Scratch(zone.spark, "landing"):
+        landed = zone.land(pick_per_source(inbox, rank))
+    return landed.select(
         "source_name", status.otherwise("missing").alias("status"), name, "n_bytes", "sha256"
     )
 

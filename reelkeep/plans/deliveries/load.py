@@ -1,10 +1,12 @@
 """The last stage of a refresh, from Parquet files to the warehouse table, and lookups in it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.operators.conform import SchemaMismatchError, with_usual_names
+from reelkeep.plans.curation.titles import TITLE_CURATION
 from reelkeep.sources.parquet import read_parquet_files
 from reelkeep.sources.tables import literal_rows, read_table
 from reelkeep.storage.warehouse import WarehouseTable
@@ -12,12 +14,18 @@ from reelkeep.storage.warehouse import WarehouseTable
 SPOT_CHECK_IDS = ("s0", "s1", "s2", "s17", "s100", "s2000", "S1")
 
 
-def load_folder(table: WarehouseTable, folder: str) -> None:
-    """Replace the table's rows by those of a folder's ``*.parquet`` files.
+def load_folder(
+    table: WarehouseTable, folder: str, renames: Mapping[str, str] | None = None
+) -> None:
+    """Replace the table's rows by the titles in a folder's ``*.parquet`` files.
 
-    The table is created if it is absent, and left as it was if the files do not fit its schema.
+    The table is created if it is absent. It is left as it was if the files do not fit its schema
+    or lack a column that all curated titles have, so that a wrong folder cannot fill it with nulls.
     """
-    table.load(read_parquet_files(table.spark, folder), tags={"loaded_from": folder})
+    titles = with_usual_names(read_parquet_files(table.spark, folder), renames)
+    if missing := [name for name in TITLE_CURATION.required_columns if name not in titles.columns]:
+        raise SchemaMismatchError(missing)
+    table.load(titles, tags={"loaded_from": folder})
 
 
 def trace_ids(published: DataFrame, raw: DataFrame, ids: Sequence[str]) -> DataFrame:

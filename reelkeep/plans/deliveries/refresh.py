@@ -1,80 +1,180 @@
-"""The daily refresh: every source's newest archive, all the way into the warehouse table."""
+"""The daily refresh: every source's newest archive, all the way into the warehouse table.
+
+Each stage publishes its data and then the run's report, tagged with the stage's name. The next
+stage works from that report alone, so a run can start at any stage or take up a stopped one. A
+stage that stopped before its report is simply run again, which replaces what it had written.
+"""
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkeep.functions.aggregates import total
-from reelkeep.operators.skew import lookup_join
-from reelkeep.plans.deliveries.ingest import LANDED, land_newest_archives
-from reelkeep.plans.deliveries.transform import transform
-from reelkeep.schemas import SOURCED_WAREHOUSE_SCHEMA
-from reelkeep.sources.tables import read_table
+from reelkeep.operators.conform import conform
+from reelkeep.plans.deliveries.ingest import LANDED, unpack_newest_archives
+from reelkeep.plans.deliveries.transform import curate_files
+from reelkeep.schemas import REFRESHED_SCHEMA
+from reelkeep.sources.inbox import pick_per_source
+from reelkeep.sources.tables import literal_rows, read_table
 from reelkeep.storage.lake import Lake
+from reelkeep.storage.raw_zone import FROM_ARCHIVE, LOOSE
+from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
+STAGES = ("unpack", "land", "transform", "load")
 LOADED = "loaded"
 
+_STATUS_AFTER = dict(zip(STAGES, ("unpacked", LANDED, "transformed", LOADED), strict=True))
 _ROW_COUNTS = ("rows_read", "rows_clean", "rows_kept")
+_LANDING_COLUMNS = (
+    "source_name string, status string, failed_stage string, archive_name string, "
+    "member_name string, raw_origin string"
+)
+_REPORT_COLUMNS = (
+    f"{_LANDING_COLUMNS}, dedup_key string, missing_columns string, "
+    "rows_read bigint, rows_clean bigint, rows_kept bigint"
+)
 
 
 def refresh(
-    inbox: DataFrame,
+    inbox: DataFrame | None,
     lake: Lake,
-    keep_failed: bool = False,
+    start: str | None = STAGES[0],
+    through: str = STAGES[-1],
     renames: Mapping[str, str] | None = None,
+    fallback: str | None = None,
 ) -> DataFrame:
-    """Ingest, transform and load all sources, and return the stored report with a row for each.
+    """Run the `STAGES` from ``start`` to ``through``; return the report, with a row per source.
+
+    With ``start=None`` the run continues after the last finished stage. The ``inbox`` is needed
+    only to unpack, and to land the loose file named ``fallback`` for sources that the last unpack
+    did not see. ``renames`` maps the sources' own column names to the usual ones.
 
-    A source's status is ``loaded`` or names what stopped it: ``no_archive``, ``bad_archive``,
-    ``no_csv`` or ``missing_columns``. A stopped source takes no part in later stages, even if the
-    raw zone still has an older file of it, and does not hold up the others. It has no rows in the
-    table afterwards, unless ``keep_failed`` carries over those it had before. Every stage replaces
-    its output, so running again adds nothing.
+    A source that fails has its failed_stage, and as its status the reason: ``no_archive``,
+    ``bad_archive``, ``no_csv``, ``no_file`` or ``missing_columns``. It skips the later stages,
+    keeps its earlier data there and does not hold up the others. Only the rows of sources that
+    succeed are replaced, so running again adds nothing and a day of failures loses nothing.
     """
-    landings = land_newest_archives(inbox, lake.raw)
-    transformed = transform(lake, landings.where(F.col("status") == LANDED), renames)
-    outcomes = _outcomes(landings, transformed)
-    table, titles = lake.warehouse(SOURCED_WAREHOUSE_SCHEMA), lake.processed.read()
-    if keep_failed and table.store.current():
-        failed = outcomes.where(F.col("status") != LOADED).select("source_name")
-        carried_over = lookup_join(table.store.read(), failed, ["source_name"], "semi")
-        titles = titles.unionByName(carried_over)
-    table.load(titles)
-    return _publish_report(outcomes, lake)
-
-
-def _outcomes(landings: DataFrame, transformed: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.col("status") != LANDED, F.col("status"))
-        .when(F.col("dedup_key").isNull(), "missing_columns")
-        .otherwise(LOADED)
+    reports = lake.store("reports/refresh")
+    first = STAGES.index(start) if start else _n_finished(reports)
+    for stage in STAGES[first : STAGES.index(through) + 1]:
+        with Scratch(lake.spark, stage):
+            match stage:
+                case "unpack":
+                    outcomes = _unpack(_needed(inbox, stage), lake)
+                case "land":
+                    outcomes = _land(_report_after("unpack", reports), lake, inbox, fallback)
+                case "transform":
+                    outcomes = _transform(_report_after("land", reports), lake, renames)
+                case _:
+                    outcomes = _load(_report_after("transform", reports), lake)
+            _publish_report(outcomes, stage, reports)
+    return reports.read()
+
+
+def _needed(inbox: DataFrame | None, stage: str) -> DataFrame:
+    if inbox is None:
+        raise ValueError(f"the {stage} stage needs the inbox")
+    return inbox
+
+
+def _n_finished(reports: SnapshotStore) -> int:
+    stage = reports.current_tag("stage")
+    return STAGES.index(stage) + 1 if stage else 0
+
+
+def _report_after(stage: str, reports: SnapshotStore) -> DataFrame:
+    """The report of the stage's latest run, which is empty if it has never finished."""
+    current = reports.current()
+    for number in range(current.number if current else 0, 0, -1):
+        if reports.version(number).tags.get("stage") == stage:
+            return reports.read(number)
+    return literal_rows(reports.spark, [], _REPORT_COLUMNS)
+
+
+def _succeeded(report: DataFrame) -> DataFrame:
+    return report.where(F.col("failed_stage").isNull())
+
+
+def _failing(report: DataFrame, fails: Column, stage: str, reason: str) -> DataFrame:
+    """Mark the sources that fail now, unless they have failed before."""
+    newly = F.col("failed_stage").isNull() & fails
+    marks = {"failed_stage": stage, "status": reason}
+    return report.withColumns(
+        {name: F.when(newly, mark).otherwise(F.col(name)) for name, mark in marks.items()}
     )
-    details = ("archive_name", "member_name", "dedup_key", "missing_columns", *_ROW_COUNTS)
-    joined = landings.join(transformed, "source_name", "left")
-    return joined.select("source_name", status.alias("status"), *details)
 
 
-def _publish_report(outcomes: DataFrame, lake: Lake) -> DataFrame:
-    reports = lake.store("reports/refresh")
+def _unpack(inbox: DataFrame, lake: Lake) -> DataFrame:
+    outcomes = unpack_newest_archives(inbox, lake.unpacked)
+    return outcomes.withColumn("failed_stage", F.when(F.col("status") != LANDED, "unpack"))
+
+
+def _land(
+    unpacked: DataFrame, lake: Lake, inbox: DataFrame | None, fallback: str | None
+) -> DataFrame:
+    members = unpacked.withColumns(
+        {"file_name": F.col("member_name"), "file_path": lake.unpacked.path_of("source_name")}
+    )
+    landed = lake.raw.copies(members, FROM_ARCHIVE, _LANDING_COLUMNS)
+    if fallback:
+        unseen = _needed(inbox, "land").join(unpacked, "source_name", "anti")
+        loose = pick_per_source(unseen, F.when(F.col("file_name") == fallback, 1))
+        landed = landed.union(lake.raw.copies(loose, LOOSE, _LANDING_COLUMNS))
+    return _failing(landed, F.col("raw_origin").isNull(), "land", "no_file")
+
+
+def _transform(landed: DataFrame, lake: Lake, renames: Mapping[str, str] | None) -> DataFrame:
+    files = _succeeded(landed).withColumn("raw_path", lake.raw.path_of("source_name"))
+    with (
+        Scratch(lake.spark, "transformed") as scratch,
+        curate_files(lake.raw, files, ["source_name"], renames, ["archive_name"]) as curated,
+    ):
+        counts, lacks_key = curated.report, F.col("dedup_key").isNull()
+        joined = landed.drop(*counts.columns[1:]).join(counts, "source_name", "left")
+        outcomes = scratch.keep(_failing(joined, lacks_key, "transform", "missing_columns"))
+        lake.processed.publish(_with_others(curated.rows, outcomes, lake.processed))
+    return outcomes
+
+
+def _load(transformed: DataFrame, lake: Lake) -> DataFrame:
+    table = lake.warehouse(REFRESHED_SCHEMA)
+    fresh = lake.processed.read().join(_succeeded(transformed), "source_name", "semi")
+    table.load(_with_others(fresh, transformed, table.store))
+    return transformed
+
+
+def _with_others(fresh: DataFrame, report: DataFrame, store: SnapshotStore) -> DataFrame:
+    """The fresh rows, and the stored ones of every source that has not succeeded in this run."""
+    rows = conform(fresh, REFRESHED_SCHEMA)
+    if store.current() is None:
+        return rows
+    retained = store.read().join(_succeeded(report), "source_name", "anti")
+    return rows.union(conform(retained, REFRESHED_SCHEMA))
+
+
+def _publish_report(outcomes: DataFrame, stage: str, reports: SnapshotStore) -> None:
+    status = F.when(F.isnull("failed_stage"), _STATUS_AFTER[stage]).otherwise(F.col("status"))
     summary = reports.publish_measured(
-        outcomes,
-        failed_sources=F.count_if(F.col("status") != LOADED),
+        conform(outcomes.withColumn("status", status), StructType.fromDDL(_REPORT_COLUMNS)),
+        stage=F.lit(stage),
+        failed_sources=F.count("failed_stage"),
         **{name: total(name) for name in _ROW_COUNTS},
     ).tags
     level = logging.WARNING if summary["failed_sources"] else logging.INFO
-    log.log(level, "refreshed %s: %s; see %s", lake.table_name, summary, reports.path)
-    return reports.read()
+    log.log(level, "refresh: %s; see %s", summary, reports.path)
 
 
 def refresh_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every source from its newest ZIP and return the warehouse table."""
+    """Refresh every source from its newest ZIP and return the warehouse table's titles."""
     lake = Lake.fresh(spark, "catalogues")
     refresh(read_table(spark, data_dir, "inbox_files"), lake)
-    return spark.table(lake.table_name)
+    return spark.table(lake.table_name).drop("archive_name")
 
 
 def refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.functions.csv import resolved_names
 from reelkeep.operators.curation import stage_counts, survivors, tally
 from reelkeep.plans.curation.titles import TITLE_CURATION
-from reelkeep.schemas import RAW_COLUMNS
+from reelkeep.schemas import COMMON_ALIASES, RAW_COLUMNS, SOURCED_WAREHOUSE_SCHEMA
 from reelkeep.sources.csv_files import read_aligned, with_headers
+from reelkeep.sources.csv_records import layout_of
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.raw_zone import RawZone
@@ -45,18 +47,22 @@ def curate_files(
     files: DataFrame,
     file_key: Sequence[str],
     renames: Mapping[str, str] | None = None,
+    carried: Sequence[str] = (),
+    keep_added: bool = False,
 ) -> Iterator[CuratedFiles]:
     """Curate each of ``files`` on its own. The outcome is readable inside the ``with`` block.
 
     ``files`` has one row per file of the zone, with its raw_path and the ``file_key`` columns.
-    ``renames`` maps the sources' own column names to the usual ones.
+    ``renames`` maps the sources' own column names to the usual ones. Titles also get the
+    ``carried`` columns of their file and, with ``keep_added``, the added_fields of their record.
     """
     spec = replace(TITLE_CURATION, scope=tuple(file_key))
     with Scratch(zone.spark, "headers") as scratch:
         headed = scratch.save(
-            with_headers(files.select(*file_key, "raw_path"), renames).withColumn(
-                "dedup_key", spec.key_name_for(F.col("header"))
-            )
+            with_headers(files.select(*file_key, *carried, "raw_path"))
+            .withColumn("layout", layout_of(F.col("header"), RAW_COLUMNS, renames, keep_added))
+            .withColumn("header", resolved_names(F.col("header"), renames))
+            .withColumn("dedup_key", spec.key_name_for(F.col("header")))
         )
         keys = [
             F.when(F.col("dedup_key") == key.name, part)
@@ -64,7 +70,7 @@ def curate_files(
             for part in key.expressions()
         ]
         curatable = F.col("is_complete") & F.col("dedup_key").isNotNull()
-        records = read_aligned(zone.path, headed, RAW_COLUMNS)
+        records = read_aligned(zone.path, headed.drop("header"), RAW_COLUMNS)
         with cached(tally(records, spec, keys, curatable)) as tallied:
             counts = tallied.groupBy(*file_key).agg(*stage_counts())
             yield CuratedFiles(
@@ -87,15 +93,19 @@ def _report(counted_files: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def transform(
-    lake: Lake, files: DataFrame | None = None, renames: Mapping[str, str] | None = None
+    lake: Lake,
+    files: DataFrame | None = None,
+    renames: Mapping[str, str] | None = None,
+    keep_added: bool = False,
 ) -> DataFrame:
     """Replace the processed snapshot by the curated raw files, and store and return their report.
 
     ``files`` limits the run to some sources of the raw zone, given by source_name and raw_path.
+    ``renames`` and ``keep_added`` are those of `curate_files`.
     """
     chosen = lake.raw.list_files() if files is None else files
     reports = lake.store("reports/transform")
-    with curate_files(lake.raw, chosen, ["source_name"], renames) as curated:
+    with curate_files(lake.raw, chosen, ["source_name"], renames, (), keep_added) as curated:
         lake.processed.publish(curated.rows)
         reports.publish_measured(curated.report, unusable_files=F.count_if(F.isnull("dedup_key")))
     if n_files := reports.current_tag("unusable_files"):
@@ -103,6 +113,17 @@ def transform(
     return reports.read()
 
 
+def harmonise(lake: Lake, aliases: Mapping[str, str] = COMMON_ALIASES) -> DataFrame:
+    """Bring raw files with column names of their own into the warehouse; return their report.
+
+    A title column comes from the first header column with its name or an alias. Columns that the
+    warehouse has no place for stay in the processed snapshot, as ``name=value`` added_fields.
+    """
+    report = transform(lake, renames=aliases, keep_added=True)
+    lake.warehouse(SOURCED_WAREHOUSE_SCHEMA).load(lake.processed.read())
+    return report
+
+
 def land_texts(texts: DataFrame, zone: RawZone) -> DataFrame:
     """Write CSV files that are held in a table, one csv_text per source, into the raw zone."""
     content = F.col("csv_text").cast("binary").alias("file_bytes")

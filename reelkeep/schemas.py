@@ -27,6 +27,9 @@ RAW_COLUMNS = (
 )
 WAREHOUSE_COLUMNS = tuple(name for name in RAW_COLUMNS if name != "rating")
 
+# Other names under which sources commonly deliver some of these fields.
+COMMON_ALIASES = {"type": "show_type", "cast": "cast_list", "released": "release_year"}
+
 # The same lists without the id: what describes a title.
 RAW_FIELDS = RAW_COLUMNS[1:]
 WAREHOUSE_FIELDS = WAREHOUSE_COLUMNS[1:]
@@ -43,6 +46,11 @@ WAREHOUSE_SCHEMA = StructType(
 # The warehouse table that holds the catalogues of many sources side by side.
 SOURCED_WAREHOUSE_SCHEMA = StructType([StructField("source_name", StringType()), *WAREHOUSE_SCHEMA])
 
+# The same table as a refresh keeps it, with the archive that each row came from.
+REFRESHED_SCHEMA = StructType(
+    [*SOURCED_WAREHOUSE_SCHEMA, StructField("archive_name", StringType())]
+)
+
 CHANGE_SCHEMA = StructType(
     [
         StructField("change_id", LongType()),

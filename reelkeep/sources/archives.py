@@ -1,21 +1,23 @@
-"""Unpack the ZIP archives of an inbox on the executors, streaming one member at a time."""
+"""Unpack the ZIP archives of an inbox on the executors, streaming each member exactly once."""
 
 import lzma
 import struct
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelkeep.operators.per_file import FileRow, for_each_file
 from reelkeep.sources.inbox import open_content
 from reelkeep.storage import files
-from reelkeep.storage.raw_zone import RawZone
+from reelkeep.storage.raw_zone import FROM_ARCHIVE, RawZone, stage_landing
 
 # What can be said of an archive.
 USABLE = "usable"
@@ -55,33 +57,57 @@ class _Refused(Exception):
 
 
 @contextmanager
-def _checked_archive(file: FileRow) -> Iterator[zipfile.ZipFile]:
-    """Open an archive after verifying every member's checksum and path."""
+def _as_damage() -> Iterator[None]:
+    try:
+        yield
+    except _UNREADABLE as error:
+        raise _Refused(DAMAGED) from error
+
+
+class _Member:
+    """A member's stream. Its errors mean damage, unlike those of wherever it is copied to."""
+
+    def __init__(self, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+        with _as_damage():
+            self._stream = archive.open(member)
+
+    def read(self, size: int) -> bytes:
+        with _as_damage():
+            return self._stream.read(size)
+
+    def verify(self) -> None:
+        while self.read(files.CHUNK_BYTES):
+            pass
+
+
+@contextmanager
+def _safe_archive(file: FileRow) -> Iterator[zipfile.ZipFile]:
+    """Open an archive whose paths are safe. One that is both unsafe and damaged is `DAMAGED`."""
     if file["archive_name"] is None:
         raise _Refused(ABSENT)
     with open_content(file) as content:
-        try:
+        with _as_damage():
             archive = zipfile.ZipFile(content)
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(files.CHUNK_BYTES):
-                        pass
-        except _UNREADABLE as error:
-            raise _Refused(DAMAGED) from error
         if any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist()):
+            _verify_all_but(archive, ())
             raise _Refused(UNSAFE)
         yield archive
 
 
-def _newest_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
-    candidates = [
+def _verify_all_but(archive: zipfile.ZipFile, wanted: Collection[zipfile.ZipInfo | None]) -> None:
+    """Check the other members' checksums. Those ``wanted`` are checked as they are used."""
+    for member in archive.infolist():
+        if member not in wanted:
+            _Member(archive, member).verify()
+
+
+def _newest_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
+    candidates = (
         member
         for member in archive.infolist()
         if member.filename.endswith(".csv") and "/" not in member.filename
-    ]
-    if not candidates:
-        raise _Refused(NO_CSV)
-    return max(candidates, key=lambda member: (member.date_time, member.filename))
+    )
+    return max(candidates, key=lambda member: (member.date_time, member.filename), default=None)
 
 
 def _stored_time(member: zipfile.ZipInfo) -> datetime | None:
@@ -115,63 +141,69 @@ def _named(archives: DataFrame) -> DataFrame:
     return archives.withColumnRenamed("file_name", "archive_name")
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Per archive, its status and, if `USABLE`, the name, size and digest of its newest CSV."""
+def unpack_csv(file: FileRow, staging: str | None = None) -> Iterator[FileRow]:
+    """Describe an archive's newest CSV and, given ``staging``, land it at the row's ``_target``."""
+    try:
+        with _safe_archive(file) as archive:
+            member = _newest_csv(archive)
+            _verify_all_but(archive, [member])
+            if member is None:
+                raise _Refused(NO_CSV)
+            csv, target = _Member(archive, member), file.get("_target")
+            if staging is None:
+                described = files.fingerprint(csv)
+            else:
+                with files.StagedFiles(staging) as staged:
+                    source = file["source_name"]
+                    described = stage_landing(staged, csv, target, source, FROM_ARCHIVE)
+        yield {"status": USABLE, "member_name": member.filename, "raw_path": target, **described}
+    except _Refused as refusal:
+        yield {"status": str(refusal)}
+
+
+def unpack_all(file: FileRow, staging: str) -> Iterator[FileRow]:
+    """Stage all files of an archive, and move them under its ``folder`` once the last is sound."""
+    try:
+        with _safe_archive(file) as archive, files.StagedFiles(staging) as staged:
+            members = [member for member in archive.infolist() if not member.is_dir()]
+            _verify_all_but(archive, set(members))
+            paths = _storable_paths([member.filename for member in members])
+            extracted = [
+                {
+                    "status": EXTRACTED,
+                    "member_name": member.filename,
+                    "member_time": _stored_time(member),
+                    "member_path": f"{file['folder']}/{path}",
+                    **staged.write(_Member(archive, member), f"{file['folder']}/{path}"),
+                }
+                for member, path in zip(members, paths, strict=True)
+            ]
+        yield from extracted
+    except _Refused as refusal:
+        yield {"status": str(refusal)}
 
-    def inspect(file: FileRow) -> Iterator[FileRow]:
-        try:
-            with _checked_archive(file) as archive, archive.open(_newest_csv(archive)) as csv:
-                yield {"status": USABLE, "member_name": csv.name, **files.fingerprint(csv)}
-        except _Refused as refusal:
-            yield {"status": str(refusal)}
 
-    return for_each_file(_named(archives), inspect, _CSV_SCHEMA).drop("raw_path")
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """Per archive, its status and, if `USABLE`, the name, size and digest of its newest CSV."""
+    return for_each_file(_named(archives), unpack_csv, _CSV_SCHEMA).drop("raw_path")
 
 
-def land_archives(archives: DataFrame, zone: RawZone, name_by: str = "source_name") -> DataFrame:
-    """Like `inspect_archives`, and copy each CSV to the raw_path that ``name_by`` has in the zone.
+def land_archives(archives: DataFrame, zone: RawZone, one_per_source: bool = True) -> DataFrame:
+    """Like `inspect_archives`, and copy each CSV to a raw_path in the zone.
 
-    The files are written when the result is computed.
+    That is the source's own path or, unless ``one_per_source``, one for each archive. The files
+    are written when the result is computed.
     """
-    staging = zone.staging
-
-    def land(file: FileRow) -> Iterator[FileRow]:
-        target = file["_target"]
-        try:
-            with _checked_archive(file) as archive, archive.open(_newest_csv(archive)) as csv:
-                written = files.write_file(csv, target, staging)
-                yield {"status": USABLE, "member_name": csv.name, "raw_path": target, **written}
-        except _Refused as refusal:
-            yield {"status": str(refusal)}
-
-    addressed = _named(archives).withColumn("_target", zone.path_of(name_by))
-    return for_each_file(addressed, land, _CSV_SCHEMA)
+    delivery = F.sha2(F.concat_ws("/", "source_name", "archive_name", "modified_at"), 256)
+    target = zone.path_of("source_name" if one_per_source else delivery)
+    addressed = _named(archives).withColumn("_target", target)
+    return for_each_file(addressed, partial(unpack_csv, staging=zone.staging), _CSV_SCHEMA)
 
 
 def extract_members(archives: DataFrame, staging: str) -> DataFrame:
     """Write every file of each archive under the row's ``folder``; one row per member.
 
-    A damaged or unsafe archive gives a single row with that status, and nothing of it is written.
-    The files are written when the result is computed.
+    A damaged or unsafe archive gives a single row with that status, and leaves no file. The files
+    are written when the result is computed.
     """
-
-    def extract(file: FileRow) -> Iterator[FileRow]:
-        try:
-            with _checked_archive(file) as archive:
-                members = [member for member in archive.infolist() if not member.is_dir()]
-                paths = _storable_paths([member.filename for member in members])
-                for member, path in zip(members, paths, strict=True):
-                    target = f"{file['folder']}/{path}"
-                    with archive.open(member) as content:
-                        written = files.write_file(content, target, staging)
-                    yield {
-                        "status": EXTRACTED,
-                        "member_name": member.filename,
-                        "member_time": _stored_time(member),
-                        "member_path": target,
-                        **written,
-                    }
-        except _Refused as refusal:
-            yield {"status": str(refusal)}
-
-    return for_each_file(_named(archives), extract, _MEMBER_SCHEMA)
+    return for_each_file(_named(archives), partial(unpack_all, staging=staging), _MEMBER_SCHEMA)

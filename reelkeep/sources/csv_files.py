@@ -1,19 +1,19 @@
 """CSV files in storage, read by Spark's own reader, which splits large files between tasks."""
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkeep.functions import csv
 from reelkeep.operators.per_file import FileRow, for_each_file
-from reelkeep.sources.csv_records import align, layout_of
+from reelkeep.sources.csv_records import align
 from reelkeep.storage.files import open_file
 
-# A layout row is a file name and a few integers, so this many take some tens of megabytes.
-MAX_BROADCAST_FILES = 100_000
+# Enough for the layouts of well over 100,000 ordinary files.
+MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_SLICE = 128 << 20
 
 
@@ -36,14 +36,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def with_headers(files: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Add ``header``, the column names of the file at raw_path, reading only the file's start.
-
-    Names that are keys of ``renames`` are replaced by their values.
-    """
-
-    def renamed(name: Column) -> Column:
-        return F.coalesce(*(F.when(name == old, new) for old, new in (renames or {}).items()), name)
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add ``header``, the column names of the file at raw_path, reading only the file's start."""
 
     def first_line(file: FileRow) -> Iterator[FileRow]:
         content = open_file(file["raw_path"])
@@ -54,26 +48,24 @@ def with_headers(files: DataFrame, renames: Mapping[str, str] | None = None) ->
 
     schema = files.withColumn("header", F.lit(None).cast("string")).schema
     lines = for_each_file(files, first_line, schema)
-    return lines.withColumn("header", F.transform(csv.header_names(F.col("header")), renamed))
+    return lines.withColumn("header", csv.header_names(F.col("header")))
 
 
 def read_aligned(folder: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read files with differing headers in one scan, matching ``columns`` by name.
 
-    ``files`` comes from `with_headers` and says which files of ``folder`` to read. Each line after
-    a file's header is a record, and gets its file's other columns and those that `align` gives.
+    ``files`` has the raw_path and the ``layout`` of each file of ``folder`` to read. Each line
+    after a file's header is a record, and gets its file's other columns and those of `align`.
     """
-    spark, n_files = files.sparkSession, files.count()
-    carried = [name for name in files.columns if name not in ("raw_path", "header")]
-    layouts = files.select(
-        *carried,
-        F.substring_index("raw_path", "/", -1).alias("_file"),
-        layout_of("header", columns).alias("layout"),
-    )
-    if not n_files:
+    spark = files.sparkSession
+    carried = [name for name in files.columns if name not in ("raw_path", "layout")]
+    name = F.substring_index("raw_path", "/", -1).alias("_file")
+    layouts = files.select(*carried, name, "layout")
+    (n_bytes,) = layouts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0]
+    if not n_bytes:
         # There may not even be a folder to scan.
         records = layouts.withColumn("record", F.lit(""))
-    elif n_files <= MAX_BROADCAST_FILES:
+    elif n_bytes <= MAX_BROADCAST_BYTES:
         records = _read_unparsed(spark, folder).join(F.broadcast(layouts), "_file")
     else:
         sliced = layouts.join(_file_slices(spark, folder), "_file")

@@ -1,6 +1,6 @@
 """Turn CSV records, each laid out by its own file's header, into named columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,32 @@ from reelkeep.functions import csv
 _SLOTS = [f"field_{position}" for position in range(20)]
 
 
-def layout_of(header: Column | str, columns: Sequence[str]) -> Column:
-    """A header's width, and where each of ``columns`` first stands in it: from 0, or -1."""
-    positions = ((F.array_position(header, name) - 1).cast("int") for name in columns)
-    return F.struct(F.size(header).alias("width"), F.array(*positions).alias("positions"))
+def layout_of(
+    header: Column,
+    columns: Sequence[str],
+    renames: Mapping[str, str] | None = None,
+    keep_added: bool = False,
+) -> Column:
+    """A header's width, and where each of ``columns`` first stands in it: from 0, or -1.
+
+    A column may stand there under a name that ``renames`` maps to its own. With ``keep_added``,
+    the layout also has the name and position of each other column of the header.
+    """
+    names = csv.resolved_names(header, renames)
+    positions = F.array(*((F.array_position(names, name) - 1).cast("int") for name in columns))
+    layout = F.struct(F.size(header).alias("width"), positions.alias("positions"))
+    if not keep_added:
+        return layout
+    others = F.array_except(F.transform(header, lambda _, at: at), positions)
+    added = F.transform(others, lambda at: F.struct(header[at].alias("name"), at.alias("at")))
+    return layout.withField("added", added)
 
 
 def align(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the unparsed ``record`` and its ``layout`` by ``columns`` and ``is_complete``.
 
+    If the layout keeps added columns, ``added_fields`` lists them as ``name=value``.
+
     A column that the header lacks is null. A record is complete if it has a value under every
     column of its header, whether or not that is one of ``columns``.
 
@@ -36,6 +53,12 @@ def align(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.get("_values", F.col("layout.positions")[index]).alias(name)
         for index, name in enumerate(columns)
     ]
+    if "added" in records.schema["layout"].dataType.names:
+        fields = F.transform(
+            "layout.added",
+            lambda added: F.concat_ws("=", added["name"], F.get("_values", added["at"])),
+        )
+        picked.append(fields.alias("added_fields"))
     n_filled = F.size(F.array_compact(F.slice("_values", 1, width)))
     return (
         records.withColumn("_slots", parsed)

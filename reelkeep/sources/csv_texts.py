@@ -1,6 +1,6 @@
 """CSV files held in a table, one whole file per csv_text value."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +55,17 @@ def split_texts(files: DataFrame, multiline: bool = False) -> DataFrame:
     )
 
 
-def parse_texts(files: DataFrame, columns: Sequence[str], multiline: bool = False) -> DataFrame:
-    """The records of all files with ``columns`` matched by header name, as text.
+def parse_texts(
+    files: DataFrame,
+    columns: Sequence[str],
+    multiline: bool = False,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The records of all files with ``columns`` matched by name or ``renames``, as text.
 
     Each row also has its file's other columns, its ``record_no``, and ``is_complete``: whether it
     has a value under every column of its own header.
     """
     carried = [*(name for name in files.columns if name != "csv_text"), "record_no"]
-    layout = layout_of("header", columns).alias("layout")
+    layout = layout_of(F.col("header"), columns, renames).alias("layout")
     return align(split_texts(files, multiline).select(*carried, "record", layout), columns)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.operators.per_file import FileRow, for_each_file
-from reelkeep.sources.tables import literal_rows
 from reelkeep.storage import files
 from reelkeep.storage.scratch import materialize
 
@@ -46,6 +45,16 @@ class _StoredFile(io.BufferedIOBase):
             raise StorageError(str(error)) from error
 
 
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of everything directly inside a folder and whether it ``is_file``."""
+
+    def entries(_: FileRow) -> Iterator[FileRow]:
+        for entry in files.list_folder(folder):
+            yield {"name": entry.base_name, "is_file": entry.is_file}
+
+    return for_each_file(spark.range(1), entries, "name string, is_file boolean")
+
+
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     """List the files directly inside each source folder under ``root``, once and in parallel.
 
@@ -66,11 +75,11 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
                 "file_path": f"{folder}/{entry.base_name}",
             }
 
-    sources = [(entry.base_name,) for entry in files.list_folder(root) if not entry.is_file]
-    if not sources:
+    folders = list_entries(spark, root).where("NOT is_file").selectExpr("name AS source_name")
+    inbox = materialize(for_each_file(folders, list_source, _LISTING_SCHEMA), "inbox")
+    if inbox.isEmpty():
         raise FileNotFoundError(f"{root} holds no source folders")
-    folders = literal_rows(spark, sources, "source_name string")
-    return materialize(for_each_file(folders, list_source, _LISTING_SCHEMA), "inbox")
+    return inbox
 
 
 def open_content(file: FileRow) -> BinaryIO:

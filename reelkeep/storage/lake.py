@@ -14,12 +14,13 @@ from reelkeep.storage.warehouse import WarehouseTable
 
 
 class Lake:
-    """A root folder with a raw zone, a processed zone and the files of one warehouse table."""
+    """A root folder with unpacked, raw and processed zones and the files of a warehouse table."""
 
     def __init__(self, spark: SparkSession, root: str, table_name: str) -> None:
         self.spark = spark
         self.root = qualify(spark, root)
         self.table_name = table_name
+        self.unpacked = RawZone(spark, self.path("unpacked"))
         self.raw = RawZone(spark, self.path("raw"))
         self.processed = self.store("processed")
 

@@ -1,23 +1,44 @@
 """The raw zone: each source's latest CSV, byte for byte, under a fixed name."""
 
+import io
+import json
+import re
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.functions.text import full_match, full_match_group
 from reelkeep.operators.per_file import FileRow, for_each_file
-from reelkeep.sources.inbox import open_content
-from reelkeep.sources.tables import literal_rows
+from reelkeep.sources.inbox import list_entries, open_content
 from reelkeep.storage import files
 from reelkeep.storage.snapshots import SnapshotStore
 
-_FILE_NAME = r"titles\.((?:[\w-]|~[0-9A-F]{2})*+)\.csv"
+# Where a landed file came from.
+FROM_ARCHIVE = "archive"
+LOOSE = "loose"
+
+_FILE_NAME = re.compile(r"titles\.((?:[\w-]|~[0-9A-F]{2})*+)\.csv", re.ASCII)
 _LANDING_SCHEMA = (
     "source_name string, file_name string, n_bytes bigint, sha256 string, raw_path string"
 )
 
 
+def stage_landing(
+    staged: files.StagedFiles, content: BinaryIO, raw_path: str, source_name: str, origin: str
+) -> files.Fingerprint:
+    """Inside a task, stage a source's file and a note of what its file name cannot hold."""
+    note = json.dumps({"source_name": source_name, "raw_origin": origin})
+    staged.write(io.BytesIO(note.encode()), _note_path(raw_path))
+    return staged.write(content, raw_path)
+
+
+def _note_path(raw_path: str) -> str:
+    folder, _, name = raw_path.rpartition("/")
+    return f"{folder}/_notes/{name}.json"
+
+
 class RawZone:
     """A flat folder of ``titles.<source>.csv`` files, which Spark reads in a single scan."""
 
@@ -32,35 +53,53 @@ class RawZone:
         """Where a source's file belongs. No source name can lead outside the zone."""
         return F.concat(F.lit(f"{self.path}/titles."), files.safe_name(source), F.lit(".csv"))
 
-    def list_files(self) -> DataFrame:
-        """The source_name and raw_path of every landed file, empty ones included."""
-        names = [(entry.base_name,) for entry in files.list_folder(self.path) if entry.is_file]
-        return (
-            literal_rows(self.spark, names, "name string")
-            .where(full_match("name", _FILE_NAME))
-            .select(
-                files.original_name(full_match_group("name", _FILE_NAME)).alias("source_name"),
-                F.concat(F.lit(f"{self.path}/"), "name").alias("raw_path"),
-            )
-        )
-
-    def land(self, chosen: DataFrame) -> DataFrame:
+    def list_files(self, with_digests: bool = False) -> DataFrame:
+        """The full source_name, raw_origin and raw_path of every file, empty ones included.
+
+        A file put here by other means is named by its file name and has no origin. With
+        ``with_digests``, the files are read to add their sha256.
+        """
+        folder = self.path
+
+        def describe(entry: FileRow) -> Iterator[FileRow]:
+            if not (name := _FILE_NAME.fullmatch(entry["name"])):
+                return
+            path = f"{folder}/{name[0]}"
+            described = {"source_name": unquote(name[1].replace("~", "%")), "raw_path": path}
+            if files.exists(_note_path(path)):
+                with files.open_file(_note_path(path)) as note:
+                    described |= json.load(note)
+            if with_digests:
+                with files.open_file(path) as content:
+                    described["sha256"] = files.fingerprint(content)["sha256"]
+            yield described
+
+        schema = "source_name string, raw_origin string, raw_path string, sha256 string"
+        listed = for_each_file(list_entries(self.spark, folder).where("is_file"), describe, schema)
+        return listed if with_digests else listed.drop("sha256")
+
+    def land(self, chosen: DataFrame, origin: str = LOOSE) -> DataFrame:
         """Copy one inbox file per source into the zone, replacing the source's earlier file.
 
         Returns source_name, file_name, n_bytes, sha256 and raw_path for each row. Nothing is landed
         for a row without a file_name.
         """
+        return self.record(self.copies(chosen, origin, _LANDING_SCHEMA))
+
+    def copies(self, chosen: DataFrame, origin: str, schema: str) -> DataFrame:
+        """The plan behind `land`, with any columns of ``chosen`` that ``schema`` names."""
         staging = self.staging
 
         def copy(file: FileRow) -> Iterator[FileRow]:
             if file["file_name"] is None:
                 yield {"raw_path": None}
                 return
-            with open_content(file) as content:
-                yield dict(files.write_file(content, file["raw_path"], staging))
+            with open_content(file) as csv, files.StagedFiles(staging) as staged:
+                copied = stage_landing(staged, csv, file["raw_path"], file["source_name"], origin)
+            yield {"raw_origin": origin, **copied}
 
         addressed = chosen.withColumn("raw_path", self.path_of("source_name"))
-        return self.record(for_each_file(addressed, copy, _LANDING_SCHEMA))
+        return for_each_file(addressed, copy, schema)
 
     def record(self, landings: DataFrame) -> DataFrame:
         """Carry out a plan that lands files, once, and keep its rows as the latest manifest."""

@@ -3,5 +3,6 @@
 Each job turns a streaming DataFrame into writers that are ready to start, so the caller chooses
 the source and the trigger. Checkpoints and results live in a `Lake`, and starting the same job on
 the same lake resumes it. No job sets a watermark: a row counts however late it comes, and neither
-batching nor arrival order affects a result.
+batching nor arrival order affects a result. What a job must remember is kept in stored tables, not
+in stream state.
 """

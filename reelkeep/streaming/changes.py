@@ -1,9 +1,7 @@
 """Clean the change feed and apply it to the catalogue as it arrives."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import CHANGE_SCHEMA
 from reelkeep.sources.tables import read_table
+from reelkeep.storage.daily_table import DailyTable
 from reelkeep.storage.lake import Lake
-from reelkeep.streaming.runner import StreamingJob, read_folder, replay, to_folder, to_merge_table
-
-_CHANGE_HEAD = "change_id bigint, show_id string, change_kind string, changed_at timestamp_ntz"
+from reelkeep.storage.merge_table import MergeTable
+from reelkeep.storage.scratch import cached, materialize
+from reelkeep.streaming.runner import StreamingJob, replay, to_batches
 
 
 def replay_changes(job: StreamingJob, lake: Lake, data_dir: str) -> None:
@@ -23,52 +22,80 @@ def replay_changes(job: StreamingJob, lake: Lake, data_dir: str) -> None:
     replay(job, lake, changes, CHANGE_SCHEMA, arrived_at="received_at")
 
 
-def drop_redeliveries(changes: DataFrame) -> DataFrame:
-    """Keep the first row of each change_id of a stream, however far apart its repeats arrive.
+def change_table(lake: Lake, name: str) -> DailyTable:
+    """Changes by the day they were made.
 
-    Spark does not reduce a stream's rows before it shuffles them to its state, so repeats are
-    first thinned out where they are read. A flood of one change then cannot swamp a task.
+    A redelivery repeats the whole row, so however late it comes, it is found in that one day.
     """
+    return DailyTable(lake, name, "changed_at")
+
+
+def merge_first_deliveries(
+    changes: DataFrame,
+    lake: Lake,
+    name: str,
+    table: MergeTable,
+    summarize: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Merge ``summarize(batch, new)`` into a table, where no change is ever ``new`` twice."""
+    seen = change_table(lake, f"{name}_seen")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["change_id"], return_index=True)
-            yield batch.take(first_rows)
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            new = materialize(seen.unseen(batch, "change_id"), name)
+            table.merge(summarize(batch, new), batch_no)
+        # Recorded last, so that a batch which stops before this point finds the same changes new.
+        seen.append(new.select("change_id", "changed_at"), batch_no)
 
-    return changes.mapInArrow(thin_out, changes.schema).dropDuplicates(["change_id"])
+    return to_batches(changes, lake, name, merge)
+
+
+def _append_once(changes: DataFrame, lake: Lake, name: str, batch_no: int) -> None:
+    table = change_table(lake, name)
+    table.append(table.unseen(changes, "change_id"), batch_no)
 
 
 def clean_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
     """Append each change once: cleaned to ``clean_changes``, or raw to ``rejected_changes``."""
-    destinations = {
-        "clean_changes": feed.accepted_changes(changes),
-        "rejected_changes": feed.rejected_changes(changes),
-    }
-    # All deliveries of a change get the same verdict, so each side can drop its own repeats.
-    return [to_folder(drop_redeliveries(rows), lake, name) for name, rows in destinations.items()]
+
+    def sort_out(batch: DataFrame, batch_no: int) -> None:
+        # All deliveries of a change get the same verdict, so each side can drop its own repeats.
+        with cached(batch):
+            _append_once(feed.accepted_changes(batch), lake, "clean_changes", batch_no)
+            _append_once(feed.rejected_changes(batch), lake, "rejected_changes", batch_no)
+
+    return [to_batches(changes, lake, "clean_changes", sort_out)]
 
 
 def change_verdicts(lake: Lake) -> DataFrame:
     """Every stored change with its verdict and, for an accepted upsert, its title and year."""
-    upserted = {name: F.when(feed.is_upsert(), F.col(name)) for name in ("title", "release_year")}
-    clean = read_folder(lake, "clean_changes", f"{_CHANGE_HEAD}, title string, release_year int")
-    accepted = clean.withColumns({"verdict": F.lit(feed.ACCEPTED), **upserted})
-    rejected = read_folder(lake, "rejected_changes", f"{_CHANGE_HEAD}, verdict string")
+    head = ("change_id", "show_id", "change_kind", "changed_at")
+    upserted = (F.when(feed.is_upsert(), F.col(n)).alias(n) for n in ("title", "release_year"))
+    clean = change_table(lake, "clean_changes").read()
+    accepted = clean.select(*head, F.lit(feed.ACCEPTED).alias("verdict"), *upserted)
+    rejected = change_table(lake, "rejected_changes").read().select(*head, "verdict")
     return rejected.unionByName(accepted, allowMissingColumns=True)
 
 
 def apply_arriving_changes(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
     """Merge upserts and deletes into the state table ``catalogue``; the rest go to ``quarantine``.
 
-    The catalogue needs no memory of past deliveries, since the latest change of a title wins
-    however often and in whatever order it comes.
+    Neither needs a memory of past deliveries. The latest change of a title wins however often and
+    in whatever order it comes, and the quarantine is read without repeats.
     """
-    catalogue = feed.state_table(lake.store("catalogue"))
-    rejected = drop_redeliveries(feed.rejected_changes(changes))
-    return [
-        to_merge_table(feed.states_from_changes(changes), lake, "catalogue", catalogue),
-        to_folder(rejected, lake, "quarantine"),
-    ]
+    catalogue, quarantine = feed.state_table(lake.store("catalogue")), quarantine_table(lake)
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            catalogue.merge(feed.states_from_changes(batch), batch_no)
+            quarantine.merge(feed.rejected_changes(batch), batch_no)
+
+    return [to_batches(changes, lake, "catalogue", apply)]
+
+
+def quarantine_table(lake: Lake) -> MergeTable:
+    """The changes that `apply_arriving_changes` could not apply, each once and with its verdict."""
+    return MergeTable(lake.store("quarantine"), combine=lambda rows: rows.distinct())
 
 
 def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Take in archives and CSV files as they arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelkeep.functions import csv
 from reelkeep.schemas import CSV_TEXT_SCHEMA, INBOX_SCHEMA, RAW_COLUMNS
-from reelkeep.sources.archives import USABLE, inspect_archives, land_archives
+from reelkeep.sources.archives import USABLE, land_archives
 from reelkeep.sources.csv_texts import parse_texts
 from reelkeep.sources.inbox import is_top_level
 from reelkeep.sources.tables import read_table
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable, append_only
-from reelkeep.storage.scratch import cached
+from reelkeep.storage.raw_zone import FROM_ARCHIVE, RawZone
+from reelkeep.storage.scratch import Scratch
 from reelkeep.streaming.runner import read_folder, replay, to_batches, to_folder
 
 
@@ -43,31 +46,40 @@ def land_arriving_archives(inbox: DataFrame, lake: Lake) -> list[DataStreamWrite
     def land_batch(archives: DataFrame, batch_no: int) -> None:
         if landings.has_merged(batch_no):
             return
-        with cached(inspect_archives(archives)) as inspected:
-            refused = inspected.where(~is_usable).drop("member_name", "n_bytes", "sha256")
+        with Scratch(lake.spark, "unpacked") as scratch:
+            # Whether an archive is usable shows only in unpacking it, so the CSVs wait here.
+            waiting = RawZone(lake.spark, scratch.folder())
+            unpacked = scratch.save(land_archives(archives, waiting, one_per_source=False))
+            outcomes = unpacked.drop("raw_path")
+            refused = outcomes.where(~is_usable).drop("member_name", "n_bytes", "sha256")
             unusable.merge(refused, batch_no)
-            arrived = inspected.where(is_usable).drop("status")
+            arrived = outcomes.where(is_usable).drop("status")
             arrived = arrived.withColumn("n_usable", F.lit(1).cast("bigint"))
             known = arrived.unionByName(landings.store.read()) if landings.exists() else arrived
-            newest = _newest_per_source(known).withColumnRenamed("archive_name", "file_name")
-            winners = archives.join(newest, ["source_name", "file_name", "modified_at"], "semi")
-            land_archives(winners, lake.raw).write.format("noop").mode("append").save()
+            delivery = ["source_name", "archive_name", "modified_at"]
+            winners = unpacked.where(is_usable).join(_newest_per_source(known), delivery, "semi")
+            names = {"member_name": "file_name", "raw_path": "file_path"}
+            lake.raw.land(winners.withColumnsRenamed(names), FROM_ARCHIVE)
             # Recorded last, so that a batch which stops before this point is landed again.
             landings.merge(arrived, batch_no)
 
     return [to_batches(inbox.where(is_top_level(".zip")), lake, "landings", land_batch)]
 
 
-def append_arriving_csv(files: DataFrame, lake: Lake) -> list[DataStreamWriter]:
+def append_arriving_csv(
+    files: DataFrame, lake: Lake, renames: Mapping[str, str] | None = None
+) -> list[DataStreamWriter]:
     """Append each file's records, with their origin, to ``records``, split by landing date.
 
     ``arrivals`` gets a row per file, so that files without records are accounted for as well.
+    ``renames`` maps the sources' own column names to the usual ones.
     """
     dated = files.withColumn("landed_on", F.col("landed_at").cast("date"))
     n_lines = F.size(F.filter(csv.split_lines(F.col("csv_text")), csv.has_content))
     arrivals = dated.withColumn("is_empty", n_lines <= 1).drop("csv_text")
+    records = parse_texts(dated, RAW_COLUMNS, renames=renames)
     return [
-        to_folder(parse_texts(dated, RAW_COLUMNS), lake, "records").partitionBy("landed_on"),
+        to_folder(records, lake, "records").partitionBy("landed_on"),
         to_folder(arrivals, lake, "arrivals"),
     ]
 

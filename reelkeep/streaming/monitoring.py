@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelkeep.functions.aggregates import total
 from reelkeep.functions.rows import none_null
-from reelkeep.functions.times import newest_first, timestamp_literal
+from reelkeep.functions.times import newest_first
 from reelkeep.operators.dedup import deduplicate
 from reelkeep.operators.ordered import carry_forward
 from reelkeep.operators.skew import lookup_join
 from reelkeep.plans.history.changes import is_delete, is_upsert
+from reelkeep.storage.daily_table import DailyTable
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
-from reelkeep.storage.scratch import Scratch
-from reelkeep.streaming.changes import drop_redeliveries, replay_changes
-from reelkeep.streaming.runner import to_batches, to_merge_table
+from reelkeep.storage.scratch import cached
+from reelkeep.streaming.changes import change_table, merge_first_deliveries, replay_changes
+from reelkeep.streaming.runner import to_batches
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
@@ -24,40 +26,35 @@ LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
 RETURN_PERIOD = timedelta(hours=168)
 
-_RETAINED_WINDOW_TABLES = 10
+_QUALITY_COUNTS = ("n_rows", "n_changes", "n_deletes", "n_incomplete", "n_late")
 
 
-def count_feed_quality(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
-    """Keep ``quality_windows`` at the feed's volume and faults per sliding window of changed_at.
+def quality_table(lake: Lake) -> MergeTable:
+    """The feed's volume and faults per sliding window of changed_at."""
+    sums = [total(name).alias(name) for name in _QUALITY_COUNTS]
+    store = lake.store("quality_windows")
+    return MergeTable(store, combine=lambda counts: counts.groupBy("window_start").agg(*sums))
 
-    n_rows counts every delivery, the other figures each change once. The table has four rows per
-    day, so each batch simply replaces it.
-    """
-    first_deliveries = changes.select(
-        "change_id",
-        "changed_at",
-        is_delete().alias("is_delete"),
-        (is_upsert() & ~none_null(changes.columns)).alias("is_incomplete"),
-        (F.col("received_at") - F.col("changed_at") > LATE_AFTER).alias("is_late"),
-    ).transform(drop_redeliveries)
-    counts = (
-        first_deliveries.unionByName(changes.select("changed_at"), allowMissingColumns=True)
-        .groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"))
-        .agg(
-            F.count_if(F.isnull("change_id")).alias("n_rows"),
-            F.count("change_id").alias("n_changes"),
-            F.count_if("is_delete").alias("n_deletes"),
-            F.count_if("is_incomplete").alias("n_incomplete"),
-            F.count_if("is_late").alias("n_late"),
-        )
+
+def count_feed_quality(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
+    """Keep the `quality_table` current. n_rows counts every delivery, the rest each change once."""
+    flags = {
+        "n_changes": F.lit(True),
+        "n_deletes": is_delete(),
+        "n_incomplete": is_upsert() & ~none_null(changes.columns),
+        "n_late": F.col("received_at") - F.col("changed_at") > LATE_AFTER,
+    }
+    flagged = changes.select(
+        "change_id", "changed_at", *(flag.cast("bigint").alias(n) for n, flag in flags.items())
     )
-    table = lake.store("quality_windows")
 
-    def replace_table(windows: DataFrame, _: int) -> None:
-        table.publish(windows)
-        table.expire(keep=_RETAINED_WINDOW_TABLES)
+    def by_window(batch: DataFrame, new: DataFrame) -> DataFrame:
+        deliveries = batch.select("changed_at", F.lit(1).cast("bigint").alias("n_rows"))
+        start = F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
+        return new.unionByName(deliveries, allowMissingColumns=True).select(start, *_QUALITY_COUNTS)
 
-    return [to_batches(counts, lake, "quality_windows", replace_table).outputMode("complete")]
+    table = quality_table(lake)
+    return [merge_first_deliveries(flagged, lake, "quality_windows", table, by_window)]
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:
@@ -93,23 +90,23 @@ def session_table(lake: Lake) -> MergeTable:
 
 def track_edit_sessions(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
     """Merge each change, once, into the `session_table`. A late one may join two sessions."""
-    spans = (
-        changes.where(F.col("show_id").isNotNull())
-        .select(
-            "change_id",
-            "show_id",
-            F.col("changed_at").alias("first_at"),
-            F.col("changed_at").alias("last_at"),
-            F.lit(1).cast("bigint").alias("n_changes"),
-            is_delete().cast("bigint").alias("n_deletes"),
-        )
-        .transform(drop_redeliveries)
-        .drop("change_id")
+    spans = changes.where(F.col("show_id").isNotNull()).select(
+        "change_id",
+        "changed_at",
+        "show_id",
+        F.col("changed_at").alias("first_at"),
+        F.col("changed_at").alias("last_at"),
+        F.lit(1).cast("bigint").alias("n_changes"),
+        is_delete().cast("bigint").alias("n_deletes"),
     )
-    return [to_merge_table(spans, lake, "edit_sessions", session_table(lake))]
 
+    def new_spans(_: DataFrame, new: DataFrame) -> DataFrame:
+        return new.drop("change_id", "changed_at")
+
+    return [merge_first_deliveries(spans, lake, "edit_sessions", session_table(lake), new_spans)]
 
-def pair_returns(events: DataFrame, scratch: Scratch) -> DataFrame:
+
+def pair_returns(events: DataFrame) -> DataFrame:
     """Each delete with its title's first upsert strictly later and within `RETURN_PERIOD`.
 
     Walking a title's events backwards in time, that is the upsert seen last, so deletes are never
@@ -124,7 +121,6 @@ def pair_returns(events: DataFrame, scratch: Scratch) -> DataFrame:
         order_by=["backwards"],
         value="upsert",
         into="next",
-        scratch=scratch,
     )
     in_time = F.when(F.col("next.changed_at") - F.col("changed_at") <= RETURN_PERIOD, F.col("next"))
     return walked.where(~F.col("is_upsert")).select(
@@ -144,27 +140,29 @@ def return_table(lake: Lake) -> MergeTable:
     )
 
 
-def _events_near(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct stored events of a batch's titles that are within a period of its time span."""
-    first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).collect()[0]
-    if first is None:
-        return batch
-    reach = timestamp_literal(first) - RETURN_PERIOD, timestamp_literal(last) + RETURN_PERIOD
-    in_reach = stored.where(F.col("changed_at").between(*reach))
-    return lookup_join(in_reach, batch.select("show_id").distinct(), ["show_id"], "semi").distinct()
+def events_in_reach(batch: DataFrame, stored: DailyTable) -> DataFrame:
+    """The distinct stored events that an event of the batch could be paired with, and its own.
 
+    Each event reaches a period around its own day, for its own title. A late one therefore adds
+    only its own days to what is read, not all those in between.
+    """
+    steps = range(-RETURN_PERIOD.days, RETURN_PERIOD.days + 1)
+    days = {day + timedelta(step) for day in stored.days_of(batch) if day for step in steps}
+    day = F.col("changed_at").cast("date")
+    around = F.explode(F.sequence(F.date_add(day, steps[0]), F.date_add(day, steps[-1])))
+    reach = batch.select("show_id", around.alias("on")).distinct()
+    nearby = stored.read(days).withColumn("on", day)
+    return lookup_join(nearby, reach, ["show_id", "on"], "semi").drop("on").distinct()
 
-def track_returns(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
-    """Keep the `return_table` current, whether a delete or its return arrives first.
 
-    Each batch is paired with the stored events of its own titles that are near enough in time.
-    """
-    seen, returns = MergeTable(lake.store("events"), DataFrame.distinct), return_table(lake)
+def track_returns(changes: DataFrame, lake: Lake) -> list[DataStreamWriter]:
+    """Keep the `return_table` current, whether a delete or its return arrives first."""
+    seen, returns = change_table(lake, "events"), return_table(lake)
 
     def pair_batch(batch: DataFrame, batch_no: int) -> None:
-        seen.merge(batch, batch_no)
-        with Scratch(lake.spark, "returns") as scratch:
-            returns.merge(pair_returns(_events_near(batch, seen.store.read()), scratch), batch_no)
+        with cached(batch):
+            seen.append(batch.distinct(), batch_no)
+            returns.merge(pair_returns(events_in_reach(batch, seen)), batch_no)
 
     events = changes.where(F.col("show_id").isNotNull() & (is_upsert() | is_delete())).select(
         "show_id", "changed_at", "change_id", is_upsert().alias("is_upsert")
@@ -176,7 +174,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and count its rows, redeliveries, gaps and late changes per sliding day."""
     lake = Lake.fresh(spark, "feed_quality")
     replay_changes(count_feed_quality, lake, data_dir)
-    return lake.store("quality_windows").read()
+    return quality_table(lake).read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelkeep.functions.times import timestamp_literal
 from reelkeep.operators.conform import conform
-from reelkeep.session import shuffle_partitions, temporary_settings
 from reelkeep.storage.lake import Lake
-from reelkeep.storage.merge_table import MergeTable
 from reelkeep.storage.scratch import Scratch
 
 StreamingJob = Callable[[DataFrame, Lake], Sequence[DataStreamWriter]]
@@ -31,41 +29,28 @@ def read_folder(lake: Lake, name: str, columns: str) -> DataFrame:
 def to_batches(
     stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand each batch and its number to ``handle``, which sees it again after an untimely stop."""
-    return _checkpointed(stream, lake, name).foreachBatch(handle)
+    """Hand each batch and its number to ``handle``, which sees it again after an untimely stop.
 
+    What ``handle`` materializes is deleted after the batch.
+    """
 
-def to_merge_table(stream: DataFrame, lake: Lake, name: str, table: MergeTable) -> DataStreamWriter:
-    """Merge each batch into a stored table, exactly once."""
-
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        if table.has_merged(batch_no):
-            # Stateful operators upstream save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.merge(batch, batch_no)
+    def handle_in_scratch(batch: DataFrame, batch_no: int) -> None:
+        with Scratch(lake.spark, name):
+            handle(batch, batch_no)
 
-    return to_batches(stream, lake, name, merge)
+    return _checkpointed(stream, lake, name).foreachBatch(handle_in_scratch)
 
 
 def _checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
 
 
-def catch_up(
-    job: StreamingJob, lake: Lake, stream: DataFrame, state_partitions: int | None = None
-) -> None:
-    """Start or resume a job, process what is new in the stream, and stop.
-
-    ``state_partitions`` stands in for the session's shuffle partitions in the job's queries.
-    """
-    partitions = str(state_partitions or shuffle_partitions(lake.spark))
+def catch_up(job: StreamingJob, lake: Lake, stream: DataFrame) -> None:
+    """Start or resume a job, process what is new in the stream, and stop."""
     queries = []
     try:
-        # A query copies the session's settings when it starts.
-        with temporary_settings(lake.spark, {"spark.sql.shuffle.partitions": partitions}):
-            for writer in job(stream, lake):
-                queries.append(writer.trigger(availableNow=True).start())
+        for writer in job(stream, lake):
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -84,27 +69,20 @@ def replay(
     """Feed a stored table to a job in order of arrival, as when bringing up a new lake.
 
     The rows go in instalments of about equal size. The job stops after each one and resumes from
-    its checkpoint for the next.
+    its checkpoint for the next. Rows without an arrival time go in the first instalment.
     """
-    partitions = _state_partitions(history)
     with Scratch(lake.spark, "replay") as scratch:
         feed = scratch.folder()
         for rows in _in_instalments(conform(history, schema), arrived_at, instalments):
             rows.write.mode("append").parquet(feed)
-            catch_up(job, lake, lake.spark.readStream.schema(schema).parquet(feed), partitions)
-
-
-def _state_partitions(history: DataFrame) -> int:
-    """No more than the cores or the data call for: Spark never merges a state's partitions."""
-    spark = history.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions())
-    return min(needed, shuffle_partitions(spark))
+            catch_up(job, lake, lake.spark.readStream.schema(schema).parquet(feed))
 
 
 def _in_instalments(history: DataFrame, arrived_at: str, instalments: int) -> Iterator[DataFrame]:
     shares = [done / instalments for done in range(1, instalments + 1)]
     (ends,) = history.agg(F.percentile_approx(arrived_at, shares)).collect()[0]
     cuts = [timestamp_literal(end) for end in sorted(set(ends or ()))[:-1]]
+    arrival = F.col(arrived_at)
     for after, through in pairwise([None, *cuts, None]):
-        rows = history if after is None else history.where(F.col(arrived_at) > after)
-        yield rows if through is None else rows.where(F.col(arrived_at) <= through)
+        rows = history if after is None else history.where(arrival > after)
+        yield rows if through is None else rows.where((arrival <= through) | arrival.isNull())

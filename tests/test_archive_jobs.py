@@ -1,18 +1,37 @@
 """The jobs that open archives, against plain Python."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from unittest.mock import patch
+from zipfile import ZipFile
+
+import pytest
 
 from reelkeep.plans.deliveries.backfill import backfill_archive_history
-from reelkeep.plans.deliveries.discover import detect_unchanged_deliveries, source_freshness
+from reelkeep.plans.deliveries.discover import (
+    detect_unchanged_deliveries,
+    freshness,
+    source_freshness,
+)
 from reelkeep.plans.deliveries.ingest import (
     extract_all_archives,
     ingest_newest_archive,
     land_raw_with_fallback,
 )
 from reelkeep.plans.deliveries.refresh import refresh_catalogues, refresh_run_report
+from reelkeep.schemas import INBOX_SCHEMA
+from reelkeep.sources.archives import unpack_all, unpack_csv
 from reelkeep.streaming.deliveries import stream_land_archives
 from tests import brute_force as slow
-from tests.support import assert_rows, local_path, table_records
+from tests.support import (
+    MONDAY,
+    assert_rows,
+    frame,
+    inbox_file,
+    local_path,
+    rows_of,
+    table_records,
+    zip_of,
+)
 
 
 def sources_in(data_dir):
@@ -67,9 +86,11 @@ def test_refresh_reports_every_source(spark, data_dir):
             key = slow.key_name(slow.parse_csv(content.decode())[0])
             counts = slow.curate_text(content.decode())[1]
             status = "loaded" if key else "missing_columns"
-        expected.append((source, status, key, *counts))
+        stage = {"loaded": None, "missing_columns": "transform"}.get(status, "unpack")
+        expected.append((source, status, stage, key, *counts))
     report = refresh_run_report(spark, data_dir)
-    assert_rows(report.drop("archive_name", "member_name", "missing_columns"), expected)
+    details = "archive_name", "member_name", "raw_origin", "missing_columns"
+    assert_rows(report.drop(*details), expected)
 
 
 def test_every_member_of_a_sound_archive_is_extracted(spark, data_dir):
@@ -109,18 +130,64 @@ def test_unchanged_deliveries_are_told_by_their_csv_alone(spark, data_dir):
     assert_rows(detect_unchanged_deliveries(spark, data_dir), expected)
 
 
-def test_freshness_follows_each_sources_newest_usable_archive(spark, data_dir):
-    sources = sources_in(data_dir)
-    times = [file["modified_at"] for files in sources.values() for file in slow.archives_in(files)]
+def test_freshness_counts_each_sources_archives(spark, data_dir):
     expected = []
-    for source, files in sources.items():
+    for source, files in sources_in(data_dir).items():
         archives, usable = slow.archives_in(files), usable_archives(files)
-        statuses = {"landed": "healthy", "no_archive": "silent"}
-        status = statuses.get(newest_delivery(files)[0], "failing")
         last = usable[-1][0]["modified_at"] if usable else None
-        days_behind = last and (max(times).date() - last.date()).days
-        expected.append((source, status, len(archives), len(usable), last, days_behind))
-    assert_rows(source_freshness(spark, data_dir), expected)
+        expected.append((source, len(archives), len(usable), last, 0))
+    assert_rows(source_freshness(spark, data_dir).drop("status", "days_behind"), expected)
+
+
+def test_silence_is_measured_against_the_clock(spark):
+    # Made up for the test: one sound archive, and bytes that are none.
+    sound, broken = zip_of(("t.csv", "x")), b"broken"
+    files = [
+        inbox_file("daily", "1.zip", sound, day=10),
+        inbox_file("on the limit", "1.zip", sound, day=8),
+        inbox_file("stopped", "1.zip", sound, day=7),
+        inbox_file("unusable", "1.zip", sound, day=4),
+        inbox_file("unusable", "2.zip", broken, day=10),
+        inbox_file("without archives", "t.csv", b"", day=10),
+        inbox_file("wrong clock", "1.zip", sound, day=1),
+        inbox_file("wrong clock", "2.zip", sound, day=400),
+    ]
+    inbox = frame(spark, files, INBOX_SCHEMA)
+    today = freshness(inbox, MONDAY + timedelta(days=10, hours=12))
+    assert rows_of(today, "source_name", "status", "days_behind", "n_future") == [
+        ("daily", "healthy", 0, 0),
+        ("on the limit", "healthy", 2, 0),
+        ("stopped", "silent", 3, 0),
+        ("unusable", "failing", 6, 0),
+        ("without archives", "silent", None, 0),
+        ("wrong clock", "silent", 9, 1),
+    ]
+    after_an_outage = freshness(inbox, MONDAY + timedelta(days=13))
+    assert set(rows_of(after_an_outage, "status")) == {("silent",)}
+
+
+def unpack_in(folder, unpack, content):
+    file = {"source_name": "north", "archive_name": "t.zip", "file_bytes": content}
+    file |= {"folder": f"file:{folder}", "_target": f"file:{folder}/titles.csv"}
+    return {row["status"] for row in unpack(file, f"file:{folder}/staging")}
+
+
+@pytest.mark.parametrize("unpack", [unpack_csv, unpack_all])
+def test_each_member_is_unpacked_once(unpack, tmp_path):
+    content = zip_of(("a.csv", "a"), ("b.csv", "b"), ("c.txt", "c"))
+    with patch.object(ZipFile, "open", autospec=True, side_effect=ZipFile.open) as opened:
+        assert unpack_in(tmp_path, unpack, content) <= {"usable", "extracted"}
+    read = [call.args[1].filename for call in opened.call_args_list]
+    assert sorted(read) == ["a.csv", "b.csv", "c.txt"]
+
+
+@pytest.mark.parametrize("unpack", [unpack_csv, unpack_all])
+@pytest.mark.parametrize("last_name", ["z.csv", "z.txt", "../z.txt"])
+def test_a_bad_checksum_in_the_last_member_leaves_no_file(unpack, last_name, tmp_path):
+    sound = zip_of(("a.csv", "first"), (last_name, "intact"), compressed=False)
+    # The last member is corrupted on purpose.
+    assert unpack_in(tmp_path, unpack, sound.replace(b"intact", b"broken")) == {"damaged"}
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
 
 
 def test_backfill_counts_every_usable_archive(spark, data_dir):

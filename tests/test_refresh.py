@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkeep.cli import SOME_SOURCES_FAILED, main
+from reelkeep.operators.conform import SchemaMismatchError
+from reelkeep.plans.curation.titles import curate_csv
 from reelkeep.plans.deliveries.backfill import backfill
 from reelkeep.plans.deliveries.discover import summarize_inbox
 from reelkeep.plans.deliveries.ingest import extract_archives, land_loose_files
 from reelkeep.plans.deliveries.load import load_folder
 from reelkeep.plans.deliveries.refresh import refresh
 from reelkeep.plans.deliveries.resume import STAGES, ResumableRefresh
-from reelkeep.plans.deliveries.transform import land_texts, transform
+from reelkeep.plans.deliveries.transform import harmonise, land_texts, transform
 from reelkeep.schemas import INBOX_SCHEMA, RAW_SCHEMA, WAREHOUSE_SCHEMA
 from reelkeep.session import temporary_settings
 from reelkeep.sources import csv_files
@@ -46,19 +48,25 @@ def inbox_of(spark, *files):
     return frame(spark, [inbox_file(*file) for file in files], INBOX_SCHEMA)
 
 
+def outcomes(report):
+    return rows_of(report, "source_name", "status", "failed_stage")
+
+
 def files_under(folder):
     return sorted(path for path in local_path(folder).rglob("*") if path.is_file())
 
 
-@pytest.mark.parametrize(("keep_failed", "kept"), [(False, []), (True, [("south", "C")])])
-def test_a_second_refresh_replaces_the_first(spark, lake, keep_failed, kept):
+def test_a_second_refresh_replaces_the_rows_of_sources_that_succeed(spark, lake):
     first = [("north", "1.zip", delivery("A", "B")), ("south", "1.zip", delivery("C"))]
-    refresh(inbox_of(spark, *first), lake, keep_failed)
+    refresh(inbox_of(spark, *first), lake)
     later = [("north", "2.zip", delivery("D"), 1), ("south", "2.zip", CUT_ARCHIVE, 1)]
-    report = refresh(inbox_of(spark, *first, *later), lake, keep_failed)
-    statuses = dict(rows_of(report, "source_name", "status"))
-    assert statuses == {"north": "loaded", "south": "bad_archive"}
-    assert rows_of(spark.table(lake.table_name), "source_name", "title") == [("north", "D"), *kept]
+    report = refresh(inbox_of(spark, *first, *later), lake)
+    assert outcomes(report) == [("north", "loaded", None), ("south", "bad_archive", "unpack")]
+    for zone in (lake.processed.read(), spark.table(lake.table_name)):
+        assert rows_of(zone, "source_name", "title", "archive_name") == [
+            ("north", "D", "2.zip"),
+            ("south", "C", "1.zip"),
+        ]
     assert rows_of(lake.raw.list_files(), "source_name") == [("north",), ("south",)]
     assert files_under(lake.raw.staging) == []
 
@@ -96,8 +104,8 @@ def test_the_command_line_refreshes_from_download_folders(spark, lake, tmp_path)
 
 def test_the_command_line_runs_the_stages_one_by_one(spark, lake, tmp_path, capsys):
     csv = tmp_path / "titles.csv"
-    csv.write_text("type,title,cast,release_year\nMovie,A,Bo,2020\nMovie, a,Cy,2020\n")
-    renames = ["--rename", "type=show_type", "--rename", "cast=cast_list"]
+    csv.write_text("type,title,cast,year\nMovie,A,Bo,2020\nMovie, a,Cy,2020\n")
+    renames = ["--rename", "year=release_year"]
     for _ in range(2):
         assert main(["curate", str(csv), lake.processed.path, *renames]) == 0
     old_folder, new_folder = capsys.readouterr().out.split()
@@ -135,7 +143,7 @@ def test_a_storage_failure_is_not_mistaken_for_a_damaged_archive(tmp_path):
 def test_too_many_files_to_broadcast_give_the_same_rows(spark, lake, odd_dir, monkeypatch):
     land_texts(read_table(spark, odd_dir, "raw_csv_files"), lake.raw)
     expected = rows_of(transform(lake)), rows_of(lake.processed.read())
-    monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(csv_files, "BYTES_PER_SLICE", 10_000)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         assert (rows_of(transform(lake)), rows_of(lake.processed.read())) == expected
@@ -223,3 +231,105 @@ def test_a_stopped_refresh_resumes_at_the_stage_that_did_not_finish(spark, lake,
     assert start().run(titles, "tuesday") == STAGES[stopped_in:]
     assert start().run(titles, "tuesday") == ()
     assert rows_of(spark.table(lake.table_name), "show_id") == [("s1",)]
+
+
+def test_a_day_on_which_every_source_fails_changes_no_row(spark, lake):
+    refresh(inbox_of(spark, *((name, "1.zip", delivery(name)) for name in "abcd")), lake)
+    before = rows_of(spark.table(lake.table_name))
+    failing = [
+        ("a", "2.zip", CUT_ARCHIVE),
+        ("b", "2.zip", zip_of(("titles.csv", "show_id,name\ns1,B\n"))),
+        ("c", "titles.csv", b"show_id,title,release_year\n"),
+    ]
+    assert outcomes(refresh(inbox_of(spark, *failing), lake, fallback="titles.csv")) == [
+        ("a", "bad_archive", "unpack"),
+        ("b", "missing_columns", "transform"),
+        ("c", "no_archive", "unpack"),
+    ]
+    assert len(before) == 4
+    assert rows_of(spark.table(lake.table_name)) == rows_of(lake.processed.read()) == before
+
+
+def test_a_sound_delivery_without_titles_empties_its_source(spark, lake):
+    for archive in (delivery("A"), delivery()):
+        refresh(inbox_of(spark, ("north", "1.zip", archive)), lake)
+    assert spark.table(lake.table_name).isEmpty()
+
+
+def test_the_command_line_resumes_without_the_inbox_and_knows_common_names(spark, lake, tmp_path):
+    archive = zip_of(("titles.csv", "type,title,cast,release_year\nMovie,A,Bo,2020\n"))
+    report = refresh(inbox_of(spark, ("north", "1.zip", archive)), lake, through="land")
+    assert outcomes(report) == [("north", "landed", None)] and lake.processed.current() is None
+
+    def written():
+        paths = files_under(lake.unpacked.path) + files_under(lake.raw.path)
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    before = written()
+    arguments = ["refresh", str(tmp_path / "gone"), lake.root, "--table", lake.table_name]
+    for _ in range(2):
+        assert main([*arguments, "--resume"]) == 0
+    assert main([*arguments, "--from", "load"]) == 0
+    assert rows_of(spark.table(lake.table_name), "show_type", "cast_list") == [("Movie", "Bo")]
+    assert written() == before
+    assert (len(lake.processed.history()), len(lake.store("warehouse").history())) == (1, 2)
+
+
+def test_loose_files_stand_in_when_nothing_was_unpacked(spark, lake):
+    loose = ("north", "titles.csv", b"show_id,title,release_year\ns1,Loose,2020\n")
+    inbox = inbox_of(spark, loose, ("south", "1.zip", delivery("A")))
+    report = refresh(inbox, lake, start="land", fallback="titles.csv")
+    assert outcomes(report) == [("north", "loaded", None), ("south", "no_file", "land")]
+    assert rows_of(lake.raw.list_files(), "raw_origin") == [("loose",)]
+    assert rows_of(spark.table(lake.table_name), "title") == [("Loose",)]
+
+
+def texts_of(spark, **texts):
+    return literal_rows(spark, texts.items(), "source_name string, csv_text string")
+
+
+def test_long_source_names_survive_the_raw_zone(spark, lake):
+    names = ["東京" * 20 + ending for ending in "ab"]
+    text = "show_id,title,release_year\ns1,A,2020\n"
+    land_texts(texts_of(spark, **dict.fromkeys(names, text)), lake.raw)
+    local_path(f"{lake.raw.path}/titles.by~20hand.csv").write_text(text)
+    transform(lake)
+    assert rows_of(lake.processed.read(), "source_name") == list(zip(["by hand", *names]))
+
+
+def test_aliases_fill_the_usual_columns_and_added_ones_are_kept(spark, lake):
+    lines = [
+        "show_id,type,title,released,show_type,rating,stars",
+        "s1,Movie,A,2020,film,12+,5",
+        "s1,Movie,A,2020,film,12+, 4",
+        "s2,Movie,B,2020,film,12+,",
+    ]
+    land_texts(texts_of(spark, north="\n".join(lines), south="type,title\nMovie,C"), lake.raw)
+    assert rows_of(harmonise(lake), "dedup_key") == [("show_id",), (None,)]
+    assert rows_of(lake.processed.read(), "show_type", "release_year", "added_fields") == [
+        ("Movie", 2020, ["show_type=film", "stars= 4"])
+    ]
+    assert spark.table(lake.table_name).columns == ["source_name", *WAREHOUSE_SCHEMA.names]
+
+
+def test_a_foreign_folder_does_not_replace_the_table(spark, lake):
+    table = lake.warehouse(WAREHOUSE_SCHEMA)
+    table.load(frame(spark, [published_title()], WAREHOUSE_SCHEMA))
+    spark.range(25).write.parquet(lake.path("foreign"))
+    with pytest.raises(SchemaMismatchError, match="title, release_year"):
+        load_folder(table, lake.path("foreign"))
+    assert rows_of(table.read(), "title") == [("Low Tide",)]
+
+
+def test_usual_columns_stay_text_even_if_they_look_typed(spark, lake, tmp_path):
+    csv = tmp_path / "titles.csv"
+    csv.write_text("show_id,title,date_added,release_year,n\n007,1,2021-03-05,1e3,1\n")
+    csv.write_text(csv.read_text() + "7,2,2021-03-06,2020,2\n")
+    curate_csv(str(csv), lake.processed)
+    assert rows_of(lake.processed.read()) == [
+        ("007", "1", "2021-03-05", None, 1),
+        ("7", "2", "2021-03-06", 2020, 2),
+    ]
+    table = lake.warehouse(WAREHOUSE_SCHEMA)
+    load_folder(table, lake.processed.locate(*lake.processed.current().folders))
+    assert table.read().count() == 2

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkeep.jobs import all_jobs
 from reelkeep.operators.conform import SchemaMismatchError, conform
 from reelkeep.plans.history.maintenance import compact_partitions, count_data_files, sync_partitions
 from reelkeep.sources.parquet import read_conformed
 from reelkeep.sources.tables import literal_rows
-from reelkeep.storage.files import OwnFolders, write_file
+from reelkeep.storage.files import OwnFolders, qualify, write_file
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
 from reelkeep.storage.scratch import Scratch
@@ -94,6 +95,42 @@ def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not first_file.parent.exists()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collaboration_distance",
+        "detect_unchanged_deliveries",
+        "duplicate_id_clusters",
+        "fuzzy_match_listings",
+        "refresh_catalogues",
+        "stream_reinstated_titles",
+    ],
+)
+def test_a_job_leaves_only_its_result(spark, odd_dir, name):
+    shared = local_path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    result = all_jobs()[name](spark, odd_dir)
+    assert len(set(shared.glob("*")) - before) == 1 and result.count()
+
+
+def test_a_bare_local_path_is_refused_on_a_cluster():
+    cluster = Mock(**{"sql.return_value.collect.return_value": [Mock(value="file:///")]})
+    cluster.sparkContext.master = "yarn"
+    assert qualify(cluster, "file:/mount/lake") == "file:/mount/lake"
+    with pytest.raises(ValueError, match="local to each machine"):
+        qualify(cluster, "/data/lake")
+
+
+def test_each_compacted_partition_has_its_own_writer(spark, lake):
+    table = lake.partitioned_store("titles", "year")
+    rows = by_year(spark, *((number % 14 or None, str(number)) for number in range(280)))
+    table.publish(rows.repartition(2, "name"))
+    compact_partitions(table)
+    table.expire(keep=1)
+    assert len({path.name.split("-")[1] for path in data_files(table)}) == 14
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

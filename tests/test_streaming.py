@@ -1,6 +1,7 @@
 """Streaming jobs give the same result for any batching and order, and after an untimely stop."""
 
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,6 @@ from reelkeep.cli import main
 from reelkeep.jobs import result_sql
 from reelkeep.plans.history import changes as feed
 from reelkeep.schemas import CHANGE_SCHEMA, CSV_TEXT_SCHEMA, INBOX_SCHEMA
-from reelkeep.session import shuffle_partitions, temporary_settings
 from reelkeep.sources.tables import read_table
 from reelkeep.streaming import changes, deliveries, monitoring
 from reelkeep.streaming.runner import catch_up, replay
@@ -50,7 +50,7 @@ def current_catalogue(lake):
         (changes.apply_arriving_changes, current_catalogue, changes.stream_upsert_catalogue),
         (
             monitoring.count_feed_quality,
-            lambda lake: lake.store("quality_windows").read(),
+            lambda lake: monitoring.quality_table(lake).read(),
             monitoring.stream_quality_windows,
         ),
         (
@@ -74,15 +74,40 @@ def test_a_shuffled_feed_gives_the_same_result(spark, lake, odd_dir, job, read_r
     assert_matches_sql(read_result(lake), result_sql(ready_made), odd_dir)
 
 
-def test_a_replay_takes_several_batches_and_sizes_its_state_by_the_data(spark, lake, odd_dir):
-    history = read_table(spark, odd_dir, "title_changes")
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
-        replay(changes.clean_arriving_changes, lake, history, CHANGE_SCHEMA, "received_at")
-        assert shuffle_partitions(spark) == 1000
+def test_a_replay_takes_several_batches_and_keeps_no_stream_state(spark, lake):
+    rows = [change(number, "s1", "upsert", hour=number) for number in range(9)]
+    rows.append(change(9, "s1", "upsert", hour=9) | {"received_at": None, "changed_at": None})
+    history = frame(spark, rows, CHANGE_SCHEMA)
+    replay(changes.clean_arriving_changes, lake, history, CHANGE_SCHEMA, "received_at")
     checkpoint = local_path(lake.path("checkpoints/clean_changes"))
     assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
-    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.streams.active == []
+    assert not (checkpoint / "state").exists() and spark.streams.active == []
+    assert rows_of(changes.change_verdicts(lake), "change_id") == list(zip(range(10)))
+
+
+def days_read_by(rows):
+    return {re.search(r"day=([\d-]+)", path)[1] for path in rows.inputFiles()}
+
+
+def test_a_batch_reads_only_the_days_within_its_reach(spark, lake):
+    events = [change(day, "s1", "upsert", hour=24 * day) for day in range(60)]
+    stored = changes.change_table(lake, "events")
+    stored.append(frame(spark, events, CHANGE_SCHEMA), 0)
+    with_a_late_one = frame(spark, [events[0], events[-1]], CHANGE_SCHEMA)
+    assert days_read_by(stored.unseen(with_a_late_one, "change_id")) == {"2025-10-06", "2025-12-04"}
+    in_reach = monitoring.events_in_reach(with_a_late_one, stored)
+    assert len(days_read_by(in_reach)) == 16
+    assert {row.change_id for row in in_reach.collect()} == {*range(8), *range(52, 60)}
+
+
+def test_a_day_with_many_batches_is_gathered_without_touching_others(spark, lake, monkeypatch):
+    monkeypatch.setattr("reelkeep.storage.daily_table.MAX_FOLDERS_PER_DAY", 2)
+    table = changes.change_table(lake, "events")
+    for number, hour in enumerate([-1, 0, 0, 0]):
+        table.append(frame(spark, [change(number, "s1", "upsert", hour)], CHANGE_SCHEMA), number)
+    assert rows_of(table.read(), "change_id") == list(zip(range(4)))
+    first, *_, last = table.store.history()
+    assert len(last.folders) == 2 and first.folders[0] in last.folders
 
 
 def test_a_late_change_joins_two_sessions(lake):
@@ -107,7 +132,7 @@ def test_an_older_upsert_does_not_bring_a_deleted_title_back(spark, lake):
     batches = [delete, unusable], [upsert, unusable]
     deliver(changes.apply_arriving_changes, lake, CHANGE_SCHEMA, *batches)
     assert current_catalogue(lake).isEmpty()
-    quarantined = spark.read.parquet(lake.path("quarantine"))
+    quarantined = changes.quarantine_table(lake).read()
     assert rows_of(quarantined, "change_id", "verdict") == [(3, "incomplete")]
 
 
