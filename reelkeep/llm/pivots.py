@@ -18,13 +18,14 @@ No link is lost in either step.
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.operators.grouping import unite
 from reelkeep.operators.skew import spread
 from reelkeep.storage.scratch import Scratch
 
@@ -85,8 +86,7 @@ def surviving_pairs(
         firsts.append(np.flatnonzero(opens))
     firsts.append(np.arange(len(order)))
     children = [
-        np.searchsorted(below, np.append(above, len(order)))
-        for above, below in zip(firsts, firsts[1:])
+        np.searchsorted(below, np.append(above, len(order))) for above, below in pairwise(firsts)
     ]
     values = [coordinates[nodes] for coordinates, nodes in zip(levels, firsts[1:])]
 
@@ -143,16 +143,6 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterato
         roots = np.arange(len(bits))
         for left, right in surviving_pairs(tiles, bits, max_distance):
             linked = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-            roots = _unite(roots, left[linked], right[linked])
+            roots = unite(roots, left[linked], right[linked])
         moved = signed != signed[roots]
         yield pa.record_batch({"src": signed[moved], "dst": signed[roots[moved]]})
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's least connected row, after adding links to the forest ``roots``."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots

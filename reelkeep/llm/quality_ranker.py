@@ -6,7 +6,6 @@ regression on feature differences. It uses a bounded number of pairs. Scoring an
 cover every document, and no text is shuffled.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
