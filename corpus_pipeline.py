@@ -41,8 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ``ids`` and ``n_tokens``, replacing columns of those names."""
-    encoded = docs.withColumn("ids", default_piece_model(spark).encode("text"))
+    """Replace each text by its SentencePiece ``ids``, ``n_tokens`` and the ``decoded`` text."""
+    encoded = default_piece_model(spark).round_trip(docs)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

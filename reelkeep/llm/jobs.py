@@ -140,7 +140,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
-    encoded = default_piece_model(spark).round_trip(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = default_piece_model(spark).round_trip(docs)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -22,8 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from reelkeep.functions.rows import column
 from reelkeep.llm.batches import BoundedCache, each_text, per_worker
 
 _SPACE = "▁"
@@ -31,6 +33,7 @@ _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _NO_MERGE = float("-inf")
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 200_000
+_ROWS_AT_ONCE = 256
 # Each byte that is not valid UTF-8 decodes to one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -81,26 +84,24 @@ class PieceModel:
         return decoded(ids)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, its ``ids`` and the text ``decoded`` from them, in one pass.
+        """``docs`` with ``text`` replaced by its ``ids`` and the text ``decoded`` from them.
 
-        Null and empty texts have no ids and decode to empty text. Repeated rows are repeated.
+        Null and empty texts have no ids and decode to empty text. All rows stay, and so do other
+        columns unless they have one of those two names.
         """
         encoder, decoder = self._encoder, self._decoder
+        others = docs.drop("text", "ids", "decoded")
+        schema = StructType([*others.schema, *StructType.fromDDL("ids array<int>, decoded string")])
 
         def both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 # Small slices keep the ids and decoded texts from multiplying a large batch.
-                for at in range(0, len(batch), 256):
-                    rows = batch.slice(at, 256)
-                    ids = encoder().encode(rows["text"])
-                    yield pa.record_batch(
-                        {"doc_id": rows["doc_id"], "ids": ids, "decoded": decoder().decode(ids)}
-                    )
-
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        return docs.select("doc_id", "text").mapInArrow(
-            both_ways, f"doc_id {id_type}, ids array<int>, decoded string"
-        )
+                for at in range(0, len(batch), _ROWS_AT_ONCE):
+                    *kept, texts = batch.slice(at, _ROWS_AT_ONCE).columns
+                    ids = encoder().encode(texts)
+                    yield pa.record_batch([*kept, ids, decoder().decode(ids)], schema.names)
+
+        return docs.select(*map(column, others.columns), "text").mapInArrow(both_ways, schema)
 
 
 def _survives_merging(scores: Mapping[str, float], pair: tuple[str, str]) -> bool:

@@ -31,9 +31,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         left.append([row.doc_id for row in by_id(docs)])
     assert left == [sorted([*good, 1, 80, 81, 82]), [*good, 81, 82], *[[*good, 82]] * 3]
     last = by_id(docs)[-1]
-    assert last.text == f"{prose(82)} <EMAIL>" and last.n_chars == len(last.text)
+    assert last.decoded == f"{prose(82)} <EMAIL>" and last.n_chars == len(last.decoded)
     pieces = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
-    assert last.ids == pieces.encode(last.text) and last.n_tokens == len(last.ids)
+    assert last.ids == pieces.encode(last.decoded) and last.n_tokens == len(last.ids)
 
 
 def test_a_run_keeps_distinct_documents_and_frees_its_stages(spark, corpus_dir):
