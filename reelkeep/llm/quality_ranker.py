@@ -36,14 +36,19 @@ class Ranker:
     def fit(cls, docs: DataFrame, preferences: DataFrame, max_pairs: int = 12_000) -> Self:
         """Fit on at most ``max_pairs`` of ``preferences`` (``better_id``, ``worse_id``).
 
-        Pairs with an unknown or null id are ignored. Without pairs, all texts are equally strong.
+        Pairs with an unknown or null id are ignored, and one row stands for a repeated id. Without
+        pairs, all texts are equally strong.
         """
         named = preferences.select("better_id", "worse_id").dropna()
         pairs = named.orderBy(F.xxhash64(*named.columns), *named.columns).limit(max_pairs).toArrow()
         ids = pa.table({"doc_id": np.unique([column.to_numpy() for column in pairs.columns])})
         compared = docs.join(F.broadcast(docs.sparkSession.createDataFrame(ids)), "doc_id", "semi")
-        described = compared.select("doc_id", _features("text").alias("features")).toArrow()
-        described = described.sort_by([("doc_id", "ascending"), ("features", "ascending")])
+        described = (
+            compared.select("doc_id", _features("text").alias("features"))
+            .groupBy("doc_id")
+            .agg(F.min("features").alias("features"))
+            .toArrow()
+        )
         features = np.frombuffer(b"".join(described["features"].to_pylist()), np.float16)
         features = features.reshape(-1, N_FEATURES).astype(float)
         row_of = {doc_id: row for row, doc_id in enumerate(described["doc_id"].to_pylist())}
