@@ -35,6 +35,8 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _CACHE_ENTRIES = 300_000
 _LONGEST_LISTED = 48
+# The sampled texts are gathered, since a task of a large scan would see too few to count in.
+_SAMPLE_TASKS = 6
 
 Table = tuple[np.ndarray, np.ndarray]
 
@@ -57,7 +59,8 @@ def count_tokens(
     definition = _read_definition(tokenizer_path)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     sample = texts.sample(min(1.0, sample_documents / max(texts.count(), 1)), seed=0)
-    table = _frequent_lengths(sample.select("text"), definition, table_slots)
+    gathered = sample.select("text").repartition(_SAMPLE_TASKS)
+    table = _frequent_lengths(gathered, definition, table_slots)
     counter = per_worker(docs.sparkSession, _TwoTierCounter, definition, table)
 
     @F.arrow_udf("long")
