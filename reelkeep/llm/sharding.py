@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkeep.functions.rows import column
 from reelkeep.llm.expressions import text_or_empty
 from reelkeep.session import shuffle_partitions
 from reelkeep.sources.tables import literal_rows
@@ -49,38 +50,55 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     partitioning of the input. A group too large for the capacity that suffices for all others gets
     a shard to itself, so the rest stay even. With very few groups the last shards may be empty.
     """
+    with Scratch(docs.sparkSession, "sharding") as scratch:
+        placed = _place(docs, n_shards, F.crc32(text_or_empty()).alias("text_crc32"), scratch)
+        return scratch.keep(placed.select("doc_id", "size", "text_crc32", "shard", "slot"))
+
+
+def write_shards(docs: DataFrame, n_shards: int, folder: str) -> None:
+    """Write whole rows to ``<folder>/shard=<n>`` as `assign_shards` places them, with their slot.
+
+    A shard is written by many tasks, in files that are each sorted by slot. The folder must be new.
+    Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
+    """
+    whole_row = F.struct(*map(column, docs.drop("shard", "slot").columns)).alias("document")
+    with Scratch(docs.sparkSession, "sharding") as scratch:
+        placed = _place(docs, n_shards, whole_row, scratch).select("document.*", "shard", "slot")
+        placed.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
+def _place(docs: DataFrame, n_shards: int, carried: Column, scratch: Scratch) -> DataFrame:
+    """Each row's ``doc_id``, ``size``, ``shard`` and ``slot``, and one ``carried`` column."""
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     text = text_or_empty()
-    with Scratch(docs.sparkSession, "sharding") as scratch:
-        sized = docs.select(
-            "doc_id",
-            (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-        )
-        rows = _lay_out(scratch.save(sized), scratch)
-        groups, whole = scratch.save_measured(
-            rows.groupBy("digest")
-            .agg(
-                F.min("start").alias("start"),
-                F.max(F.col("start") + F.col("size")).alias("end"),
-                F.min("row").alias("first_row"),
-            )
-            .drop("digest"),
-            n_groups=F.count("*"),
-            n_bytes=F.max("end"),
+    sized = docs.select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        carried,
+    )
+    rows = _lay_out(scratch.save(sized), scratch)
+    groups, whole = scratch.save_measured(
+        rows.groupBy("digest")
+        .agg(
+            F.min("start").alias("start"),
+            F.max(F.col("start") + F.col("size")).alias("end"),
+            F.min("row").alias("first_row"),
         )
-        first_rows = _first_rows(groups, whole["n_groups"], whole["n_bytes"], n_shards)
+        .drop("digest"),
+        n_groups=F.count("*"),
+        n_bytes=F.max("end"),
+    )
+    first_rows = _first_rows(groups, whole["n_groups"], whole["n_bytes"], n_shards)
 
-        @F.arrow_udf("shard int, slot long")
-        def place(row: pa.Array) -> pa.Array:
-            shard = np.searchsorted(first_rows, row.to_numpy(), "right") - 1
-            slot = row.to_numpy() - first_rows[shard]
-            return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
+    @F.arrow_udf("shard int, slot long")
+    def place(row: pa.Array) -> pa.Array:
+        shard = np.searchsorted(first_rows, row.to_numpy(), "right") - 1
+        slot = row.to_numpy() - first_rows[shard]
+        return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
-        placed = rows.withColumn("place", place("row"))
-        return scratch.keep(placed.select("doc_id", "size", "text_crc32", "place.*"))
+    return rows.withColumn("place", place("row")).select(*sized.columns, "place.*")
 
 
 def _lay_out(sized: DataFrame, scratch: Scratch) -> DataFrame:

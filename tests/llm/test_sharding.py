@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelkeep.llm.jobs import balanced_shards
-from reelkeep.llm.sharding import assign_shards
+from reelkeep.llm.sharding import assign_shards, write_shards
 from reelkeep.sources.tables import literal_rows
-from tests.llm.corpus import by_id, documents, texts_in
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, texts_in
 
 
 def least_largest_shard(texts, n_shards):
@@ -66,3 +67,12 @@ def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_even(spark):
 def test_repeated_rows_and_null_ids_each_get_a_slot(spark):
     docs = literal_rows(spark, [(1, None), (1, None), (None, "")], "doc_id long, text string")
     assert checked_loads(by_id(assign_shards(docs, 3)), [""] * 3) == {0: 24}
+
+
+def test_written_shards_hold_the_whole_rows_in_their_assigned_places(spark, tmp_path):
+    docs = documents(spark, [*ODD_TEXTS, *ODD_TEXTS]).withColumn("shard", F.lit("mine"))
+    write_shards(docs, 4, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert by_id(written.drop("shard", "slot")) == by_id(docs.drop("shard"))
+    place = "doc_id", "shard", "slot"
+    assert by_id(written.select(*place)) == by_id(assign_shards(docs, 4).select(*place))
