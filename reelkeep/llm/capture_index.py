@@ -23,12 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.llm.member_files import MemberWriter, Record, map_records, read_members
-from reelkeep.operators.skew import spread
+from reelkeep.llm.warc import NO_URL, read_records
+from reelkeep.operators.skew import lookup_join, spread
 from reelkeep.session import shuffle_partitions
 from reelkeep.storage.files import open_file, qualify
+from reelkeep.storage.scratch import Scratch
 
 # A URL's scheme, user, host without "www.", port, and path with query. The fragment is left over.
 _URL = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(:[^/?#]*)?/?([^#]*)"
+_BARE = "%(?![0-9A-Fa-f]{2})"
 _PLACE_SCHEMA = "key string, file string, offset long, length long"
 _PART_SCHEMA = "first_key string, last_key string, blocks string, directory string"
 
@@ -36,9 +39,14 @@ _PART_SCHEMA = "first_key string, last_key string, blocks string, directory stri
 def url_key(url: Column | str) -> Column:
     """The sort key of a URL: ``https://www.Example.com:443/a?b#c`` gives ``com,example)/a?b``.
 
-    A null URL has the key of an empty one.
+    Percent escapes are undone, and null and empty URLs have the key of ``about:blank``.
     """
-    host, port, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, at) for at in (1, 2, 3))
+    named = F.coalesce(F.nullif(url, F.lit("")), F.lit(NO_URL))
+    parts = (F.regexp_extract(named, _URL, at) for at in (1, 2, 3))
+    host, port, path = (
+        F.url_decode(F.regexp_replace(F.replace(part, F.lit("+"), F.lit("%2B")), _BARE, "%25"))
+        for part in parts
+    )
     backwards = F.array_join(F.reverse(F.split(F.lower(host), r"\.")), ",")
     return F.concat(backwards, F.regexp_replace(port, "^:(80|443)?$", ""), F.lit(")/"), path)
 
@@ -85,6 +93,21 @@ class CaptureIndex:
             _PLACE_SCHEMA,
         )
 
+    def fetch(self, urls: DataFrame, by_prefix: bool = False) -> DataFrame:
+        """The records that `lookup` finds, each revisit with the payload of its response."""
+        with Scratch(urls.sparkSession, "fetched") as scratch:
+            records = scratch.save(read_records(self.lookup(urls, by_prefix)))
+            is_response = F.col("record_type") == "response"
+            revisits = records.where(~is_response).drop("payload")
+            originals = (
+                read_records(self.lookup(revisits.select(F.col("refers_to_url").alias("url"))))
+                .where(is_response)
+                .select("payload_digest", "payload")
+                .dropDuplicates(["payload_digest"])
+            )
+            resolved = lookup_join(revisits, originals, ["payload_digest"], "left")
+            return scratch.keep(records.where(is_response).unionByName(resolved))
+
 
 def _json_lines(rows: Iterable[Iterable[object]]) -> bytes:
     return "".join(json.dumps(list(row)) + "\n" for row in rows).encode()

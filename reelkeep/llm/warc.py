@@ -24,6 +24,8 @@ from reelkeep.operators.skew import lookup_join, spread
 from reelkeep.storage.files import qualify
 from reelkeep.storage.scratch import Scratch
 
+NO_URL = "about:blank"
+
 # Fixed values of the WARC 1.1 format.
 _VERSION = "WARC/1.1"
 _HTTP_RESPONSE = "application/http; msgtype=response"
@@ -113,7 +115,7 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def _target(url: str | None) -> str:
-    return quote(url or "about:blank", safe=_URI_PUNCTUATION)
+    return quote(url or NO_URL, safe=_URI_PUNCTUATION)
 
 
 def _record_id(page: Record, digest: bytes, date: str) -> str:

@@ -29,7 +29,8 @@ def test_keys_spell_the_host_backwards(spark):
         "https://www.Example.com:443/a/B?q=1#top": "com,example)/a/B?q=1",
         "http://user@blog.example.com:8080": "com,example,blog:8080)/",
         "example.org?q": "org,example)/?q",
-        None: ")/",
+        "http://example.org/%C3%BC+%zz%20%": "org,example)/ü+%zz %",
+        None: "about:blank)/",
     }
     assert dict(urls(spark, *keys).select("url", url_key("url")).collect()) == keys
 
@@ -79,6 +80,18 @@ def test_lookups_cross_blocks_parts_and_archives(spark, without_broadcasts, tmp_
     assert [row.page_id for row in site] == list(range(3, 200, 7))
 
 
+def test_fetching_a_revisit_brings_the_payload_of_its_response(spark, tmp_path):
+    odd_urls = [None, "http://Ü.example/a b+%", "http://plain.example/%41"]
+    rows = [(at, url, prose(at)) for at, url in enumerate(odd_urls)]
+    rows += [(10 + at, "http://copy.example/", prose(at)) for at in range(4)]
+    captures = write_archives(literal_rows(spark, rows, PAGES), str(tmp_path / "archives"))
+    index = CaptureIndex.build(captures, str(tmp_path / "index"))
+    fetched = index.fetch(urls(spark, "copy.example"))
+    assert [(row.refers_to, row.payload.decode()) for row in by_id(fetched)] == [
+        (at if at < 3 else None, prose(at)) for at in range(4)
+    ]
+
+
 def test_a_damaged_record_fails_the_read(spark, tmp_path):
     captures = write_archives(literal_rows(spark, [(1, "u", prose(0))], PAGES), str(tmp_path))
     (archive,) = tmp_path.iterdir()
