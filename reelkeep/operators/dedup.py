@@ -64,10 +64,11 @@ def deduplicate(
     for position, term in enumerate(terms):
         sortable += [term.isNull().alias(f"null_{position}"), term.alias(f"value_{position}")]
     fields = {name: f"value_{at}" for at, name in enumerate(rows.columns, start=len(order_by))}
-    least = F.min(F.struct(*sortable))
     if unordered:
         whole_row = F.struct(*(column(name).alias(field) for name, field in fields.items()))
         least = F.min_by(whole_row, F.struct(*sortable))
+    else:
+        least = F.min(F.struct(*sortable))
     # Spark sorts by the first bytes of the first key, and a hash tells most rows apart in those.
     groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         least.alias("_survivor"), F.count("*").alias("_group_size")

@@ -62,6 +62,8 @@ def refresh(
     """
     reports = lake.store("reports/refresh")
     first = STAGES.index(start) if start else _n_finished(reports)
+    if first == len(STAGES):
+        log.warning("nothing to resume: no run has got past unpacking since the last load")
     for stage in STAGES[first : STAGES.index(through) + 1]:
         with Scratch(lake.spark, stage):
             match stage:
