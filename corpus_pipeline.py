@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.llm.decontamination import drop_contaminated
-from reelkeep.llm.jobs import default_piece_model, training_labels
+from reelkeep.llm.jobs import default_piece_model, read_documents, training_labels
 from reelkeep.llm.pii.model import default_span_model
 from reelkeep.llm.pii.redaction import redact_personal_data
 from reelkeep.llm.quality_ranker import drop_low_quality
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage's table is deleted once the next has been written, so only the last one remains.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with Scratch(spark, "corpus-stage") as scratch:
         for _, stage in filters:

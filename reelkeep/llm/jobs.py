@@ -29,6 +29,14 @@ CONTEXT_TOKENS = 512
 N_SHARDS = 24
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. A single file is dealt out, as it may be one row group."""
+    docs = read_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) > 1:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default that of ``TOKENIZER_DIR``."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
@@ -53,7 +61,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it quotes benchmark items, and where the closest one is."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     closest = F.get("leaks", 0)
     return find_leaks(docs, benchmark).select(
         "doc_id",
@@ -68,13 +76,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hex and the least id in its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by fixed rules and by how typical it is of its language and source."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return apply_quality_rules(read_documents(spark, data_dir))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     spans = F.col("spans")
     base = F.filter(spans, lambda span: span["template"] < len(FAMILY_NAMES))
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -103,7 +111,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those too long for one context window."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     counts = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
@@ -129,7 +137,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long")
 
     proven = F.filter("spans", lambda span: span["proven"])
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return find_personal_data(docs, default_span_model(spark)).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
@@ -140,7 +148,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     encoded = default_piece_model(spark).round_trip(docs)
     return encoded.select(
         "doc_id",
@@ -152,7 +160,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, having learnt from the labels that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return score_quality(docs, training_labels(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -166,7 +174,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``law`` says what is balanced. ``grown_shard`` is null, since one more shard moves every cut.
     """
-    return assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS).select(
+    return assign_shards(read_documents(spark, data_dir), N_SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",
