@@ -10,8 +10,7 @@ The vocabulary is broadcast and no text is shuffled.
 """
 
 import re
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -29,7 +28,6 @@ from reelkeep.functions.rows import column
 from reelkeep.llm.batches import BoundedCache, each_text, per_worker
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _NO_MERGE = float("-inf")
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 200_000
@@ -124,55 +122,72 @@ def _survives_merging(scores: Mapping[str, float], pair: tuple[str, str]) -> boo
     return len(parts) == 1 + bool(left)
 
 
+def _word_pattern(vocabulary: Collection[str]) -> re.Pattern:
+    """Cuts a text where no piece can reach across, so that the parts can be encoded and cached.
+
+    That is before spaces, and at the edges of the alphabet: the characters that a chain of pieces
+    links to the first one, which in practice are the letters.
+    """
+    spellings = [set(piece) - {_SPACE} for piece in vocabulary]
+    alphabet = next(filter(None, spellings))
+    while (linked := set().union(*(s for s in spellings if s & alphabet))) != alphabet:
+        alphabet = linked
+    letters = re.escape("".join(sorted(alphabet)))
+    return re.compile(f"{_SPACE}*+(?:[{letters}]+|[^{_SPACE}{letters}]+)|{_SPACE}+")
+
+
 class _Backtracker:
     """Encodes one word as packed 32-bit ids."""
 
     def __init__(self, pieces: list[tuple[str, float, str]]) -> None:
-        self._ids = {piece: at for at, (piece, _, kind) in enumerate(pieces) if kind == "NORMAL"}
-        self._byte_ids = {
-            int(piece[1:-1], 16): at for at, (piece, _, kind) in enumerate(pieces) if kind == "BYTE"
-        }
+        self.scores = {piece: score for piece, score, kind in pieces if kind == "NORMAL"}
+        self._ids = {piece: np.int32(at).tobytes() for at, (piece, _, _) in enumerate(pieces)}
+        self._compatible = BoundedCache(partial(_survives_merging, self.scores), _CACHED_PAIRS)
+        # An automaton reports matches by their end, so it reads backwards to find their starts.
         self._automaton = ahocorasick.Automaton()
-        for piece in self._ids:
+        self._next_shorter = {}
+        for piece in self.scores:
             if len(piece) > 1:
-                self._automaton.add_word(piece, (len(piece) - 1, piece))
+                self._automaton.add_word(piece[::-1], piece)
+                prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+                known = (prefix for prefix in prefixes if prefix in self.scores)
+                self._next_shorter[piece] = next(known, piece[0])
         self._automaton.make_automaton()
-        scores = {piece: pieces[at][1] for piece, at in self._ids.items()}
-        self._compatible = BoundedCache(partial(_survives_merging, scores), _CACHED_PAIRS)
 
     def __call__(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self._split(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+        return b"".join([self._ids.get(piece) or self._bytes(piece) for piece in self._split(word)])
+
+    def _bytes(self, character: str) -> bytes:
+        return b"".join(self._ids[f"<0x{byte:02X}>"] for byte in character.encode())
 
     def _split(self, word: str) -> list[str]:
-        # The pieces still to try at each position, longest last. Any character can stand alone.
-        untried = [[character] for character in word]
-        for last, (reach, piece) in self._automaton.iter(word):
-            untried[last - reach].append(piece)
+        """Positions are counted as the characters still left. Any character can stand alone."""
+        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
+        compatible, next_shorter = self._compatible, self._next_shorter
         failed = bytearray(len(word) // 8 + 1)
-        chosen, at = [""], 0
-        while at < len(word):
-            if untried[at]:
-                piece = untried[at].pop()
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self._compatible[chosen[-1], piece]:
-                    chosen.append(piece)
-                    at = end
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                at -= len(chosen.pop())
-        return chosen[1:]
+        chosen, left = [""], len(word)
+        piece = longest.get(left - 1) or word[0]
+        while True:
+            rest = left - len(piece)
+            if compatible[chosen[-1], piece] and not failed[rest >> 3] >> (rest & 7) & 1:
+                chosen.append(piece)
+                if not rest:
+                    return chosen[1:]
+                left, piece = rest, longest.get(rest - 1) or word[-rest]
+                continue
+            while piece not in next_shorter:
+                failed[left >> 3] |= 1 << (left & 7)
+                piece = chosen.pop()
+                left += len(piece)
+            piece = next_shorter[piece]
 
 
 class _Encoder:
     def __init__(self, pieces: list[tuple[str, float, str]], prefixed: bool) -> None:
+        backtracker = _Backtracker(pieces)
         self._prefix = _SPACE if prefixed else ""
-        self._words = BoundedCache(_Backtracker(pieces), _CACHED_WORDS)
+        self._word = _word_pattern(backtracker.scores)
+        self._words = BoundedCache(backtracker, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = [self._pack(text) if text else b"" for text in each_text(texts)]
@@ -180,7 +195,7 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def _pack(self, text: str) -> bytes:
-        words = _WORD.findall(self._prefix + text.replace(" ", _SPACE))
+        words = self._word.findall(self._prefix + text.replace(" ", _SPACE))
         return b"".join(map(self._words.__getitem__, words))
 
 
