@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelkeep.operators.skew import spread
+from reelkeep.session import shuffle_partitions
 
 FileRow = dict[str, Any]
 
 _ROWS_PER_BATCH = 1_000
+_TASKS_PER_CORE = 4
 
 
 def for_each_file(
@@ -44,8 +45,15 @@ def for_each_file(
 
 
 def _placed(files: DataFrame) -> DataFrame:
-    """Spread the rows over the cluster, unless they carry their bytes and their scan does that."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    """Spread the rows over the cluster, unless they carry their bytes and their scan does that.
+
+    Even an empty task calls into Python, so a cluster of fixed size gets only a few per core.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if "file_bytes" in files.columns and len(files.inputFiles()) >= cores:
         return files
-    return spread(files, *files.drop("file_bytes").columns)
+    n_tasks = shuffle_partitions(spark)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        n_tasks = min(n_tasks, cores * _TASKS_PER_CORE)
+    return files.repartition(n_tasks, *files.drop("file_bytes").columns)
