@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.functions.aggregates import total
 from reelkeep.operators.conform import conform
 from reelkeep.plans.deliveries.ingest import LANDED, unpack_newest_archives
 from reelkeep.plans.deliveries.transform import curate_files
@@ -166,10 +165,11 @@ def _publish_report(outcomes: DataFrame, stage: str, reports: SnapshotStore) ->
         conform(outcomes.withColumn("status", status), StructType.fromDDL(_REPORT_COLUMNS)),
         stage=F.lit(stage),
         failed_sources=F.count("failed_stage"),
-        **{name: total(name) for name in _ROW_COUNTS},
+        **{name: F.sum(name) for name in _ROW_COUNTS},
     ).tags
+    figures = ", ".join(f"{name} {value}" for name, value in summary.items() if value is not None)
     level = logging.WARNING if summary["failed_sources"] else logging.INFO
-    log.log(level, "refresh: %s; see %s", summary, reports.path)
+    log.log(level, "refresh: %s; see %s", figures, reports.path)
 
 
 def refresh_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:

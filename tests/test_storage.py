@@ -16,7 +16,7 @@ from reelkeep.sources.tables import literal_rows
 from reelkeep.storage.files import OwnFolders, qualify, write_file
 from reelkeep.storage.lake import Lake
 from reelkeep.storage.merge_table import MergeTable
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import Scratch, shared_folder
 from reelkeep.storage.snapshots import MissingVersionError
 from tests.support import assert_rows, data_files, local_path, rows_of
 
@@ -131,6 +131,14 @@ def test_each_compacted_partition_has_its_own_writer(spark, lake):
     assert rows_of(table.read()) == rows_of(rows)
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse_and_stays_as_it_is():
+    settings = {"spark.sql.warehouse.dir": "file:/data/warehouse"}
+    session = Mock(**{"conf.get.side_effect": settings.get})
+    session.sparkContext = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    assert shared_folder(session) == "file:/data/warehouse/reelkeep_scratch"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
