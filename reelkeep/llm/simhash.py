@@ -17,9 +17,12 @@ from reelkeep.llm.expressions import text_or_empty
 from reelkeep.llm.pivots import near_links
 from reelkeep.operators.graph import undirected
 from reelkeep.operators.grouping import connected_components
+from reelkeep.operators.measure import observed
 from reelkeep.operators.skew import lookup_join
 from reelkeep.storage.scratch import Scratch
 
+MAX_BROADCAST_IDS = 2_000_000
+
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -65,23 +68,30 @@ def drop_near_duplicates(
 
     Rows with a null ``doc_id`` are dropped. Of several rows with a kept ``doc_id`` one stays, that
     with the least text.
+
+    Up to `MAX_BROADCAST_IDS` ids that lose a row are broadcast, and no text moves. Beyond that the
+    texts are shuffled once, by id.
     """
-    with Scratch(docs.sparkSession, "representatives") as scratch:
-        kept = scratch.keep(
+    with Scratch(docs.sparkSession, "duplicates") as scratch:
+        counted, measured = observed(
             near_duplicate_groups(docs, shingle_words, max_distance)
             .groupBy("doc_id")
-            .agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
-            .where("doc_id = component_id")
-            .drop("component_id")
+            .agg(F.count("*").alias("n_rows"), F.expr("max(doc_id = component_id) AS stays"))
+            .where("n_rows > 1 OR NOT stays"),
+            n_ids=F.count("*"),
+            n_repeated=F.count_if("stays"),
         )
+        losing = scratch.keep(counted)
+    if measured.get["n_ids"] <= MAX_BROADCAST_IDS:
+        losing = F.broadcast(losing)
     whole_row = list(map(column, docs.columns))
-    single = docs.join(kept.where("n_rows = 1"), "doc_id", "semi").select(whole_row)
-    repeated_ids = kept.where("n_rows > 1")
-    if repeated_ids.isEmpty():
-        return single
+    identified = docs.where(F.col("doc_id").isNotNull())
+    untouched = identified.join(losing, "doc_id", "anti").select(whole_row)
+    if not measured.get["n_repeated"]:
+        return untouched
     least = F.min_by(F.struct(whole_row), F.struct("text")).alias("row")
-    repeated = docs.join(repeated_ids, "doc_id", "semi").groupBy("doc_id").agg(least)
-    return single.union(repeated.select("row.*"))
+    repeated = identified.join(losing.where("stays"), "doc_id", "semi").groupBy("doc_id").agg(least)
+    return untouched.union(repeated.select("row.*"))
 
 
 def _least_in_component(rows: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:

@@ -75,7 +75,11 @@ def test_the_job_equals_comparing_all_pairs(spark, corpus_dir):
     assert list(map(tuple, by_id(simhash_components(spark, corpus_dir)))) == expected
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_one_row_of_each_group_stays_with_all_its_columns(
+    spark, without_broadcasts, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr("reelkeep.llm.simhash.MAX_BROADCAST_IDS", broadcast_ids)
     long = prose(0, 5_000)
     rows = [(long, 5), (long.replace("a", "A") + " x", 3), (None, 7), (" ", 8)]
     rows += [(prose(1), 9)] * 3 + [(prose(2), None)]
