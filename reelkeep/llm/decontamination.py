@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from reelkeep.llm.alignment import closest_end, closest_start
 from reelkeep.llm.batches import Characters, CharacterTable, SpanHasher, chunks, per_worker
 from reelkeep.storage.scratch import Scratch
 
@@ -78,33 +79,6 @@ def drop_contaminated(
     return docs
 
 
-def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance from ``pattern`` to any stretch of ``text``, and where that ends.
-
-    The end is that of the first closest stretch, drawn out for as long as it stays as close.
-
-    A column of the distance matrix is held as two bit vectors, of the cells that are one more and
-    one less than the cell above (Myers, "A fast bit-vector algorithm for approximate string
-    matching based on dynamic programming", 1999).
-    """
-    places: dict[int, int] = defaultdict(int)
-    for at, symbol in enumerate(pattern):
-        places[symbol] |= 1 << at
-    every_row, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    rises, falls, distance = every_row, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, start=1):
-        equal = places.get(symbol, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grew, shrank = falls | ~(level | rises), rises & level
-        distance += bool(grew & last_row) - bool(shrank & last_row)
-        rises = (shrank << 1 | ~(level | grew << 1)) & every_row
-        falls = grew << 1 & level & every_row
-        if distance < best[0] or best == (distance, end - 1):
-            best = (distance, end)
-    return best
-
-
 def _matchers(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """For each block of the benchmark, at least one, the expression for its leaks in ``text``."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
@@ -218,7 +192,7 @@ class _PieceIndex:
         edits, end, low = min(results)
         if edits > budget:
             return None
-        _, length = closest_end(pattern[::-1], words.hashes[low:end].tolist()[::-1])
+        start = low + closest_start(pattern, words.hashes[low:end].tolist(), end - low)
         origin = words.text_starts[text]
-        span = int(words.starts[end - length] - origin), int(words.ends[end - 1] - origin)
+        span = int(words.starts[start] - origin), int(words.ends[end - 1] - origin)
         return edits, item_id, len(pattern), *span

@@ -3,7 +3,8 @@
 Every rolling word k-gram of a text is hashed and joined to the places where templates have it. A
 hit votes for a diagonal, its place in the text less its place in the template. An unedited copy
 votes for one diagonal, and inserted or dropped words move the vote to a neighbouring one, so these
-are merged. The words of each merged span are then verified against the template by edit distance.
+are merged. The words along each merged band are then aligned with the template by edit distance,
+which verifies the span and finds its ends.
 
 Texts are read once. Only hits are shuffled, each diagonal with the few words around it.
 """
@@ -11,10 +12,15 @@ Texts are read once. Only hits are shuffled, each diagonal with the few words ar
 import re
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from reelkeep.llm.alignment import closest_end, closest_start
+from reelkeep.llm.batches import per_worker
 from reelkeep.llm.expressions import text_or_empty
 from reelkeep.llm.license_templates import DEFAULT_TEMPLATES, Template
 from reelkeep.sources.tables import literal_rows
@@ -22,8 +28,15 @@ from reelkeep.sources.tables import literal_rows
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NAME_GRAM, _NOTICE_GRAM = 2, 4
 _MAX_TEMPLATE_WORDS = 1_000_000
-# Words are spelled as one character each, from here on, for Spark's edit distance.
-_FIRST_LETTER = 0x10000
+_ALIGNMENT = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
+
+
+class _Wording(NamedTuple):
+    template: int
+    label: str
+    wording: list[str]
+    gram_words: int
+    budget: int
 
 
 def scan_licenses(
@@ -33,31 +46,32 @@ def scan_licenses(
 
     A span has its ``first_word`` and ``last_word``, counted from 0, the index of its ``template``,
     its ``label`` and a ``score``: one less the word edits per template word. Names need a score of
-    1, and notices ``min_score``. Words are runs of digits, letters and non-ASCII characters, with
-    A to Z lower-cased.
+    1. Notices need ``min_score``, wherever the edits lie, and four words in a row unchanged. Words
+    are runs of digits, letters and non-ASCII characters, with A to Z lower-cased.
 
     Null and empty texts have no words or spans. Rows with the same ``doc_id``, null included,
     count as one document. Templates are broadcast, and refused if they exceed a million words.
     """
-    wordings = _wordings(docs.sparkSession, templates, min_score)
-    diagonals = _vote(docs, wordings).repartition("doc_id")
-    candidates = _merge_neighbours(diagonals).join(
-        F.broadcast(wordings.select("template", "label", "wording", "letters")), "template", "left"
-    )
-    edits = F.col("edits")
-    score = (1 - edits / F.size("wording")).alias("score")
-    span = F.struct("first_word", "last_word", "template", "label", score)
+    spark = docs.sparkSession
+    wordings = _wordings(templates, min_score)
+    table = literal_rows(
+        spark,
+        wordings,
+        "template int, label string, wording array<string>, gram_words int, budget int",
+    ).withColumn("length", F.size("wording"))
+    bands = _merge_neighbours(_vote(docs, table).repartition("doc_id"))
     return (
-        candidates.withColumn("edits", _word_edits())
+        bands.withColumn("aligned", _align(spark, wordings))
+        .join(F.broadcast(table.select("template", "label", "length")), "template", "left")
         .groupBy("doc_id")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.sort_array(F.collect_list(F.when(edits <= F.col("budget"), span))).alias("spans"),
+            F.sort_array(F.collect_list(_verified_span())).alias("spans"),
         )
     )
 
 
-def _wordings(spark: SparkSession, templates: Sequence[Template], min_score: float) -> DataFrame:
+def _wordings(templates: Sequence[Template], min_score: float) -> list[_Wording]:
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     rows, n_words = [], 0
     for index, template in enumerate(templates):
@@ -67,21 +81,20 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], min_score: flo
             raise ValueError(f"the template {template.text!r} needs at least {gram} words")
         if (n_words := n_words + len(words)) > _MAX_TEMPLATE_WORDS:
             raise ValueError(f"scan for at most {_MAX_TEMPLATE_WORDS} template words at a time")
-        letter = {word: chr(_FIRST_LETTER + at) for at, word in enumerate(words)}
         budget = 0 if template.is_name else int(round(len(words) * (1 - min_score), 9))
-        rows.append((index, template.label, words, [letter[w] for w in words], gram, budget))
-    return literal_rows(
-        spark,
-        rows,
-        "template int, label string, wording array<string>, letters array<string>,"
-        " gram_words int, budget int",
-    )
+        rows.append(_Wording(index, template.label, words, gram, budget))
+    return rows
 
 
 def _gram(words: str, start: str, length: int) -> Column:
     return F.xxhash64(F.lit(length), *(F.get(words, F.col(start) + at) for at in range(length)))
 
 
+def _window_start() -> Column:
+    """The first word that a span with a hit on ``diagonal`` can reach within its ``budget``."""
+    return F.greatest(F.col("diagonal") - F.col("budget"), F.lit(0))
+
+
 def _vote(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     """A row per document, template and diagonal with hits, and at least one per document."""
     offsets = F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("gram_words")))
@@ -93,38 +106,42 @@ def _vote(docs: DataFrame, wordings: DataFrame) -> DataFrame:
         "offset",
         "gram_words",
         "budget",
-        F.size("wording").alias("length"),
+        "length",
+        F.get("wording", F.col("offset") - 1).alias("word_before"),
     )
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - _NAME_GRAM, F.lit(0)))
     grams = F.array(*(_gram("words", "place", length) for length in (_NAME_GRAM, _NOTICE_GRAM)))
     place = F.col("place")
-    reach = F.col("length") - F.col("offset") + F.col("budget")
+    window_end = F.col("diagonal") + F.col("length") + F.col("budget")
+    window = F.slice("words", _window_start() + 1, window_end - _window_start())
+    # Only the first hit of a run carries the words, so a copy costs its length and not the square.
+    continues_run = F.get("words", place - 1) == F.col("word_before")
     hits = (
         docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
         .withColumn("place", F.explode(places))
         .withColumn("gram", F.explode(grams))
         .join(F.broadcast(template_grams), "gram", "left")
         .where(F.col("template").isNotNull() | (place == 0))
-        .withColumns({"n_words": F.size("words"), "ahead": F.slice("words", place + 1, reach)})
+        .withColumns({"n_words": F.size("words"), "diagonal": place - F.col("offset")})
+        .withColumn("window", F.when(continues_run, None).otherwise(window))
     )
-    diagonal = (place - F.col("offset")).alias("diagonal")
-    return hits.groupBy("doc_id", "template", "budget", diagonal).agg(
+    return hits.groupBy("doc_id", "template", "budget", "diagonal").agg(
         F.max("n_words").alias("n_words"),
         F.count("template").alias("votes"),
         # Each edit spoils at most as many grams as a gram has words.
         F.max(F.col("length") + 1 - (F.col("budget") + 1) * F.col("gram_words")).alias("quorum"),
-        F.min(F.struct("place", "ahead")).alias("opening"),
-        F.max(place + F.col("gram_words") - 1).alias("last_word"),
+        F.min("window").alias("window"),
     )
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """Join diagonals that the edit budget can bridge. ``found`` is null without enough votes."""
+    """Join diagonals that the edit budget can bridge into a band, led by that with most votes.
+
+    A band's ``window`` is null if it has too few votes.
+    """
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    first_word = F.col("opening.place")
-    found = F.slice("opening.ahead", 1, F.col("last_word") - first_word + 1)
     return (
         diagonals.withColumn("opens_band", gap > F.col("budget"))
         .withColumn("band", F.count_if("opens_band").over(in_order))
@@ -132,16 +149,42 @@ def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
         .agg(
             F.max("n_words").alias("n_words"),
             (F.sum("votes") >= F.max("quorum")).alias("elected"),
-            F.min("opening").alias("opening"),
-            F.max("last_word").alias("last_word"),
+            F.max(F.struct("votes", "diagonal", "window")).alias("lead"),
         )
-        .withColumns({"first_word": first_word, "found": F.when(F.col("elected"), found)})
+        .withColumn("diagonal", F.col("lead.diagonal"))
+        .withColumn("window", F.when(F.col("elected"), F.col("lead.window")))
     )
 
 
-def _word_edits() -> Column:
-    """The word edit distance between the words ``found`` and the template's ``wording``."""
-    spelled = F.transform(
-        "found", lambda word: F.get("letters", F.array_position("wording", word).cast("int") - 1)
+def _align(spark: SparkSession, wordings: Sequence[_Wording]) -> Column:
+    """The stretch of ``window`` that is closest to the ``template``; null if over the budget."""
+    by_template = per_worker(spark, list, [(each.wording, each.budget) for each in wordings])
+
+    def closest(template: pa.Scalar, window: pa.Scalar) -> tuple[int, int, int] | None:
+        if not window.is_valid:
+            return None
+        wording, budget = by_template()[template.as_py()]
+        words = window.as_py()
+        edits, end = closest_end(wording, words)
+        return (closest_start(wording, words, end), end, edits) if edits <= budget else None
+
+    @F.arrow_udf(from_arrow_type(_ALIGNMENT))
+    def aligned(templates: pa.Array, windows: pa.Array) -> pa.Array:
+        return pa.array(list(map(closest, templates, windows)), _ALIGNMENT)
+
+    return aligned("template", "window")
+
+
+def _verified_span() -> Column:
+    """A band's span. It must lie along the band, or a stray hit would report its neighbour's."""
+    start, end = (_window_start() + F.col("aligned")[side] for side in ("start", "end"))
+    diagonal, length = F.col("diagonal"), F.col("length")
+    drift = F.greatest(F.abs(start - diagonal), F.abs(end - length - diagonal))
+    span = F.struct(
+        start.alias("first_word"),
+        (end - 1).alias("last_word"),
+        "template",
+        "label",
+        (1 - F.col("aligned.edits") / length).alias("score"),
     )
-    return F.levenshtein(F.array_join(spelled, "", "?"), F.array_join("letters", ""))
+    return F.when(drift <= F.col("budget"), span)

@@ -56,6 +56,19 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "".join(sentence + chance.choice("  \n") for sentence in sentences).strip()
 
 
+def plain_distance(pattern: Sequence, text: Sequence) -> tuple[int, int]:
+    """The least edit distance to any stretch of ``text`` and its end, from the whole table."""
+    row = [0] * (len(text) + 1)
+    for depth, symbol in enumerate(pattern, start=1):
+        above, row = row, [depth]
+        for at, other in enumerate(text):
+            row.append(min(above[at] + (symbol != other), above[at + 1] + 1, row[-1] + 1))
+    end = row.index(min(row))
+    while row[end + 1 : end + 2] == [min(row)]:
+        end += 1
+    return min(row), end
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts under ids from 0, beside columns whose names clash with the operators' own."""
     return with_clashes(literal_rows(spark, enumerate(texts), "doc_id long, text string"))

@@ -5,10 +5,11 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelkeep.llm.decontamination import LeakRule, closest_end, drop_contaminated, find_leaks
+from reelkeep.llm.alignment import closest_end
+from reelkeep.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from reelkeep.llm.jobs import benchmark_leaks
 from reelkeep.sources.tables import literal_rows, read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_in
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_distance, prose, texts_in
 
 QUESTION = "Which river flows through the old capital before it reaches the sea?"
 
@@ -17,18 +18,6 @@ def items(spark, texts):
     return literal_rows(spark, enumerate(texts), "item_id long, text string")
 
 
-def plain_distance(pattern, text):
-    row = [0] * (len(text) + 1)
-    for depth, symbol in enumerate(pattern, start=1):
-        above, row = row, [depth]
-        for at, other in enumerate(text):
-            row.append(min(above[at] + (symbol != other), above[at + 1] + 1, row[-1] + 1))
-    end = row.index(min(row))
-    while row[end + 1 : end + 2] == [min(row)]:
-        end += 1
-    return min(row), end
-
-
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3)))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert closest_end(pattern, text) == plain_distance(pattern, text)

@@ -1,12 +1,14 @@
 """Licence names and notices."""
 
+import random
+
 import pytest
 
 from reelkeep.llm.jobs import license_labels
 from reelkeep.llm.license_templates import NOTICES, Template
 from reelkeep.llm.licenses import scan_licenses
 from reelkeep.sources.tables import literal_rows
-from tests.llm.corpus import assert_matches_sql, by_id, documents, prose
+from tests.llm.corpus import assert_matches_sql, by_id, documents, plain_distance, prose
 
 # A notice made up for the test, of twenty different words.
 WORDS = [f"w{at}" for at in range(20)]
@@ -36,6 +38,43 @@ def test_neighbouring_diagonals_merge_and_distant_ones_stay_apart(spark):
     ]
 
 
+def test_edits_near_the_ends_cost_no_more_than_others(spark):
+    frayed = ["x" if at in (3, 16) else word for at, word in enumerate(WORDS)]
+    assert spans_of(spark, [frayed, ["y", *frayed, "y"], WORDS[2:-1]]) == [
+        [(0, 19, 0.9)],
+        [(1, 20, 0.9)],
+        [(0, 16, 0.85)],
+    ]
+
+
+def test_scores_equal_those_of_a_plain_edit_distance_table(spark):
+    chance = random.Random(0)
+    texts, expected = [], []
+    for _ in range(300):
+        words = list(WORDS)
+        for _ in range(chance.randint(0, 12)):
+            at = chance.randrange(len(words))
+            words[at : at + 1] = chance.choice([[], ["x"], ["x", words[at]]])
+        texts.append(["y"] * chance.randint(0, 9) + words + ["y"] * chance.randint(0, 9))
+        has_gram = any(plain_distance(WORDS[at : at + 4], words)[0] == 0 for at in range(17))
+        edits, _ = plain_distance(WORDS, texts[-1])
+        expected.append([1 - edits / 20] if has_gram and edits <= 6 else [])
+    assert [[score for *_, score in spans] for spans in spans_of(spark, texts)] == expected
+
+
+def test_a_phrase_that_a_notice_repeats_does_not_report_it_twice(spark):
+    notice = " ".join([*WORDS[:8], *WORDS[:4], *WORDS[12:]])
+    (row,) = scan_licenses(documents(spark, [f"y {notice} y"]), [Template("own", notice)]).collect()
+    assert [(span.first_word, span.last_word, span.score) for span in row.spans] == [(1, 20, 1.0)]
+
+
+def test_a_whole_licence_can_serve_as_a_template(spark):
+    words = [f"w{at}" for at in range(5_000)]
+    docs = documents(spark, [" ".join(["y", *words[:2_000], *words[2_050:]])])
+    (row,) = scan_licenses(docs, [Template("own", " ".join(words))]).collect()
+    assert [(s.first_word, s.last_word, s.score) for s in row.spans] == [(1, 4_950, 0.99)]
+
+
 def test_votes_alone_do_not_make_a_span(spark):
     hollow = [*WORDS[:6], *["x"] * 8, *WORDS[14:]]
     assert spans_of(spark, [hollow, WORDS[:10], WORDS[10:] + WORDS[:10]]) == [[], [], []]
