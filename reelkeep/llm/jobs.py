@@ -76,7 +76,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hex and the least id in its group of near copies."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir)).drop("leads")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

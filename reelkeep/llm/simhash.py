@@ -46,18 +46,20 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
+    """Each row's ``doc_id``, ``fingerprint``, ``component_id`` and whether it ``leads`` that.
 
     Fingerprints within ``max_distance`` bits are linked, and a component is named for the least
     ``doc_id`` that links reach. All texts without words share one. Repeated rows are repeated in
     the result. A row with a null ``doc_id`` links like any other but never names a component.
+    The rows that lead are those with the least id, nulls last, and then the least fingerprint.
     """
     with Scratch(docs.sparkSession, "simhash") as scratch:
         fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
         rows = scratch.save(docs.select("doc_id", fingerprint))
         names = _least_in_component(rows, max_distance, scratch)
         named = lookup_join(rows, names, ["fingerprint"])
-        result = named.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
+        leads = F.col("holds_least") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+        result = named.select("doc_id", "fingerprint", "component_id", leads.alias("leads"))
         return scratch.keep(result)
 
 
@@ -66,45 +68,62 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least ``doc_id`` of each group of near copies, with all its columns.
 
-    Rows with a null ``doc_id`` are dropped. Of several rows with a kept ``doc_id`` one stays, that
-    with the least text.
+    Exactly one row of every group stays, also where ids are null or shared by unlike texts. A null
+    id counts as the greatest, and ties go to the least fingerprint and then the least text.
 
     Up to `MAX_BROADCAST_IDS` ids that lose a row are broadcast, and no text moves. Beyond that the
     texts are shuffled once, by id.
     """
     with Scratch(docs.sparkSession, "duplicates") as scratch:
+        groups = near_duplicate_groups(docs, shingle_words, max_distance)
         counted, measured = observed(
-            near_duplicate_groups(docs, shingle_words, max_distance)
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("n_rows"), F.expr("max(doc_id = component_id) AS stays"))
-            .where("n_rows > 1 OR NOT stays"),
+            groups.groupBy("doc_id")
+            .agg(F.count("*").alias("n_rows"), F.max("leads").alias("stays"))
+            .where("n_rows > 1 OR NOT stays OR doc_id IS NULL"),
             n_ids=F.count("*"),
-            n_repeated=F.count_if("stays"),
+            n_unclear=F.count_if("stays"),
         )
         losing = scratch.keep(counted)
-    if measured.get["n_ids"] <= MAX_BROADCAST_IDS:
-        losing = F.broadcast(losing)
-    whole_row = list(map(column, docs.columns))
-    identified = docs.where(F.col("doc_id").isNotNull())
-    untouched = identified.join(losing, "doc_id", "anti").select(whole_row)
-    if not measured.get["n_repeated"]:
-        return untouched
-    least = F.min_by(F.struct(whole_row), F.struct("text")).alias("row")
-    repeated = identified.join(losing.where("stays"), "doc_id", "semi").groupBy("doc_id").agg(least)
-    return untouched.union(repeated.select("row.*"))
+        if measured.get["n_ids"] <= MAX_BROADCAST_IDS:
+            losing = F.broadcast(losing)
+        whole_row = list(map(column, docs.columns))
+        identified = docs.where(F.col("doc_id").isNotNull())
+        untouched = identified.join(losing, "doc_id", "anti").select(whole_row)
+        if not measured.get["n_unclear"]:
+            return untouched
+        repeated = identified.join(losing.where("stays"), "doc_id", "semi").select(whole_row)
+        unclear = repeated.union(docs.where(F.col("doc_id").isNull()))
+        return untouched.union(scratch.keep(_leading_rows(unclear, groups, shingle_words)))
+
+
+def _leading_rows(docs: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each leader among ``docs``, whose ids alone do not tell them apart."""
+    fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
+    variants = (
+        docs.select("doc_id", fingerprint, F.struct(*map(column, docs.columns)).alias("row"))
+        .groupBy("doc_id", "fingerprint")
+        .agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    )
+    leaders = groups.where("leads").select("doc_id", "fingerprint").distinct().toDF("id", "bits")
+    is_leader = F.expr("doc_id <=> id AND fingerprint = bits")
+    return variants.join(leaders, is_leader, "semi").select("row.*")
 
 
 def _least_in_component(rows: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
-    """Each distinct ``fingerprint`` with the ``least`` id among the rows of its component."""
+    """Each distinct ``fingerprint`` with its ``component_id`` and whether it ``holds_least``."""
     distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("own")))
     graph = undirected(near_links(distinct, max_distance, scratch), "src", "dst")
     members = scratch.save(
         connected_components(graph).toDF("fingerprint", "group").join(distinct, "fingerprint")
     )
-    least = members.groupBy("group").agg(F.min("own").alias("least"))
+    rank = F.struct(F.isnull("own").alias("unnamed"), "own", "fingerprint")
+    least = members.groupBy("group").agg(F.min(rank).alias("least"))
     linked = lookup_join(members, least, ["group"]).select("fingerprint", "least")
+    leader = F.coalesce("least", rank)
     return distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "own").alias("least")
+        "fingerprint",
+        leader["own"].alias("component_id"),
+        (leader["fingerprint"] == F.col("fingerprint")).alias("holds_least"),
     )
 
 

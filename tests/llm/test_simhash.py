@@ -1,6 +1,7 @@
 """SimHash groups, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -82,9 +83,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(
     monkeypatch.setattr("reelkeep.llm.simhash.MAX_BROADCAST_IDS", broadcast_ids)
     long = prose(0, 5_000)
     rows = [(long, 5), (long.replace("a", "A") + " x", 3), (None, 7), (" ", 8)]
-    rows += [(prose(1), 9)] * 3 + [(prose(2), None)]
+    rows += [(prose(1), 9)] * 3 + [(prose(2), None)] * 2 + [(prose(3), None), (prose(1), None)]
+    rows += [(prose(4), 9), (prose(5), 11), (long, 11)]
     docs = with_clashes(literal_rows(spark, rows, "text string, doc_id long"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 9]
+    expected = [rows[1], (None, 7), (prose(1), 9), (prose(4), 9), (prose(5), 11)]
+    expected += [(prose(2), None), (prose(3), None)]
+    assert Counter((row.text, row.doc_id) for row in kept.collect()) == Counter(expected)
     assert set(kept.collect()) <= set(docs.collect())
