@@ -60,7 +60,7 @@ class CaptureIndex:
 
     @classmethod
     def build(cls, captures: DataFrame, folder: str, block_lines: int = 1_000) -> Self:
-        """Index what `write_archives` returned, in a folder that holds no index yet.
+        """Index what `write_archives` or `list_captures` returned, in a folder without an index.
 
         Every row is indexed, repeated and null URLs included. The captures of a much-fetched URL
         simply run over several blocks and parts.
@@ -102,10 +102,10 @@ class CaptureIndex:
             originals = (
                 read_records(self.lookup(revisits.select(F.col("refers_to_url").alias("url"))))
                 .where(is_response)
-                .select("payload_digest", "payload")
-                .dropDuplicates(["payload_digest"])
+                .select("stated_digest", "payload")
+                .dropDuplicates(["stated_digest"])
             )
-            resolved = lookup_join(revisits, originals, ["payload_digest"], "left")
+            resolved = lookup_join(revisits, originals, ["stated_digest"], "left")
             return scratch.keep(records.where(is_response).unionByName(resolved))
 
 

@@ -3,10 +3,11 @@
 import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,16 @@ Record = dict[str, Any]
 
 _RECORDS_AT_ONCE = 256
 _COMPRESSION_LEVEL = 3
+_BYTES_AT_ONCE = 1 << 16
+
+
+class Member(NamedTuple):
+    """A member's byte range in its file, and the ``size`` and ``opening`` of its content."""
+
+    offset: int
+    length: int
+    size: int
+    opening: bytes
 
 
 def map_records(
@@ -85,3 +96,26 @@ def read_members(places: Iterable[Record]) -> Iterator[tuple[Record, bytes]]:
                 content = gzip.decompress(source.read_at(length, offset))
                 for place in same:
                     yield place, content
+
+
+def scan_members(uri: str, until: bytes) -> Iterator[Member]:
+    """Stream through a file's members, holding no more of each than it takes to reach ``until``."""
+    with open_file(uri) as source:
+        offset, pending = 0, b""
+        while pending := pending or source.read(_BYTES_AT_ONCE):
+            inflater, size, opening = zlib.decompressobj(16 + zlib.MAX_WBITS), 0, b""
+            while not inflater.eof:
+                pending = pending or source.read(_BYTES_AT_ONCE)
+                try:
+                    content = inflater.decompress(pending, _BYTES_AT_ONCE)
+                except zlib.error as error:
+                    raise ValueError(f"the member at byte {offset} of {uri} is damaged") from error
+                if not (pending or content or inflater.eof):
+                    raise ValueError(f"the member at byte {offset} of {uri} is cut short")
+                size += len(content)
+                if until not in opening:
+                    opening += content
+                pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            end = source.tell() - len(pending)
+            yield Member(offset, end - offset, size, opening)
+            offset = end

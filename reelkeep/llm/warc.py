@@ -2,6 +2,7 @@
 
 Every record is a gzip member of its own, so it can be read without the rest of its archive. A
 payload that an earlier page already holds is stored as a revisit record, with headers only.
+Archives that crawlers wrote in this layout, as WARC 1.0 or 1.1, can be listed and read too.
 
 Tasks stream archives straight to shared storage. A file appears only when whole and is named for
 its content, so a retried task cannot change the bytes that a finished one has reported.
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.llm.expressions import text_or_empty
-from reelkeep.llm.member_files import MemberWriter, Record, map_records, read_members
+from reelkeep.llm.member_files import MemberWriter, Record, map_records, read_members, scan_members
 from reelkeep.operators.skew import lookup_join, spread
 from reelkeep.storage.files import qualify
-from reelkeep.storage.scratch import Scratch
+from reelkeep.storage.scratch import Scratch, materialize
 
 NO_URL = "about:blank"
 
@@ -33,7 +34,11 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
+# The digest algorithms that crawlers use, with the length of their values in hex.
+_HEX_DIGITS = {"md5": 32, "sha1": 40, "sha256": 64, "sha512": 128}
+
 _READ_SPAN_BYTES = 1 << 20
+_CAPTURE_SCHEMA = "page_id long, url string, file string, offset long, length long"
 
 
 def write_archives(
@@ -42,12 +47,14 @@ def write_archives(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 100,
     archive_bytes: int = 1 << 30,
+    archive_pages: int = 200_000,
 ) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in ``folder`` and say where each went.
 
     The result has each page's ``page_id`` and ``url`` with the ``file``, ``offset`` and ``length``
     of its record. Among equal payloads of at least ``min_revisit_bytes``, the least ``page_id`` is
-    the response and the others revisit it. A new archive begins after ``archive_bytes``.
+    the response and the others revisit it. A new archive begins after ``archive_bytes``, or after
+    ``archive_pages``, which bounds the places that a task holds until the archive has its name.
 
     Null html is an empty payload, and a null URL is archived as ``about:blank``. Repeated rows
     each get a record, and a row with a null ``page_id`` is always a response. Other columns are
@@ -63,6 +70,7 @@ def write_archives(
         folder=qualify(spark, folder),
         date=(captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         archive_bytes=archive_bytes,
+        archive_pages=archive_pages,
     )
     with Scratch(spark, "warc") as scratch:
         large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -79,8 +87,18 @@ def write_archives(
             .distinct()
         )
         records = rows.join(revisits, ["page_id", "digest"], "left")
-        schema = "page_id long, url string, file string, offset long, length long"
-        return scratch.keep(map_records(records, write, schema))
+        return scratch.keep(map_records(records, write, _CAPTURE_SCHEMA))
+
+
+def list_captures(archives: DataFrame) -> DataFrame:
+    """What `write_archives` returns, for existing archives that are named by their URI in ``file``.
+
+    Each archive is streamed once by one task. Only responses and revisits are listed, and those of
+    other writers have no ``page_id``. A repeated file counts once and a null one not at all. An
+    archive that is damaged, cut short or not compressed record by record fails the job.
+    """
+    named = spread(archives.select("file").dropna().distinct(), "file")
+    return materialize(map_records(named, _scan_archives, _CAPTURE_SCHEMA), "captures")
 
 
 def read_records(captures: DataFrame) -> DataFrame:
@@ -88,7 +106,9 @@ def read_records(captures: DataFrame) -> DataFrame:
 
     A record has its ``page_id``, ``url``, ``record_type`` and ``payload``. A revisit has no payload
     but names the response in ``refers_to`` and ``refers_to_url``. ``payload_bytes`` and the SHA-256
-    ``payload_digest`` describe the full payload either way. A damaged record fails the job.
+    ``payload_digest`` describe the full payload either way, and are null where another writer's
+    revisit does not state them. ``stated_digest`` is the record's own, as ``algorithm:hex``.
+    Payloads are given as stored, without undoing HTTP encodings. A damaged record fails the job.
     """
     places = captures.select("file", "offset", "length")
     nearby = spread(places, "file", F.expr(f"offset div {_READ_SPAN_BYTES}"))
@@ -96,7 +116,7 @@ def read_records(captures: DataFrame) -> DataFrame:
         nearby.sortWithinPartitions("file", "offset"),
         _read_records,
         "page_id long, url string, record_type string, payload binary, payload_bytes long,"
-        " payload_digest string, refers_to long, refers_to_url string",
+        " payload_digest string, refers_to long, refers_to_url string, stated_digest string",
     )
 
 
@@ -106,8 +126,11 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
 
 
 def _split_head(content: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields by their lower-cased names, and what follows them."""
     head, _, rest = content.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    lines = (line.partition(":") for line in unfolded.split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
@@ -159,37 +182,89 @@ def _page_record(page: Record, date: str) -> bytes:
 
 
 def _write_records(
-    pages: Iterator[Record], folder: str, date: str, archive_bytes: int
+    pages: Iterator[Record], folder: str, date: str, archive_bytes: int, archive_pages: int
 ) -> Iterator[Record]:
     page = next(pages, None)
     while page:
         places = []
         with MemberWriter(folder, ".warc.gz") as archive:
             archive.append(_info_record(page, date))
-            while page and (not places or archive.size < archive_bytes):
+            while page:
                 offset, length = archive.append(_page_record(page, date))
                 places.append((page["page_id"], page["url"], offset, length))
                 page = next(pages, None)
+                if archive.size >= archive_bytes or len(places) >= archive_pages:
+                    break
         for place in places:
             yield dict(zip(("page_id", "url", "offset", "length"), place), file=archive.uri)
 
 
+def _scan_archives(archives: Iterable[Record]) -> Iterator[Record]:
+    for archive in archives:
+        for member in scan_members(archive["file"], until=_BLANK_LINE):
+            fields, rest = _split_head(member.opening)
+            record_end = len(member.opening) - len(rest) + (_number(fields, "content-length") or 0)
+            if "warc-type" not in fields or not 0 <= member.size - record_end <= len(_BLANK_LINE):
+                raise ValueError(
+                    f"the member at byte {member.offset} of {archive['file']} is not one record"
+                )
+            if fields["warc-type"] in ("response", "revisit"):
+                yield archive | {
+                    "page_id": _number(fields, "page-id"),
+                    "url": _url(fields, "warc-target-uri"),
+                    "offset": member.offset,
+                    "length": member.length,
+                }
+
+
 def _read_records(places: Iterable[Record]) -> Iterator[Record]:
     for place, content in read_members(places):
         fields, rest = _split_head(content)
-        http, payload = _split_head(rest[: int(fields["Content-Length"])])
-        digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha256:"))
-        is_response = fields["WARC-Type"] == "response"
-        if is_response and hashlib.sha256(payload).digest() != digest:
+        block = rest[: int(fields["content-length"])]
+        is_http = fields.get("content-type", "").startswith("application/http")
+        http, payload = _split_head(block) if is_http else ({}, block)
+        algorithm, digest = _stated_digest(fields)
+        record = {
+            "page_id": _number(fields, "page-id"),
+            "url": _url(fields, "warc-target-uri"),
+            "record_type": fields["warc-type"],
+            "stated_digest": digest and f"{algorithm}:{digest}",
+        }
+        if record["record_type"] == "revisit":
+            yield record | {
+                "payload_bytes": _number(http, "content-length"),
+                "payload_digest": digest if algorithm == "sha256" else None,
+                "refers_to": _number(fields, "refers-to-page-id"),
+                "refers_to_url": _url(fields, "warc-refers-to-target-uri") or record["url"],
+            }
+            continue
+        found = {name: hashlib.new(name, payload).hexdigest() for name in {algorithm, "sha256"}}
+        # Crawlers disagree on whether the digest of a chunked payload covers the chunk headers.
+        if digest not in (None, found[algorithm]) and "transfer-encoding" not in http:
             raise ValueError(f"the payload at byte {place['offset']} of {place['file']} is damaged")
-        page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
-        yield {
-            "page_id": page_id and int(page_id),
-            "url": fields["WARC-Target-URI"],
-            "record_type": fields["WARC-Type"],
-            "payload": payload if is_response else None,
-            "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
-            "payload_digest": digest.hex(),
-            "refers_to": refers_to and int(refers_to),
-            "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
+        yield record | {
+            "payload": payload,
+            "payload_bytes": len(payload),
+            "payload_digest": found["sha256"],
         }
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    text = fields.get(name, "")
+    return int(text) if text.removeprefix("-").isdecimal() else None
+
+
+def _url(fields: dict[str, str], name: str) -> str | None:
+    """WARC 1.0 lets a URI stand in angle brackets."""
+    return fields.get(name, "").strip("<>") or None
+
+
+def _stated_digest(fields: dict[str, str]) -> tuple[str, str | None]:
+    """The algorithm of a record's payload digest, and its value in hex if it has a known one."""
+    label, _, value = fields.get("warc-payload-digest", "").partition(":")
+    algorithm, value = label.lower().replace("-", ""), value.rstrip("=")
+    if algorithm not in _HEX_DIGITS:
+        return "sha256", None
+    if len(value) == _HEX_DIGITS[algorithm]:
+        return algorithm, value.lower()
+    return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
