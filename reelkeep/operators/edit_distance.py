@@ -8,7 +8,8 @@ the pigeonhole filter of Pass-Join (Li, Deng, Wang and Feng, 2011) with one more
 
 Many texts can share a signature, for instance all that start with "the story of". They differ only
 in the pieces left out, so those pieces are cut up in the same way, again and again, until no
-signature is crowded.
+signature is crowded. Crowds that this cannot thin out, of very short texts or on the probing side,
+are salted over several tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.measure import observed
-from reelkeep.operators.skew import spread
+from reelkeep.operators.skew import HotKeys, spread
 from reelkeep.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -38,7 +39,19 @@ class _Alignment(NamedTuple):
     second_growth: int = 0
 
 
+def _shifted(alignment: _Alignment) -> Iterator[_Alignment]:
+    """Every way in which edits inside the two left-out pieces can move the rest."""
+    first, second = alignment.first, alignment.second
+    if second == first + 1:
+        # With nothing between the pieces, only their joint growth matters.
+        growths = [(-1, -1), (-1, 0), (0, 0), (0, 1), (1, 1)]
+    else:
+        growths = product((-1, 0, 1), repeat=2)
+    return (_Alignment(first, second, *growth) for growth in growths)
+
+
 _UNSHIFTED = [_Alignment(*left_out) for left_out in combinations(range(_PIECES), 2)]
+_SHIFTED = [variant for alignment in _UNSHIFTED for variant in _shifted(alignment)]
 
 
 def near_text_join(
@@ -55,24 +68,21 @@ def near_text_join(
     only the speed. A pair may appear more than once. Make each side distinct first, as equal rows
     share all their signatures.
     """
-    shifted = [variant for alignment in _UNSHIFTED for variant in _shifted(alignment)]
+    keys = ["_signature", *on]
     probes, index = _unsigned(probes, probe_text, on), _unsigned(index, index_text, on)
     candidates = []
     while True:
-        counted, measured = observed(_crowded(index, crowd), n=F.count("*"))
-        crowded = materialize(counted, "signatures")
-        probes, index = _signed(probes, shifted), _signed(index, _UNSHIFTED)
-        asked, offered = (
-            side.drop("_rest", "_growth").join(crowded, "_signature", "anti")
-            for side in (probes, index)
-        )
+        crowded, hot = _find_crowds(probes, index, keys, crowd)
+        sides = _signed(probes, _SHIFTED), _signed(index, _UNSHIFTED)
+        asked, offered = (side.drop("_rest", "_growth") for side in sides)
+        if crowded is not None:
+            asked, offered = (hot.join(side, crowded, "anti") for side in (asked, offered))
         # Spark's size estimates ignore the many signatures per row and would invite a broadcast.
-        candidates.append(asked.join(offered.hint("merge"), ["_signature", *on]).drop("_signature"))
-        if not measured.get["n"]:
+        candidates.append(hot.join(asked, offered.hint("merge")).drop("_signature"))
+        if crowded is None:
             break
         probes, index = (
-            materialize(side.join(crowded, "_signature", "semi"), "signatures")
-            for side in (probes, index)
+            materialize(hot.join(side, crowded, "semi"), "signatures") for side in sides
         )
     return (
         reduce(DataFrame.unionByName, candidates)
@@ -81,17 +91,6 @@ def near_text_join(
     )
 
 
-def _shifted(alignment: _Alignment) -> Iterator[_Alignment]:
-    """Every way in which edits inside the two left-out pieces can move the rest."""
-    first, second = alignment.first, alignment.second
-    if second == first + 1:
-        # With nothing between the pieces, only their joint growth matters.
-        growths = [(-1, -1), (-1, 0), (0, 0), (0, 1), (1, 1)]
-    else:
-        growths = product((-1, 0, 1), repeat=2)
-    return (_Alignment(first, second, *growth) for growth in growths)
-
-
 def _unsigned(rows: DataFrame, text: str, on: Sequence[str]) -> DataFrame:
     """Add the working columns: a signature of ``on`` alone, and all of the text still to match."""
     return rows.withColumns(
@@ -135,12 +134,30 @@ def _signed(rows: DataFrame, alignments: Sequence[_Alignment]) -> DataFrame:
     )
 
 
-def _crowded(index: DataFrame, crowd: int) -> DataFrame:
-    """The signatures that too many rows will get, unless their texts must all be near each other.
+def _find_crowds(
+    probes: DataFrame, index: DataFrame, keys: Sequence[str], crowd: int
+) -> tuple[DataFrame | None, HotKeys]:
+    """The ``keys`` to refine, if there are any, and those too frequent for one task.
 
-    Crowds are spotted on a sample. One that is overlooked is joined as it is and loses nothing.
+    A signature is refined if too many rows of the index will get it, unless their texts must all be
+    near each other. Crowds are spotted on a sample. One that is overlooked is joined as it is and
+    loses nothing.
     """
-    sightings = min(crowd, _SIGHTINGS_OF_A_CROWD)
-    signed = _signed(index.sample(sightings / crowd, seed=0), _UNSHIFTED)
-    sizes = signed.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
-    return sizes.where(F.col("count") >= sightings).select("_signature")
+    spark, sightings = index.sparkSession, min(crowd, _SIGHTINGS_OF_A_CROWD)
+    share = sightings / crowd
+    per_row = probes.select(F.lit(len(_SHIFTED))).union(index.select(F.lit(len(_UNSHIFTED))))
+    n_sampled = int((per_row.groupBy().sum().first()[0] or 0) * share)
+    asked = _signed(probes.sample(share, seed=0), _SHIFTED).select(*keys, F.lit(False))
+    offered = _signed(index.sample(share, seed=0), _UNSHIFTED).select(
+        *keys, (F.length("_rest") > MAX_EDITS).alias("_divisible")
+    )
+    sizes, measured = observed(
+        offered.union(asked)
+        .groupBy(F.struct(*keys).alias("key"))
+        .agg(F.count("*").alias("n"), (F.count_if("_divisible") >= sightings).alias("crowded")),
+        any_crowded=F.bool_or("crowded"),
+        hot=HotKeys.among(spark, "key", "n", n_sampled),
+    )
+    crowded = materialize(sizes.where("crowded").select("key.*"), "signatures")
+    hot = HotKeys.from_counts(spark, keys, measured.get["hot"], max(n_sampled, 1))
+    return crowded if measured.get["any_crowded"] else None, hot

@@ -1,16 +1,19 @@
 """Keyword search, and the similarity joins against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkeep.operators.edit_distance import near_text_join
 from reelkeep.operators.set_similarity import similar_pairs
 from reelkeep.plans.insights.search import search
 from reelkeep.plans.partners.fuzzy import fuzzy_match_listings
 from reelkeep.schemas import WAREHOUSE_SCHEMA
+from reelkeep.session import temporary_settings
 from reelkeep.sources.tables import literal_rows
 from tests.brute_force import edit_distance, to_year
 from tests.support import assert_rows, frame, published_title, rows_of, table_records
@@ -58,6 +61,23 @@ def test_texts_with_a_long_common_opening_are_told_apart(spark):
     assert_rows(near_text_join(texts.toDF("probe"), texts, "probe", "text").distinct(), expected)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_crowd_of_very_short_texts_is_shared_by_several_tasks(spark):
+    probes = list(map("".join, product("abcdefghijklmnopqrst", repeat=2)))
+    index = list(map("".join, product("xyz", repeat=2)))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "48"}):
+        found = near_text_join(
+            literal_rows(spark, product([1], probes), "year int, probe string"),
+            literal_rows(spark, product([1, 2, None], index), "year int, text string"),
+            "probe",
+            "text",
+            on=["year"],
+        )
+        pairs = found.select("year", "probe", "text", F.spark_partition_id()).collect()
+    assert {pair[:3] for pair in pairs} == set(product([1], probes, index))
+    assert max(Counter(pair[3] for pair in pairs).values()) < len(pairs) / 2
+
+
 def test_each_listing_gets_its_closest_title(spark, data_dir):
     def work(row):
         year = to_year(None if row["release_year"] is None else str(row["release_year"]))
