@@ -1,4 +1,4 @@
-"""Scores and distances on graphs, iterated as joins.
+"""Scores and distances on graphs, iterated as joins and groupings.
 
 A graph is a DataFrame of ``src``, ``dst`` and ``weight`` that lists every link in both directions.
 Nodes with very many links are spread over tasks, and iterations are cut by saved tables.
@@ -6,18 +6,28 @@ Nodes with very many links are spread over tasks, and iterations are cut by save
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.operators.skew import HotKeys
 from reelkeep.storage.scratch import Scratch, cached
 
-LINKS_PER_BUNDLE = 10_000
+LINKS_PER_BUNDLE = 3_000_000
 
 _STEPS_PER_SAVE = 8
+_BUNDLES = (
+    "bundle int, strength array<double>, near array<int>, far array<int>, weight array<double>, "
+    "peers array<int>, far_starts array<int>, shared array<int>, shared_starts array<int>"
+)
+_MESSAGES = (
+    "bundle int, sender int, sums array<double>, rates array<double>, "
+    "score array<double>, before array<double>, residual double"
+)
 
 
 def undirected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -39,52 +49,125 @@ def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     It iterates until no score misses its defining equation by more than ``tolerance`` of itself.
     Because links are undirected, Chebyshev acceleration applies (Golub and Varga, 1961) and takes
     under a third of the steps of plain iteration.
+
+    Nodes are dealt into bundles, one per core or as many more as `LINKS_PER_BUNDLE` asks for. The
+    links stay with their bundle, so a step shuffles only arrays of numbers without keys: two
+    numbers per node, and at most two per link.
     """
-    with Scratch(graph.sparkSession, "page_rank") as scratch:
-        edges = scratch.save(graph)
+    spark = graph.sparkSession
+    with Scratch(spark, "page_rank") as scratch:
+        edges, size = scratch.save_measured(graph, links=F.count("*") / 2)
+        cores = spark.sparkContext.defaultParallelism
+        n_bundles = cores * max(1, math.ceil(size["links"] / LINKS_PER_BUNDLE / cores))
         nodes, mean = scratch.save_measured(
-            edges.groupBy(F.col("src").alias("node"))
-            .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-            .withColumn("id", F.monotonically_increasing_id())
-            .withColumn("n_bundles", F.ceil(F.col("degree") / LINKS_PER_BUNDLE)),
-            strength=F.avg("strength"),
+            _number_nodes(edges, n_bundles), strength=F.avg("strength")
+        )
+        links = scratch.save(_orient_links(edges, nodes))
+        with cached(_bundle_links(links, nodes, n_bundles)) as bundles:
+            # Spark relies on the partitioning of a cached table only once that has been filled.
+            bundles.count()
+            scratch.discard(edges)
+            guess = partial(_guess_scores, damping=damping, mean_strength=mean["strength"])
+            messages = bundles.mapInArrow(guess, _MESSAGES)
+            momenta = _chebyshev_weights(damping)
+            residual = math.inf
+            while residual > tolerance:
+                start = messages
+                for momentum in islice(momenta, _STEPS_PER_SAVE):
+                    inboxes = messages.repartitionById(n_bundles, "bundle").groupBy("bundle")
+                    messages = inboxes.cogroup(bundles.groupBy("bundle")).applyInArrow(
+                        partial(_rank_step, damping=damping, momentum=momentum), _MESSAGES
+                    )
+                messages, measured = scratch.save_measured(messages, residual=F.max("residual"))
+                residual = measured["residual"] or 0.0
+                scratch.discard(start)
+        scores = messages.select("bundle", F.posexplode("score").alias("place", "score"))
+        return scratch.keep(
+            nodes.join(scores, ["bundle", "place"]).select("node", "degree", "score")
         )
-        bundles = scratch.save(_bundle_links(edges, nodes))
-        guess = 1 - damping + damping * F.col("strength") / mean["strength"]
-        scores = nodes.select("id", "n_bundles", guess.alias("score"), guess.alias("before"))
-        momenta = _chebyshev_weights(damping)
-        residual = math.inf
-        while residual > tolerance:
-            start = scores
-            for momentum in islice(momenta, _STEPS_PER_SAVE):
-                scores = _rank_step(bundles, scores, damping, momentum)
-            scores, measured = scratch.save_measured(scores, residual=F.max("residual"))
-            residual = measured["residual"] or 0.0
-            scratch.discard(start)
-        return scratch.keep(nodes.join(scores, "id").select("node", "degree", "score"))
-
-
-def _bundle_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's links, with the share of its score that each gets, in arrays of bounded size.
-
-    A step then joins about one row per node instead of one per link, and the bundles of a hub go
-    to different tasks. One extra link without a share leads back to the node itself and carries
-    its own state, so that a step reads the scores only once and steps can be chained.
+
+
+def _number_nodes(edges: DataFrame, n_bundles: int) -> DataFrame:
+    """Each node's degree and total weight, its bundle, its place there, and an id made of both."""
+    return (
+        edges.groupBy(F.col("src").alias("node"))
+        .agg(F.count("*").alias("degree"), F.sum("weight").cast("double").alias("strength"))
+        .withColumn("bundle", F.pmod(F.xxhash64("node"), F.lit(n_bundles)).cast("int"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("bundle").orderBy("node")) - 1)
+        .withColumn("id", F.col("place").cast("long") * n_bundles + F.col("bundle"))
+    )
+
+
+def _orient_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link once, as ids: ``near`` is the end with fewer links, whose bundle will hold it.
+
+    The links of a hub are thus spread over the bundles of its partners.
     """
-    described = nodes.select("node", F.struct("id", "strength", "n_bundles"))
-    links = at_both_ends(edges, described, HotKeys.find(edges, ["src"])).selectExpr(
-        "src_value.id",
-        "pmod(xxhash64(dst), src_value.n_bundles) AS bundle",
-        "dst_value.id AS target",
-        "weight / src_value.strength AS share",
+    described = nodes.select("node", F.struct("degree", "id"))
+    once = edges.where(F.col("src") <= F.col("dst"))
+    return at_both_ends(once, described, HotKeys.find(edges, ["src"])).selectExpr(
+        "least(src_value, dst_value).id AS near",
+        "greatest(src_value, dst_value).id AS far",
+        # A step follows every link both ways, which would count a loop twice.
+        "double(weight) / if(src = dst, 2, 1) AS weight",
+    )
+
+
+def _bundle_links(links: DataFrame, nodes: DataFrame, n_bundles: int) -> DataFrame:
+    """One row of arrays per bundle, each in the partition of its own number."""
+    holder, far_bundle = (f"int({end} % {n_bundles})" for end in ("near", "far"))
+    shared = links.selectExpr(f"{far_bundle} AS bundle", "far AS id", f"{holder} AS peer")
+    members = nodes.select("bundle", "id", "strength").unionByName(
+        shared.distinct(), allowMissingColumns=True
+    )
+    held, members = (
+        rows.repartitionById(n_bundles, "bundle").groupBy("bundle")
+        for rows in (links.selectExpr(f"{holder} AS bundle", "*"), members)
     )
     return (
-        links.unionByName(nodes.selectExpr("id", "0 AS bundle", "id AS target", "NULL AS share"))
-        .groupBy("id", "bundle")
-        .agg(F.collect_list(F.struct("target", "share")).alias("links"))
+        held.cogroup(members)
+        .applyInArrow(partial(_pack_bundle, n_bundles=n_bundles), _BUNDLES)
+        .repartitionById(n_bundles, "bundle")
     )
 
 
+def _pack_bundle(links: pa.Table, members: pa.Table, *, n_bundles: int) -> pa.Table:
+    """A bundle's links as positions: ``near`` among its nodes, ``far`` among its distinct far ends.
+
+    ``shared`` lists its nodes that are far ends in a peer. Both lists are sorted by peer and id,
+    and the starts cut them by peer, so two bundles agree on the order of what they exchange.
+    """
+    links = links.sort_by([("near", "ascending"), ("far", "ascending")])
+    members = members.sort_by([("peer", "ascending"), ("id", "ascending")])
+    own, shared = (members.filter(members[name].is_valid()) for name in ("strength", "peer"))
+    places, homes = np.divmod(links["far"].to_numpy(), n_bundles)
+    far_ends, far = np.unique(homes << 32 | places, return_inverse=True)
+    far_peers, shared_peers = far_ends >> 32, shared["peer"].to_numpy()
+    number = own["bundle"][:1]
+    peers = np.unique(np.concatenate([far_peers, shared_peers, number.to_numpy()]))
+    positions = {
+        "near": links["near"].to_numpy() // n_bundles,
+        "far": far,
+        "peers": peers,
+        "far_starts": np.searchsorted(far_peers, [*peers, n_bundles]),
+        "shared": shared["id"].to_numpy() // n_bundles,
+        "shared_starts": np.searchsorted(shared_peers, [*peers, n_bundles]),
+    }
+    arrays = {name: values.astype(np.int32) for name, values in positions.items()}
+    arrays |= {"strength": own["strength"].to_numpy(), "weight": links["weight"].to_numpy()}
+    cells = {name: _cut(values, [0, len(values)]) for name, values in arrays.items()}
+    return pa.table({"bundle": number, **cells})
+
+
+def _unpack_bundle(packed: pa.Table) -> dict[str, np.ndarray]:
+    arrays = (name for name in packed.column_names if name != "bundle")
+    return {name: packed[name][0].values.to_numpy() for name in arrays}
+
+
+def _cut(values: np.ndarray, starts: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
+
+
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
@@ -93,25 +176,50 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(bundles: DataFrame, scores: DataFrame, damping: float, momentum: float) -> DataFrame:
-    return (
-        scores.selectExpr("*", "explode(sequence(0, n_bundles - 1)) AS bundle")
-        .join(bundles, ["id", "bundle"])
-        .selectExpr("n_bundles", "score", "before", "inline(links)")
-        .groupBy("target")
-        .agg(
-            F.expr(f"1 - {damping}D + {damping}D * sum(share * score) AS implied"),
-            F.expr("max(score) FILTER (WHERE share IS NULL) AS current"),
-            F.expr("max(before) FILTER (WHERE share IS NULL) AS earlier"),
-            F.expr("max(n_bundles) FILTER (WHERE share IS NULL) AS n_bundles"),
-        )
-        .selectExpr(
-            "target AS id",
-            "n_bundles",
-            f"earlier + {momentum}D * (implied - earlier) AS score",
-            "current AS before",
-            f"abs(implied - current) / greatest(current, 1 - {damping}D) AS residual",
-        )
+def _guess_scores(
+    batches: Iterator[pa.RecordBatch], *, damping: float, mean_strength: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            packed = pa.table(batch.slice(row, 1))
+            guess = 1 - damping + damping * _unpack_bundle(packed)["strength"] / mean_strength
+            yield from _messages(packed, guess, guess, math.inf).to_batches()
+
+
+def _rank_step(inbox: pa.Table, packed: pa.Table, *, damping: float, momentum: float) -> pa.Table:
+    bundle, inbox = _unpack_bundle(packed), inbox.sort_by("sender")
+    sums, rates, current, earlier = (
+        inbox[name].combine_chunks().flatten().to_numpy()
+        for name in ("sums", "rates", "score", "before")
+    )
+    from_far = np.bincount(bundle["near"], bundle["weight"] * rates[bundle["far"]], len(current))
+    from_near = np.bincount(bundle["shared"], sums, len(current))
+    implied = 1 - damping + damping * (from_far + from_near)
+    residual = np.max(np.abs(implied - current) / np.maximum(current, 1 - damping))
+    return _messages(packed, earlier + momentum * (implied - earlier), current, residual)
+
+
+def _messages(packed: pa.Table, score: np.ndarray, before: np.ndarray, residual: float) -> pa.Table:
+    """A row for each of a bundle's peers.
+
+    ``sums`` is what the links held here give to the peer's nodes, and ``rates`` is what the links
+    held there get per unit of weight. The row to the bundle itself also carries its state, so that
+    a step reads the messages only once and steps can be chained.
+    """
+    bundle, number = _unpack_bundle(packed), packed["bundle"][0].as_py()
+    peers, rates = bundle["peers"], score / bundle["strength"]
+    sums = np.bincount(bundle["far"], bundle["weight"] * rates[bundle["near"]])
+    own_starts = np.append(0, np.cumsum(peers == number)) * len(score)
+    return pa.table(
+        {
+            "bundle": peers,
+            "sender": np.full_like(peers, number),
+            "sums": _cut(sums.astype(float), bundle["far_starts"]),
+            "rates": _cut(rates[bundle["shared"]], bundle["shared_starts"]),
+            "score": _cut(score, own_starts),
+            "before": _cut(before, own_starts),
+            "residual": np.full(len(peers), residual),
+        }
     )
 
 

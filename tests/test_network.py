@@ -59,6 +59,15 @@ def test_page_rank_converges_on_a_star_with_a_tail(spark, monkeypatch):
     assert_solves_page_rank(page_rank(graph_of(spark, links)), Counter(links))
 
 
+@pytest.mark.parametrize("n_nodes", [3, 200])
+def test_page_rank_counts_loops_and_repeated_links_in_any_bundle(spark, monkeypatch, n_nodes):
+    monkeypatch.setattr("reelkeep.operators.graph.LINKS_PER_BUNDLE", 40)
+    ends = np.sort(np.random.default_rng(0).integers(n_nodes, size=(600, 2)))
+    links = [(0, 0), *map(tuple, ends.tolist())]
+    loops = [(one, other) for one, other in links if one == other]
+    assert_solves_page_rank(page_rank(graph_of(spark, links)), Counter(links + loops))
+
+
 def test_components_follow_a_long_chain_and_gather_a_star(spark):
     chain, star = list(pairwise(range(400))), [(1_500, leaf) for leaf in range(1_000, 1_500)]
     found = name_groups(connected_components(graph_of(spark, [*chain, *star, (-1, -2)])))

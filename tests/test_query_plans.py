@@ -1,11 +1,13 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelkeep.operators.curation import curate
+from reelkeep.operators.graph import _STEPS_PER_SAVE, page_rank, undirected
 from reelkeep.plans.curation.titles import TITLE_CURATION, publish_curated
 from reelkeep.plans.deliveries.csv_audit import malformed_lines, read_multiline_csv
 from reelkeep.plans.deliveries.load import lookup_titles_by_id
@@ -79,6 +81,27 @@ def test_pairs_come_from_joins_on_keys(plans_of_job, job):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_page_rank_step_is_one_shuffle_that_leaves_the_links_in_place(spark, plan_of):
+    shuffles, sizes, save = [], [], Scratch.save
+
+    def watch(scratch, rows):
+        plan, saved = plan_of(rows), save(scratch, rows)
+        if "residual" in rows.columns:
+            shuffles.append(set(re.findall(r"Exchange .*plan_id=(\d+)", plan)))
+            cells = (cell for row in saved.collect() for cell in row)
+            sizes.append(sum(len(cell) for cell in cells if isinstance(cell, list)))
+        return saved
+
+    star = spark.range(1, 5_000).withColumn("hub", F.lit(0).cast("long"))
+    with patch.object(Scratch, "save", watch):
+        page_rank(undirected(star, "hub", "id"), tolerance=1e-3)
+    # The shuffles that filled a cache are shown again in every plan that reads it.
+    assert len(shuffles[1] - shuffles[0]) == _STEPS_PER_SAVE
+    # Two numbers per node, and for all of the hub's links only two per bundle.
+    assert max(sizes) <= 2 * (5_000 + spark.sparkContext.defaultParallelism)
+
+
 def test_each_csv_record_is_parsed_once(spark, odd_dir, plan_of):
     assert plan_of(read_multiline_csv(spark, odd_dir)).count("from_csv") == 1
     faults = malformed_lines(read_table(spark, odd_dir, "raw_csv_files"))
